@@ -1,0 +1,21 @@
+"""A journal that holds each event once, however often and however late it is redelivered."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from adtally.storage.table import Table, days_in
+from adtally.streaming.job import record
+
+
+def record_unseen(journal: Table, events: DataFrame, batch_id: int) -> set[date]:
+    """Enter the events that no earlier batch brought, and return the days that the batch touches.
+
+    Copies share their `stats_day`, so only the event ids of those days are read.
+    """
+    touched = days_in(events)
+    earlier = journal.read(touched).where(f"batch_id < {batch_id}").select("event_id")
+    record(journal, events.distinct().join(earlier, "event_id", "left_anti"), batch_id)
+    return touched
