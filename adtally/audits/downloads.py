@@ -62,9 +62,9 @@ def changes_between_versions(attribution_reports: DataFrame) -> DataFrame:
     one, so that one aggregation lines the two up.
     """
     sums = materialize(
-        accepted(ATTRIBUTION_REPORT.judge(attribution_reports))
+        ATTRIBUTION_REPORT.conform(ATTRIBUTION_REPORT.judge(attribution_reports))
         .groupBy(*DOWNLOAD, "stats_day", "campaign_id")
-        .agg(total(F.col("installs").try_cast("bigint")).alias("installs"))
+        .agg(total("installs").alias("installs"))
     )
     in_time = Window.partitionBy(*SLICE).orderBy("fetched_at")
     versions = (

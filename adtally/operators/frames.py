@@ -5,9 +5,22 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.schemas import Schema
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty frame with the given columns, which the optimizer drops from any plan."""
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return spark.sql(f"SELECT {columns} LIMIT 0")
+
+
+def cast_to(frame: DataFrame, schema: Schema) -> DataFrame:
+    """The schema's columns, found by name, in its order and with its types."""
+    return frame.selectExpr(*(f"CAST(`{name}` AS {schema[name]}) AS `{name}`" for name in schema))
+
 
 def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row, however often it is used afterwards.

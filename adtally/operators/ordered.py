@@ -43,7 +43,7 @@ def running_totals(
         .select(
             *groups,
             "_block",
-            *(F.sum(name).over(earlier).alias(name) for name in values),
+            *(F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in values),
             *(F.sum(name).over(group).alias(f"total_{name}") for name in values),
         )
     )
@@ -52,10 +52,10 @@ def running_totals(
         .orderBy("_own", *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    added = {
-        **{f"running_{name}": F.sum(name).over(so_far) for name in values},
-        **{f"total_{name}": F.first(f"total_{name}").over(so_far) for name in values},
-    }
+    added = {}
+    for name in values:
+        added[f"running_{name}"] = F.sum(F.coalesce(name, f"_earlier_{name}")).over(so_far)
+        added[f"total_{name}"] = F.first(f"total_{name}").over(so_far)
     summed = _after_carried(blocks, carried).withColumns(added)
     return summed.where("_own").select(*frame.columns, *added)
 

@@ -22,8 +22,7 @@ ROLLUP_LEVELS = ("ad", "campaign")
 
 def attribution_rows(feeds: Feeds, days: DayRange = ALL_DAYS) -> DataFrame:
     """The ad report as it stands after all restatements, without storing anything."""
-    downloads = Downloads(ATTRIBUTION_REPORT, feeds["attribution_reports"], days)
-    return downloads.surviving_rows().drop("fetched_at")
+    return Downloads(ATTRIBUTION_REPORT, feeds["attribution_reports"], days).surviving_rows()
 
 
 def install_totals(attribution: DataFrame, level: str) -> DataFrame:

@@ -19,7 +19,9 @@ from adtally.days import ALL_DAYS, DayRange
 from adtally.functions.codes import platform_code
 from adtally.functions.parsing import any_unreadable, normalize_day, typed_field
 from adtally.operators.frames import with_computed
+from adtally.operators.joins import join_lookup
 from adtally.operators.verdicts import accepted, with_verdict
+from adtally.storage.sizing import measured
 from adtally.storage.table import Table
 from adtally.storage.warehouse import Warehouse
 
@@ -47,14 +49,21 @@ class ProviderReport:
         )
 
     def conform(self, judged: DataFrame) -> DataFrame:
-        """The accepted rows, typed as they are stored, and still with their `fetched_at`."""
+        """The accepted rows with their fields typed, and still with their download."""
         return accepted(judged).select(
             "stats_day",
             *(typed_field(F.col(name), kind).alias(name) for name, kind in self.fields.items()),
-            platform_code(F.col("platform")).cast(self.platform_type).alias("platform"),
-            "fetched_at",
+            *schemas.DOWNLOAD,
         )
 
+    def with_code(self, rows: DataFrame) -> DataFrame:
+        """Replace the platform as requested by the code under which it is stored."""
+        return rows.withColumn("platform", platform_code(F.col("platform")).cast(self.platform_type))
+
+    def as_stored(self, conformed: DataFrame) -> DataFrame:
+        """Conformed rows in the layout of the stored table."""
+        return self.with_code(conformed).select("stats_day", *self.fields, "platform")
+
 
 # The ad report comes back empty while the provider is still working on a day, which must not
 # erase stored installs. An empty retention report does mean that there are no cohorts.
@@ -73,17 +82,17 @@ def covered_days(rows: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
 
 
 def newest_per_slice(fetches: DataFrame) -> DataFrame:
-    """The latest `fetched_at` of each platform code and day."""
-    return fetches.groupBy(*SLICE).agg(F.max("fetched_at").alias("fetched_at"))
+    """The latest `fetched_at` of each platform and day."""
+    return measured(fetches.groupBy(*SLICE).agg(F.max("fetched_at").alias("fetched_at")))
 
 
 def keep_newest(rows: DataFrame, newest: DataFrame) -> DataFrame:
     """The rows that come from their slice's newest fetch.
 
-    `newest` has at most three rows per calendar day, one for each platform code, whatever the
-    size of the report. It is broadcast, and the report itself is never shuffled.
+    `newest` has a row per platform and day however large the report is, so it is normally
+    broadcast and the report itself is not shuffled.
     """
-    return rows.join(F.broadcast(newest), [*SLICE, "fetched_at"], "left_semi").select(*rows.columns)
+    return join_lookup(rows, newest, [*SLICE, "fetched_at"], "left_semi").select(*rows.columns)
 
 
 class Downloads:
@@ -103,17 +112,15 @@ class Downloads:
     @cached_property
     def newest(self) -> DataFrame:
         """The restated slices of the range, each with the time of its winning fetch."""
-        code = platform_code(F.col("platform")).cast(self.report.platform_type)
-        covered = covered_days(self.restating, self.days)
-        return newest_per_slice(covered.withColumn("platform", code))
+        return newest_per_slice(covered_days(self.restating, self.days))
 
     def surviving_rows(self) -> DataFrame:
         """The accepted rows of the range that no later download replaces, repeats kept."""
-        return keep_newest(self.report.conform(self.judged), self.newest)
+        return self.report.as_stored(keep_newest(self.report.conform(self.judged), self.newest))
 
     def store(self, warehouse: Warehouse, table: Table, stored: DataFrame, rows: DataFrame) -> None:
         """Quarantine the refused rows, and put `rows` in place of restated slices of `stored`."""
-        restated = stored.join(F.broadcast(self.newest), SLICE, "left_semi")
+        restated = join_lookup(stored, self.report.with_code(self.newest), SLICE, "left_semi")
         run_together(
             warehouse.spark,
             lambda: warehouse.set_aside(self.report.feed, self.judged, str(self.days)),

@@ -21,8 +21,7 @@ DIMENSIONS = ["country", "platform", "media_source"]
 
 def retention_rows(feeds: Feeds, days: DayRange = ALL_DAYS) -> DataFrame:
     """The retention report as it stands after all restatements, without storing anything."""
-    downloads = Downloads(RETENTION_REPORT, feeds["retention_reports"], days)
-    return downloads.surviving_rows().drop("fetched_at")
+    return Downloads(RETENTION_REPORT, feeds["retention_reports"], days).surviving_rows()
 
 
 def detail_rows(retention: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ that repeat on each country's row, and an account billed to two codes has all it
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
 from adtally.functions.codes import normalize_country, platform_label
 from adtally.functions.names import retargeting_flag
-from adtally.operators.frames import tag_batch
+from adtally.operators.frames import cast_to, tag_batch
 from adtally.operators.joins import join_lookup
 from adtally.plans.attribution import load_attribution, merge_install_rollups
 from adtally.plans.search import load_search, search_rows
@@ -55,8 +56,7 @@ def _as_spend(rows: DataFrame) -> DataFrame:
         "platform": platform_label(F.col("platform")),
         "country": normalize_country(F.col("country")),
     }
-    typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in SPEND_COLUMNS.items())
-    return rows.withColumns(labels).selectExpr(*typed)
+    return cast_to(rows.withColumns(labels), SPEND_COLUMNS)
 
 
 def search_spend(search: DataFrame) -> DataFrame:
@@ -130,14 +130,14 @@ def load_fact_sources(
 def rebuild_unified(warehouse: Warehouse, account_codes: DataFrame, days: DayRange) -> None:
     """Replace `days` in the stored fact, starting from the stored source tables."""
     merge_install_rollups(warehouse, days)
-    fact = unified_fact(
-        warehouse.search_campaigns.read(days),
-        warehouse.social_ads.read(days),
-        warehouse.install_rollup("campaign").read(days),
-        warehouse.install_rollup("ad").read(days),
-        account_codes,
+    tables = (
+        warehouse.search_campaigns,
+        warehouse.social_ads,
+        warehouse.install_rollup("campaign"),
+        warehouse.install_rollup("ad"),
     )
-    warehouse.unified_ads.replace_days(days, fact)
+    sources = run_together(warehouse.spark, *(partial(table.read, days) for table in tables))
+    warehouse.unified_ads.replace_days(days, unified_fact(*sources, account_codes))
 
 
 def build_unified(

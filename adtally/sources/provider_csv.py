@@ -16,6 +16,7 @@ from adtally import schemas
 from adtally.functions.parsing import split_csv_line
 from adtally.operators.frames import union_batches
 from adtally.operators.joins import join_lookup
+from adtally.sources.text import LINE_ORDER, read_lines
 from adtally.storage.scratch import materialize
 
 # The provider's column headings, by the name under which each field is stored.
@@ -61,16 +62,10 @@ class ReportFiles:
 
 def _inspect_files(spark: SparkSession, folder: str, headings: list[str]) -> DataFrame:
     """One row per file: its download and header, and whether a value in it spans lines."""
-    lines = spark.read.schema(f"value string, {schemas.ddl(schemas.DOWNLOAD)}").text(folder)
-    placed = lines.selectExpr(
-        "*",
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place_in_split",
-    )
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    files = placed.groupBy("path", *schemas.DOWNLOAD).agg(
-        F.min_by("value", F.struct("split_start", "place_in_split")).alias("header"),
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    lines = read_lines(spark, folder, schemas.DOWNLOAD)
+    files = lines.groupBy("path", *schemas.DOWNLOAD).agg(
+        F.min_by("line", F.struct(*LINE_ORDER)).alias("header"),
         F.bool_or(quotes.bitwiseAND(1) == 1).alias("spans_lines"),
         (F.count("*") == 1).alias("is_empty"),
     )

@@ -22,9 +22,10 @@ from adtally.functions.parsing import (
     typed_field,
     undouble_quotes,
 )
-from adtally.operators.frames import with_computed
+from adtally.operators.frames import tag_batch, with_computed
 from adtally.operators.ordered import running_totals
 from adtally.operators.verdicts import accepted, with_verdict
+from adtally.sources.text import LINE_ORDER, read_lines
 
 _REPORT_PATH = r"\A\d{8}/mcc_(fix_)?[\d-]+/[\d-]+\.csv\z"
 _HEADER_LINE_NO = 2
@@ -88,16 +89,13 @@ def read_report_tree(spark: SparkSession, root: str, day_folders: str = "*") ->
 
     `day_folders` is a glob such as `202403*`. A file's modification time is its `fetched_at`.
     """
-    pieces = spark.read.text(f"{root}/{day_folders}/mcc_*/*.csv").selectExpr(
-        "substring_index(_metadata.file_path, '/', -3) AS path",
-        "value AS line",
-        "_metadata.file_modification_time AS fetched_at",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place_in_split",
-        "1 AS lines",
+    lines = tag_batch(read_lines(spark, f"{root}/{day_folders}/mcc_*/*.csv"), lines=1)
+    return running_totals(lines, ["path"], LINE_ORDER, ["lines"]).selectExpr(
+        "substring_index(path, '/', -3) AS path",
+        "int(running_lines) AS line_no",
+        "line",
+        "modified_at AS fetched_at",
     )
-    numbered = running_totals(pieces, ["path"], ["split_start", "place_in_split"], ["lines"])
-    return numbered.selectExpr("path", "int(running_lines) AS line_no", "line", "fetched_at")
 
 
 def locate_lines(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from adtally.operators.frames import with_computed
 from adtally.schemas import Schema
+from adtally.sources.text import read_lines
+from adtally.storage.sizing import partitioned_writer
 
 NULL = r"\N"
 
@@ -39,17 +41,16 @@ def write_tsv(rows: DataFrame, folder: str, partition: str) -> None:
     """Write UTF-8 text with a subfolder per value of `partition`, replacing those present."""
     values = F.array(*(F.col(name).cast("string") for name in rows.columns if name != partition))
     lines = rows.select(F.array_join(F.transform(values, _escape), "\t"), partition)
-    writer = lines.hint("rebalance", partition).write.partitionBy(partition)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(folder)
+    partitioned_writer(lines, [partition]).mode("overwrite").text(folder)
 
 
 def read_typed_tsv(spark: SparkSession, folder: str, schema: Schema, partition: str) -> DataFrame:
     """Read such text back by position. A line with the wrong number of fields fails the job."""
     names = [name for name in schema if name != partition]
-    lines = spark.read.schema(f"value string, {partition} {schema[partition]}").text(folder)
-    fields = F.split("value", "\t")
+    lines = read_lines(spark, folder, {partition: schema[partition]})
+    fields = F.split("line", "\t")
     checked = F.when(F.size(fields) == len(names), F.transform(fields, _unescape)).otherwise(
-        F.raise_error(F.concat(F.lit(f"expected {len(names)} fields in: "), "value"))
+        F.raise_error(F.concat(F.lit(f"expected {len(names)} fields in: "), "line"))
     )
     typed = [f"CAST(fields[{at}] AS {schema[name]}) AS `{name}`" for at, name in enumerate(names)]
     return with_computed(lines, "fields", checked).selectExpr(*typed, partition).select(*schema)

@@ -1,0 +1,42 @@
+"""Choices that depend on how much a job reads. They change its speed and never its result."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from adtally.storage.scratch import materialize
+
+SMALL_INPUT_SETTING = "spark.adtally.smallInputBytes"
+DEFAULT_SMALL_INPUT_BYTES = 16 << 20
+
+
+def reads_little(frame: DataFrame) -> bool:
+    """Whether all that a frame reads is small. A source of unknown size counts as enormous."""
+    limit = int(frame.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
+    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
+    return sum(int(str(size)) for size in sizes) <= limit
+
+
+def measured(summary: DataFrame) -> DataFrame:
+    """A summary whose true size the planner knows, for joining back to the rows it came from.
+
+    The planner takes a summary of a large input to be large, and would shuffle the other side of
+    the join before finding out. Once written, it is broadcast if it is under Spark's threshold.
+    """
+    return summary if reads_little(summary) else materialize(summary)
+
+
+def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that gathers a small partition into one file and splits a huge one over tasks.
+
+    Rebalancing does both, but goes by bytes alone and would leave all files of a small load to a
+    single task. Opening files is what such a load waits for, so it gets a task per core instead.
+    """
+    if reads_little(rows):
+        spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    else:
+        spread = rows.hint("rebalance", *partition_by)
+    return spread.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")

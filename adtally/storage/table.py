@@ -14,9 +14,11 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.operators.frames import cast_to, no_rows
 from adtally.operators.latest import latest_per_key
 from adtally.schemas import Schema, ddl
 from adtally.storage import folders
+from adtally.storage.sizing import partitioned_writer
 
 _COMPLETE, _APPLIED = "_COMPLETE", "_APPLIED"
 
@@ -43,7 +45,7 @@ class Table:
         """
         chosen = self._folders(days)
         if not chosen:
-            return self._no_rows()
+            return no_rows(self.spark, self.schema)
         return self._reader().option("basePath", self.path).parquet(*chosen).select(*self.schema)
 
     def append(self, rows: DataFrame) -> None:
@@ -52,8 +54,8 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows. Without rows nothing changes."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+        # A first write has nothing to replace, and appending commits with far fewer renames.
+        self._writer(rows).mode("overwrite" if self._folders() else "append").parquet(self.path)
 
     def replace(self, stored: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of `stored`, a selection of whole partitions from `read`.
@@ -122,24 +124,19 @@ class Table:
         return set(rows.select(*self.partition_by).distinct().collect())
 
     def _overwrite_with_nothing(self, partition: Row) -> None:
-        values = ", ".join(f"{name} = :{name}" for name in self.partition_by)
+        """Empty one partition. Spark lists its target, so that is only the enclosing folder."""
+        *outer, inner = self.partition_by
+        enclosing = "/".join([self.path, *(f"{name}={partition[name]}" for name in outer)])
+        nothing = no_rows(self.spark, self.schema).drop(*outer)
         self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({values}) SELECT * FROM {{nothing}}",
-            args=partition.asDict(),
-            table=self._reader().parquet(self.path),
-            nothing=self._no_rows().drop(*self.partition_by),
+            f"INSERT OVERWRITE {{target}} PARTITION ({inner} = :value) SELECT * FROM {{nothing}}",
+            args={"value": partition[inner]},
+            target=self.spark.read.schema(nothing.schema).parquet(enclosing),
+            nothing=nothing.drop(inner),
         )
 
-    def _no_rows(self) -> DataFrame:
-        columns = ", ".join(f"CAST(NULL AS {kind}) `{name}`" for name, kind in self.schema.items())
-        return self.spark.sql(f"SELECT {columns} LIMIT 0")
-
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(ddl(self.schema))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        typed = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in self.schema.items())
-        )
-        # Rebalancing gathers a small partition into one file and splits a huge one over tasks.
-        return typed.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        return partitioned_writer(cast_to(rows, self.schema), self.partition_by)

@@ -45,11 +45,7 @@ class RestatedReport(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.feed = self.report.feed
-        fetch = {
-            "stats_day": "date",
-            "platform": self.report.platform_type,
-            "fetched_at": "timestamp",
-        }
+        fetch = {"stats_day": "date", "platform": "string", "fetched_at": "timestamp"}
         self.fetches = self.journal("fetches", fetch)
         self.rows = self.journal("rows", {**fetch, **self.report.fields}, "stats_day")
 
@@ -64,7 +60,7 @@ class RestatedReport(StreamJob):
         newest = newest_per_slice(fetches)
         record(self.rows, keep_newest(self.report.conform(downloads.judged), newest), batch_id)
         covered = days_in(fetches.where(f"batch_id = {batch_id}"))
-        self.publish(keep_newest(self.rows.read(covered), newest), covered)
+        self.publish(self.report.as_stored(keep_newest(self.rows.read(covered), newest)), covered)
 
     @abstractmethod
     def publish(self, current: DataFrame, days: set[date]) -> None:
@@ -78,7 +74,7 @@ class RetentionRestatements(RestatedReport):
     report = RETENTION_REPORT
 
     def publish(self, current: DataFrame, days: set[date]) -> None:
-        details = detail_rows(current).select(*schemas.RETENTION)
+        details = detail_rows(current)
         rows = with_subtotal_flag(details.unionByName(install_subtotals(details)))
         self.warehouse.retention.replace_days(days, rows)
 
