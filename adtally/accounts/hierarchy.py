@@ -112,8 +112,7 @@ def link_groups(listing: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), F.bool_or("configured").alias("connected"))
     )
-    grouped = join_lookup(members, groups, ["group_id"])
-    return grouped.select("account_id", "group_id", "group_size", "connected")
+    return join_lookup(members, groups, ["group_id"])
 
 
 def report_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

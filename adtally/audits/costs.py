@@ -13,7 +13,7 @@ from adtally.operators.joins import join_lookup
 from adtally.plans.search import search_rows, uncorrected_search_rows
 from adtally.plans.social import social_rows
 from adtally.plans.story import story_rows
-from adtally.plans.unified import SPEND_COLUMNS, codes_per_account, search_spend, social_spend
+from adtally.plans.unified import SPEND_COLUMNS, codes_per_account, union_networks
 from adtally.sources.feeds import Feeds
 
 
@@ -23,11 +23,9 @@ def reconcile_costs(search: DataFrame, social: DataFrame, account_codes: DataFra
     Merging equal rows takes `merged_cost` away, and repeating rows for an account's further codes
     adds `repeated_cost`.
     """
-    spend = tag_batch(search_spend(search), network="search").unionByName(
-        tag_batch(social_spend(social), network="social")
-    )
     account_days = (
-        spend.groupBy("network", *SPEND_COLUMNS)
+        union_networks(search, social)
+        .groupBy("network", *SPEND_COLUMNS)
         .agg(F.sum("cost").alias("cost_of_copies"))
         .groupBy("network", "account_id", "stats_day")
         .agg(

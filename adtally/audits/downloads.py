@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adtally.concurrency import run_together
 from adtally.days import DayRange
+from adtally.functions.calendar import utc_day
 from adtally.functions.codes import PLATFORM_CODES
 from adtally.functions.money import total
 from adtally.operators.frames import tag_batch, union_batches
@@ -30,6 +31,8 @@ from adtally.settings import REPORTING_PERIOD
 from adtally.sources.feeds import Feeds
 from adtally.storage.scratch import materialize
 
+REPORTS = (ATTRIBUTION_REPORT, RETENTION_REPORT)
+
 # The two reports agree if they differ by at most one part in this many of the larger.
 AGREEMENT_PARTS = 20
 
@@ -130,6 +133,36 @@ def slice_coverage(report: ProviderReport, feed: DataFrame, days: DayRange) -> D
     )
 
 
+def settling_by_age(report: ProviderReport, feed: DataFrame) -> DataFrame:
+    """How far a day's installs, when fetched at a given `age` in days, were from their last value.
+
+    The age from which nothing is off any more is as far back as a refresh needs to look.
+    """
+    fetches = (
+        report.conform(report.judge(feed))
+        .groupBy(*SLICE, "fetched_at")
+        .agg(total("installs").alias("installs"))
+    )
+    last_value = F.max_by("installs", "fetched_at").over(Window.partitionBy(*SLICE))
+    return (
+        tag_batch(fetches, feed=report.feed)
+        .withColumn("off_by", F.abs(F.col("installs") - last_value))
+        .groupBy("feed", F.datediff(utc_day("fetched_at"), "stats_day").alias("age"))
+        .agg(
+            F.count("*").alias("fetches"),
+            F.count_if(F.col("off_by") > 0).alias("fetches_off"),
+            F.sum("installs").alias("installs"),
+            F.sum("off_by").alias("installs_off"),
+        )
+    )
+
+
+def restatement_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the figures of both provider reports keep changing."""
+    feeds = Feeds(spark, data_dir)
+    return union_batches(settling_by_age(report, feeds[report.feed]) for report in REPORTS)
+
+
 def attribution_retention_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the provider's two reports count the same installs."""
     feeds = Feeds(spark, data_dir)
@@ -146,8 +179,5 @@ def download_coverage(
 ) -> DataFrame:
     """The state of every platform and day in both provider reports."""
     feeds = Feeds(spark, data_dir)
-    checks = [
-        partial(slice_coverage, report, feeds[report.feed], days)
-        for report in (ATTRIBUTION_REPORT, RETENTION_REPORT)
-    ]
+    checks = (partial(slice_coverage, report, feeds[report.feed], days) for report in REPORTS)
     return union_batches(run_together(spark, *checks))

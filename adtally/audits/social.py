@@ -9,7 +9,7 @@ from adtally.accounts.roster import active_accounts, days_in_use
 from adtally.days import DayRange
 from adtally.functions.money import MONEY_TOTAL, total
 from adtally.functions.names import has_platform_token
-from adtally.functions.parsing import AMOUNT
+from adtally.functions.parsing import AMOUNT, typed_field
 from adtally.operators.frames import tag_batch
 from adtally.operators.joins import join_lookup
 from adtally.plans.social import readable_insights
@@ -23,7 +23,7 @@ def dropped_spend(insights: DataFrame, roster: DataFrame, days: DayRange) -> Dat
         readable_insights(insights, days)
         .groupBy("account_id", "campaign_id", "adset_id", "ad_id", "stats_day", "country")
         .agg(
-            F.max_by(F.col("spend").try_cast(AMOUNT), "seq").alias("spend"),
+            F.max_by(typed_field(F.col("spend"), AMOUNT), "seq").alias("spend"),
             F.bool_or(has_platform_token(F.col("campaign_name"))).alias("was_named"),
         )
     )

@@ -17,7 +17,7 @@ def action_count(actions: Column, action_type: str) -> Column:
     generated code.
     """
     from_end = F.array_position(F.reverse(actions["action_type"]), action_type).cast("int")
-    value = F.when(from_end > 0, F.try_element_at(actions["value"], -from_end))
+    value = F.get(actions, F.size(actions) - from_end)["value"]
     return F.coalesce(read_number(value, COUNT), F.lit(0))
 
 

@@ -46,7 +46,7 @@ def normalize_day(text: Column) -> Column:
 
 def read_number(text: Column, kind: str) -> Column:
     """The number of the given kind, or null if the text is empty or not written as one."""
-    return F.when(text.rlike(NUMBER_FORMS[kind]), text.try_cast(kind))
+    return F.regexp_substr(text, F.lit(NUMBER_FORMS[kind])).try_cast(kind)
 
 
 def any_unreadable(fields: Iterable[tuple[Column, str]]) -> Column:
@@ -58,7 +58,7 @@ def any_unreadable(fields: Iterable[tuple[Column, str]]) -> Column:
 
 def typed_field(text: Column, kind: str) -> Column:
     """Type a field already known to be readable. Only empty text is null: `NA` is a country."""
-    return F.when(text != "", text) if kind == "string" else text.try_cast(kind)
+    return F.when(text != "", text.try_cast(kind))
 
 
 def split_csv_line(line: Column) -> Column:

@@ -22,13 +22,16 @@ def join_lookup(
     adaptive execution splits an oversized partition only when the join has its shuffles to
     itself, which it has not next to an aggregation by the same keys. Joining on the keys' hash
     as well changes no result and keeps the shuffles apart.
+
+    The columns of `facts` keep their order. A key must have the same type on both sides.
     """
-    hashed = F.hash(*keys)
-    return (
-        facts.withColumn("_key_hash", hashed)
-        .join(lookup.withColumn("_key_hash", hashed), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
-    )
+    fact_types, lookup_types = dict(facts.dtypes), dict(lookup.dtypes)
+    for key in keys:
+        if fact_types[key] != lookup_types[key]:
+            raise TypeError(f"{key} is {fact_types[key]} but {lookup_types[key]} in the lookup")
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (facts, lookup))
+    joined = left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
 def hot_keys(frame: DataFrame, key: str) -> list:

@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest `order`, taken whole, nulls included.
 
-    Null is a key like any other. This is an aggregate and not a window, so every task reduces a
-    key to one row before the shuffle, however many versions the key has.
+    `order` must never be null and must tell a key's rows apart. Null is a key like any other.
+
+    This is an aggregate and not a window, so every task reduces a key to one row before the
+    shuffle, however many versions the key has. Each column is picked on its own, so that those
+    which the caller drops are never read.
     """
-    values = [name for name in frame.columns if name not in keys]
-    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
-    return frame.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*frame.columns)
+    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    values = [F.max_by(name, rank).alias(name) for name in frame.columns if name not in keys]
+    return frame.groupBy(*keys).agg(*values).select(*frame.columns)

@@ -92,7 +92,7 @@ def keep_newest(rows: DataFrame, newest: DataFrame) -> DataFrame:
     `newest` has a row per platform and day however large the report is, so it is normally
     broadcast and the report itself is not shuffled.
     """
-    return join_lookup(rows, newest, [*SLICE, "fetched_at"], "left_semi").select(*rows.columns)
+    return join_lookup(rows, newest, [*SLICE, "fetched_at"], "left_semi")
 
 
 class Downloads:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Container
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from adtally.days import ALL_DAYS, DayRange
 from adtally.operators.subtotals import is_subtotal, subtotals
 from adtally.plans.provider import RETENTION_REPORT, Downloads
 from adtally.schemas import RETENTION
-from adtally.settings import CLOSING_MONTH
+from adtally.settings import CLOSING_MONTH, FIRST_CLOSE, REPORTING_PERIOD
 from adtally.sources.feeds import Feeds
 from adtally.storage.warehouse import Warehouse
 
@@ -100,3 +100,16 @@ def retention_subtotals_rebuild(
     rebuild_subtotals(warehouse, days.lagged())
     stored = warehouse.retention.read()
     return stored.where("is_subtotal").select("stats_day", *DIMENSIONS, "installs")
+
+
+def retention_lookback(
+    spark: SparkSession,
+    data_dir: str,
+    first_close: datetime = FIRST_CLOSE,
+    last_day: date = REPORTING_PERIOD.last,
+) -> DataFrame:
+    """The retention table as of `first_close`, after a routine reload of its trailing 30 days."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
+    load_retention(feeds.as_of(first_close), warehouse)
+    load_retention(feeds, warehouse, DayRange.lookback(last_day))
+    return warehouse.retention.read().select(*RETENTION)

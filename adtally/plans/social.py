@@ -13,7 +13,7 @@ from adtally.days import DayRange
 from adtally.functions.actions import pivot_actions
 from adtally.functions.money import MONEY_TOTAL, total
 from adtally.functions.names import has_platform_token, platform_from_name
-from adtally.functions.parsing import AMOUNT, COUNT, any_unreadable, normalize_day
+from adtally.functions.parsing import AMOUNT, COUNT, any_unreadable, normalize_day, typed_field
 from adtally.operators.frames import with_computed
 from adtally.operators.joins import join_lookup
 from adtally.operators.latest import latest_per_key
@@ -60,8 +60,8 @@ def flatten_insights(judged: DataFrame) -> DataFrame:
     """The accepted records in the stored layout, one row for every delivery of a key."""
     derived = {
         "platform": platform_from_name(F.col("campaign_name")),
-        "spend": F.col("spend").try_cast(AMOUNT),
-        "impressions": F.col("impressions").try_cast(COUNT),
+        "spend": typed_field(F.col("spend"), AMOUNT),
+        "impressions": typed_field(F.col("impressions"), COUNT),
         **pivot_actions(F.col("actions"), F.col("unique_actions")),
     }
     return accepted(judged).withColumns(derived).select(*SOCIAL_ADS, "seq")

@@ -38,11 +38,13 @@ def first_buckets(judged: DataFrame) -> DataFrame:
 
     A latest response without buckets withdraws the figures of earlier ones.
     """
-    firsts = campaign_series(judged).selectExpr(
-        "campaign_id", "start_day AS day", "response_id", "get(buckets, 0) AS bucket"
+    firsts = (
+        campaign_series(judged)
+        .withColumns({"day": F.col("start_day"), "bucket": F.get("buckets", 0)})
+        .selectExpr(*CAMPAIGN_DAY, *_BUCKET_FIGURES, "response_id", "bucket IS NOT NULL AS filled")
     )
     latest = latest_per_key(firsts, CAMPAIGN_DAY, ["response_id"])
-    return latest.where(F.isnotnull("bucket")).selectExpr(*CAMPAIGN_DAY, *_BUCKET_FIGURES)
+    return latest.where("filled").drop("response_id", "filled")
 
 
 def all_buckets(judged: DataFrame) -> DataFrame:

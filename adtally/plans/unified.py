@@ -70,6 +70,13 @@ def social_spend(social: DataFrame) -> DataFrame:
     return _as_spend(flagged.withColumnsRenamed(SOCIAL_FIGURES))
 
 
+def union_networks(search: DataFrame, social: DataFrame) -> DataFrame:
+    """The rows of both networks in the fact's terms, with their `network`, repeats included."""
+    campaigns = tag_batch(search_spend(search), network="search")
+    ads = tag_batch(social_spend(social), network="social")
+    return campaigns.unionByName(ads).select("network", *SPEND_COLUMNS)
+
+
 def attribute_installs(spend: DataFrame, totals: DataFrame, level: str) -> DataFrame:
     """Add the day's install totals of each row's campaign, ad set or ad; null without a match."""
     return join_lookup(spend, totals, ["stats_day", f"{level}_id"])
@@ -98,16 +105,14 @@ def unified_fact(
     become one, which undoes an account's being loaded under two managers. Installs without spend
     give no row.
     """
-    searched = attribute_installs(search_spend(search).distinct(), campaign_installs, "campaign")
-    socialised = attribute_installs(social_spend(social).distinct(), ad_installs, "ad")
-    coded = attach_account_codes(searched.unionByName(socialised), account_codes)
-    return coded.select(*UNIFIED_ADS)
+    campaigns = attribute_installs(search_spend(search).distinct(), campaign_installs, "campaign")
+    ads = attribute_installs(social_spend(social).distinct(), ad_installs, "ad")
+    return attach_account_codes(campaigns.unionByName(ads), account_codes).select(*UNIFIED_ADS)
 
 
 def billed_spend(feeds: Feeds) -> DataFrame:
     """The fact's rows without the install columns, for jobs that need only its costs."""
-    search, social = search_spend(search_rows(feeds)), social_spend(social_rows(feeds))
-    spend = search.distinct().unionByName(social.distinct())
+    spend = union_networks(search_rows(feeds), social_rows(feeds)).distinct()
     return attach_account_codes(spend, feeds["account_codes"])
 
 

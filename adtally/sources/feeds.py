@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import schemas
+from adtally.operators.frames import cast_to
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class Feeds:
     def __getitem__(self, name: str) -> DataFrame:
         schema = schemas.FEEDS[name]
         if name in self.substitutes:
-            rows = self.substitutes[name].select(*schema)
+            rows = cast_to(self.substitutes[name], schema)
         else:
             reader = self.spark.read.schema(schemas.ddl(schema))
             rows = reader.parquet(f"{self.folder}/{name}.parquet")

@@ -54,8 +54,11 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows. Without rows nothing changes."""
-        # A first write has nothing to replace, and appending commits with far fewer renames.
-        self._writer(rows).mode("overwrite" if self._folders() else "append").parquet(self.path)
+        if self._folders():
+            self._writer(rows).mode("overwrite").parquet(self.path)
+        else:
+            # There is nothing to replace, and appending commits with far fewer renames.
+            self.append(rows)
 
     def replace(self, stored: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of `stored`, a selection of whole partitions from `read`.
