@@ -20,6 +20,10 @@ BASELINE = "baseline"
 # The shapes tried: the share of pressure that lasts to the next day, and the multiple of the mean
 # daily spend at which half of the greatest possible effect is reached.
 SHAPES = list(product((0.0, 0.2, 0.4, 0.6, 0.8), (16.0, 4.0, 2.0, 1.0, 0.5)))
+
+# Campaigns come and go, so a day counts half as much as one this many days more recent.
+HALF_LIFE_DAYS = 14
+
 MIN_DAYS = 14
 HELD_OUT_SHARE = 0.2
 _SWEEPS = 4
@@ -43,19 +47,26 @@ def _exposures(spend: np.ndarray, typical: float) -> np.ndarray:
 def _fit(
     baseline: np.ndarray, exposures: list[np.ndarray], installs: np.ndarray, days: np.ndarray
 ) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Fit on `days`, trying all shapes for one network at a time; the networks' columns come first.
+    """Fit on `days`, trying all shapes for one network at a time.
 
-    Returns the chosen shapes, the coefficients and the design matrix of all days.
+    Returns the chosen shapes, the coefficients and the design matrix of all days, in which the
+    networks' columns come first. Counts scatter more the larger they are, so after each sweep the
+    days are weighted by the inverse of their fitted level.
     """
+    observed = installs[days]
+    weights = recency = 0.5 ** ((days[-1] - days) / HALF_LIFE_DAYS)
     shapes = [0] * len(exposures)
     design = np.column_stack([*(exposure[:, 0] for exposure in exposures), baseline])
-    for _, (network, exposure) in product(range(_SWEEPS), enumerate(exposures)):
-        trials = np.repeat(design[None, days], len(SHAPES), axis=0)
-        trials[:, :, network] = exposure[days].T
-        fits = nonnegative_fit(trials.transpose(0, 2, 1) @ trials, installs[days] @ trials)
-        errors = (((trials @ fits[:, :, None])[:, :, 0] - installs[days]) ** 2).sum(axis=1)
-        shapes[network] = best = int(errors.argmin())
-        design[:, network], coefficients = exposure[:, best], fits[best]
+    for _ in range(_SWEEPS):
+        for network, exposure in enumerate(exposures):
+            trials = np.repeat(design[None, days], len(SHAPES), axis=0)
+            trials[:, :, network] = exposure[days].T
+            weighted = trials.transpose(0, 2, 1) * weights
+            fits = nonnegative_fit(weighted @ trials, weighted @ observed)
+            errors = ((trials @ fits[:, :, None])[:, :, 0] - observed) ** 2 @ weights
+            shapes[network] = best = int(errors.argmin())
+            design[:, network], coefficients = exposure[:, best], fits[best]
+        weights = recency / (design[days] @ coefficients + observed.mean() / 10 + 1)
     return shapes, coefficients, design
 
 

@@ -32,8 +32,10 @@ def running_totals(
 ) -> DataFrame:
     """Add `running_<value>` (through this row) and `total_<value>` (of the group) for each value.
 
-    `order` must tell the rows of a group apart.
+    `order` must tell the rows of a group apart. Without `groups`, all rows form one group.
     """
+    if not groups:
+        return running_totals(tag_batch(frame, _all=True), ["_all"], order, values).drop("_all")
     blocks = _in_blocks(frame, groups, order)
     group = Window.partitionBy(*groups)
     earlier = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
