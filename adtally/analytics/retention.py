@@ -21,7 +21,7 @@ def _rate(age: int) -> Column:
 
 
 def rates_by(retention: DataFrame, *groups: Column | str) -> DataFrame:
-    """Installs and `rate_<age>` per group. A cohort too young for an age is left out of its rate."""
+    """Installs and `rate_<age>` per group. Cohorts too young for an age stay out of its rate."""
     rates = [_rate(age).alias(f"rate_{age}") for age in RETENTION_AGES]
     return detail_rows(retention).groupBy(*groups).agg(total("installs").alias("installs"), *rates)
 

@@ -6,7 +6,8 @@ WITH days AS (
   FROM search_daily_load WHERE campaign_id IS NOT NULL GROUP BY ALL
 ), runs AS (
   SELECT *, (cost > budget) IS TRUE AS is_over,
-    stats_day - (row_number() OVER (PARTITION BY campaign_id, is_over ORDER BY stats_day))::INT AS run
+    stats_day - (row_number() OVER (PARTITION BY campaign_id, is_over ORDER BY stats_day))::INT
+      AS run
   FROM days
 )
 SELECT campaign_id, stats_day, cost, budget, cost::DOUBLE / nullif(budget, 0) AS budget_used,

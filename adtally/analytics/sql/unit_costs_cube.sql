@@ -10,7 +10,8 @@ FROM (
     if(rolled_up & 2 > 0, 'all', country) AS country,
     if(rolled_up & 1 > 0, 'all', is_retargeting) AS is_retargeting,
     coalesce(sum(cost), 0)::DECIMAL(29, 6) AS cost,
-    coalesce(sum(impressions), 0)::BIGINT AS impressions, coalesce(sum(clicks), 0)::BIGINT AS clicks,
+    coalesce(sum(impressions), 0)::BIGINT AS impressions,
+    coalesce(sum(clicks), 0)::BIGINT AS clicks,
     coalesce(sum(conversions), 0)::DECIMAL(28, 2) AS conversions
   FROM (SELECT *, unnest(range(16))::INT AS rolled_up FROM coded_spend_rows)
   GROUP BY 1, 2, 3, 4, 5, 6

@@ -16,6 +16,8 @@ from adtally.plans.story import story_rows
 from adtally.plans.unified import SPEND_COLUMNS, codes_per_account, union_networks
 from adtally.sources.feeds import Feeds
 
+_NAMED_CAMPAIGN = ("network", "campaign_id", "campaign_name")
+
 
 def reconcile_costs(search: DataFrame, social: DataFrame, account_codes: DataFrame) -> DataFrame:
     """The way from loaded cost to the fact's cost, per network, account and day.
@@ -46,8 +48,8 @@ def reconcile_costs(search: DataFrame, social: DataFrame, account_codes: DataFra
 
 
 def _with_problem(rows: DataFrame, network: str, problem: Column) -> DataFrame:
-    costs = rows.select("campaign_id", "campaign_name", "stats_day", "cost", problem.alias("problem"))
-    return tag_batch(costs.where(F.isnotnull("problem")), network=network)
+    faulty = tag_batch(rows.where(problem.isNotNull()), network=network)
+    return faulty.select(*_NAMED_CAMPAIGN, problem.alias("problem"), "stats_day", "cost")
 
 
 def naming_problems(search: DataFrame, social: DataFrame, story: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def naming_problems(search: DataFrame, social: DataFrame, story: DataFrame) -> D
     ]
     return (
         union_batches(problems)
-        .groupBy("network", "campaign_id", "campaign_name", "problem")
+        .groupBy(*_NAMED_CAMPAIGN, "problem")
         .agg(
             F.min("stats_day").alias("first_day"),
             F.max("stats_day").alias("last_day"),

@@ -7,7 +7,8 @@ WITH ads AS (
   SELECT stats_day, platform::INT AS platform, media_source, coalesce(sum(installs), 0)::BIGINT AS n
   FROM retention_details GROUP BY ALL
 )
-SELECT coalesce(a.stats_day, c.stats_day) AS stats_day, coalesce(a.platform, c.platform) AS platform,
+SELECT coalesce(a.stats_day, c.stats_day) AS stats_day,
+  coalesce(a.platform, c.platform) AS platform,
   coalesce(a.media_source, c.media_source) AS media_source,
   a.n AS ad_installs, c.n AS retention_installs,
   CASE WHEN c.n IS NULL THEN 'ads_only' WHEN a.n IS NULL THEN 'retention_only'

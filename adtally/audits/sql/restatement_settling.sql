@@ -11,7 +11,8 @@ SELECT feed, (timezone('UTC', fetched_at)::DATE - stats_day)::INT AS age, count(
   count(*) FILTER (n <> settled) AS fetches_off, sum(n)::BIGINT AS installs,
   sum(abs(n - settled))::BIGINT AS installs_off
 FROM (
-  SELECT *, first(n) OVER (PARTITION BY feed, platform, stats_day ORDER BY fetched_at DESC) AS settled
+  SELECT *,
+    first(n) OVER (PARTITION BY feed, platform, stats_day ORDER BY fetched_at DESC) AS settled
   FROM fetches
 )
 GROUP BY ALL

@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def requested_days(mode: str, first: date | None, last: date | None) -> DayRange:
-    """The range to load. Without a first day it is one day, or the lookback where figures mature."""
+    """The range to load. Without a first day: one day, or the lookback where figures mature."""
     last = last or yesterday()
     if first is None and mode in _LOOKBACK_MODES:
         return DayRange.lookback(last)

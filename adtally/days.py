@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -16,6 +17,11 @@ def day_literal(day: date) -> Column:
     return F.expr(f"DATE'{day.isoformat()}'")
 
 
+def is_among(day: str, days: Iterable[date]) -> Column:
+    """True where the column `day` is one of `days`."""
+    return F.col(day).isin([day_literal(one) for one in days])
+
+
 def yesterday() -> date:
     """The last complete UTC day."""
     return datetime.now(UTC).date() - timedelta(days=1)

@@ -38,7 +38,8 @@ def campaign_performance(events: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Where a campaign's ads disagree on its attributes, the ad with the smallest id speaks for it.
     """
-    paid = once(of_ads(events, IMPRESSION, CLICK), stats_day(), "ad_id", "event_type", "cost_micros")
+    columns = (stats_day(), "ad_id", "event_type", "cost_micros")
+    paid = once(of_ads(events, IMPRESSION, CLICK), *columns)
     days = (
         with_catalog(paid, catalog, "campaign_id")
         .groupBy("stats_day", "campaign_id")

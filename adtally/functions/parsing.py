@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +11,11 @@ COUNT = "bigint"
 AMOUNT = "decimal(19,6)"
 CONVERSIONS = "decimal(18,2)"
 
-# How each kind of number must be written. Empty text is allowed and means null.
+# How each kind of number must be written. Empty text is allowed too, and means null.
 NUMBER_FORMS = {
-    COUNT: r"\A\d{0,15}\z",
-    AMOUNT: r"\A(-?\d{1,12}(\.\d{1,6})?)?\z",
-    CONVERSIONS: r"\A(-?\d{1,12}(\.\d{1,2})?)?\z",
+    COUNT: r"\d{1,15}+",
+    AMOUNT: r"-?\d{1,12}+(?:\.\d{1,6}+)?+",
+    CONVERSIONS: r"-?\d{1,12}+(?:\.\d{1,2}+)?+",
 }
 
 _YEAR = r"(?!0000)\d{4}"
@@ -46,14 +44,17 @@ def normalize_day(text: Column) -> Column:
 
 def read_number(text: Column, kind: str) -> Column:
     """The number of the given kind, or null if the text is empty or not written as one."""
-    return F.regexp_substr(text, F.lit(NUMBER_FORMS[kind])).try_cast(kind)
+    return F.regexp_substr(text, F.lit(rf"\A{NUMBER_FORMS[kind]}\z")).try_cast(kind)
 
 
 def any_unreadable(fields: Iterable[tuple[Column, str]]) -> Column:
-    """True if a numeric one among the (text, type) pairs is not written as its type demands."""
-    return reduce(
-        or_, (~text.rlike(NUMBER_FORMS[kind]) for text, kind in fields if kind in NUMBER_FORMS)
-    )
+    """True if a numeric one among the (text, type) pairs is not written as its type demands.
+
+    All fields are matched in one go. A comma inside one of them is one too many and fails too.
+    """
+    numbers = [(text, NUMBER_FORMS[kind]) for text, kind in fields if kind in NUMBER_FORMS]
+    forms = ",".join(f"(?:{form})?+" for _, form in numbers)
+    return ~F.array_join(F.array(*(text for text, _ in numbers)), ",", "").rlike(rf"\A{forms}\z")
 
 
 def typed_field(text: Column, kind: str) -> Column:

@@ -27,7 +27,8 @@ def project_retention(retention: DataFrame) -> DataFrame:
     log_rates = {age: F.ln(f"rate_{age}") for age in FITTED_AGES}
     spread = sum(offset**2 for offset in offsets.values())
     decay = sum(log_rates[age] * (offset / spread) for age, offset in offsets.items())
-    projected = F.exp(sum(log_rates.values()) / len(FITTED_AGES) + decay * (log(PROJECTED_AGE) - centre))
+    level = sum(log_rates.values()) / len(FITTED_AGES)
+    projected = F.exp(level + decay * (log(PROJECTED_AGE) - centre))
     return (
         rates_by(retention, *SEGMENT)
         .where(" AND ".join(f"rate_{age} > 0" for age in FITTED_AGES))

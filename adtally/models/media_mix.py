@@ -36,18 +36,19 @@ def market_days(
     Whatever has no two-letter country forms one market, with a null country. `installs` is null
     on days for which the retention report lacks a platform, since they would look like slumps.
     """
-    delivered = ("stats_day", "campaign_id", "country", "impressions", "clicks", "cost")
+    search = search.select("stats_day", "campaign_id", "country", "impressions", "clicks", "cost")
     entries = union_batches(
         [
-            search.select(*delivered).distinct().selectExpr("stats_day", "country", "cost AS search"),
+            search.distinct().selectExpr("stats_day", "country", "cost AS search"),
             social.selectExpr("stats_day", "country", "spend AS social"),
             story.selectExpr("day AS stats_day", "country", "spend AS story"),
             detail_rows(retention).select("stats_day", "country", "platform", "installs"),
         ]
     )
     code = normalize_country(F.upper(F.trim("country")))
+    market = F.when(code.rlike(r"\A[A-Z]{2}\z"), code).alias("country")
     markets = materialize(
-        entries.groupBy(F.when(code.rlike(r"\A[A-Z]{2}\z"), code).alias("country"), "stats_day").agg(
+        entries.groupBy(market, "stats_day").agg(
             *(F.sum(name).cast("double").alias(name) for name in (*mix_fit.NETWORKS, "installs")),
             F.collect_set("platform").alias("platforms"),
         )

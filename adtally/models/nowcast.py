@@ -52,12 +52,11 @@ def fit_installs(examples: DataFrame) -> np.ndarray:
     least-squares fit down. Each pass therefore weights examples by the inverse of their last
     error, and reduces them to one small matrix.
     """
-    coefficients = np.zeros(len(FEATURES))
+    products = [f"weight * {a} * {b}" for a in FEATURES for b in (*FEATURES, "af_install")]
     weight = F.expr("1 / (1 + claimed)")
     for _ in range(_FITTING_PASSES):
-        sums = examples.withColumn("weight", weight).selectExpr(
-            *(f"coalesce(sum(weight * {a} * {b}), 0)" for a in FEATURES for b in (*FEATURES, "af_install"))
-        )
+        weighted = examples.withColumn("weight", weight)
+        sums = weighted.selectExpr(*(f"coalesce(sum({product}), 0)" for product in products))
         moments = np.reshape(sums.first(), (len(FEATURES), -1))
         coefficients = nonnegative_fit(moments[:, :-1], moments[:, -1])
         weight = 1 / F.greatest(F.abs(F.col("af_install") - _prediction(coefficients)), F.lit(0.5))

@@ -66,7 +66,8 @@ def first_day_profiles(events: DataFrame, catalog: DataFrame, last_logged_day: d
             F.bool_or(session & (F.col("age") >= FIRST_RETURN_AGE)).alias("returned"),
         )
     )
-    users = with_catalog(installs.join(activity, "user_id", "left"), catalog, "media_source", how="left")
+    users = installs.join(activity, "user_id", "left")
+    users = with_catalog(users, catalog, "media_source", how="left")
     install_day = utc_day("install_ts")
     week_is_over = F.date_add(install_day, LAST_RETURN_AGE) <= day_literal(last_logged_day)
     return users.select(

@@ -30,7 +30,7 @@ def join_lookup(
         if fact_types[key] != lookup_types[key]:
             raise TypeError(f"{key} is {fact_types[key]} but {lookup_types[key]} in the lookup")
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (facts, lookup))
-    joined = left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    joined = left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 

@@ -20,7 +20,7 @@ from adtally.functions.codes import platform_code
 from adtally.functions.parsing import any_unreadable, normalize_day, typed_field
 from adtally.operators.frames import with_computed
 from adtally.operators.joins import join_lookup
-from adtally.operators.verdicts import accepted, with_verdict
+from adtally.operators.verdicts import OK, accepted
 from adtally.storage.sizing import measured
 from adtally.storage.table import Table
 from adtally.storage.warehouse import Warehouse
@@ -39,14 +39,18 @@ class ProviderReport:
 
     def judge(self, rows: DataFrame) -> DataFrame:
         """Add `stats_day` and `verdict` to the report's raw rows."""
-        dated = with_computed(rows, "stats_day", normalize_day(F.col("install_time")))
-        return with_verdict(
-            dated,
-            empty=F.concat_ws("", "install_time", *self.fields) == "",
-            bad_day=F.isnull("stats_day"),
-            bad_number=any_unreadable((F.col(name), kind) for name, kind in self.fields.items()),
-            out_of_range=F.expr("stats_day NOT BETWEEN from_day AND to_day"),
+        # Only rows without a day are tested for being blank, so that telling good rows from bad
+        # ones does not read the text fields.
+        is_blank = F.concat_ws("", "install_time", *self.fields) == ""
+        has_bad_number = any_unreadable((F.col(name), kind) for name, kind in self.fields.items())
+        verdict = (
+            F.when(F.isnull("stats_day"), F.when(is_blank, "empty").otherwise("bad_day"))
+            .when(has_bad_number, "bad_number")
+            .when(F.expr("stats_day NOT BETWEEN from_day AND to_day"), "out_of_range")
+            .otherwise(OK)
         )
+        dated = with_computed(rows, "stats_day", normalize_day(F.col("install_time")))
+        return dated.withColumn("verdict", verdict)
 
     def conform(self, judged: DataFrame) -> DataFrame:
         """The accepted rows with their fields typed, and still with their download."""
@@ -58,7 +62,8 @@ class ProviderReport:
 
     def with_code(self, rows: DataFrame) -> DataFrame:
         """Replace the platform as requested by the code under which it is stored."""
-        return rows.withColumn("platform", platform_code(F.col("platform")).cast(self.platform_type))
+        code = platform_code(F.col("platform"))
+        return rows.withColumn("platform", code.cast(self.platform_type))
 
     def as_stored(self, conformed: DataFrame) -> DataFrame:
         """Conformed rows in the layout of the stored table."""

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from adtally import schemas
-from adtally.operators.frames import tag_batch
 from adtally.sources.feeds import Feeds
 from adtally.sources.provider_csv import read_report_csv
 from adtally.storage.scratch import materialize
@@ -25,6 +22,5 @@ def with_report_files(feeds: Feeds, warehouse: Warehouse, feed: str, folder: str
     The text is parsed once into a columnar copy, of which the load's passes read a few columns.
     """
     files = read_report_csv(feeds.spark, folder, feed)
-    record = refused_files(warehouse)
-    record.replace(record.read().where(F.col("feed") == feed), tag_batch(files.refused, feed=feed))
+    refused_files(warehouse).replace_partition(feed, files.refused)
     return feeds.using(**{feed: materialize(files.rows)})

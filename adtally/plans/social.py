@@ -41,63 +41,60 @@ def readable_insights(insights: DataFrame, days: DayRange) -> DataFrame:
 
 
 def requested_insights(
-    feeds: Feeds, days: DayRange, delivery_states: Sequence[str] | None = None
+    insights: DataFrame, days: DayRange, delivery_states: Sequence[str] | None = None
 ) -> DataFrame:
-    """The judged records that a load of `days` answers for.
-
-    They are those of accounts active in the range and, if `delivery_states` is given, of
-    campaigns in one of these states.
-    """
-    insights = feeds["social_insights"]
+    """The judged records that may belong to `days`, optionally only in some delivery states."""
     if delivery_states is not None:
         insights = insights.where(F.col("delivery_info").isin(list(delivery_states)))
-    active = active_accounts(feeds["account_roster"], days)
-    judged = judge_insights(join_lookup(insights, active, ["account_id"], "left_semi"))
-    return judged.where(days.may_cover("stats_day"))
+    return judge_insights(insights).where(days.may_cover("stats_day"))
 
 
-def flatten_insights(judged: DataFrame) -> DataFrame:
-    """The accepted records in the stored layout, one row for every delivery of a key."""
+def flatten_insights(judged: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accepted records of the given accounts in the stored layout, every delivery of them."""
     derived = {
         "platform": platform_from_name(F.col("campaign_name")),
         "spend": typed_field(F.col("spend"), AMOUNT),
         "impressions": typed_field(F.col("impressions"), COUNT),
         **pivot_actions(F.col("actions"), F.col("unique_actions")),
     }
-    return accepted(judged).withColumns(derived).select(*SOCIAL_ADS, "seq")
+    kept = join_lookup(accepted(judged), accounts, ["account_id"], "left_semi")
+    return kept.withColumns(derived).select(*SOCIAL_ADS, "seq")
 
 
-def latest_insights(judged: DataFrame) -> DataFrame:
-    """Each key's accepted record with the greatest `seq`, in the stored layout."""
-    return latest_per_key(flatten_insights(judged), list(SOCIAL_KEY), ["seq"])
+def latest_insights(judged: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Of those rows, the one with the greatest `seq` for each key."""
+    return latest_per_key(flatten_insights(judged, accounts), list(SOCIAL_KEY), ["seq"])
 
 
 def social_rows(
     feeds: Feeds, days: DayRange = REPORTING_PERIOD, delivery_states: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows that a load of `days` would put into an empty table."""
-    return latest_insights(requested_insights(feeds, days, delivery_states)).drop("seq")
+    judged = requested_insights(feeds["social_insights"], days, delivery_states)
+    return latest_insights(judged, active_accounts(feeds["account_roster"], days)).drop("seq")
 
 
-def store_insights(judged: DataFrame, warehouse: Warehouse, load: str) -> None:
-    """Upsert the accepted records and quarantine the others under the name of the load.
+def load_social(
+    feeds: Feeds,
+    warehouse: Warehouse,
+    days: DayRange,
+    delivery_states: Sequence[str] | None = None,
+    load_name: str | None = None,
+) -> None:
+    """Upsert the insights of the accounts active in `days`, and quarantine faulty records.
 
-    The stored `seq` keeps a record that arrives late from overwriting a newer one.
+    Stored rows for which the feed has no record stay, and the stored `seq` keeps a record that
+    arrives late from overwriting a newer one.
     """
+    judged = requested_insights(feeds["social_insights"], days, delivery_states)
+    rows = latest_insights(judged, active_accounts(feeds["account_roster"], days))
     run_together(
         warehouse.spark,
-        lambda: warehouse.set_aside("social_insights", judged, load),
-        lambda: warehouse.social_ads.upsert(latest_insights(judged), list(SOCIAL_KEY), "seq"),
+        lambda: warehouse.set_aside("social_insights", judged, load_name or str(days)),
+        lambda: warehouse.social_ads.upsert(rows, list(SOCIAL_KEY), "seq"),
     )
 
 
-def load_social(
-    feeds: Feeds, warehouse: Warehouse, days: DayRange, delivery_states: Sequence[str] | None = None
-) -> None:
-    """Upsert the insights of `days`. Stored rows for which the feed has no record stay."""
-    store_insights(requested_insights(feeds, days, delivery_states), warehouse, str(days))
-
-
 def campaign_delivery(social: DataFrame) -> DataFrame:
     """Ads, spend, impressions and claimed installs per day, account and campaign."""
     return social.groupBy("stats_day", "account_id", "campaign_id").agg(

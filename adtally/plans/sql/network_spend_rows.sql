@@ -1,7 +1,8 @@
 -- The rows of both networks in the fact's terms, repeats included.
 -- uses: search_daily_load, social_daily_load
 SELECT * REPLACE (
-  if(platform = 0, 'Android', 'iOS') AS platform, if(upper(country) = 'UK', 'GB', country) AS country)
+  if(platform = 0, 'Android', 'iOS') AS platform,
+  if(upper(country) = 'UK', 'GB', country) AS country)
 FROM (
   SELECT 'search' AS network, stats_day, account_name, account_id, campaign_name, campaign_id,
     '--' AS adset_name, '0' AS adset_id, '--' AS ad_name, '0' AS ad_id, platform, country,

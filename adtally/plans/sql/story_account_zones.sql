@@ -2,7 +2,8 @@
 -- uses: judged_responses
 WITH errors AS (
   SELECT *,
-    ((doc ->> 'request_status') = 'ERROR' AND (doc ->> 'error_code') = 'E1008') IS TRUE AS wrong_zone,
+    ((doc ->> 'request_status') = 'ERROR' AND (doc ->> 'error_code') = 'E1008') IS TRUE
+      AS wrong_zone,
     CASE WHEN NOT wrong_zone THEN NULL
          WHEN contains(doc ->> 'debug_message', 'Asia/Shanghai') THEN 'Asia/Shanghai'
          WHEN contains(doc ->> 'debug_message', 'America/Los_Angeles') THEN 'America/Los_Angeles'

@@ -48,7 +48,8 @@ def flattened_insights(
     spark: SparkSession, data_dir: str, days: DayRange = REPORTING_PERIOD
 ) -> DataFrame:
     """Every accepted social record with its actions as columns, superseded ones included."""
-    return flatten_insights(requested_insights(Feeds(spark, data_dir), days))
+    judged = requested_insights(Feeds(spark, data_dir)["social_insights"], days)
+    return flatten_insights(judged, active_social_accounts(spark, data_dir, days))
 
 
 def story_listed_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:

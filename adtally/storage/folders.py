@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder, ascending; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -28,11 +34,25 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-@contextmanager
-def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder that is removed if the block succeeds and kept for recovery if it fails."""
-    folder = f"{parent}/{uuid4().hex}"
+def _new_folder(spark: SparkSession, parent: str, prefix: str = "") -> str:
+    folder = f"{parent}/{prefix}{uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
+    return folder
+
+
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Make a new folder that is removed when the application ends."""
+    folder = _new_folder(spark, parent, prefix)
+    file_system, location = _locate(spark, folder)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder that is removed if the block succeeds and kept for recovery if not."""
+    folder = _new_folder(spark, parent)
     yield folder
+    file_system, location = _locate(spark, folder)
     file_system.delete(location, True)

@@ -7,8 +7,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.storage.folders import folder_until_exit
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_own_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -23,9 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, grouped by application for easy expiry."""
+    """An unused path in this application's own part of the shared folder, which ends with it."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/adtally-{application}/{purpose}-{uuid4().hex}"
+    if application not in _own_folders:
+        prefix = f"adtally-{application}-"
+        _own_folders[application] = folder_until_exit(spark, shared_folder(spark), prefix)
+    return f"{_own_folders[application]}/{purpose}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

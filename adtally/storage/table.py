@@ -43,10 +43,12 @@ class Table:
         `days` applies to the first partition column. Only those days' folders are listed, so
         reading one day costs the same however long the table's history is.
         """
-        chosen = self._folders(days)
-        if not chosen:
-            return no_rows(self.spark, self.schema)
-        return self._reader().option("basePath", self.path).parquet(*chosen).select(*self.schema)
+        return self._read_folders(self._folders(days))
+
+    def read_partition(self, value: object) -> DataFrame:
+        """The rows with one value of the first partition column, listing no other folder."""
+        folder = f"{self.path}/{self.partition_by[0]}={value}"
+        return self._read_folders([folder] if folders.exists(self.spark, folder) else [])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name. This is the one change that must not be repeated."""
@@ -54,10 +56,11 @@ class Table:
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions for which there are rows. Without rows nothing changes."""
-        if self._folders():
+        if folders.exists(self.spark, self.path):
             self._writer(rows).mode("overwrite").parquet(self.path)
         else:
-            # There is nothing to replace, and appending commits with far fewer renames.
+            # Appending commits with far fewer renames. It is safe only in a new folder, because it
+            # would also publish whatever a killed append has left behind.
             self.append(rows)
 
     def replace(self, stored: DataFrame, rows: DataFrame) -> None:
@@ -65,7 +68,7 @@ class Table:
 
         A selected partition for which there are no new rows ends up empty.
         """
-        emptied = self._partitions(stored)
+        emptied = self._partitions(stored) if self._folders() else set()
         if emptied:
             emptied -= self._partitions(rows)
         self.overwrite_partitions(rows)
@@ -76,6 +79,11 @@ class Table:
         """Replace whole days. One for which there are no rows ends up empty."""
         self.replace(self.read(days), rows)
 
+    def replace_partition(self, value: object, rows: DataFrame) -> None:
+        """Make `rows` the whole content of one value of the first partition column."""
+        labelled = rows.withColumn(self.partition_by[0], F.lit(value))
+        self.replace(self.read_partition(value), labelled)
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: str | None = None) -> None:
         """Insert new keys, overwrite stored ones and keep the rest. Null keys match each other.
 
@@ -123,6 +131,11 @@ class Table:
             and (days is None or date.fromisoformat(name.removeprefix(prefix)) in days)
         ]
 
+    def _read_folders(self, chosen: Sequence[str]) -> DataFrame:
+        if not chosen:
+            return no_rows(self.spark, self.schema)
+        return self._reader().option("basePath", self.path).parquet(*chosen).select(*self.schema)
+
     def _partitions(self, rows: DataFrame) -> set[Row]:
         return set(rows.select(*self.partition_by).distinct().collect())
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.operators.verdicts import rejected
@@ -22,7 +21,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the cluster's shared folder."""
+        """A new, empty warehouse in the shared folder, kept until the application ends."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(self, name: str, schema: schemas.Schema, *partition_by: str) -> Table:
@@ -80,8 +79,4 @@ class Warehouse:
 
     def set_aside(self, feed: str, judged: DataFrame, load: str) -> None:
         """Quarantine the refused rows of one load in place of those of its earlier attempts."""
-        table = self.quarantine(feed)
-        table.replace(
-            table.read().where(F.col("load") == load),
-            rejected(judged).withColumn("load", F.lit(load)),
-        )
+        self.quarantine(feed).replace_partition(load, rejected(judged))

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adtally.storage.scratch import scratch_path
+from adtally.operators.frames import tag_batch
+from adtally.storage import folders
 from adtally.streaming.job import StreamJob, read_landing
 
-# What orders each feed's rows by arrival. The later columns let a large delivery be split.
-ARRIVAL_ORDER = {
-    "attribution_reports": ("fetched_at", "install_time", "campaign_id", "ad_id"),
-    "retention_reports": ("fetched_at", "install_time", "campaign_name", "country"),
-    "search_report_lines": ("fetched_at", "path", "line_no"),
-    "social_insights": ("fetched_at", "seq"),
-    "ad_events": ("received_at", "event_id"),
-}
+
+def in_arrival_order(archive: DataFrame, pieces: int) -> list[DataFrame]:
+    """Cut a feed into consecutive stretches of arrival time, of equal length."""
+    arrival = F.col("received_at" if "received_at" in archive.columns else "fetched_at")
+    span = archive.select(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival)) + 1)
+    start, end = span.first()
+    if start is None:
+        return []
+    cuts = (start + (end - start) * piece // pieces for piece in range(pieces + 1))
+    bounds = pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
+    return [archive.where((arrival >= low) & (arrival < high)) for low, high in bounds]
 
 
 def backfill(job: StreamJob, archive: DataFrame, batches: int = 3) -> None:
-    """Land an archive as files in order of arrival and let the job work through them.
+    """Land an archive piece by piece, and have the job resume and catch up after each piece.
 
-    A batch is given one file per core, so each keeps the whole cluster busy.
+    The pieces go to `job.landing`, where live files can follow them. A piece appears there whole
+    and is never landed twice, so a stopped backfill is simply started again.
     """
-    files_per_batch = job.spark.sparkContext.defaultParallelism
-    landing = scratch_path(job.spark, "landing")
-    files = archive.repartitionByRange(batches * files_per_batch, *ARRIVAL_ORDER[job.feed])
-    files.write.parquet(landing)
-    stream = read_landing(job.spark, job.feed, landing, files_per_batch=files_per_batch)
-    job.start(stream).awaitTermination()
+    for number, piece in enumerate(in_arrival_order(archive, batches)):
+        if not folders.exists(job.spark, f"{job.landing}/backfill={number}"):
+            writer = tag_batch(piece, backfill=number).write.partitionBy("backfill")
+            writer.mode("overwrite").save(job.landing, "parquet", partitionOverwriteMode="dynamic")
+        job.start(read_landing(job.spark, job.feed, job.landing)).awaitTermination()

@@ -9,20 +9,25 @@ from adtally.events.log import CLICK, IMPRESSION, INSTALL, count_of, of_ads, sta
 from adtally.functions.calendar import HOUR, MINUTE, elapsed, floor_instant, utc_day
 from adtally.functions.money import total
 from adtally.operators.joins import join_lookup
-from adtally.operators.latest import latest_per_key
-from adtally.schemas import counts
+from adtally.schemas import counts, texts
 from adtally.sources.feeds import Feeds
+from adtally.storage.scratch import materialize
 from adtally.storage.table import days_in
 from adtally.storage.warehouse import Warehouse
 from adtally.streaming.backfill import backfill
-from adtally.streaming.job import StreamJob, record
-from adtally.streaming.seen import record_unseen
+from adtally.streaming.job import StreamJob
 
 LATE_AFTER = HOUR
 
 _HOURLY_FIGURES = counts("impressions", "clicks", "installs", "cost_micros", "late_events")
-_AD_HOURS = {"stats_day": "date", "hour_start": "timestamp", "ad_id": "string", **_HOURLY_FIGURES}
 CAMPAIGN_HOURS = {"hour_start": "timestamp", "campaign_id": "string", **_HOURLY_FIGURES}
+_DELIVERY_EVENTS = {
+    "stats_day": "date",
+    "hour_start": "timestamp",
+    **counts("event_id", "cost_micros"),
+    **texts("event_type", "ad_id"),
+    "is_late": "boolean",
+}
 
 _CAMPAIGN_DAY = {"campaign_id": "string", "stats_day": "date", "budget": "bigint"}
 _CHARGES = {**_CAMPAIGN_DAY, "ts": "timestamp", **counts("event_id", "cost_micros")}
@@ -34,17 +39,31 @@ BUDGET_ALERTS = {
 }
 
 
+def campaign_hours(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sum distinct delivery events per hour and campaign; unknown ads share a null campaign."""
+    return (
+        with_catalog(events, catalog, "campaign_id", how="left")
+        .groupBy("stats_day", "hour_start", "campaign_id")
+        .agg(
+            count_of(IMPRESSION).alias("impressions"),
+            count_of(CLICK).alias("clicks"),
+            count_of(INSTALL).alias("installs"),
+            total("cost_micros").alias("cost_micros"),
+            F.count_if("is_late").alias("late_events"),
+        )
+    )
+
+
 class CampaignHours(StreamJob):
     """Keeps delivery and cost per campaign and hour, counting a redelivered event once.
 
-    Spark's state store removes the copies and sums per ad and hour, so a batch costs in proportion
-    to its own size. That state grows with the log unless `forget_after`, such as `10 days`, says
-    how late an event can be; events later than that are then ignored.
+    By default every event counts, however late. If `forget_after`, such as `10 days`, limits how
+    late one can be, a watermark lets Spark's state store recognise copies instead of the journal.
+    That is cheaper for frequent small batches, and ignores events later than the limit.
     """
 
     name = "campaign_hours"
     feed = "ad_events"
-    output_mode = "update"
 
     def __init__(
         self, warehouse: Warehouse, catalog: DataFrame, forget_after: str | None = None
@@ -52,45 +71,39 @@ class CampaignHours(StreamJob):
         super().__init__(warehouse)
         self.catalog = catalog
         self.forget_after = forget_after
-        self.ad_hours = self.journal("ad_hours", _AD_HOURS)
-        self.table = warehouse.table(self.name, {**CAMPAIGN_HOURS, "stats_day": "date"}, "stats_day")
+        hours = {**CAMPAIGN_HOURS, "stats_day": "date"}
+        self.events = self.journal("events", _DELIVERY_EVENTS, by_day=True)
+        self.additions = self.journal("additions", hours, by_day=True)
+        self.table = warehouse.table(self.name, hours, "stats_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = of_ads(stream, IMPRESSION, CLICK, INSTALL)
         if self.forget_after:
-            events = events.withWatermark("ts", self.forget_after)
-        return (
-            events.dropDuplicates(["event_id", "ts"])
-            .groupBy(F.window("ts", "1 hour"), "ad_id")
-            .agg(
-                count_of(IMPRESSION).alias("impressions"),
-                count_of(CLICK).alias("clicks"),
-                count_of(INSTALL).alias("installs"),
-                total("cost_micros").alias("cost_micros"),
-                F.count_if(elapsed("ts", "received_at") > LATE_AFTER).alias("late_events"),
-            )
-            .withColumns({"hour_start": F.col("window.start"), "stats_day": utc_day("window.start")})
-        )
+            watermarked = events.withWatermark("ts", self.forget_after)
+            events = watermarked.dropDuplicates(["event_id", "ts"])
+        derived = {
+            "stats_day": utc_day("ts"),
+            "hour_start": floor_instant("ts", HOUR),
+            "is_late": elapsed("ts", "received_at") > LATE_AFTER,
+        }
+        return events.withColumns(derived).select(*_DELIVERY_EVENTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        record(self.ad_hours, batch, batch_id)
-        updates = self.ad_hours.read()
-        touched = days_in(updates.where(f"batch_id = {batch_id}"))
-        updates = updates.where(F.col("stats_day").isin(touched))
-        current = latest_per_key(updates, ["stats_day", "hour_start", "ad_id"], ["batch_id"])
-        self.table.overwrite_partitions(
-            with_catalog(current, self.catalog, "campaign_id", how="left")
-            .groupBy("stats_day", "hour_start", "campaign_id")
-            .agg(*(F.sum(name).alias(name) for name in _HOURLY_FIGURES))
-        )
+        touched = days_in(batch)
+        if not self.forget_after:
+            self.events.record_unseen(batch, touched, batch_id)
+            batch = self.events.read(touched).where(F.col("batch_id") == batch_id)
+        self.additions.record(campaign_hours(batch, self.catalog), batch_id)
+        hours = self.additions.read(touched).groupBy("stats_day", "hour_start", "campaign_id")
+        sums = (F.sum(name).alias(name) for name in _HOURLY_FIGURES)
+        self.table.overwrite_partitions(hours.agg(*sums))
 
 
-def budgeted_charges(events: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The events that cost money, with their campaign and its budget, if it has one."""
-    budgets = catalog.groupBy("campaign_id").agg(F.max("budget").alias("budget")).where("budget > 0")
-    ads = join_lookup(catalog.select("ad_id", "campaign_id"), budgets, ["campaign_id"], "inner")
-    charges = with_catalog(events.where("cost_micros > 0"), ads, "campaign_id", "budget")
-    return charges.withColumn("stats_day", stats_day()).select(*_CHARGES)
+def budgeted_ads(catalog: DataFrame) -> DataFrame:
+    """The ads of campaigns with a budget, which is the greatest that any of their ads names."""
+    budgets = catalog.groupBy("campaign_id").agg(F.max("budget").alias("budget"))
+    ads = catalog.select("ad_id", "campaign_id")
+    return join_lookup(ads, budgets.where("budget > 0"), ["campaign_id"], "inner")
 
 
 def budget_crossings(charges: DataFrame) -> DataFrame:
@@ -128,12 +141,18 @@ class BudgetAlerts(StreamJob):
 
     def __init__(self, warehouse: Warehouse, catalog: DataFrame) -> None:
         super().__init__(warehouse)
-        self.catalog = catalog
-        self.charges = self.journal("charges", _CHARGES, "stats_day")
+        self.ads = materialize(budgeted_ads(catalog))
+        self.charges = self.journal("charges", _CHARGES, by_day=True)
         self.table = warehouse.table(self.name, BUDGET_ALERTS, "stats_day")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        charges = stream.where("cost_micros > 0")
+        return charges.select("event_id", "ts", stats_day(), "ad_id", "cost_micros")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = record_unseen(self.charges, budgeted_charges(batch, self.catalog), batch_id)
+        touched = days_in(batch)
+        charges = with_catalog(batch, self.ads, "campaign_id", "budget")
+        self.charges.record_unseen(charges, touched, batch_id)
         self.table.overwrite_partitions(budget_crossings(self.charges.read(touched)))
 
 

@@ -1,8 +1,8 @@
 """The provider's downloads as streams: the retention table, and the unified fact.
 
 A download may be spread over batches, and an old one may arrive after a newer one. Two journals
-make the order irrelevant: one of the newest fetch of each slice, which remembers empty downloads
-too, and one of the rows that belonged to the newest fetch when they arrived.
+make the order irrelevant. In one, each batch leaves the newest fetch of every platform and day so
+far, empty downloads included. The other holds the rows that were the newest when they arrived.
 """
 
 from __future__ import annotations
@@ -12,18 +12,20 @@ from collections.abc import Container
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
+from adtally.operators.frames import tag_batch
 from adtally.plans.attribution import install_totals
 from adtally.plans.provider import (
     ATTRIBUTION_REPORT,
     RETENTION_REPORT,
+    SLICE,
     Downloads,
     ProviderReport,
     keep_newest,
-    newest_per_slice,
 )
 from adtally.plans.retention import detail_rows, install_subtotals, with_subtotal_flag
 from adtally.plans.search import load_search
@@ -34,7 +36,7 @@ from adtally.sources.feeds import Feeds
 from adtally.storage.table import days_in
 from adtally.storage.warehouse import Warehouse
 from adtally.streaming.backfill import backfill
-from adtally.streaming.job import StreamJob, record
+from adtally.streaming.job import StreamJob
 
 
 class RestatedReport(StreamJob):
@@ -46,20 +48,26 @@ class RestatedReport(StreamJob):
         super().__init__(warehouse)
         self.feed = self.report.feed
         fetch = {"stats_day": "date", "platform": "string", "fetched_at": "timestamp"}
-        self.fetches = self.journal("fetches", fetch)
-        self.rows = self.journal("rows", {**fetch, **self.report.fields}, "stats_day")
+        self.fetches = self.journal("fetches", {**fetch, "covered": "boolean"})
+        self.rows = self.journal("rows", {**fetch, **self.report.fields}, by_day=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         downloads = Downloads(self.report, batch)
         run_together(
             self.spark,
-            lambda: record(self.fetches, downloads.newest, batch_id),
+            lambda: self._restate(downloads, batch_id),
             lambda: self.warehouse.set_aside(self.feed, downloads.judged, self.load_name(batch_id)),
         )
-        fetches = self.fetches.read()
-        newest = newest_per_slice(fetches)
-        record(self.rows, keep_newest(self.report.conform(downloads.judged), newest), batch_id)
-        covered = days_in(fetches.where(f"batch_id = {batch_id}"))
+
+    def _restate(self, downloads: Downloads, batch_id: int) -> None:
+        known = tag_batch(self.fetches.of_batch(batch_id - 1), covered=False)
+        slices = known.unionByName(tag_batch(downloads.newest, covered=True)).groupBy(*SLICE)
+        merged = slices.agg(*(F.max(name).alias(name) for name in ("fetched_at", "covered")))
+        self.fetches.record(merged, batch_id)
+
+        newest = self.fetches.of_batch(batch_id)
+        self.rows.record(keep_newest(self.report.conform(downloads.judged), newest), batch_id)
+        covered = days_in(newest.where("covered"))
         self.publish(self.report.as_stored(keep_newest(self.rows.read(covered), newest)), covered)
 
     @abstractmethod

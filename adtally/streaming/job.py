@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adtally import schemas
-from adtally.operators.frames import tag_batch
-from adtally.storage.table import Table
 from adtally.storage.warehouse import Warehouse
+from adtally.streaming.journal import Journal
 
 
 def read_landing(
@@ -28,7 +27,7 @@ def read_landing(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default Spark ignores files much older than the newest, which a backfill may well be.
-    return reader.option("maxFileAge", "36500d").load(folder)
+    return reader.load(folder, recursiveFileLookup=True, maxFileAge="36500d")
 
 
 class StreamJob(ABC):
@@ -36,11 +35,12 @@ class StreamJob(ABC):
 
     name: str
     feed: str
-    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.checkpoint = f"{warehouse.root}/streams/{self.name}/checkpoint"
+        self.landing = f"{warehouse.root}/streams/{self.name}/landing"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that is declared on the stream itself."""
@@ -51,27 +51,17 @@ class StreamJob(ABC):
         """Bring the stored tables up to date. Applying the same batch again must be harmless."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job: at an interval such as `5 minutes`, or until it has caught up."""
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}/checkpoint")
-            .foreachBatch(self.apply)
-        )
+        """Start or resume: at an interval such as `5 minutes`, or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
-    def journal(self, name: str, schema: schemas.Schema, *partition_by: str) -> Table:
-        """A table of this job in which every batch has partitions of its own."""
-        schema = {**schema, "batch_id": "bigint"}
-        path = f"streams/{self.name}/{name}"
-        return self.warehouse.table(path, schema, *partition_by, "batch_id")
+    def journal(self, name: str, schema: schemas.Schema, by_day: bool = False) -> Journal:
+        """One of this job's journals, optionally divided by `stats_day`."""
+        path, schema = f"streams/{self.name}/{name}", {**schema, "batch_id": "bigint"}
+        partition_by = ("stats_day", "batch_id") if by_day else ("batch_id",)
+        return Journal(self.warehouse.table(path, schema, *partition_by))
 
     def load_name(self, batch_id: int) -> str:
         """The name under which a batch's refused rows are quarantined."""
         return f"{self.name}_{batch_id}"
-
-
-def record(journal: Table, rows: DataFrame, batch_id: int) -> None:
-    """Enter a batch's rows in a journal, in place of those of an earlier attempt at the batch."""
-    journal.overwrite_partitions(tag_batch(rows, batch_id=batch_id))

@@ -10,14 +10,14 @@ from adtally.concurrency import run_together
 from adtally.days import DayRange
 from adtally.operators.verdicts import accepted
 from adtally.plans.search import campaign_rows, client_lines, conversion_rows, corrected_campaigns
-from adtally.plans.social import requested_insights, store_insights
+from adtally.plans.social import load_social
 from adtally.settings import REPORTING_PERIOD
 from adtally.sources.feeds import Feeds
 from adtally.sources.search_reports import locate_lines
 from adtally.storage.table import days_in
 from adtally.storage.warehouse import Warehouse
 from adtally.streaming.backfill import backfill
-from adtally.streaming.job import StreamJob, record
+from adtally.streaming.job import StreamJob
 
 _SPLIT_LINES = {
     "stats_day": "date",
@@ -39,8 +39,8 @@ class SocialUpserts(StreamJob):
         self.days = days
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = requested_insights(self.lookups.using(social_insights=batch), self.days)
-        store_insights(judged, self.warehouse, self.load_name(batch_id))
+        feeds = self.lookups.using(social_insights=batch)
+        load_social(feeds, self.warehouse, self.days, load_name=self.load_name(batch_id))
 
 
 class SearchFiles(StreamJob):
@@ -57,14 +57,14 @@ class SearchFiles(StreamJob):
         super().__init__(warehouse)
         self.lookups = lookups
         self.managers = managers
-        self.lines = self.journal("lines", _SPLIT_LINES, "stats_day")
+        self.lines = self.journal("lines", _SPLIT_LINES, by_day=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         judged = client_lines(batch, managers=self.managers)
         touched, _, _ = run_together(
             self.spark,
             lambda: days_in(accepted(judged)),
-            lambda: record(self.lines, accepted(judged), batch_id),
+            lambda: self.lines.record(accepted(judged), batch_id),
             lambda: self.warehouse.set_aside(self.feed, judged, self.load_name(batch_id)),
         )
         # A line's path and number tell a repeated line from a line delivered twice.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.concurrency import run_together
-from adtally.days import DayRange
+from adtally.days import DayRange, is_among
 from adtally.events.log import CLICK, CLICK_WINDOW, INSTALL, SESSION, is_type, of_users, stats_day
 from adtally.functions.calendar import DAY, SECOND, elapsed
 from adtally.operators.frames import tag_batch
@@ -17,8 +17,7 @@ from adtally.sources.feeds import Feeds
 from adtally.storage.table import days_in
 from adtally.storage.warehouse import Warehouse
 from adtally.streaming.backfill import backfill
-from adtally.streaming.job import StreamJob, record
-from adtally.streaming.seen import record_unseen
+from adtally.streaming.job import StreamJob
 
 CLICK_WINDOW_DAYS = CLICK_WINDOW // DAY
 OLDEST_AGE = 30
@@ -35,7 +34,8 @@ _COHORT_AGE = {"cohort_day": "date", "platform": "string", "age": "int"}
 COHORT_CURVES = {**_COHORT_AGE, **counts("cohort_size", "retained")}
 
 
-def _shifted(days: set[date], offsets: range) -> set[date]:
+def _within_click_window(days: set[date]) -> set[date]:
+    offsets = range(-CLICK_WINDOW_DAYS, CLICK_WINDOW_DAYS + 1)
     return {day + timedelta(days=offset) for day in days for offset in offsets}
 
 
@@ -76,7 +76,7 @@ class ClickMatches(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.columns = {**_USER_EVENT, **texts("event_type", "ad_id")}
-        self.events = self.journal("events", self.columns, "stats_day")
+        self.events = self.journal("events", self.columns, by_day=True)
         self.table = warehouse.table(self.name, {**CLICK_MATCHES, "batch_id": "bigint"}, "batch_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -84,13 +84,14 @@ class ClickMatches(StreamJob):
         return events.select(*self.columns)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = record_unseen(self.events, batch, batch_id)
-        nearby = self.events.read(_shifted(touched, range(-CLICK_WINDOW_DAYS, CLICK_WINDOW_DAYS + 1)))
+        touched = days_in(batch)
+        self.events.record_unseen(batch, touched, batch_id)
+        nearby = self.events.read(_within_click_window(touched))
         installs, clicks = nearby.where(is_type(INSTALL)), nearby.where(is_type(CLICK))
         is_new = F.col("batch_id") == batch_id
         of_new_installs = match_clicks(installs.where(is_new), clicks)
         of_late_clicks = match_clicks(installs.where(~is_new), clicks.where(is_new))
-        record(self.table, of_new_installs.unionByName(of_late_clicks), batch_id)
+        self.table.replace_partition(batch_id, of_new_installs.unionByName(of_late_clicks))
 
 
 def cohort_changes(installs: DataFrame, sessions: DataFrame, batch_id: int) -> DataFrame:
@@ -128,20 +129,15 @@ def cohort_changes(installs: DataFrame, sessions: DataFrame, batch_id: int) -> D
     )
 
 
-def cohort_curves(changes: DataFrame) -> DataFrame:
-    """Add changes up into a row for every age of every cohort that still has users."""
-    cohort = ["cohort_day", "platform"]
-    every_age = changes.where("age = 0").select(
-        *cohort, F.explode(F.sequence(F.lit(1), F.lit(OLDEST_AGE))).alias("age")
-    )
+def cohort_curves(age_counts: DataFrame) -> DataFrame:
+    """Turn `users` per cohort and age into a row for every age of each cohort that has users."""
+    by_age = F.map_from_entries(F.collect_list(F.struct("age", "users"))).alias("users")
     return (
-        changes.select(*_COHORT_AGE, "users")
-        .unionByName(tag_batch(every_age, users=0))
-        .groupBy(*_COHORT_AGE)
-        .agg(F.sum("users").alias("retained"))
-        .withColumn("cohort_size", F.first("retained").over(Window.partitionBy(*cohort).orderBy("age")))
-        .where("age > 0 AND cohort_size > 0")
-        .select(*COHORT_CURVES)
+        age_counts.groupBy("cohort_day", "platform")
+        .agg(by_age)
+        .where("users[0] > 0")
+        .withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(OLDEST_AGE))))
+        .selectExpr(*_COHORT_AGE, "users[0] AS cohort_size", "coalesce(users[age], 0) AS retained")
     )
 
 
@@ -159,8 +155,8 @@ class CohortCurves(StreamJob):
         super().__init__(warehouse)
         self.installs = self.journal("installs", {**_USER_EVENT, "platform": "string"})
         session = {"stats_day": "date", "user_id": "bigint"}
-        self.sessions = self.journal("sessions", session, "stats_day")
-        self.changes = self.journal("changes", {**_COHORT_AGE, "users": "bigint"})
+        self.sessions = self.journal("sessions", session, by_day=True)
+        self.counts = self.journal("counts", {**_COHORT_AGE, "users": "bigint", "moved": "boolean"})
         self.table = warehouse.table(self.name, COHORT_CURVES, "cohort_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -174,18 +170,23 @@ class CohortCurves(StreamJob):
         touched, _, _ = run_together(
             self.spark,
             lambda: days_in(batch),
-            lambda: record(self.installs, installs.select("user_id", "install.*"), batch_id),
-            lambda: record(self.sessions, sessions, batch_id),
+            lambda: self.installs.record(installs.select("user_id", "install.*"), batch_id),
+            lambda: self.sessions.record(sessions, batch_id),
         )
-        if not touched:
-            return
-        # An install only ever moves earlier, so sessions before the batch's first day change nothing.
-        recent_sessions = self.sessions.read(DayRange(min(touched), date.max))
-        record(self.changes, cohort_changes(self.installs.read(), recent_sessions, batch_id), batch_id)
-        changes = self.changes.read()
-        cohorts = days_in(changes.where(f"batch_id = {batch_id}"), "cohort_day")
-        curves = cohort_curves(changes.where(F.col("cohort_day").isin(cohorts)))
-        self.table.replace_days(cohorts, curves)
+        # Sessions from before the batch's first day precede whatever it could change.
+        recent = self.sessions.read(DayRange(min(touched, default=date.max), date.max))
+        self._publish(cohort_changes(self.installs.read(), recent, batch_id), batch_id)
+
+    def _publish(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the changes to the counts that the batch before left, and store the moved cohorts."""
+        before = tag_batch(self.counts.of_batch(batch_id - 1), moved=False)
+        ages = before.unionByName(tag_batch(changes, moved=True)).groupBy(*_COHORT_AGE)
+        summed = ages.agg(F.sum("users").alias("users"), F.max("moved").alias("moved"))
+        self.counts.record(summed, batch_id)
+
+        after = self.counts.of_batch(batch_id)
+        days = days_in(after.where("moved"), "cohort_day")
+        self.table.replace_days(days, cohort_curves(after.where(is_among("cohort_day", days))))
 
 
 def stream_click_install_match(spark: SparkSession, data_dir: str) -> DataFrame:

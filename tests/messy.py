@@ -34,6 +34,8 @@ COUNTRIES = ["US", "US", "UK", "uk", "GB", "all", "", None]
 CAMPAIGNS = ["c1", "c2", "c3", "C1", None]
 ADS = ["ad1", "ad2", "ad3", "0", "99999999999999999", None]
 NAMES = ["first_open", "First_Open", "signup", "level, five", "unlisted", None]
+STORY_NAMES = ["p_ios_US_42_c7", "p_ios_US_42", "a\tb_andr__\\N_", "x\r\n_a_b_c_d_e", "", None]
+ZONES = ["Asia/Shanghai", "America/Havana", "Asia/Kolkata", "PST", "+08:00", "", None]
 EVENT_TYPES = [
     *("impression", "click") * 4,
     *("install", "session") * 2,
@@ -53,7 +55,7 @@ class Messy(Random):
             "search_report_lines": self._search_lines(),
             "social_insights": [self._insight(seq) for seq in self.sample(range(9000), 900)],
             "story_responses": [self._response(n) for n in self.sample(range(900), 250)],
-            "ad_events": self._with_repeats([self._event(n) for n in self.sample(range(9000), 3000)]),
+            "ad_events": self._with_repeats(list(map(self._event, self.sample(range(9000), 3000)))),
             "ad_catalog": [self._catalog_ad(f"ad{n}") for n in range(2, 12)],
             "account_listing": [self._listing_entry(seq) for seq in self.sample(range(99), 40)],
             "account_codes": self._draw(
@@ -189,21 +191,21 @@ class Messy(Random):
             buckets = self._draw(self.choice([0, 1, 1, 3]), spend=[0, 3_500_000, None], **figures)
             good = campaign_stats(*buckets)
         else:
-            names = ["p_ios_US_42_c7", "p_ios_US_42", "a\tb_andr__\\N_", "x\r\n_a_b_c_d_e", "", None]
             specs = [{"ios_app_id": "007"}, {"android_app_url": '"quoted"', "extra": [1]}, None]
-            entries = self._draw(
-                self.randint(0, 5), id=CAMPAIGNS, name=names, status=["ON", None], measurement_spec=specs
-            )
+            fields = {"id": CAMPAIGNS, "name": STORY_NAMES, "status": ["ON", None]}
+            entries = self._draw(self.randint(0, 5), **fields, measurement_spec=specs)
             good = campaign_list(*entries)
         zones = ["Asia/Shanghai", "America/Los_Angeles", "America/Los_Angeles or Asia/Shanghai"]
-        refusal = story_error(self.choice(["E1008", "E1008", "E1"]), self.choice([*zones, "?", None]))
+        code = self.choice(["E1008", "E1008", "E1"])
+        refusal = story_error(code, self.choice([*zones, "?", None]))
         text = json.dumps(good)
         body = self._mostly(good, None, "", text[:-1], f"[{text}]", f"{text} x", "{}", "null")
         body = refusal if self.random() < 0.15 else body
         return story_response(response_id, self.choice(DAYS), body, campaign, self.choice("tu"))
 
     def _event(self, event_id: int) -> dict:
-        day, seconds = self.choice([2, 3, 3, 4, 9, 10, 17, 33]), self.choice([0, 0, 0, 1, 9, 10, -1])
+        day = self.choice([2, 3, 3, 4, 9, 10, 17, 33])
+        seconds = self.choice([0, 0, 0, 1, 9, 10, -1])
         ts = at(day, self.choice([0, 0, 8]), self._mostly(seconds, 0.5))
         (drawn,) = self._draw(
             1,
@@ -228,7 +230,7 @@ class Messy(Random):
             budget=[1_000_000, 2_500_000, 0, None],
             network=["search", "social"],
             media_source=["net", "Net", "organic", "夜", None],
-            time_zone=["Asia/Shanghai", "America/Havana", "Asia/Kolkata", "PST", "+08:00", "", None],
+            time_zone=ZONES,
         )
         return catalog_ad(ad, self.choice(["c1", "c2", "c3", "c4"]), **drawn)
 

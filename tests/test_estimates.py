@@ -37,7 +37,8 @@ def test_rolling_reach(spark, folder, events):
     shown = events[events.event_type == "impression"].dropna(subset=["user_id", "campaign_id"])
     users = shown.groupby(["campaign_id", "day"]).user_id.agg(list).to_dict()
     rows = audience.approx_rolling_reach(spark, folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, len(seen)) for key, seen in users.items())
+    impressions = sorted((*key, len(seen)) for key, seen in users.items())
+    assert sorted(row[:3] for row in rows) == impressions
     for row in rows:
         for length in audience.REACH_WINDOWS:
             window = [(row.campaign_id, row.stats_day - timedelta(back)) for back in range(length)]
@@ -122,7 +123,8 @@ def test_removal_effects_equal_closing_each_channel(spark, configure, folder, ev
         )
     chain = chain_by_hand(events)
     channels = [state for state in chain if state is not None]
-    effects = {c: 1 - chance_of_installing(chain, c) / chance_of_installing(chain) for c in channels}
+    overall = chance_of_installing(chain)
+    effects = {c: 1 - chance_of_installing(chain, c) / overall for c in channels}
     per_effect = sum(targets[True] for targets in chain.values()) / sum(effects.values())
 
     transitions = markov.transition_counts(Feeds(spark, folder)["ad_events"])

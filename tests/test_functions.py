@@ -6,6 +6,7 @@ import csv
 import io
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -127,8 +128,8 @@ def test_the_last_action_of_a_type_counts(spark):
         [],
         None,
     ]
-    counts = evaluate(spark, lambda some: actions.action_count(some, "link_click"), lists, ACTION_LIST)
-    assert counts == [7, 0, 0, 0, 0]
+    clicks = partial(actions.action_count, action_type="link_click")
+    assert evaluate(spark, clicks, lists, ACTION_LIST) == [7, 0, 0, 0, 0]
 
 
 def test_micros_become_exact_units(spark):

@@ -59,6 +59,10 @@ def conversion_line(campaign: str, count: str, name: str) -> str:
     return f"{march(1)},{campaign},a-b-UK-c,enabled,Shop,{count},{name}"
 
 
+def same_report(paths: list[str], *lines: str) -> list[dict]:
+    return [line for path in paths for line in search_file(f"20240301/{path}", *lines)]
+
+
 class TestProviderReports:
     def test_a_download_replaces_only_its_platform_and_days(self, make_feeds, warehouse):
         five_days = [installs(day, 1) for day in range(1, 6)]
@@ -144,18 +148,15 @@ class TestRetentionSubtotals:
 
     def test_the_default_range_looks_back_thirty_days(self, make_feeds, warehouse):
         oldest = (yesterday() - timedelta(days=30) - march(0)).days
-        rows = download(oldest + 2, oldest - 1, oldest, installs(oldest - 1, 1), installs(oldest, 2))
+        lines = [installs(oldest - 1, 1), installs(oldest, 2)]
+        rows = download(oldest + 2, oldest - 1, oldest, *lines)
         refresh_retention(make_feeds(retention_reports=rows), warehouse)
         assert rows_of(warehouse.retention.read(), "installs") == [(2,)]
 
 
 class TestSearch:
     def test_platform_comes_from_the_account(self, make_feeds):
-        lines = [
-            line
-            for account in "123"
-            for line in search_file(f"20240301/mcc_9/{account}.csv", campaign_line(1, "c"))
-        ]
+        lines = same_report([f"mcc_9/{account}.csv" for account in "123"], campaign_line(1, "c"))
         listed = [("1", "android"), ("1", "IOS"), ("2", "web")]
         platforms = [{"account_id": account, "platform": name} for account, name in listed]
         rows = search_rows(make_feeds(search_report_lines=lines, account_platforms=platforms))
@@ -163,8 +164,8 @@ class TestSearch:
 
     def test_conversions_are_the_counted_names_of_the_second_report(self, make_feeds):
         lines = search_file("20240301/mcc_9/1.csv", *(campaign_line(1, name) for name in "abc"))
-        counted = [("a", "4", "Open"), ("a", "6.50", "open"), ("a", "9", "gift"), ("b", "9", "gift")]
-        conversions = [conversion_line(*line) for line in [*counted, ("c", "3", "twice")]]
+        named = [("a", "4", "Open"), ("a", "6.50", "open"), ("a", "9", "gift"), ("b", "9", "gift")]
+        conversions = [conversion_line(*line) for line in [*named, ("c", "3", "twice")]]
         lines += search_file("20240301/mcc_fix_9/1.csv", *conversions)
         listed = [("OPEN", 1), ("gift", 0), ("twice", 1), ("twice", 1)]
         types = [{"conversion_name": name, "is_cal": flag} for name, flag in listed]
@@ -178,9 +179,7 @@ class TestSearch:
     def test_managers_own_files_are_skipped(self, make_feeds, monkeypatch, inline_limit):
         monkeypatch.setattr(managers, "_MAX_INLINE_MANAGERS", inline_limit)
         paths = ["mcc_9-0/90.csv", "mcc_9-0/8-8.csv", "mcc_88/1.csv"]
-        lines = [
-            line for path in paths for line in search_file(f"20240301/{path}", campaign_line(1, "c"))
-        ]
+        lines = same_report(paths, campaign_line(1, "c"))
         rows = search_rows(make_feeds(search_report_lines=lines))
         assert rows_of(rows, "mcc", "account_id", "cost") == [("88", "1", Decimal("1.5"))]
 
@@ -202,7 +201,8 @@ class TestSocial:
         roster = [on_roster("in", -9, 1), on_roster("expired", -9, 0), on_roster("open", -9, None)]
         accounts = ("in", "expired", "open", "unlisted")
         records = [insight(seq, 3, account_id=account) for seq, account in enumerate(accounts)]
-        load_social(make_feeds(social_insights=records, account_roster=roster), warehouse, days(1, 3))
+        feeds = make_feeds(social_insights=records, account_roster=roster)
+        load_social(feeds, warehouse, days(1, 3))
         assert rows_of(warehouse.social_ads.read(), "account_id") == [("in",)]
 
     def test_later_batches_overwrite_only_their_own_keys(self, make_feeds, warehouse):
@@ -251,23 +251,21 @@ class TestUnifiedFact:
 
     def test_rows_repeat_per_code_and_leave_with_their_source(self, make_feeds, warehouse):
         paths = ["mcc_8/1.csv", "mcc_9/1.csv", "mcc_9/2.csv", "mcc_9/3.csv"]
-        lines = [
-            line
-            for path in paths
-            for line in search_file(f"20240301/{path}", campaign_line(1, "c"), campaign_line(2, "c"))
-        ]
+        lines = same_report(paths, campaign_line(1, "c"), campaign_line(2, "c"))
         listed = [("1", "a"), ("1", "a"), ("2", "a"), ("2", "b")]
         codes = [{"account_id": account, "code": code} for account, code in listed]
-        build_unified(make_feeds(search_report_lines=lines, account_codes=codes), warehouse, days(1, 2))
+        feeds = make_feeds(search_report_lines=lines, account_codes=codes)
+        build_unified(feeds, warehouse, days(1, 2))
         build_unified(make_feeds(), warehouse, days(2, 2))
         stored = warehouse.unified_ads.read()
-        assert rows_of(stored, "account_id", "code") == [("1", "a"), ("2", "a"), ("2", "b"), ("3", None)]
+        billed = rows_of(stored, "account_id", "code")
+        assert billed == [("1", "a"), ("2", "a"), ("2", "b"), ("3", None)]
         padding = set(rows_of(stored, "stats_day", "ad_name", "ad_id", "platform", "country"))
         assert padding == {(march(1), "--", "0", "iOS", "GB")}
 
 
 class TestDailyRun:
-    def test_a_killed_run_resumes_to_the_same_tables(self, spark, messy_dir, warehouse, stop_at_write):
+    def test_a_killed_run_is_resumed(self, spark, messy_dir, warehouse, stop_at_write):
         feeds = Feeds(spark, messy_dir)
         run = DailyRun(feeds, warehouse, "all", ALL_DAYS, REPORTING_PERIOD, name="night")
         stop_at_write("search_campaigns")

@@ -88,7 +88,7 @@ class TestSegments:
 
     @pytest.mark.parametrize("points", [[(1, 1, 1)], [(1, 1, 1)] * 9, [(1, 1, 1), (2, 2, 2)] * 5])
     def test_fewer_different_ads_than_segments(self, spark, points):
-        found = [row.segment for row in segments.segment_ads(self.profiles(spark, points)).collect()]
+        found = segments.segment_ads(self.profiles(spark, points)).toPandas().segment
         assert len(found) == len(points) and set(found) <= {0, 1, 2, 3}
 
 
@@ -144,7 +144,8 @@ class TestPropensity:
 
     def test_without_examples_everyone_gets_the_same_score(self, spark, make_feeds):
         feeds = make_feeds(ad_events=[event(1, "install", at(25), 7)])
-        assert rows_of(propensity.return_propensity(spark, feeds.folder)) == [(7, march(25), None, 0.5)]
+        scored = propensity.return_propensity(spark, feeds.folder)
+        assert rows_of(scored) == [(7, march(25), None, 0.5)]
 
 
 class TestMediaMix:
@@ -162,7 +163,7 @@ class TestMediaMix:
         }
         installs = sum(caused.values()) + random.normal(0, 2, len(days))
         installs[40:44] = np.nan
-        market = pd.DataFrame({"country": "US", "stats_day": days.date, **spend, "installs": installs})
+        market = pd.DataFrame(spend).assign(country="US", stats_day=days.date, installs=installs)
         return market, {name: daily[~np.isnan(installs)].sum() for name, daily in caused.items()}
 
     def test_known_effects_are_recovered(self, spark):
@@ -172,7 +173,8 @@ class TestMediaMix:
         rows = media_mix.fit_media_mix(markets).collect()
         found = {row.source: row for row in rows if row.country == "US"}
         for source, installs in truth.items():
-            assert found[source].install_share == pytest.approx(installs / sum(truth.values()), abs=0.03)
+            share = installs / sum(truth.values())
+            assert found[source].install_share == pytest.approx(share, abs=0.03)
         assert (found["search"].carryover, found["social"].carryover) == (0.0, 0.6)
         assert 0 < found["search"].marginal_installs < 1 / found["search"].cost_per_caused_install
         assert found["search"].holdout_error < 0.02
@@ -180,5 +182,5 @@ class TestMediaMix:
 
     def test_held_out_days_of_the_sample_data(self, spark, data_root):
         fits = media_mix.media_mix_model(spark, str(data_root / "sf0.1")).toPandas()
-        assert list(fits.groupby("country").install_share.sum()) == pytest.approx([1] * fits.country.nunique())
+        assert np.allclose(fits.groupby("country").install_share.sum(), 1)
         assert np.average(fits.holdout_error, weights=fits.caused_installs) < 0.3

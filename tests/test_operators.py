@@ -99,7 +99,8 @@ def test_largest_remainder_split(spark):
     random = Random(2)
     sizes = [0, 0, 1, 3, 10, 10**15 - 1]
     cases = [(10, [100, 300]), (5, [0, 0, 0])]
-    cases += [(random.choice(sizes), random.choices(sizes, k=random.randint(1, 6))) for _ in range(80)]
+    for _ in range(80):
+        cases.append((random.choice(sizes), random.choices(sizes, k=random.randint(1, 6))))
     rows = [
         (case, part, weight, amount, None)
         for case, (amount, weights) in enumerate(cases)
@@ -113,7 +114,8 @@ def test_largest_remainder_split(spark):
 
 
 def test_subtotals_tell_a_rolled_up_dimension_from_a_null_one(spark):
-    frame = spark.createDataFrame([(1, "x", None, 2), (1, "x", "y", 3)], "day int, a string, b string, n int")
+    rows = [(1, "x", None, 2), (1, "x", "y", 3)]
+    frame = spark.createDataFrame(rows, "day int, a string, b string, n int")
     assert rows_of(subtotals(frame, "day", ["a", "b"], ["n"]), "rolled_up", "a", "b", "n") == [
         (1, "x", "all", 5),
         (2, "all", None, 2),

@@ -14,7 +14,7 @@ from adtally import DayRange, Feeds
 from adtally.events.delivery import campaign_performance_report
 from adtally.jobs import ready_made_jobs
 from adtally.operators.joins import join_isolating, join_lookup
-from adtally.plans.attribution import attribution_rows
+from adtally.plans.attribution import attribution_rows, install_totals
 from adtally.plans.retention import install_subtotals, load_retention
 from adtally.plans.search import uncorrected_search_rows
 from adtally.plans.social import social_rows
@@ -92,6 +92,10 @@ def test_a_large_report_is_restated_without_a_shuffle(feeds, configure):
     assert "LessThanOrEqual(from_day,2024-03-03), GreaterThanOrEqual(to_day,2024-03-02)" in plan
 
 
+def test_install_totals_do_not_read_the_reports_names(feeds):
+    assert "ad_name" not in plan_of(install_totals(attribution_rows(feeds), "ad"), "formatted")
+
+
 def test_spend_alone_does_not_read_the_action_lists(feeds):
     assert "actions" not in plan_of(social_rows(feeds).select("ad_id", "spend"), "formatted")
 

@@ -36,12 +36,14 @@ def write_text(path: Path, text: str) -> None:
     path.write_text(text, encoding="utf-8", newline="")
 
 
-def write_download(root: Path, feed: str, hour: int, *lines: dict, headings=None, **options) -> None:
+def write_download(
+    root: Path, feed: str, hour: int, *lines: dict, headings=None, encoding="utf-8"
+) -> None:
     request = "platform=ios/from_day=2024-03-01/to_day=2024-03-02"
     folder = root / request / f"fetched_at=2024-03-05T{hour:02}%3A00%3A00Z"
     folder.mkdir(parents=True)
     fields = report_fields(feed)
-    with open(folder / "report.csv", "w", newline="", encoding=options.get("encoding", "utf-8")) as file:
+    with open(folder / "report.csv", "w", newline="", encoding=encoding) as file:
         csv.writer(file).writerow(headings or [HEADINGS[name] for name in fields])
         csv.DictWriter(file, fields).writerows(lines)
 
@@ -143,7 +145,8 @@ def test_tab_separated_text_keeps_every_value(spark, tmp_path):
 
 def test_a_shifted_tab_separated_line_fails(spark, tmp_path):
     write_text(tmp_path / "day=2024-03-01" / "part.txt", "a\tb\tc\n")
-    rows = read_typed_tsv(spark, str(tmp_path), {"x": "string", "y": "string", "day": "date"}, "day")
+    schema = {"x": "string", "y": "string", "day": "date"}
+    rows = read_typed_tsv(spark, str(tmp_path), schema, "day")
     with pytest.raises(SparkRuntimeException, match="expected 2 fields"):
         rows.collect()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally import DayRange
 from adtally.concurrency import run_together
+from adtally.operators.frames import tag_batch
 from adtally.schemas import ddl
 from adtally.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from adtally.storage.sizing import SMALL_INPUT_SETTING
@@ -57,8 +58,17 @@ def test_overwrite_touches_only_partitions_with_rows(table, frame):
     assert values(table) == ["kept", "new"]
 
 
+def test_leftovers_of_a_killed_first_write_are_not_published(table, frame):
+    rows = frame((1, 0, "a", 1, "once"))
+    finished_task = f"{table.path}/_temporary/0/task_202403010000_0001_m_000000"
+    rows.write.partitionBy("day", "platform").parquet(finished_task)
+    table.overwrite_partitions(rows)
+    assert values(table) == ["once"]
+
+
 def test_replacing_days_clears_those_left_without_rows(spark, table, frame):
-    table.append(frame(*((day, code, "a", 1, f"old{day}") for day in (1, 2, 3, 4) for code in (0, 1))))
+    old = [(day, code, "a", 1, f"old{day}") for day in (1, 2, 3, 4) for code in (0, 1)]
+    table.append(frame(*old))
     for _ in range(2):
         table.replace_days(DayRange(march(2), march(3)), frame((2, 0, "a", 1, "new")))
         assert values(table) == ["new", "old1", "old1", "old4", "old4"]
@@ -87,8 +97,9 @@ def test_reading_days_lists_no_others(table, frame):
 
 def test_upsert_keeps_missing_keys_and_matches_null_ones(table, frame):
     table.upsert(frame((1, 0, "a", 1, "stays"), (1, 0, None, 1, "old"), (1, 0, "b", 1, "old")), KEY)
+    batch = frame((1, 0, None, 0, "new"), (1, 0, "b", 0, None), (2, 0, "a", 0, "added"))
     for _ in range(2):
-        table.upsert(frame((1, 0, None, 0, "new"), (1, 0, "b", 0, None), (2, 0, "a", 0, "added")), KEY)
+        table.upsert(batch, KEY)
         assert values(table) == [None, "added", "new", "stays"]
     assert list(Path(table.path, "_staging").iterdir()) == []
 
@@ -114,8 +125,8 @@ def test_upsert_recovers_a_partition_lost_in_a_stop(table, frame, stop_at_write)
 
 def test_a_huge_day_is_written_by_several_tasks(spark, table, configure):
     configure({SMALL_INPUT_SETTING: "0", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"})
-    columns = ("DATE'2024-03-01' AS day", "0 AS platform", "id", "1 AS seq", "md5(string(id)) AS value")
-    table.append(spark.range(0, 50_000, numPartitions=8).selectExpr(*columns))
+    rows = spark.range(0, 50_000, numPartitions=8).selectExpr("id", "md5(string(id)) AS value")
+    table.append(tag_batch(rows, day="2024-03-01", platform=0, seq=1))
     assert len(table.read().inputFiles()) > 3
     assert table.read().count() == 50_000
 

@@ -8,20 +8,30 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adtally import Feeds
+from adtally import ALL_DAYS, Feeds
 from adtally.accounts.managers import ManagerFilter
 from adtally.definitions import definition
 from adtally.plans.search import load_search
 from adtally.plans.social import load_social
 from adtally.settings import REPORTING_PERIOD
 from adtally.sources.search_reports import locate_lines
-from adtally.days import ALL_DAYS
+from adtally.streaming.backfill import backfill
 from adtally.streaming.delivery import BudgetAlerts, CampaignHours
 from adtally.streaming.downloads import RetentionRestatements, UnifiedRefresh
 from adtally.streaming.job import read_landing
 from adtally.streaming.networks import SearchFiles, SocialUpserts
 from adtally.streaming.users import ClickMatches, CohortCurves
-from tests.builders import at, catalog_ad, download, event, installs, march, rows_of, search_file, write_feed
+from tests.builders import (
+    at,
+    catalog_ad,
+    download,
+    event,
+    installs,
+    march,
+    rows_of,
+    search_file,
+    write_feed,
+)
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -86,7 +96,10 @@ def curves(warehouse, _):
     return job, {job.name: job.table}
 
 
-@pytest.mark.parametrize("setup", [social, search, retention, unified, hours, alerts, matches, curves])
+SETUPS = [social, search, retention, unified, hours, alerts, matches, curves]
+
+
+@pytest.mark.parametrize("setup", SETUPS)
 def test_order_stops_and_replays_change_nothing(
     spark, messy_rows, messy_dir, warehouse, deliver, stop_at_write, setup
 ):
@@ -106,6 +119,19 @@ def test_order_stops_and_replays_change_nothing(
         assert_same_rows(table.read().select(*expected.column_names), expected)
 
 
+def test_a_stopped_backfill_is_started_again(make_feeds, warehouse, stop_at_write):
+    rows = [row for day in (1, 2, 3) for row in download(day + 1, day, day, installs(day, day))]
+    job = RetentionRestatements(warehouse)
+    archive = make_feeds(retention_reports=rows)[job.feed]
+    stop_at_write("retention")
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        backfill(job, archive)
+    for _ in range(2):
+        backfill(job, archive)
+        assert rows_of(warehouse.retention.read(), "installs") == [(1,), (2,), (3,)]
+    assert rows_of(job.rows.read(), "batch_id") == [(0,), (1,), (2,)]
+
+
 def test_an_old_download_does_not_undo_a_newer_empty_one(warehouse, deliver):
     job = RetentionRestatements(warehouse)
     deliver(job, download(9, 1, 1))
@@ -163,10 +189,7 @@ def test_a_late_install_moves_its_user_to_an_earlier_cohort(warehouse, deliver):
 
 def test_hourly_state_can_be_bounded(make_feeds, warehouse, deliver):
     job = CampaignHours(warehouse, make_feeds()["ad_catalog"], forget_after="2 days")
-    first, second, late, too_late = (
-        event(day, "click", at(day), None, ad_id="ad") for day in (10, 11, 9.5, 1)
-    )
-    deliver(job, [first])
-    deliver(job, [second])
-    deliver(job, [first, {**late, "event_id": 9}, too_late])
-    assert rows_of(job.table.read(), "stats_day", "clicks") == [(march(d), 1) for d in (9, 10, 11)]
+    clicks = {day: event(day, "click", at(day, day), None, ad_id="ad") for day in (1, 9, 10)}
+    deliver(job, [clicks[10]])
+    deliver(job, [clicks[10], clicks[9], clicks[1]])
+    assert rows_of(job.table.read(), "stats_day", "clicks") == [(march(9), 1), (march(10), 1)]
