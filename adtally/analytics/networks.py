@@ -36,7 +36,9 @@ def _delivery(rows: DataFrame, network: str) -> DataFrame:
     rows, claimed = rows.toDF("campaign_id", *_COMMON_COLUMNS), F.sum("claimed")
     if network == "search":
         # Equal search rows are one delivery loaded twice, and each row holds the day's whole claim.
-        rows, claimed = rows.distinct(), F.max("claimed")
+        claimed = F.max("claimed")
+        deliveries = rows.groupBy(*CAMPAIGN_DAY, "cost", "impressions", "clicks")
+        rows = deliveries.agg(claimed.alias("claimed"))
     days = rows.groupBy(*CAMPAIGN_DAY).agg(
         total("cost", MONEY_TOTAL).alias("cost"),
         total("impressions").alias("impressions"),
@@ -70,8 +72,7 @@ def combine_networks(
 
 def network_days(feeds: Feeds) -> DataFrame:
     """`combine_networks` straight from the feeds."""
-    loaded = (search_rows(feeds), social_rows(feeds), story_rows(feeds), attribution_rows(feeds))
-    return combine_networks(*loaded)
+    return combine_networks(*feeds.derive(search_rows, social_rows, story_rows, attribution_rows))
 
 
 def campaign_returns(campaign_days: DataFrame) -> DataFrame:

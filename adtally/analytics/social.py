@@ -116,20 +116,17 @@ def unusual_spend_days(social: DataFrame) -> DataFrame:
 
 def installs_allocated_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Social installs per ad and country, in a form that can be summed."""
-    feeds = Feeds(spark, data_dir)
-    return allocate_installs(social_rows(feeds), attribution_rows(feeds))
+    return allocate_installs(*Feeds(spark, data_dir).derive(social_rows, attribution_rows))
 
 
 def adset_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Social spend beside attributed installs, per ad set."""
-    feeds = Feeds(spark, data_dir)
-    return attribute_adsets(social_rows(feeds), attribution_rows(feeds))
+    return attribute_adsets(*Feeds(spark, data_dir).derive(social_rows, attribution_rows))
 
 
 def rolling_install_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every social ad's trailing cost per install against the week before."""
-    feeds = Feeds(spark, data_dir)
-    return weekly_install_cost(social_rows(feeds), attribution_rows(feeds))
+    return weekly_install_cost(*Feeds(spark, data_dir).derive(social_rows, attribution_rows))
 
 
 def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

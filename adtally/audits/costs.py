@@ -80,10 +80,10 @@ def naming_problems(search: DataFrame, social: DataFrame, story: DataFrame) -> D
 def cost_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the unified fact's cost differs from the cost loaded."""
     feeds = Feeds(spark, data_dir)
-    return reconcile_costs(search_rows(feeds), social_rows(feeds), feeds["account_codes"])
+    return reconcile_costs(*feeds.derive(search_rows, social_rows), feeds["account_codes"])
 
 
 def campaign_naming_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns of all networks whose names give no country, platform or code."""
     feeds = Feeds(spark, data_dir)
-    return naming_problems(uncorrected_search_rows(feeds), social_rows(feeds), story_rows(feeds))
+    return naming_problems(*feeds.derive(uncorrected_search_rows, social_rows, story_rows))

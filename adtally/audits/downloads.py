@@ -165,8 +165,7 @@ def restatement_settling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_retention_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the provider's two reports count the same installs."""
-    feeds = Feeds(spark, data_dir)
-    return report_agreement(attribution_rows(feeds), retention_rows(feeds))
+    return report_agreement(*Feeds(spark, data_dir).derive(attribution_rows, retention_rows))
 
 
 def restatement_changes(spark: SparkSession, data_dir: str) -> DataFrame:

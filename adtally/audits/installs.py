@@ -59,8 +59,7 @@ def claim_discrepancy(campaign_days: DataFrame) -> DataFrame:
 def installs_without_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attributed installs missing from the unified fact, and why."""
     feeds = Feeds(spark, data_dir)
-    search = uncorrected_search_rows(feeds)
-    return unmatched_installs(attribution_rows(feeds), search, social_rows(feeds))
+    return unmatched_installs(*feeds.derive(attribution_rows, uncorrected_search_rows, social_rows))
 
 
 def install_discrepancy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,6 +82,5 @@ def fit_media_mix(markets: DataFrame) -> DataFrame:
 
 def media_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fitted media mix of every country."""
-    feeds = Feeds(spark, data_dir)
-    spend = (uncorrected_search_rows(feeds), social_rows(feeds), story_rows(feeds))
-    return fit_media_mix(market_days(*spend, retention_rows(feeds)))
+    loads = (uncorrected_search_rows, social_rows, story_rows, retention_rows)
+    return fit_media_mix(market_days(*Feeds(spark, data_dir).derive(*loads)))

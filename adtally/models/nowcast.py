@@ -80,4 +80,4 @@ def install_nowcast(
 ) -> DataFrame:
     """Predicted installs of the social ads, beside the attributed ones where these are known."""
     feeds = Feeds(spark, data_dir)
-    return nowcast_installs(social_rows(feeds), attribution_rows(feeds), first_day)
+    return nowcast_installs(*feeds.derive(social_rows, attribution_rows), first_day)

@@ -107,14 +107,17 @@ def control_totals(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> DataFrame
         "story_daily_load": (warehouse.story_campaigns, "spend"),
         "unified_ad_performance": (warehouse.unified_ads, "cost"),
     }
-    amounts = union_batches(
-        table.read(days).selectExpr(
+
+    def amounts_of(job: str) -> DataFrame:
+        table, column = tables[job]
+        return table.read(days).selectExpr(
             f"'{job}' AS table_name",
             f"{table.partition_by[0]} AS stats_day",
             f"CAST({column} AS {MONEY_TOTAL}) AS amount",
         )
-        for job, (table, column) in tables.items()
-    )
+
+    readers = (partial(amounts_of, job) for job in tables)
+    amounts = union_batches(run_together(warehouse.spark, *readers))
     return amounts.groupBy("table_name", "stats_day").agg(
         F.count("*").alias("row_count"), total("amount", MONEY_TOTAL).alias("total")
     )

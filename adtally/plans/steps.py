@@ -105,8 +105,7 @@ def social_spend_with_installs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search and social rows in the fact's terms, before equal rows are merged."""
-    feeds = Feeds(spark, data_dir)
-    return union_networks(search_rows(feeds), social_rows(feeds))
+    return union_networks(*Feeds(spark, data_dir).derive(search_rows, social_rows))
 
 
 def coded_spend_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,7 @@ def unified_fact(
 
 def billed_spend(feeds: Feeds) -> DataFrame:
     """The fact's rows without the install columns, for jobs that need only its costs."""
-    spend = union_networks(search_rows(feeds), social_rows(feeds)).distinct()
+    spend = union_networks(*feeds.derive(search_rows, social_rows)).distinct()
     return attach_account_codes(spend, feeds["account_codes"])
 
 

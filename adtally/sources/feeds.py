@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import schemas
+from adtally.concurrency import run_together
 from adtally.operators.frames import cast_to
 
 
@@ -36,6 +38,10 @@ class Feeds:
             rows = rows.where(F.col("fetched_at") < F.lit(self.fetched_before))
         return rows
 
+    def derive(self, *derivations: Callable[[Feeds], DataFrame]) -> list[DataFrame]:
+        """Apply several functions to the feeds at once, since each may start with a small job."""
+        return run_together(self.spark, *(partial(derive, self) for derive in derivations))
+
     def as_of(self, instant: datetime) -> Feeds:
         """The feeds as they stood just before an instant. Lookups have no history."""
         return replace(self, fetched_before=instant)

@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str, folders: schemas.Schema | None =
     """
     folders = folders or {}
     text = spark.read.schema(schemas.ddl(schemas.texts("value", *folders))).text(path)
-    if not text.inputFiles():
+    if text.isEmpty():
         return no_rows(spark, {**_LINE, **folders})
     lines = text.selectExpr(
         "value AS line",

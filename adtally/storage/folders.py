@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,6 +28,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def some_match(spark: SparkSession, pattern: str) -> str:
+    """The path of any one of the files that a glob is known to match."""
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location)[0].getPath().toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file, unless there already is a file of that name."""
     file_system, location = _locate(spark, path)

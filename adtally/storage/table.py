@@ -30,7 +30,10 @@ def days_in(rows: DataFrame, day: str = "stats_day") -> set[date]:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files with a declared schema, divided by `partition_by`."""
+    """A folder of Parquet files with a declared schema, divided by `partition_by`.
+
+    Partition values are days, codes and plain labels: never null, and never text from a feed.
+    """
 
     spark: SparkSession
     path: str
@@ -47,7 +50,7 @@ class Table:
 
     def read_partition(self, value: object) -> DataFrame:
         """The rows with one value of the first partition column, listing no other folder."""
-        folder = f"{self.path}/{self.partition_by[0]}={value}"
+        folder = self._folder_of([value])
         return self._read_folders([folder] if folders.exists(self.spark, folder) else [])
 
     def append(self, rows: DataFrame) -> None:
@@ -66,14 +69,18 @@ class Table:
     def replace(self, stored: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of `stored`, a selection of whole partitions from `read`.
 
-        A selected partition for which there are no new rows ends up empty.
+        A selected partition for which there are no new rows ends up empty. It is recognised by one
+        of its old files still being there after the write, so `rows` is computed only once.
         """
-        emptied = self._partitions(stored) if self._folders() else set()
-        if emptied:
-            emptied -= self._partitions(rows)
+        selected = stored.select(*self.partition_by).distinct().collect() if self._folders() else []
+        old_files = {
+            partition: folders.some_match(self.spark, f"{self._folder_of(partition)}/[^._]*")
+            for partition in selected
+        }
         self.overwrite_partitions(rows)
-        for partition in emptied:
-            self._overwrite_with_nothing(partition)
+        for partition, old_file in old_files.items():
+            if folders.exists(self.spark, old_file):
+                self._overwrite_with_nothing(partition)
 
     def replace_days(self, days: Container[date], rows: DataFrame) -> None:
         """Replace whole days. One for which there are no rows ends up empty."""
@@ -136,18 +143,21 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self._reader().option("basePath", self.path).parquet(*chosen).select(*self.schema)
 
-    def _partitions(self, rows: DataFrame) -> set[Row]:
-        return set(rows.select(*self.partition_by).distinct().collect())
+    def _folder_of(self, values: Sequence[object]) -> str:
+        levels = (
+            f"{name}={str(value).lower() if isinstance(value, bool) else value}"
+            for name, value in zip(self.partition_by, values, strict=False)
+        )
+        return "/".join([self.path, *levels])
 
     def _overwrite_with_nothing(self, partition: Row) -> None:
         """Empty one partition. Spark lists its target, so that is only the enclosing folder."""
         *outer, inner = self.partition_by
-        enclosing = "/".join([self.path, *(f"{name}={partition[name]}" for name in outer)])
         nothing = no_rows(self.spark, self.schema).drop(*outer)
         self.spark.sql(
             f"INSERT OVERWRITE {{target}} PARTITION ({inner} = :value) SELECT * FROM {{nothing}}",
             args={"value": partition[inner]},
-            target=self.spark.read.schema(nothing.schema).parquet(enclosing),
+            target=self.spark.read.schema(nothing.schema).parquet(self._folder_of(partition[:-1])),
             nothing=nothing.drop(inner),
         )
 
