@@ -41,6 +41,7 @@ def _validate(feeds: Feeds, warehouse: Warehouse, feed: str) -> DataFrame:
     Every row is entered as good, and each quarantined one is then moved to its verdict, so the
     feed is parsed only once.
     """
+    feeds.require_columns(feed)
     rows = _rows_to_judge(feeds, feed)
     warehouse.set_aside(feed, JUDGES[feed](rows), VALIDATION_LOAD)
     bad = warehouse.quarantine(feed).read().where(F.col("load") == VALIDATION_LOAD)
@@ -50,7 +51,10 @@ def _validate(feeds: Feeds, warehouse: Warehouse, feed: str) -> DataFrame:
 
 
 def validate_feeds(feeds: Feeds, warehouse: Warehouse) -> DataFrame:
-    """Quarantine every bad row and count the verdicts per feed and day of delivery."""
+    """Quarantine every bad row and count the verdicts per feed and day of delivery.
+
+    No row stops the job, but a feed that has lost a column does.
+    """
     checks = (partial(_validate, feeds, warehouse, feed) for feed in JUDGES)
     return (
         union_batches(run_together(warehouse.spark, *checks))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime, time
 
 from adtally.audits.lookups import require_unique_lookups
 from adtally.days import DayRange, yesterday
@@ -50,6 +50,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--last", type=date.fromisoformat, help="last day; by default yesterday")
     load.add_argument("--first", type=date.fromisoformat, help="first day")
     load.add_argument("--name", help="lets a restart of this run skip its finished steps")
+    load.add_argument(
+        "--fetched-since",
+        type=date.fromisoformat,
+        metavar="DAY",
+        help="skip deliveries from before this UTC day, which must precede the first day",
+    )
     load.add_argument(
         "--raw",
         type=_raw_source,
@@ -82,8 +88,12 @@ def requested_days(mode: str, first: date | None, last: date | None) -> DayRange
 
 def _load(options: argparse.Namespace) -> None:
     days = requested_days(options.mode, options.first, options.last)
+    if options.fetched_since and options.fetched_since >= days.first:
+        raise ValueError("--fetched-since would hide deliveries of the days to be replaced")
     spark = build_session()
     feeds, warehouse = Feeds(spark, options.feeds), Warehouse(spark, options.warehouse)
+    if options.fetched_since:
+        feeds = feeds.since(datetime.combine(options.fetched_since, time(), UTC))
     if options.unique_lookups:
         require_unique_lookups(feeds)
     for feed, folder in options.raw:

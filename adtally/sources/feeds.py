@@ -24,6 +24,7 @@ class Feeds:
 
     spark: SparkSession
     folder: str
+    fetched_from: datetime | None = None
     fetched_before: datetime | None = None
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
 
@@ -32,16 +33,35 @@ class Feeds:
         if name in self.substitutes:
             rows = cast_to(self.substitutes[name], schema)
         else:
-            reader = self.spark.read.schema(schemas.ddl(schema))
-            rows = reader.parquet(f"{self.folder}/{name}.parquet")
-        if self.fetched_before is not None and "fetched_at" in schema:
+            rows = self.spark.read.schema(schemas.ddl(schema)).parquet(self._path(name))
+        if self.fetched_from and "fetched_at" in schema:
+            rows = rows.where(F.col("fetched_at") >= F.lit(self.fetched_from))
+        if self.fetched_before and "fetched_at" in schema:
             rows = rows.where(F.col("fetched_at") < F.lit(self.fetched_before))
         return rows
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def require_columns(self, name: str) -> None:
+        """Raise if a feed's files lack declared columns, which would silently be read as null."""
+        if name not in self.substitutes:
+            missing = schemas.FEEDS[name].keys() - self.spark.read.parquet(self._path(name)).columns
+            if missing:
+                raise ValueError(f"{name} lacks the columns {', '.join(sorted(missing))}")
+
     def derive(self, *derivations: Callable[[Feeds], DataFrame]) -> list[DataFrame]:
         """Apply several functions to the feeds at once, since each may start with a small job."""
         return run_together(self.spark, *(partial(derive, self) for derive in derivations))
 
+    def since(self, instant: datetime) -> Feeds:
+        """Only the deliveries from an instant on.
+
+        Search and social rows carry their day as text, which no scan can filter on. Leaving out
+        what was fetched before a load's first day began spares it the rest of the archive.
+        """
+        return replace(self, fetched_from=instant)
+
     def as_of(self, instant: datetime) -> Feeds:
         """The feeds as they stood just before an instant. Lookups have no history."""
         return replace(self, fetched_before=instant)

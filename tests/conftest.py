@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 from pathlib import Path
 
@@ -27,6 +28,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         },
@@ -57,6 +59,29 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def finished_checks() -> dict[Callable, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def for_each_name(request: pytest.FixtureRequest, finished_checks) -> Callable[[Callable], None]:
+    """Runs a check for all selected `name` parameters at once; each test reports its own.
+
+    On data this small a job mostly waits, so several fit side by side.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        if request.function not in finished_checks:
+            siblings = [item for item in request.session.items if item.function is request.function]
+            names = [item.callspec.params["name"] for item in siblings]
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                finished_checks[request.function] = {n: pool.submit(check, n) for n in names}
+        finished_checks[request.function][request.node.callspec.params["name"]].result()
+
+    return run
+
+
 @pytest.fixture
 def make_feeds(spark: SparkSession, tmp_path: Path) -> Callable[..., Feeds]:
     """Builds feeds from rows given by feed name; the other feeds are empty."""

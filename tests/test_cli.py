@@ -7,7 +7,7 @@ import pytest
 from adtally import DayRange
 from adtally.cli import main, requested_days
 from adtally.jobs import ready_made_jobs
-from tests.builders import march, rows_of
+from tests.builders import insight, march, on_roster, rows_of
 
 
 def test_default_ranges():
@@ -27,6 +27,17 @@ def test_load_from_a_raw_folder(make_feeds, warehouse, tmp_path):
     assert rows_of(warehouse.search_campaigns.read(), "country", "cost") == [("TH", 4)]
 
 
+def test_older_deliveries_can_be_left_unread(make_feeds, warehouse):
+    records = [insight(1, 9), insight(2, 1, date_start="unreadable and long ago")]
+    feeds = make_feeds(social_insights=records, account_roster=[on_roster("s1")])
+    command = ["load", "--feeds", feeds.folder, "--warehouse", warehouse.root, "--mode", "social"]
+    main([*command, "--last", "2024-03-09", "--fetched-since", "2024-03-08"])
+    assert rows_of(warehouse.social_ads.read(), "seq") == [(1,)]
+    assert warehouse.quarantine("social_insights").read().isEmpty()
+    with pytest.raises(ValueError, match="would hide"):
+        main([*command, "--last", "2024-03-09", "--fetched-since", "2024-03-09"])
+
+
 def test_report_writes_a_result(spark, messy_dir, tmp_path):
     output = str(tmp_path / "accounts")
     main(["report", "active_social_accounts", "--feeds", messy_dir, "--output", output])

@@ -50,27 +50,26 @@ AS_ON_A_CLUSTER = {
 }
 
 
-def expected(name: str, folder: str):
-    return run_sql(folder, definition(SAME_AS.get(name, name)))
+def compare(spark, name: str, folder: str, needs_rows: bool = False) -> None:
+    expected = run_sql(folder, definition(SAME_AS.get(name, name)))
+    assert expected.num_rows > 0 or not needs_rows
+    assert_same_rows(JOBS[name](spark, folder), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, data_root, name):
-    folder = str(data_root / "sf0.01")
-    wanted = expected(name, folder)
-    assert wanted.num_rows > 0
-    assert_same_rows(JOBS[name](spark, folder), wanted)
+def test_sample_data(spark, for_each_name, data_root, name):
+    for_each_name(lambda name: compare(spark, name, str(data_root / "sf0.01"), needs_rows=True))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_messy_data_on_the_large_scale_routes(spark, configure, messy_dir, name):
+def test_messy_data_on_the_large_scale_routes(spark, for_each_name, configure, messy_dir, name):
     configure(AS_ON_A_CLUSTER)
-    assert_same_rows(JOBS[name](spark, messy_dir), expected(name, messy_dir))
+    for_each_name(lambda name: compare(spark, name, messy_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_feeds(spark, empty_dir, name):
-    assert_same_rows(JOBS[name](spark, empty_dir), expected(name, empty_dir))
+def test_empty_feeds(spark, for_each_name, empty_dir, name):
+    for_each_name(lambda name: compare(spark, name, empty_dir))
 
 
 @pytest.mark.parametrize("name", WITHOUT_STATEMENT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from threading import Lock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -31,9 +32,11 @@ UNSTORED_JOBS = {
     if re.search(r"\.(steps|accounts|events|audits|analytics)\b", job.__module__)
 }
 
+_PRINTING = Lock()
+
 
 def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         frame.explain(mode)
     return printed.getvalue()
 
@@ -44,14 +47,17 @@ def feeds(spark, messy_dir) -> Feeds:
 
 
 @pytest.mark.parametrize("name", UNSTORED_JOBS)
-def test_plans_stay_parallel_and_in_compiled_code(spark, configure, messy_dir, name):
+def test_plans_stay_parallel_and_in_compiled_code(spark, for_each_name, configure, messy_dir, name):
+    def check(name: str) -> None:
+        result = UNSTORED_JOBS[name](spark, messy_dir)
+        plan = plan_of(result)
+        assert not re.search(r"Cartesian|NestedLoop|EvalPython|InPandas|BroadcastExchange", plan)
+        assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
+        assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
     configure({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
-    result = UNSTORED_JOBS[name](spark, messy_dir)
-    plan = plan_of(result)
-    assert not re.search(r"Cartesian|NestedLoop|EvalPython|InPandas|BroadcastExchange", plan)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
-    assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+    for_each_name(check)
 
 
 def test_a_hot_key_is_split_between_two_aggregations(spark, configure):

@@ -151,6 +151,14 @@ def test_a_shifted_tab_separated_line_fails(spark, tmp_path):
         rows.collect()
 
 
+def test_a_feed_that_lost_a_column_is_noticed(spark, tmp_path):
+    spark.sql("SELECT 'a' AS account_id, 'b' AS code").write.parquet(
+        f"{tmp_path}/account_codes.parquet"
+    )
+    with pytest.raises(ValueError, match="account_codes lacks the columns media_source"):
+        Feeds(spark, str(tmp_path)).require_columns("account_codes")
+
+
 def test_a_misspelt_substitute_is_refused(spark, make_feeds):
     with pytest.raises(ValueError, match="ad_event"):
         make_feeds().using(ad_event=spark.range(1))
