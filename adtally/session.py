@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Sketches and short lists stay in a hash table instead of being sorted after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A load or a stream batch has more stages than the 100 whose compiled code is kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column doubles the time taken to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
