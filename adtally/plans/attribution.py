@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
 from adtally.operators.frames import union_batches
-from adtally.plans.provider import ATTRIBUTION_REPORT, Downloads
+from adtally.plans.provider import ATTRIBUTION_REPORT, Downloads, DownloadsToStore
 from adtally.schemas import INSTALL_TOTALS
 from adtally.settings import FIRST_CLOSE
 from adtally.sources.feeds import Feeds
@@ -36,14 +36,10 @@ def install_totals(attribution: DataFrame, level: str) -> DataFrame:
 
 
 def load_attribution(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
-    """Store the ad report, replacing only the slices of `days` that the feed's downloads restate.
-
-    The feed is taken to be at least as new as the table. For downloads that arrive piecemeal and
-    out of order, use `adtally.streaming.downloads`.
-    """
-    downloads = Downloads(ATTRIBUTION_REPORT, feeds["attribution_reports"], days)
+    """Store the ad report, replacing only the slices of `days` that its downloads restate."""
+    downloads = DownloadsToStore(ATTRIBUTION_REPORT, feeds, warehouse, days)
     table = warehouse.attribution_ads
-    downloads.store(warehouse, table, table.read(days), downloads.surviving_rows())
+    downloads.store(table, table.read(days), downloads.surviving_rows())
 
 
 def merge_install_rollups(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:

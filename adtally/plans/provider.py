@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +19,10 @@ from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
 from adtally.functions.codes import platform_code
 from adtally.functions.parsing import any_unreadable, normalize_day, typed_field
-from adtally.operators.frames import with_computed
+from adtally.operators.frames import tag_batch, union_batches, with_computed
 from adtally.operators.joins import join_lookup
 from adtally.operators.verdicts import OK, accepted
+from adtally.sources.feeds import Feeds
 from adtally.storage.sizing import measured
 from adtally.storage.table import Table
 from adtally.storage.warehouse import Warehouse
@@ -123,11 +125,36 @@ class Downloads:
         """The accepted rows of the range that no later download replaces, repeats kept."""
         return self.report.as_stored(keep_newest(self.report.conform(self.judged), self.newest))
 
-    def store(self, warehouse: Warehouse, table: Table, stored: DataFrame, rows: DataFrame) -> None:
+
+class DownloadsToStore(Downloads):
+    """Downloads on their way into a warehouse, which may already hold newer ones.
+
+    The warehouse keeps a record of the fetches applied to it, so an old download that is loaded
+    late cannot bring back what a newer one has replaced or cleared.
+    """
+
+    def __init__(
+        self, report: ProviderReport, feeds: Feeds, warehouse: Warehouse, days: DayRange
+    ) -> None:
+        super().__init__(report, feeds[report.feed], days)
+        self.warehouse = warehouse
+        self.record = warehouse.applied_fetches(report.feed)
+
+    @cached_property
+    def newest(self) -> DataFrame:
+        """The slices whose winning fetch is at least as new as the one applied (`applied_at`)."""
+        applied = self.record.read().selectExpr(*SLICE, "fetched_at AS applied_at")
+        slices = union_batches([covered_days(self.restating, self.days), applied]).groupBy(*SLICE)
+        times = slices.agg(*(F.max(name).alias(name) for name in ("fetched_at", "applied_at")))
+        return measured(times.where("fetched_at >= coalesce(applied_at, fetched_at)"))
+
+    def store(self, table: Table, stored: DataFrame, rows: DataFrame) -> None:
         """Quarantine the refused rows, and put `rows` in place of restated slices of `stored`."""
         restated = join_lookup(stored, self.report.with_code(self.newest), SLICE, "left_semi")
+        unrecorded = self.newest.where("fetched_at IS DISTINCT FROM applied_at")
         run_together(
-            warehouse.spark,
-            lambda: warehouse.set_aside(self.report.feed, self.judged, str(self.days)),
+            self.warehouse.spark,
             lambda: table.replace(restated, rows),
+            lambda: self.warehouse.set_aside(self.report.feed, self.judged, str(self.days)),
+            lambda: self.record.overwrite_partitions(tag_batch(unrecorded, entry=uuid4().hex)),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from adtally.days import ALL_DAYS, DayRange
 from adtally.operators.subtotals import is_subtotal, subtotals
-from adtally.plans.provider import RETENTION_REPORT, Downloads
+from adtally.plans.provider import RETENTION_REPORT, Downloads, DownloadsToStore
 from adtally.schemas import RETENTION
 from adtally.settings import CLOSING_MONTH, FIRST_CLOSE, REPORTING_PERIOD
 from adtally.sources.feeds import Feeds
@@ -47,10 +47,10 @@ def install_subtotals(details: DataFrame) -> DataFrame:
 
 def load_retention(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
     """Store the report as delivered. Covered slices are replaced, and cleared if left empty."""
-    downloads = Downloads(RETENTION_REPORT, feeds["retention_reports"], days)
+    downloads = DownloadsToStore(RETENTION_REPORT, feeds, warehouse, days)
     table = warehouse.retention
     rows = with_subtotal_flag(downloads.surviving_rows())
-    downloads.store(warehouse, table, table.read(days), rows)
+    downloads.store(table, table.read(days), rows)
 
 
 def rebuild_subtotals(warehouse: Warehouse, days: Container[date]) -> None:
@@ -67,10 +67,10 @@ def refresh_retention(feeds: Feeds, warehouse: Warehouse, days: DayRange | None
     Cohorts keep maturing for 30 days, so that is how far back the default range reaches.
     """
     days = days or DayRange.lookback()
-    downloads = Downloads(RETENTION_REPORT, feeds["retention_reports"], days)
+    downloads = DownloadsToStore(RETENTION_REPORT, feeds, warehouse, days)
     table = warehouse.retention
     details = with_subtotal_flag(detail_rows(downloads.surviving_rows()))
-    downloads.store(warehouse, table, table.read(days).where("NOT is_subtotal"), details)
+    downloads.store(table, table.read(days).where("NOT is_subtotal"), details)
     rebuild_subtotals(warehouse, days)
 
 

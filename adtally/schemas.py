@@ -31,6 +31,9 @@ RETENTION_AGES = (1, 7, 14, 30)
 # What was asked of the attribution provider. Rows that share all four are one download.
 DOWNLOAD = {"fetched_at": "timestamp", "platform": "string", "from_day": "date", "to_day": "date"}
 
+# When a platform's day was fetched.
+SLICE_FETCH = {"stats_day": "date", "platform": "string", "fetched_at": "timestamp"}
+
 # The fields that follow the install day in the provider's two reports, as they are stored.
 ATTRIBUTION_FIELDS = {
     **texts("media_source", "campaign_name", "campaign_id", "adset_name", "adset_id"),

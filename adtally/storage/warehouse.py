@@ -72,6 +72,10 @@ class Warehouse:
         schema = {"stats_day": "date", f"{level}_id": "string", **schemas.INSTALL_TOTALS}
         return self.table(f"installs_by_{level}", schema, "stats_day")
 
+    def applied_fetches(self, feed: str) -> Table:
+        """The fetches of a provider report that loads have applied; each load adds an `entry`."""
+        return self.table(f"fetches/{feed}", {**schemas.SLICE_FETCH, "entry": "string"}, "entry")
+
     def quarantine(self, feed: str) -> Table:
         """A feed's refused rows as delivered, with their verdict and the load that met them."""
         schema = {**schemas.FEEDS[feed], **schemas.texts("verdict", "load")}

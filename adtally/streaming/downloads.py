@@ -47,7 +47,7 @@ class RestatedReport(StreamJob):
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
         self.feed = self.report.feed
-        fetch = {"stats_day": "date", "platform": "string", "fetched_at": "timestamp"}
+        fetch = schemas.SLICE_FETCH
         self.fetches = self.journal("fetches", {**fetch, "covered": "boolean"})
         self.rows = self.journal("rows", {**fetch, **self.report.fields}, by_day=True)
 

@@ -31,7 +31,11 @@ def read_landing(
 
 
 class StreamJob(ABC):
-    """A job that applies one feed's batches to a warehouse, where it also keeps its checkpoint."""
+    """A job that applies one feed's batches to a warehouse.
+
+    Its checkpoint and journals lie together in `streams/<name>` and only make sense together. It
+    derives days from what it has been sent, so send it the history first with `backfill`.
+    """
 
     name: str
     feed: str

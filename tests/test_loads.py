@@ -89,6 +89,14 @@ class TestProviderReports:
         assert installs_by_day(warehouse.attribution_ads) == [(1, 0, 4)]
         assert installs_by_day(warehouse.retention) == []
 
+    def test_an_old_download_loaded_late_undoes_nothing(self, make_feeds, warehouse):
+        newer = download(9, 1, 2, installs(1, 9))
+        older = download(8, 1, 3, installs(1, 1), installs(2, 1), installs(3, 1))
+        for rows in (newer, older, older):
+            load_attribution(make_feeds(attribution_reports=rows), warehouse)
+        assert installs_by_day(warehouse.attribution_ads) == [(1, 0, 9), (3, 0, 1)]
+        assert warehouse.applied_fetches("attribution_reports").read().count() == 3
+
     def test_platforms_that_share_a_code_do_not_replace_each_other(self, make_feeds, warehouse):
         rows = download(6, 1, 1, installs(1, 4), platform="web")
         rows += download(7, 1, 1, installs(1, 5), platform="tv")
