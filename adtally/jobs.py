@@ -6,20 +6,26 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
-from pkgutil import walk_packages
+from pkgutil import iter_modules
 
 from pyspark.sql import DataFrame, SparkSession
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+JOB_PACKAGES = ("accounts", "analytics", "audits", "events", "models", "plans", "streaming")
+
 
 def ready_made_jobs() -> dict[str, Job]:
     """Every job by its function's name, in the order of the packages."""
-    found = walk_packages([str(Path(__file__).parent)], f"{__package__}.")
+    modules = [
+        import_module(f"{__package__}.{package}.{module.name}")
+        for package in JOB_PACKAGES
+        for module in iter_modules([str(Path(__file__).parent / package)])
+    ]
     return {
         name: function
-        for module in found
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
 

@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -40,16 +42,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def _new_folder(spark: SparkSession, parent: str, prefix: str = "") -> str:
+def new_folder(spark: SparkSession, parent: str, prefix: str = "") -> str:
+    """Make a folder with a name that has never been used."""
     folder = f"{parent}/{prefix}{uuid4().hex}"
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
+    _made_here.add(folder)
     return folder
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that `new_folder` made in this run. Any other path is refused."""
+    if folder not in _made_here:
+        raise ValueError(f"not a folder made in this run: {folder}")
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+    _made_here.remove(folder)
+
+
 def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder that is removed when the application ends."""
-    folder = _new_folder(spark, parent, prefix)
+    folder = new_folder(spark, parent, prefix)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
     return folder
@@ -58,7 +71,6 @@ def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
 @contextmanager
 def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new folder that is removed if the block succeeds and kept for recovery if not."""
-    folder = _new_folder(spark, parent)
+    folder = new_folder(spark, parent)
     yield folder
-    file_system, location = _locate(spark, folder)
-    file_system.delete(location, True)
+    discard(spark, folder)

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.storage.folders import folder_until_exit
+from adtally.storage import folders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
+_steps: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,17 +24,20 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own part of the shared folder, which ends with it."""
+def _own_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _own_folders:
         prefix = f"adtally-{application}-"
-        _own_folders[application] = folder_until_exit(spark, shared_folder(spark), prefix)
-    return f"{_own_folders[application]}/{purpose}-{uuid4().hex}"
+        _own_folders[application] = folders.folder_until_exit(spark, shared_folder(spark), prefix)
+    return _own_folders[application]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this application's own part of the shared folder, which ends with it."""
+    return f"{_own_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -42,6 +47,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     broadcast exactly when it is small.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = folders.new_folder(spark, _own_folder(spark), "step-")
+    frame.write.mode("append").parquet(folder)
+    step = spark.read.schema(frame.schema).parquet(folder)
+    _steps[step] = folder
+    return step
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the files behind results of `materialize` that nothing will read again."""
+    for step in steps:
+        folders.discard(step.sparkSession, _steps.pop(step))
