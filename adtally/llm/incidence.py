@@ -86,7 +86,8 @@ class _Census:
         known = pa.array(np.repeat(replies["column_block"].to_numpy(), np.diff(bounds)) << 32 | low)
         totals = np.append(from_binary(replies["counts"], np.float32)[0], np.float32(1))
         sizes, digests, rows, seen = [], [], [], set()
-        docs = docs.sort_by([(pc.field("key", part.name), "ascending") for part in docs["key"].type])
+        parts = {part.name: part.type for part in docs["key"].type}
+        docs = docs.sort_by([(pc.field("key", name), "ascending") for name in parts])
         for hashes, bounds, codes in self._sets(docs):
             frequency = totals[pc.index_in(codes, known).fill_null(-1).to_numpy()]
             for start, stop in pairwise(bounds.tolist()):
@@ -103,7 +104,7 @@ class _Census:
                 rows.append(row)
         return pa.table(
             {
-                "key": docs["key"],
+                "key": docs["key"].cast(pa.struct(parts)),
                 "size": pa.array(sizes, pa.int64()),
                 "digest": pa.array(digests, pa.binary()),
                 "shingles": pa.array(rows, pa.list_(pa.int64())),
