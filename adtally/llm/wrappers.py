@@ -154,11 +154,17 @@ class Wrapper:
 
     @cached_property
     def _articles(self) -> dict[int, str]:
-        """Each page's most telling run, so that copies of one article are a single witness."""
+        """Each page's most telling run, so that copies of one article are a single witness.
+
+        That is the longest run of its article element or, without one, a long run of few pages.
+        """
         runs = [found for slot in self.root.walk() for found in slot.runs]
         holders = Counter(text for _, text in {(page, run.text) for page, run in runs})
-        runs.sort(key=lambda found: (len(found[1].text) / holders[found[1].text], found[1].text))
-        return {page: run.text for page, run in runs}
+        runs.sort(key=lambda found: len(found[1].text) / holders[found[1].text] ** 2)
+        articles = (slot for slot in self.root.walk() if slot.tag == "article")
+        marked = [found for article in articles for slot in article.walk() for found in slot.runs]
+        marked.sort(key=lambda found: len(found[1].text))
+        return {page: run.text for page, run in runs + marked}
 
     def _constant(self, slot: Slot) -> set[str]:
         """The texts that most articles have in a slot. Among varying text it takes more of them."""
