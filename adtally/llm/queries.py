@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,11 @@ JUNK, WELL_FORMED, FIT_FOR_TRAINING = range(3)
 EVEN_ODDS = 0.5
 
 
+def statement(name: str) -> str:
+    """What a query returns, stated in plain DuckDB SQL, for those where that is possible."""
+    return (Path(__file__).parent / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity network, trained on the labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
