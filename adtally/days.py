@@ -58,6 +58,16 @@ class DayRange:
         """True where the column `day` lies in the range."""
         return F.col(day).between(day_literal(self.first), day_literal(self.last))
 
+    def holds(self, instant: str, margin_days: int = 0) -> Column:
+        """True where a timestamp's UTC day is in the range or its margin. A scan can apply this."""
+        if self == ALL_DAYS:
+            return F.lit(True)
+        start, end = (
+            F.timestamp_seconds(F.lit(((day - date(1970, 1, 1)).days + shift) * 86_400))
+            for day, shift in ((self.first, -margin_days), (self.last, margin_days + 1))
+        )
+        return (F.col(instant) >= start) & (F.col(instant) < end)
+
     def may_cover(self, day: str) -> Column:
         """Like `covers`, but also true where the day is unknown."""
         return F.isnull(day) | self.covers(day)

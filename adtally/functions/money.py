@@ -22,6 +22,11 @@ def total(values: Column | str, kind: str | None = None) -> Column:
     return summed.cast(kind) if kind else summed
 
 
+def sums(*names: str) -> list[Column]:
+    """Aggregate sums that keep their columns' names."""
+    return [F.sum(name).alias(name) for name in names]
+
+
 def ratio(dividend: Column, divisor: Column) -> Column:
     """The quotient at full double precision; null if the divisor is 0."""
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))

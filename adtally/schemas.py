@@ -31,6 +31,19 @@ RETENTION_AGES = (1, 7, 14, 30)
 # What was asked of the attribution provider. Rows that share all four are one download.
 DOWNLOAD = {"fetched_at": "timestamp", "platform": "string", "from_day": "date", "to_day": "date"}
 
+# Kept on the stored rows of the provider's reports: their download, and the stream batch, if any,
+# that brought them as a part of it.
+PROVENANCE = {
+    "fetched_at": "timestamp",
+    "requested_platform": "string",
+    "from_day": "date",
+    "to_day": "date",
+    "part": "string",
+}
+
+# A record that cannot be split into a report's fields stands after this in the first of them.
+MALFORMED = "malformed record: "
+
 # When a platform's day was fetched.
 SLICE_FETCH = {"stats_day": "date", "platform": "string", "fetched_at": "timestamp"}
 
@@ -102,6 +115,15 @@ FEEDS: dict[str, Schema] = {
     "conversion_types": {"conversion_name": "string", "is_cal": "int"},
 }
 
+# The columns that name one delivery of each report feed.
+DELIVERY_KEYS = {
+    "attribution_reports": list(DOWNLOAD),
+    "retention_reports": list(DOWNLOAD),
+    "search_report_lines": ["path", "line_no"],
+    "social_insights": ["seq"],
+    "story_responses": ["response_id"],
+}
+
 ATTRIBUTION_ADS = {"stats_day": "date", **ATTRIBUTION_FIELDS, "platform": "int"}
 
 # The platform is text here, because subtotal rows hold 'all' in it.
@@ -109,6 +131,15 @@ RETENTION = {"stats_day": "date", **RETENTION_FIELDS, "platform": "string"}
 
 SEARCH_CAMPAIGN_FIELDS = texts("campaign_id", "campaign_name", "campaign_state", "account_name")
 
+# A readable line of a search report, split into its fields. `folder` is its day folder's name.
+SEARCH_LINES = {
+    "stats_day": "date",
+    "folder": "int",
+    **texts("path", "kind", "mcc", "account_id", "verdict"),
+    "line_no": "int",
+    "fields": "array<string>",
+}
+
 # The budget is in micros a day; the cost is in currency units.
 SEARCH_CAMPAIGNS = {
     "stats_day": "date",
@@ -167,3 +198,17 @@ UNIFIED_ADS = {
     **INSTALL_TOTALS,
     **texts("code", "media_source"),
 }
+
+AD_COLUMNS = ("ad_name", "ad_id")
+UNIFIED_ADSETS = {
+    **{name: kind for name, kind in UNIFIED_ADS.items() if name not in AD_COLUMNS},
+    "conversions": "decimal(28,2)",
+    "cost": "decimal(29,6)",
+}
+
+ENTITY_DIRECTORY = {
+    **texts("network", "level", "entity_id", "name", "parent_id"),
+    "name_count": "bigint",
+    "first_day": "date",
+    "last_day": "date",
+}

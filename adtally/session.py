@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # Adaptive execution splits hot join keys and sizes the files of partitioned writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A write of many small partitions waits for files, not bytes, so it should use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Sketches and short lists stay in a hash table instead of being sorted after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A load or a stream batch has more stages than the 100 whose compiled code is kept by default.

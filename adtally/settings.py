@@ -13,3 +13,9 @@ REOPENED_DAYS = DayRange(date(2024, 3, 14), date(2024, 3, 31))
 
 # The last month of the season, whose retention subtotals are repaired on request.
 CLOSING_MONTH = DayRange(date(2024, 3, 1), date(2024, 3, 31))
+
+# The event reports were first stored at this instant.
+FIRST_EVENT_REPORTS = datetime(2024, 3, 4, tzinfo=UTC)
+
+# The deliveries from the first of these instants up to the second were held up, and came last.
+DELAYED_WEEK = (datetime(2024, 3, 18, tzinfo=UTC), FIRST_CLOSE)

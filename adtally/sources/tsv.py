@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adtally.operators.frames import with_computed
 from adtally.schemas import Schema
 from adtally.sources.text import read_lines
-from adtally.storage.sizing import partitioned_writer
+from adtally.storage.table import partitioned_writer
 
 NULL = r"\N"
 

@@ -16,6 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its file system spelled out and its odd characters encoded, for other tools."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -30,10 +36,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def some_match(spark: SparkSession, pattern: str) -> str:
-    """The path of any one of the files that a glob is known to match."""
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches."""
     file_system, location = _locate(spark, pattern)
-    return file_system.globStatus(location)[0].getPath().toString()
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:

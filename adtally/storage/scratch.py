@@ -58,3 +58,10 @@ def release(*steps: DataFrame) -> None:
     """Free the files behind results of `materialize` that nothing will read again."""
     for step in steps:
         folders.discard(step.sparkSession, _steps.pop(step))
+
+
+def supersede(step: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next pass of an iteration, and release the pass before."""
+    written = materialize(successor)
+    release(step)
+    return written

@@ -7,18 +7,20 @@ completes it. A table must have one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+import re
+from collections.abc import Container, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.operators.frames import cast_to, no_rows
 from adtally.operators.latest import latest_per_key
 from adtally.schemas import Schema, ddl
 from adtally.storage import folders
-from adtally.storage.sizing import partitioned_writer
+from adtally.storage.scratch import materialize, release
 
 _COMPLETE, _APPLIED = "_COMPLETE", "_APPLIED"
 
@@ -28,6 +30,12 @@ def days_in(rows: DataFrame, day: str = "stats_day") -> set[date]:
     return {row[0] for row in rows.select(day).dropna().distinct().collect()}
 
 
+def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer that gathers a small partition into one file and splits a huge one over tasks."""
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    return writer.option("partitionOverwriteMode", "dynamic")
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files with a declared schema, divided by `partition_by`.
@@ -48,6 +56,16 @@ class Table:
         """
         return self._read_folders(self._folders(days))
 
+    def read_for_change(self, days: Container[date] | None = None) -> DataFrame:
+        """Like `read`, for the table's writer: a stopped `rewrite` or `upsert` is finished first."""
+        self._finish_stopped_changes()
+        return self.read(days)
+
+    def days_with(self, value: object) -> set[date]:
+        """The days that have a folder for one value of the second partition column."""
+        found = folders.matches(self.spark, self._folder_of(["*", value]))
+        return {date.fromisoformat(path.split("/")[-2].partition("=")[2]) for path in found}
+
     def read_partition(self, value: object) -> DataFrame:
         """The rows with one value of the first partition column, listing no other folder."""
         folder = self._folder_of([value])
@@ -69,65 +87,89 @@ class Table:
     def replace(self, stored: DataFrame, rows: DataFrame) -> None:
         """Put `rows` in the place of `stored`, a selection of whole partitions from `read`.
 
-        A selected partition for which there are no new rows ends up empty. It is recognised by one
-        of its old files still being there after the write, so `rows` is computed only once.
+        A selected partition for which there are no new rows ends up empty.
         """
-        selected = stored.select(*self.partition_by).distinct().collect() if self._folders() else []
-        old_files = {
-            partition: folders.some_match(self.spark, f"{self._folder_of(partition)}/[^._]*")
-            for partition in selected
-        }
-        self.overwrite_partitions(rows)
-        for partition, old_file in old_files.items():
-            if folders.exists(self.spark, old_file):
-                self._overwrite_with_nothing(partition)
+        old_files = self._files(stored)
+        labels = stored.select(*(F.col(name).cast("string") for name in self.partition_by))
+        selected = set(map(tuple, labels.distinct().collect())) if old_files else set()
+        self._replace({partition: old_files[partition] for partition in selected}, rows)
 
     def replace_days(self, days: Container[date], rows: DataFrame) -> None:
         """Replace whole days. One for which there are no rows ends up empty."""
-        self.replace(self.read(days), rows)
+        self._replace(self._files(self.read(days)), rows)
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make `rows` the whole content of one value of the first partition column."""
         labelled = rows.withColumn(self.partition_by[0], F.lit(value))
-        self.replace(self.read_partition(value), labelled)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: str | None = None) -> None:
-        """Insert new keys, overwrite stored ones and keep the rest. Null keys match each other.
+        self._replace(self._files(self.read_partition(value)), labelled)
 
-        `rows` holds one row per key, and the keys include the partition columns. With a
-        `version` column, a stored row gives way only to one whose version is at least its own.
+    def rewrite(self, stored: DataFrame, rows: DataFrame) -> None:
+        """Like `replace`, for `rows` that are partly taken from `stored` by `read_for_change`.
 
-        The merged partitions are staged before they replace their source, so stored rows that
-        are in no batch any more survive a stop at any moment.
+        They are staged before they replace their source, so they survive a stop at any moment.
         """
-        self._finish_stopped_upserts()
-        touched = days_in(rows, self.partition_by[0]) if self._folders() else set()
-        if not self._folders(touched):
+        if not self._files(stored):
             self.overwrite_partitions(rows)
             return
-        stored = self.read(touched).withColumn("incoming", F.lit(False))
-        incoming = rows.select(*self.schema, F.lit(True).alias("incoming"))
-        order = [version, "incoming"] if version else ["incoming"]
-        merged = latest_per_key(stored.unionByName(incoming), keys, order)
-        with folders.working_folder(self.spark, self._staging) as staged:
-            merged.write.parquet(f"{staged}/rows")
-            folders.touch(self.spark, f"{staged}/{_COMPLETE}")
-            self._apply(staged)
+        with self._staged(rows) as staged:
+            self.replace(stored, staged)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: str | None = None) -> set[date]:
+        """Insert new keys, overwrite stored ones and keep the rest. Returns the days touched.
+
+        `rows` holds one row per key and is computed once. The keys include the partition columns,
+        and null keys match each other. With a `version` column, a stored row gives way only to one
+        whose version is at least its own. The merged days are staged as in `rewrite`.
+        """
+        self._finish_stopped_changes()
+        if not self._folders():
+            self.overwrite_partitions(rows)
+            return {date.fromisoformat(folder.rpartition("=")[2]) for folder in self._folders()}
+        incoming = materialize(rows.select(*self.schema, F.lit(True).alias("incoming")))
+        touched = days_in(incoming, self.partition_by[0])
+        if self._folders(touched):
+            stored = self.read(touched).withColumn("incoming", F.lit(False))
+            order = [version, "incoming"] if version else ["incoming"]
+            with self._staged(latest_per_key(stored.unionByName(incoming), keys, order)) as merged:
+                self.overwrite_partitions(merged)
+        else:
+            self.overwrite_partitions(incoming)
+        release(incoming)
+        return touched
+
+    def _files(self, stored: DataFrame) -> dict[tuple[str, ...], str]:
+        """One file of each of this table's partitions that a frame has listed."""
+        levels = "".join(f"{name}=([^/]+)/" for name in self.partition_by)
+        own = re.compile(rf"/{re.escape(self.path.rpartition('/')[2])}/{levels}([^/]+)$")
+        found = (own.search(file) for file in stored.inputFiles())
+        return {file.groups()[:-1]: file.groups()[-1] for file in found if file}
+
+    def _replace(self, old_files: dict[tuple[str, ...], str], rows: DataFrame) -> None:
+        """A partition without new rows still has its old file, so `rows` is computed only once."""
+        self.overwrite_partitions(rows)
+        for partition, name in old_files.items():
+            if folders.exists(self.spark, f"{self._folder_of(partition)}/{name}"):
+                self._overwrite_with_nothing(partition)
 
     @property
     def _staging(self) -> str:
         return f"{self.path}/_staging"
 
-    def _apply(self, staged: str) -> None:
-        self.overwrite_partitions(self._reader().parquet(f"{staged}/rows"))
-        folders.touch(self.spark, f"{staged}/{_APPLIED}")
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        with folders.working_folder(self.spark, self._staging) as staged:
+            cast_to(rows, self.schema).write.parquet(f"{staged}/rows")
+            folders.touch(self.spark, f"{staged}/{_COMPLETE}")
+            yield self._reader().parquet(f"{staged}/rows")
+            folders.touch(self.spark, f"{staged}/{_APPLIED}")
 
-    def _finish_stopped_upserts(self) -> None:
+    def _finish_stopped_changes(self) -> None:
         for name in folders.children(self.spark, self._staging):
             staged = f"{self._staging}/{name}"
             markers = folders.children(self.spark, staged)
             if _COMPLETE in markers and _APPLIED not in markers:
-                self._apply(staged)
+                self.overwrite_partitions(self._reader().parquet(f"{staged}/rows"))
+                folders.touch(self.spark, f"{staged}/{_APPLIED}")
 
     def _folders(self, days: Container[date] | None = None) -> list[str]:
         prefix = f"{self.partition_by[0]}="
@@ -150,13 +192,13 @@ class Table:
         )
         return "/".join([self.path, *levels])
 
-    def _overwrite_with_nothing(self, partition: Row) -> None:
+    def _overwrite_with_nothing(self, partition: Sequence[str]) -> None:
         """Empty one partition. Spark lists its target, so that is only the enclosing folder."""
         *outer, inner = self.partition_by
         nothing = no_rows(self.spark, self.schema).drop(*outer)
         self.spark.sql(
             f"INSERT OVERWRITE {{target}} PARTITION ({inner} = :value) SELECT * FROM {{nothing}}",
-            args={"value": partition[inner]},
+            args={"value": partition[-1]},
             target=self.spark.read.schema(nothing.schema).parquet(self._folder_of(partition[:-1])),
             nothing=nothing.drop(inner),
         )

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally import schemas
+from adtally.functions.calendar import utc_day
+from adtally.operators.deliveries import merge_deliveries
 from adtally.operators.verdicts import rejected
+from adtally.storage import folders
 from adtally.storage.scratch import scratch_path
-from adtally.storage.table import Table
+from adtally.storage.table import Table, days_in
+
+
+def _delivery_month(feed: str) -> Column:
+    """A search file belongs to the month of its folder, since it can be fetched again later."""
+    folder_day = F.try_to_date(F.left("path", F.lit(8)), "yyyyMMdd")
+    day = folder_day if feed == "search_report_lines" else utc_day("fetched_at")
+    return F.trunc(F.greatest(day, F.date_from_unix_date(F.lit(0))), "month")
 
 
 @dataclass(frozen=True)
@@ -31,7 +42,8 @@ class Warehouse:
     @property
     def attribution_ads(self) -> Table:
         """The provider's installs, in-app events and revenue per ad."""
-        return self.table("attribution_ads", schemas.ATTRIBUTION_ADS, "stats_day", "platform")
+        schema = {**schemas.ATTRIBUTION_ADS, **schemas.PROVENANCE}
+        return self.table("attribution_ads", schema, "stats_day", "platform")
 
     @property
     def retention(self) -> Table:
@@ -39,9 +51,14 @@ class Warehouse:
 
         Subtotal rows have partitions of their own, so swapping them never rewrites a detail row.
         """
-        schema = {**schemas.RETENTION, "is_subtotal": "boolean"}
+        schema = {**schemas.RETENTION, **schemas.PROVENANCE, "is_subtotal": "boolean"}
         return self.table("retention", schema, "stats_day", "platform", "is_subtotal")
 
+    @property
+    def search_lines(self) -> Table:
+        """The readable lines of the search reports, from which any day can be derived again."""
+        return self.table("search_lines", schemas.SEARCH_LINES, "stats_day", "folder")
+
     @property
     def search_campaigns(self) -> Table:
         """Search delivery and cost per campaign, with corrected platform and conversions."""
@@ -57,6 +74,12 @@ class Warehouse:
         """Social delivery and spend per ad and country; `seq` names the record behind a row."""
         return self.table("social_ads", {**schemas.SOCIAL_ADS, "seq": "bigint"}, "stats_day")
 
+    @property
+    def story_responses(self) -> Table:
+        """The story network's good responses, from which any day can be derived again."""
+        schema = {**schemas.FEEDS["story_responses"], "verdict": "string"}
+        return self.table("story_responses", schema, "start_day")
+
     @property
     def story_campaigns(self) -> Table:
         """Story delivery, spend and unit costs per campaign."""
@@ -67,6 +90,20 @@ class Warehouse:
         """Search and social spend beside attributed installs."""
         return self.table("unified_ads", schemas.UNIFIED_ADS, "stats_day")
 
+    @property
+    def unified_adsets(self) -> Table:
+        """The same with social ads summed per ad set."""
+        return self.table("unified_adsets", schemas.UNIFIED_ADSETS, "stats_day")
+
+    @property
+    def entity_directory(self) -> Table:
+        """The current name and parent of every account, campaign, ad set and ad."""
+        return self.table("entity_directory", schemas.ENTITY_DIRECTORY, "network", "level")
+
+    def current_installs(self, level: str) -> Table:
+        """Like `install_rollup`, but without the ids that have left the report."""
+        return replace(self.install_rollup(level), path=f"{self.root}/current_installs_by_{level}")
+
     def install_rollup(self, level: str) -> Table:
         """Daily attributed installs per `ad` or per `campaign`."""
         schema = {"stats_day": "date", f"{level}_id": "string", **schemas.INSTALL_TOTALS}
@@ -77,10 +114,17 @@ class Warehouse:
         return self.table(f"fetches/{feed}", {**schemas.SLICE_FETCH, "entry": "string"}, "entry")
 
     def quarantine(self, feed: str) -> Table:
-        """A feed's refused rows as delivered, with their verdict and the load that met them."""
-        schema = {**schemas.FEEDS[feed], **schemas.texts("verdict", "load")}
-        return self.table(f"quarantine/{feed}", schema, "load")
+        """A feed's refused rows as delivered, with their verdict, by the `month` of delivery."""
+        schema = {**schemas.FEEDS[feed], **schemas.texts("verdict", "part"), "month": "date"}
+        return self.table(f"quarantine/{feed}", schema, "month")
+
+    def set_aside(self, feed: str, judged: DataFrame, part: str | None = None) -> None:
+        """Quarantine refused rows in place of what their deliveries left there before.
 
-    def set_aside(self, feed: str, judged: DataFrame, load: str) -> None:
-        """Quarantine the refused rows of one load in place of those of its earlier attempts."""
-        self.quarantine(feed).replace_partition(load, rejected(judged))
+        A row is thus stored once however many loads meet it, and leaves when its delivery is
+        mended. See `merge_deliveries` for `part`.
+        """
+        table, dated = self.quarantine(feed), judged.withColumn("month", _delivery_month(feed))
+        months = days_in(dated, "month") if folders.exists(self.spark, table.path) else ()
+        stored, keys = table.read_for_change(months), schemas.DELIVERY_KEYS[feed]
+        table.rewrite(stored, merge_deliveries(stored, rejected(dated), dated, keys, part))

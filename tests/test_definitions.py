@@ -7,7 +7,6 @@ import pytest
 from adtally.definitions import definition
 from adtally.jobs import ready_made_jobs
 from adtally.operators.joins import HOT_KEY_ROWS_SETTING
-from adtally.storage.sizing import SMALL_INPUT_SETTING
 from tests.compare import assert_same_rows, run_sql
 
 JOBS = ready_made_jobs()
@@ -46,7 +45,6 @@ AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Kolkata",
     HOT_KEY_ROWS_SETTING: "100",
-    SMALL_INPUT_SETTING: "0",
 }
 
 

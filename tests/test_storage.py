@@ -13,8 +13,8 @@ from adtally import DayRange
 from adtally.concurrency import run_together
 from adtally.operators.frames import tag_batch
 from adtally.schemas import ddl
-from adtally.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from adtally.storage.sizing import SMALL_INPUT_SETTING
+from adtally.storage import folders
+from adtally.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, supersede
 from tests.builders import march, rows_of
 from tests.conftest import Stopped
 
@@ -123,8 +123,36 @@ def test_upsert_recovers_a_partition_lost_in_a_stop(table, frame, stop_at_write)
     assert values(table) == ["later", "only stored", "rerun"]
 
 
+def test_an_upsert_computes_its_input_once(spark, table, frame):
+    table.upsert(frame((1, 0, "a", 1, "old")), KEY)
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda day: calls.add(1) or day, "date")
+    rows = frame((1, 0, "a", 2, "new"), (2, 0, "a", 2, "added")).withColumn("day", counted("day"))
+    assert table.upsert(rows, KEY) == {march(1), march(2)}
+    assert (calls.value, values(table)) == (2, ["added", "new"])
+
+
+def test_a_rewrite_recovers_the_rows_that_it_carries_over(table, frame, stop_at_write):
+    table.append(frame((1, 0, "a", 1, "carried"), (1, 0, "b", 1, "dropped")))
+    stored = table.read_for_change()
+    stop_at_write("things")
+    with pytest.raises(Stopped):
+        table.rewrite(stored, stored.where("id = 'a'"))
+    shutil.rmtree(Path(table.path, "day=2024-03-01"))
+    assert rows_of(table.read_for_change(), "value") == [("carried",)]
+
+
+def test_a_superseded_step_is_freed_but_no_other_folder_can_be(spark, tmp_path):
+    first = materialize(spark.range(3))
+    files = first.inputFiles()
+    assert supersede(first, first.where("id > 0")).count() == 2
+    assert not any(folders.exists(spark, file) for file in files)
+    with pytest.raises(ValueError, match="not a folder made in this run"):
+        folders.discard(spark, str(tmp_path))
+
+
 def test_a_huge_day_is_written_by_several_tasks(spark, table, configure):
-    configure({SMALL_INPUT_SETTING: "0", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"})
     rows = spark.range(0, 50_000, numPartitions=8).selectExpr("id", "md5(string(id)) AS value")
     table.append(tag_batch(rows, day="2024-03-01", platform=0, seq=1))
     assert len(table.read().inputFiles()) > 3
