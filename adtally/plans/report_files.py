@@ -11,8 +11,8 @@ from adtally.storage.warehouse import Warehouse
 
 
 def refused_files(warehouse: Warehouse) -> Table:
-    """The files whose header was wrong when each feed's folder was last read."""
-    schema = {**schemas.texts("path", "header"), **schemas.DOWNLOAD, "feed": "string"}
+    """The files that were refused, and why, when each feed's folder was last read."""
+    schema = {**schemas.texts("path", "header", "reason"), **schemas.DOWNLOAD, "feed": "string"}
     return warehouse.table("quarantine/refused_files", schema, "feed")
 
 

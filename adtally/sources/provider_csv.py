@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally import schemas
-from adtally.functions.parsing import split_csv_line
-from adtally.operators.frames import union_batches
+from adtally.functions.parsing import split_csv_line, undouble_quotes
+from adtally.operators.frames import union_batches, with_computed
 from adtally.operators.joins import join_lookup
+from adtally.operators.ordered import running_totals
 from adtally.sources.text import LINE_ORDER, read_lines
 from adtally.storage.scratch import materialize
 
@@ -54,48 +55,78 @@ def report_fields(feed: str) -> list[str]:
 
 @dataclass(frozen=True)
 class ReportFiles:
-    """A folder's `rows` in the form of the feed, and its `refused` files with their headers."""
+    """A folder's `rows` in the form of the feed, and its `refused` files with their `reason`."""
 
     rows: DataFrame
     refused: DataFrame
 
 
-def _inspect_files(spark: SparkSession, folder: str, headings: list[str]) -> DataFrame:
-    """One row per file: its download and header, and whether a value in it spans lines."""
-    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
-    lines = read_lines(spark, folder, schemas.DOWNLOAD)
-    files = lines.groupBy("path", *schemas.DOWNLOAD).agg(
-        F.min_by("line", F.struct(*LINE_ORDER)).alias("header"),
-        F.bool_or(quotes.bitwiseAND(1) == 1).alias("spans_lines"),
-        (F.count("*") == 1).alias("is_empty"),
+def _without_return(line: str) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def _inspect_files(lines: DataFrame, headings: list[str]) -> DataFrame:
+    """One row per file: its download, header, lines with an odd number of quotes, and any fault."""
+    files = (
+        lines.where(F.col("line").rlike(r"\S"))
+        .groupBy("path", *schemas.DOWNLOAD)
+        .agg(
+            F.min_by("line", F.struct(*LINE_ORDER)).alias("header"),
+            F.sum("odd").alias("odd_lines"),
+            (F.count("*") == 1).alias("is_empty"),
+        )
+        .withColumn("header", _without_return("header"))
     )
-    return files.withColumn("trusted", split_csv_line(F.col("header")).eqNullSafe(F.lit(headings)))
+    misheaded = ~split_csv_line(F.col("header")).eqNullSafe(F.lit(headings))
+    reason = F.when(misheaded, "bad_header").when(F.col("odd_lines") % 2 == 1, "unclosed_quote")
+    return files.withColumn("reason", reason)
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Make one `line` of all from one with an odd number of quotes to the next such."""
+    counted = running_totals(lines, ["path"], LINE_ORDER, ["odd"])
+    quoted = F.expr("odd = 1 OR running_odd % 2 = 1")
+    in_order = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line")))["line"]
+    joined = (
+        counted.where(quoted)
+        .groupBy("path", "header", *schemas.DOWNLOAD, F.expr("(running_odd + 1) DIV 2 AS pair"))
+        .agg(F.array_join(in_order, "\n").alias("line"))
+    )
+    return union_batches([counted.where(~quoted), joined])
+
+
+def _split_records(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Add the fields of each `line`. One that does not split into exactly those is malformed."""
+    data = records.withColumn("line", _without_return("line"))
+    data = data.where(F.col("line").rlike(r"\S") & (F.col("line") != F.col("header")))
+    fits = F.array_size("values") == len(fields)
+    texts = {
+        name: F.when(fits, F.nullif(undouble_quotes(F.get("values", place)), F.lit("")))
+        for place, name in enumerate(fields)
+    }
+    texts[fields[0]] = texts[fields[0]].otherwise(F.concat(F.lit(schemas.MALFORMED), "line"))
+    return with_computed(data, "values", split_csv_line(F.col("line"))).withColumns(texts)
 
 
 def read_report_csv(spark: SparkSession, folder: str, feed: str) -> ReportFiles:
     """Read a folder as the `attribution_reports` or `retention_reports` feed.
 
-    A file with another header is refused whole. One with only its header is an empty download
-    and becomes one row without fields. Large files are split among tasks, unless a quoted value
-    holds a line break, which makes CSV unsplittable.
+    A file with another header, or with a quote that never closes, is refused whole. One with only
+    its header and blank lines is an empty download, and becomes one row without fields. A record
+    with broken quoting or too few or many fields becomes a row that the load quarantines.
+
+    Large files are split among tasks. Only files whose quoted values span lines are shuffled.
     """
     fields = report_fields(feed)
-    files = materialize(_inspect_files(spark, folder, [HEADINGS[name] for name in fields]))
-    trusted = files.where("trusted")
-    records = spark.read.schema(schemas.ddl({**schemas.texts(*fields), **schemas.DOWNLOAD})).csv(
-        folder,
-        header=True,
-        escape='"',
-        multiLine=not trusted.where("spans_lines").isEmpty(),
-    )
-    records = records.withColumn("path", F.col("_metadata.file_path"))
-    rows = union_batches(
-        [
-            join_lookup(records, trusted.select("path"), ["path"], "left_semi"),
-            trusted.where("is_empty").select(*schemas.DOWNLOAD),
-        ]
-    )
-    return ReportFiles(
-        rows=rows.select(*schemas.FEEDS[feed]),
-        refused=files.where("NOT trusted").select("path", "header", *schemas.DOWNLOAD),
-    )
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    lines = read_lines(spark, folder, schemas.DOWNLOAD, "\n").withColumn("odd", quotes % 2)
+    files = materialize(_inspect_files(lines, [HEADINGS[name] for name in fields]))
+    trusted = files.where(F.isnull("reason"))
+    lines = join_lookup(lines, trusted.select("path", "header", "odd_lines"), ["path"], "inner")
+    records = [lines.where("odd_lines = 0")]
+    if not trusted.where("odd_lines > 0").isEmpty():
+        records.append(_join_quoted_lines(lines.where("odd_lines > 0")))
+    empty = trusted.where("is_empty").select(*schemas.DOWNLOAD)
+    rows = union_batches([_split_records(union_batches(records), fields), empty])
+    refused = files.dropna(subset="reason").select("path", "header", "reason", *schemas.DOWNLOAD)
+    return ReportFiles(rows.select(*schemas.FEEDS[feed]), refused)

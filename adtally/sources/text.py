@@ -13,13 +13,16 @@ LINE_ORDER = ("split_start", "place_in_split")
 _LINE = {**schemas.texts("line", "path"), "modified_at": "timestamp", **schemas.counts(*LINE_ORDER)}
 
 
-def read_lines(spark: SparkSession, path: str, folders: schemas.Schema | None = None) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, folders: schemas.Schema | None = None, end: str | None = None
+) -> DataFrame:
     """Each `line` with its file's `path` and `modified_at`, and its place in the file.
 
-    `folders` declares the columns held by `name=value` folders on the way to the files.
+    `folders` declares the columns held by `name=value` folders on the way to the files. Lines
+    are cut at `end` or, by default, at any kind of line break.
     """
     folders = folders or {}
-    text = spark.read.schema(schemas.ddl(schemas.texts("value", *folders))).text(path)
+    text = spark.read.schema(schemas.ddl(schemas.texts("value", *folders))).text(path, lineSep=end)
     if text.isEmpty():
         return no_rows(spark, {**_LINE, **folders})
     lines = text.selectExpr(

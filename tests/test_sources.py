@@ -18,6 +18,7 @@ from adtally.plans.report_files import refused_files, with_report_files
 from adtally.plans.retention import retention_rows
 from adtally.plans.social import social_rows
 from adtally.plans.story import story_rows
+from adtally.schemas import MALFORMED
 from adtally.sources.feeds import Feeds
 from adtally.sources.provider_csv import HEADINGS, read_report_csv, report_fields
 from adtally.sources.search_reports import read_report_tree
@@ -48,7 +49,7 @@ def write_download(
         csv.DictWriter(file, fields).writerows(lines)
 
 
-@pytest.mark.parametrize("extra", ["one line", "two\nlines"])
+@pytest.mark.parametrize("extra", ["one line", "two\nlines", 'a\r\n\n"b"\rc\n'])
 def test_provider_text_survives(spark, tmp_path, extra):
     texts = ["NA", "None", " padded ", 'say "hi", twice', "back\\slash\\", "#1", "夜市🎉", extra]
     lines = [installs(1, 1, ad_name=text, ad_id="99999999999999999") for text in texts]
@@ -90,6 +91,46 @@ def test_a_file_with_only_a_header_is_an_empty_download(spark, make_feeds, tmp_p
     assert retention_rows(make_feeds().using(retention_reports=rows)).isEmpty()
 
 
+def append_text(root: Path, hour: int, text: str) -> None:
+    (path,) = root.glob(f"*/*/*/*T{hour:02}*/report.csv")
+    path.write_bytes(path.read_bytes() + text.encode())
+
+
+def ad_line(name: str = "ad", count: str = "3") -> str:
+    return f"2024-03-01,net,c,1,s,2,{name},3,feed,{count},1,0,0,0,0,1,1,99.5\n"
+
+
+def test_malformed_records_are_quarantined_and_shift_nothing(make_feeds, warehouse, tmp_path):
+    folder = tmp_path / "downloads"
+    write_download(folder, ADS, 1)
+    broken = [ad_line(count="1,204"), ad_line()[:34] + "\n", "2024-03-01\n", ad_line('a"b"c')]
+    append_text(folder, 1, "".join([ad_line(), *broken, ad_line('"two\nlines"', "4")]))
+    load_attribution(with_report_files(make_feeds(), warehouse, ADS, str(folder)), warehouse)
+    stored = rows_of(warehouse.attribution_ads.read(), "installs", "revenue")
+    assert stored == [(3, Decimal("99.5")), (4, Decimal("99.5"))]
+    aside = rows_of(warehouse.quarantine(ADS).read(), "verdict", "install_time")
+    assert aside == sorted(("bad_layout", MALFORMED + line.strip()) for line in broken)
+
+
+def test_a_file_whose_quote_never_closes_replaces_nothing(make_feeds, warehouse, tmp_path):
+    folder = tmp_path / "downloads"
+    write_download(folder, ADS, 1, installs(1, 15))
+    write_download(folder, ADS, 2)
+    append_text(folder, 2, ad_line() + ad_line('"unclosed') + ad_line() * 3)
+    load_attribution(with_report_files(make_feeds(), warehouse, ADS, str(folder)), warehouse)
+    assert rows_of(warehouse.attribution_ads.read(), "installs") == [(15,)]
+    assert rows_of(refused_files(warehouse).read(), "reason") == [("unclosed_quote",)]
+
+
+def test_blank_lines_after_the_header_leave_a_download_empty(spark, make_feeds, tmp_path):
+    folder = tmp_path / "downloads"
+    write_download(folder, COHORTS, 1, installs(1, 5))
+    write_download(folder, COHORTS, 2)
+    append_text(folder, 2, "\r\n \n")
+    rows = read_report_csv(spark, str(folder), COHORTS).rows
+    assert retention_rows(make_feeds().using(retention_reports=rows)).isEmpty()
+
+
 def test_the_search_folder_reads_back_as_its_lines(spark, configure, messy_rows, tmp_path):
     configure(TINY_SPLITS)
     files = {"20240301/mcc_1/2.csv": [f"a long file, line {number}" for number in range(900)]}
