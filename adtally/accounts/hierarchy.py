@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.accounts.managers import ManagerFilter, configured_managers
+from adtally.accounts.managers import configured_managers, exclude_managers
 from adtally.functions.codes import normalize_account_id
 from adtally.operators.frames import tag_batch, union_batches
 from adtally.operators.graph import connected_components, simple_paths
@@ -43,7 +43,7 @@ def _with_configured(accounts: DataFrame, listing: DataFrame) -> DataFrame:
 def accounts_due(listing: DataFrame) -> DataFrame:
     """For each configured manager, the accounts whose reports must be fetched through it."""
     entries = _without_dashes(listing).select("mcc", "account_id", "name", "seq")
-    clients = ManagerFilter(listing).exclude(entries)
+    clients = exclude_managers(entries, configured_managers(listing))
     return latest_per_key(clients, ["mcc", "account_id"], ["seq"]).drop("seq")
 
 

@@ -2,35 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.codes import normalize_account_id
 from adtally.operators.joins import join_lookup
 
-_MAX_INLINE_MANAGERS = 1_000
-
 
 def configured_managers(rows: DataFrame) -> DataFrame:
     """The distinct `mcc` values among the rows, without dashes, as `manager`."""
     return rows.select(normalize_account_id(F.col("mcc")).alias("manager")).distinct()
 
 
-class ManagerFilter:
-    """Leaves out the accounts that occur as `mcc` in some rows, with or without dashes.
-
-    An advertiser has a handful of such managers, which makes this a plain filter. Should there
-    be more than a thousand, it is an anti-join with the same result.
-    """
+def listed_managers(spark: SparkSession, ids: Sequence[str]) -> DataFrame:
+    """The same from a list of ids, written with or without dashes."""
+    listed = F.explode(F.lit(list(ids)).cast("array<string>"))
+    return configured_managers(spark.range(1).select(listed.alias("mcc")))
 
-    def __init__(self, rows: DataFrame) -> None:
-        self._managers = configured_managers(rows)
-        self._first = [row.manager for row in self._managers.take(_MAX_INLINE_MANAGERS + 1)]
 
-    def exclude(self, rows: DataFrame) -> DataFrame:
-        """The rows whose `account_id` is not a manager's."""
-        account = normalize_account_id(F.col("account_id"))
-        if len(self._first) <= _MAX_INLINE_MANAGERS:
-            return rows.where(~account.isin(self._first))
-        keyed = rows.withColumn("manager", account)
-        return join_lookup(keyed, self._managers, ["manager"], "left_anti").drop("manager")
+def exclude_managers(rows: DataFrame, managers: DataFrame) -> DataFrame:
+    """The rows whose `account_id`, with or without dashes, is not a manager's."""
+    keyed = rows.withColumn("manager", normalize_account_id(F.col("account_id")))
+    return join_lookup(keyed, managers, ["manager"], "left_anti").drop("manager")

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 from adtally.concurrency import run_together
 from adtally.functions.calendar import utc_day
 from adtally.operators.frames import tag_batch, union_batches
-from adtally.operators.verdicts import OK
+from adtally.operators.verdicts import OK, rejected
 from adtally.plans.provider import ATTRIBUTION_REPORT, RETENTION_REPORT
 from adtally.plans.social import judge_insights
 from adtally.sources.feeds import Feeds
 from adtally.sources.search_reports import is_data_line, judge_lines, locate_lines
 from adtally.sources.story_responses import judge_responses
+from adtally.storage.scratch import materialize
 from adtally.storage.warehouse import Warehouse
 
-VALIDATION_LOAD = "validation"
-
 JUDGES = {
     "attribution_reports": ATTRIBUTION_REPORT.judge,
     "retention_reports": RETENTION_REPORT.judge,
@@ -43,8 +42,8 @@ def _validate(feeds: Feeds, warehouse: Warehouse, feed: str) -> DataFrame:
     """
     feeds.require_columns(feed)
     rows = _rows_to_judge(feeds, feed)
-    warehouse.set_aside(feed, JUDGES[feed](rows), VALIDATION_LOAD)
-    bad = warehouse.quarantine(feed).read().where(F.col("load") == VALIDATION_LOAD)
+    bad = materialize(rejected(JUDGES[feed](rows)).select(*rows.columns, "verdict"))
+    warehouse.set_aside(feed, tag_batch(rows, verdict=OK).unionByName(bad))
     entered = tag_batch(rows.select("fetched_at"), verdict=OK, change=1)
     moved = bad.selectExpr("fetched_at", f"stack(2, '{OK}', -1, verdict, 1) AS (verdict, change)")
     return tag_batch(entered.unionByName(moved), feed=feed)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
 from adtally.operators.frames import union_batches
 from adtally.plans.provider import ATTRIBUTION_REPORT, Downloads, DownloadsToStore
-from adtally.schemas import INSTALL_TOTALS
+from adtally.schemas import ATTRIBUTION_ADS, INSTALL_TOTALS
 from adtally.settings import FIRST_CLOSE
 from adtally.sources.feeds import Feeds
 from adtally.storage.warehouse import Warehouse
@@ -35,11 +35,10 @@ def install_totals(attribution: DataFrame, level: str) -> DataFrame:
     )
 
 
-def load_attribution(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
-    """Store the ad report, replacing only the slices of `days` that its downloads restate."""
-    downloads = DownloadsToStore(ATTRIBUTION_REPORT, feeds, warehouse, days)
-    table = warehouse.attribution_ads
-    downloads.store(table, table.read(days), downloads.surviving_rows())
+def load_attribution(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> set[date]:
+    """Replace the slices of `days` that the ad report's downloads restate. Returns their days."""
+    downloads = DownloadsToStore(ATTRIBUTION_REPORT, feeds["attribution_reports"], warehouse, days)
+    return downloads.store(warehouse.attribution_ads)
 
 
 def merge_install_rollups(warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
@@ -70,7 +69,7 @@ def attribution_ads_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every download of the ad report and return the stored table."""
     warehouse = Warehouse.scratch(spark)
     load_attribution(Feeds(spark, data_dir), warehouse)
-    return warehouse.attribution_ads.read()
+    return warehouse.attribution_ads.read().select(*ATTRIBUTION_ADS)
 
 
 def install_rollups_upsert(

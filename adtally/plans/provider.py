@@ -7,7 +7,9 @@ fetched earlier for that platform and those days, even on days for which it has
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from uuid import uuid4
 
@@ -19,12 +21,12 @@ from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
 from adtally.functions.codes import platform_code
 from adtally.functions.parsing import any_unreadable, normalize_day, typed_field
+from adtally.operators.deliveries import merge_deliveries
 from adtally.operators.frames import tag_batch, union_batches, with_computed
 from adtally.operators.joins import join_lookup
 from adtally.operators.verdicts import OK, accepted
-from adtally.sources.feeds import Feeds
-from adtally.storage.sizing import measured
-from adtally.storage.table import Table
+from adtally.storage.scratch import materialize, release
+from adtally.storage.table import Table, days_in
 from adtally.storage.warehouse import Warehouse
 
 SLICE = ["platform", "stats_day"]
@@ -45,8 +47,10 @@ class ProviderReport:
         # ones does not read the text fields.
         is_blank = F.concat_ws("", "install_time", *self.fields) == ""
         has_bad_number = any_unreadable((F.col(name), kind) for name, kind in self.fields.items())
+        is_malformed = F.col("install_time").startswith(schemas.MALFORMED)
+        without_day = F.when(is_blank, "empty").when(is_malformed, "bad_layout").otherwise("bad_day")
         verdict = (
-            F.when(F.isnull("stats_day"), F.when(is_blank, "empty").otherwise("bad_day"))
+            F.when(F.isnull("stats_day"), without_day)
             .when(has_bad_number, "bad_number")
             .when(F.expr("stats_day NOT BETWEEN from_day AND to_day"), "out_of_range")
             .otherwise(OK)
@@ -90,7 +94,7 @@ def covered_days(rows: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
 
 def newest_per_slice(fetches: DataFrame) -> DataFrame:
     """The latest `fetched_at` of each platform and day."""
-    return measured(fetches.groupBy(*SLICE).agg(F.max("fetched_at").alias("fetched_at")))
+    return materialize(fetches.groupBy(*SLICE).agg(F.max("fetched_at").alias("fetched_at")))
 
 
 def keep_newest(rows: DataFrame, newest: DataFrame) -> DataFrame:
@@ -127,17 +131,23 @@ class Downloads:
 
 
 class DownloadsToStore(Downloads):
-    """Downloads on their way into a warehouse, which may already hold newer ones.
+    """Downloads on their way into a warehouse, from a batch load or as `part` of a stream.
 
-    The warehouse keeps a record of the fetches applied to it, so an old download that is loaded
-    late cannot bring back what a newer one has replaced or cleared.
+    The warehouse has one record of the fetches applied to it, and its rows name their download. The
+    stored table is therefore the same in whatever order and portions the downloads are loaded.
     """
 
     def __init__(
-        self, report: ProviderReport, feeds: Feeds, warehouse: Warehouse, days: DayRange
+        self,
+        report: ProviderReport,
+        feed: DataFrame,
+        warehouse: Warehouse,
+        days: DayRange = ALL_DAYS,
+        part: str | None = None,
     ) -> None:
-        super().__init__(report, feeds[report.feed], days)
+        super().__init__(report, feed, days)
         self.warehouse = warehouse
+        self.part = part
         self.record = warehouse.applied_fetches(report.feed)
 
     @cached_property
@@ -146,15 +156,35 @@ class DownloadsToStore(Downloads):
         applied = self.record.read().selectExpr(*SLICE, "fetched_at AS applied_at")
         slices = union_batches([covered_days(self.restating, self.days), applied]).groupBy(*SLICE)
         times = slices.agg(*(F.max(name).alias(name) for name in ("fetched_at", "applied_at")))
-        return measured(times.where("fetched_at >= coalesce(applied_at, fetched_at)"))
+        return materialize(times.where("fetched_at >= coalesce(applied_at, fetched_at)"))
 
-    def store(self, table: Table, stored: DataFrame, rows: DataFrame) -> None:
-        """Quarantine the refused rows, and put `rows` in place of restated slices of `stored`."""
-        restated = join_lookup(stored, self.report.with_code(self.newest), SLICE, "left_semi")
+    def store(self, table: Table, finish: Callable[[DataFrame], DataFrame] | None = None) -> set[date]:
+        """Quarantine the refused rows, rewrite the restated slices and return their days.
+
+        `finish` is applied to the slices' rows before they are written.
+        """
         unrecorded = self.newest.where("fetched_at IS DISTINCT FROM applied_at")
-        run_together(
+        touched, _, _ = run_together(
             self.warehouse.spark,
-            lambda: table.replace(restated, rows),
-            lambda: self.warehouse.set_aside(self.report.feed, self.judged, str(self.days)),
+            lambda: self._restate(table, finish),
+            lambda: self.warehouse.set_aside(self.report.feed, self.judged, self.part),
             lambda: self.record.overwrite_partitions(tag_batch(unrecorded, entry=uuid4().hex)),
         )
+        release(self.newest)
+        return touched
+
+    def _restate(self, table: Table, finish: Callable[[DataFrame], DataFrame] | None) -> set[date]:
+        """A partition also holds other platforms with its code, and other downloads of an instant."""
+        touched, coded = days_in(self.newest), self.report.with_code(self.newest)
+        stored = join_lookup(table.read_for_change(touched), coded, SLICE, "left_semi")
+        as_fetched = stored.withColumn("platform", F.col("requested_platform"))
+        standing = (
+            join_lookup(as_fetched, self.newest.selectExpr(*SLICE, "fetched_at AS newest"), SLICE)
+            .where("newest IS NULL OR fetched_at >= newest")
+            .select("stats_day", *self.report.fields, *schemas.DOWNLOAD, "part")
+        )
+        new = keep_newest(self.report.conform(self.judged), self.newest)
+        merged = merge_deliveries(standing, new, self.restating, list(schemas.DOWNLOAD), self.part)
+        rows = self.report.with_code(merged.withColumn("requested_platform", F.col("platform")))
+        table.rewrite(stored, finish(rows) if finish else rows)
+        return touched

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.days import ALL_DAYS, DayRange
+from adtally.operators.frames import tag_batch
 from adtally.operators.subtotals import is_subtotal, subtotals
 from adtally.plans.provider import RETENTION_REPORT, Downloads, DownloadsToStore
-from adtally.schemas import RETENTION
+from adtally.schemas import PROVENANCE, RETENTION
 from adtally.settings import CLOSING_MONTH, FIRST_CLOSE, REPORTING_PERIOD
 from adtally.sources.feeds import Feeds
 from adtally.storage.warehouse import Warehouse
@@ -47,10 +48,8 @@ def install_subtotals(details: DataFrame) -> DataFrame:
 
 def load_retention(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
     """Store the report as delivered. Covered slices are replaced, and cleared if left empty."""
-    downloads = DownloadsToStore(RETENTION_REPORT, feeds, warehouse, days)
-    table = warehouse.retention
-    rows = with_subtotal_flag(downloads.surviving_rows())
-    downloads.store(table, table.read(days), rows)
+    downloads = DownloadsToStore(RETENTION_REPORT, feeds["retention_reports"], warehouse, days)
+    downloads.store(warehouse.retention, with_subtotal_flag)
 
 
 def rebuild_subtotals(warehouse: Warehouse, days: Container[date]) -> None:
@@ -58,7 +57,20 @@ def rebuild_subtotals(warehouse: Warehouse, days: Container[date]) -> None:
     table = warehouse.retention
     stored = table.read(days)
     fresh = install_subtotals(stored.where("NOT is_subtotal"))
-    table.replace(stored.where("is_subtotal"), with_subtotal_flag(fresh))
+    derived = tag_batch(with_subtotal_flag(fresh), **dict.fromkeys(PROVENANCE))
+    table.replace(stored.where("is_subtotal"), derived)
+
+
+def _store_details(downloads: DownloadsToStore) -> set[date]:
+    table = downloads.warehouse.retention
+    return downloads.store(table, lambda rows: with_subtotal_flag(detail_rows(rows)))
+
+
+def restate_retention(new: DataFrame, warehouse: Warehouse, part: str | None = None) -> set[date]:
+    """Apply new downloads to the detail rows, subtotal the days that they restate and return those."""
+    touched = _store_details(DownloadsToStore(RETENTION_REPORT, new, warehouse, part=part))
+    rebuild_subtotals(warehouse, touched)
+    return touched
 
 
 def refresh_retention(feeds: Feeds, warehouse: Warehouse, days: DayRange | None = None) -> None:
@@ -67,10 +79,7 @@ def refresh_retention(feeds: Feeds, warehouse: Warehouse, days: DayRange | None
     Cohorts keep maturing for 30 days, so that is how far back the default range reaches.
     """
     days = days or DayRange.lookback()
-    downloads = DownloadsToStore(RETENTION_REPORT, feeds, warehouse, days)
-    table = warehouse.retention
-    details = with_subtotal_flag(detail_rows(downloads.surviving_rows()))
-    downloads.store(table, table.read(days).where("NOT is_subtotal"), details)
+    _store_details(DownloadsToStore(RETENTION_REPORT, feeds["retention_reports"], warehouse, days))
     rebuild_subtotals(warehouse, days)
 
 

@@ -2,14 +2,21 @@
 
 Its campaign report carries neither a platform nor usable installs. The platform is looked up by
 account, and the installs are summed from a second report that breaks conversions down by name.
+
+Every way of loading parses its lines once and keeps the readable ones by day, so a late file, a
+reloaded folder or a mended lookup costs only the days that it touches.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Container
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.accounts.managers import ManagerFilter
+from adtally.accounts.managers import configured_managers, exclude_managers
 from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
 from adtally.functions.codes import ANDROID, IOS
@@ -17,6 +24,7 @@ from adtally.functions.money import micros_to_units
 from adtally.functions.names import country_from_name
 from adtally.functions.parsing import CONVERSIONS
 from adtally.operators.joins import join_lookup
+from adtally.operators.verdicts import OK, accepted
 from adtally.schemas import SEARCH_CAMPAIGNS
 from adtally.sources.feeds import Feeds
 from adtally.sources.search_reports import (
@@ -25,20 +33,29 @@ from adtally.sources.search_reports import (
     is_data_line,
     judge_lines,
     locate_lines,
+    read_report_tree,
 )
+from adtally.storage.scratch import materialize, release
+from adtally.storage.table import days_in
 from adtally.storage.warehouse import Warehouse
 
+_FEED = "search_report_lines"
+
+
+def managers_in_paths(lines: DataFrame) -> DataFrame:
+    """The managers under which reports are filed. Only the whole archive is sure to show all."""
+    return materialize(configured_managers(locate_lines(lines)))
+
 
 def client_lines(
-    lines: DataFrame, days: DayRange = ALL_DAYS, managers: ManagerFilter | None = None
+    lines: DataFrame, days: DayRange = ALL_DAYS, managers: DataFrame | None = None
 ) -> DataFrame:
     """The judged data lines that may belong to `days`, without the managers' own files.
 
     A manager's file repeats its clients' figures. Unless `managers` is given, the managers are
     those that the lines' paths name.
     """
-    located = locate_lines(lines)
-    clients = (managers or ManagerFilter(located)).exclude(located)
+    clients = exclude_managers(locate_lines(lines), managers or managers_in_paths(lines))
     return judge_lines(clients.where(is_data_line())).where(days.may_cover("stats_day"))
 
 
@@ -114,26 +131,82 @@ def search_rows(feeds: Feeds, days: DayRange = ALL_DAYS) -> DataFrame:
     return corrected_campaigns(campaign_rows(judged), conversion_rows(judged), feeds)
 
 
-def _store_conversions(judged: DataFrame, warehouse: Warehouse, days: DayRange) -> None:
+def _parsed(judged: DataFrame) -> DataFrame:
+    """A written copy, in which only the refused lines still have their text."""
+    text = F.when(F.col("verdict") != OK, F.col("line"))
+    folder = F.left("path", F.lit(8)).cast("int")
+    return materialize(judged.withColumns({"line": text, "folder": folder}))
+
+
+def _derive(lines: DataFrame, lookups: Feeds, warehouse: Warehouse, days: Container[date]) -> None:
+    conversions = conversion_rows(lines)
+    campaigns = corrected_campaigns(campaign_rows(lines), conversions, lookups)
     run_together(
         warehouse.spark,
-        lambda: warehouse.set_aside("search_report_lines", judged, str(days)),
-        lambda: warehouse.search_conversions.replace_days(days, conversion_rows(judged)),
+        lambda: warehouse.search_conversions.replace_days(days, conversions),
+        lambda: warehouse.search_campaigns.replace_days(days, campaigns),
     )
 
 
-def load_search_conversions(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
-    """Replace `days` in the conversion table alone, and quarantine unreadable lines."""
-    _store_conversions(client_lines(feeds["search_report_lines"], days), warehouse, days)
+def rebuild_search(lookups: Feeds, warehouse: Warehouse, days: Container[date]) -> None:
+    """Derive `days` of the conversion and campaign tables again from their stored lines."""
+    _derive(warehouse.search_lines.read(days), lookups, warehouse, days)
 
 
-def load_search(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
-    """Replace `days` in the conversion and campaign tables, and quarantine unreadable lines."""
-    judged = client_lines(feeds["search_report_lines"], days)
-    _store_conversions(judged, warehouse, days)
-    conversions = warehouse.search_conversions.read(days)
-    campaigns = corrected_campaigns(campaign_rows(judged), conversions, feeds)
-    warehouse.search_campaigns.replace_days(days, campaigns)
+def load_search(
+    feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS, managers: DataFrame | None = None
+) -> None:
+    """Replace `days` by what the feed has for them, and quarantine unreadable lines."""
+    lines, table = _parsed(client_lines(feeds[_FEED], days, managers)), warehouse.search_lines
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.set_aside(_FEED, lines),
+        lambda: table.replace(table.read_for_change(days), accepted(lines)),
+        lambda: _derive(lines, feeds, warehouse, days),
+    )
+    release(lines)
+
+
+def add_search_lines(
+    new: DataFrame, managers: DataFrame, lookups: Feeds, warehouse: Warehouse
+) -> set[date]:
+    """Add lines to those stored, each path and line number once, and return the days touched."""
+    lines = _parsed(client_lines(new.distinct(), managers=managers))
+    keys = ["stats_day", "folder", "path", "line_no"]
+    touched, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.search_lines.upsert(accepted(lines), keys),
+        lambda: warehouse.set_aside(_FEED, lines),
+    )
+    rebuild_search(lookups, warehouse, touched)
+    release(lines)
+    return touched
+
+
+def load_search_folder(
+    folder: str, managers: DataFrame, lookups: Feeds, warehouse: Warehouse
+) -> set[date]:
+    """Replace all that one day folder gave before by its present files. No other folder is read.
+
+    A line keeps its own day, so the days touched, which are returned, may be several.
+    """
+    root, _, name = folder.rstrip("/").rpartition("/")
+    if not re.fullmatch("[0-9]{8}", name):
+        raise ValueError(f"not a day folder: {folder}")
+    lines = _parsed(client_lines(read_report_tree(warehouse.spark, root, name), managers=managers))
+    table, is_own = warehouse.search_lines, F.col("folder") == int(name)
+    touched = table.days_with(int(name)) | days_in(accepted(lines))
+    stored = table.read_for_change(touched)
+    current = stored.where(~is_own).unionByName(accepted(lines).select(*stored.columns))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.set_aside(_FEED, lines),
+        lambda: _derive(current, lookups, warehouse, touched),
+    )
+    # The old lines go last, so that a rerun after a stop still finds the days that they were on.
+    table.replace(stored.where(is_own), accepted(lines))
+    release(lines)
+    return touched
 
 
 def search_daily_load(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
@@ -148,5 +221,5 @@ def search_conversions_load(
 ) -> DataFrame:
     """Load the conversions-by-name reports and return the stored table."""
     warehouse = Warehouse.scratch(spark)
-    load_search_conversions(Feeds(spark, data_dir), warehouse, days)
+    load_search(Feeds(spark, data_dir), warehouse, days)
     return warehouse.search_conversions.read()

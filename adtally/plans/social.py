@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,20 +80,20 @@ def load_social(
     warehouse: Warehouse,
     days: DayRange,
     delivery_states: Sequence[str] | None = None,
-    load_name: str | None = None,
-) -> None:
+) -> set[date]:
     """Upsert the insights of the accounts active in `days`, and quarantine faulty records.
 
     Stored rows for which the feed has no record stay, and the stored `seq` keeps a record that
-    arrives late from overwriting a newer one.
+    arrives late from overwriting a newer one. Returns the days touched.
     """
     judged = requested_insights(feeds["social_insights"], days, delivery_states)
     rows = latest_insights(judged, active_accounts(feeds["account_roster"], days))
-    run_together(
+    _, touched = run_together(
         warehouse.spark,
-        lambda: warehouse.set_aside("social_insights", judged, load_name or str(days)),
+        lambda: warehouse.set_aside("social_insights", judged),
         lambda: warehouse.social_ads.upsert(rows, list(SOCIAL_KEY), "seq"),
     )
+    return touched
 
 
 def campaign_delivery(social: DataFrame) -> DataFrame:

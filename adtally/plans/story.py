@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from adtally.functions.calendar import DEFAULT_ZONE, local_day_bounds
 from adtally.functions.money import ecpm, micros_to_units, per_unit
 from adtally.functions.names import campaign_name_tokens
 from adtally.operators.latest import latest_per_key
-from adtally.operators.verdicts import OK
+from adtally.operators.verdicts import OK, accepted
 from adtally.schemas import STORY_CAMPAIGNS
 from adtally.sources.feeds import Feeds
 from adtally.sources.story_responses import campaign_series, judge_responses, listed_campaigns
@@ -110,6 +112,23 @@ def story_rows(feeds: Feeds, days: DayRange = ALL_DAYS) -> DataFrame:
     return campaign_days(requested_responses(feeds, days))
 
 
+def _keep_responses(judged: DataFrame, warehouse: Warehouse) -> set[date]:
+    touched, _ = run_together(
+        warehouse.spark,
+        lambda: warehouse.story_responses.upsert(accepted(judged), ["start_day", "response_id"]),
+        lambda: warehouse.set_aside("story_responses", judged),
+    )
+    return touched
+
+
+def add_story_responses(new: DataFrame, warehouse: Warehouse) -> set[date]:
+    """Add responses to those stored, derive the days that gain a good one again and return them."""
+    touched = _keep_responses(judge_responses(new), warehouse)
+    rows = campaign_days(warehouse.story_responses.read(touched))
+    warehouse.story_campaigns.replace_days(touched, rows)
+    return touched
+
+
 def load_story(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) -> None:
     """Replace the days that have campaign rows, and quarantine failed and broken responses.
 
@@ -118,7 +137,7 @@ def load_story(feeds: Feeds, warehouse: Warehouse, days: DayRange = ALL_DAYS) ->
     judged = requested_responses(feeds, days)
     run_together(
         warehouse.spark,
-        lambda: warehouse.set_aside("story_responses", judged, str(days)),
+        lambda: _keep_responses(judged, warehouse),
         lambda: warehouse.story_campaigns.overwrite_partitions(campaign_days(judged)),
     )
 

@@ -7,7 +7,8 @@ that repeat on each country's row, and an account billed to two codes has all it
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Container
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from adtally.functions.codes import normalize_country, platform_label
 from adtally.functions.names import retargeting_flag
 from adtally.operators.frames import cast_to, tag_batch
 from adtally.operators.joins import join_lookup
-from adtally.plans.attribution import load_attribution, merge_install_rollups
+from adtally.plans.attribution import install_totals, load_attribution, merge_install_rollups
 from adtally.plans.search import load_search, search_rows
 from adtally.plans.social import load_social, social_rows
 from adtally.schemas import INSTALL_TOTALS, UNIFIED_ADS
@@ -145,6 +146,17 @@ def rebuild_unified(warehouse: Warehouse, account_codes: DataFrame, days: DayRan
     warehouse.unified_ads.replace_days(days, unified_fact(*sources, account_codes))
 
 
+def restate_unified(warehouse: Warehouse, account_codes: DataFrame, days: Container[date]) -> None:
+    """Like `rebuild_unified`, with the installs straight from the stored report.
+
+    Unlike the merged rollups, that forgets the installs which a restatement has withdrawn.
+    """
+    tables = (warehouse.search_campaigns, warehouse.social_ads, warehouse.attribution_ads)
+    *spend, report = run_together(warehouse.spark, *(partial(table.read, days) for table in tables))
+    installs = (install_totals(report, level) for level in ("campaign", "ad"))
+    warehouse.unified_ads.replace_days(days, unified_fact(*spend, *installs, account_codes))
+
+
 def build_unified(
     feeds: Feeds, warehouse: Warehouse, days: DayRange, social_days: DayRange | None = None
 ) -> None:

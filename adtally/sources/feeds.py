@@ -55,11 +55,7 @@ class Feeds:
         return run_together(self.spark, *(partial(derive, self) for derive in derivations))
 
     def since(self, instant: datetime) -> Feeds:
-        """Only the deliveries from an instant on.
-
-        Search and social rows carry their day as text, which no scan can filter on. Leaving out
-        what was fetched before a load's first day began spares it the rest of the archive.
-        """
+        """Only the deliveries from an instant on, for `apply_deliveries` to add to a warehouse."""
         return replace(self, fetched_from=instant)
 
     def as_of(self, instant: datetime) -> Feeds:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally import schemas
@@ -22,10 +22,11 @@ from adtally.functions.parsing import (
     typed_field,
     undouble_quotes,
 )
-from adtally.operators.frames import tag_batch, with_computed
-from adtally.operators.ordered import running_totals
+from adtally.operators.frames import with_computed
+from adtally.operators.joins import join_lookup
 from adtally.operators.verdicts import accepted, with_verdict
-from adtally.sources.text import LINE_ORDER, read_lines
+from adtally.sources.text import read_lines
+from adtally.storage.scratch import materialize
 
 _REPORT_PATH = r"\A\d{8}/mcc_(fix_)?[\d-]+/[\d-]+\.csv\z"
 _HEADER_LINE_NO = 2
@@ -87,12 +88,16 @@ CONVERSION_FILE = Layout(
 def read_report_tree(spark: SparkSession, root: str, day_folders: str = "*") -> DataFrame:
     """Read the files under `root` as the `search_report_lines` feed.
 
-    `day_folders` is a glob such as `202403*`. A file's modification time is its `fetched_at`.
+    `day_folders` is a glob such as `202403*`. A file's modification time is its `fetched_at`. Lines
+    are numbered from the line counts of a file's splits, so they are not shuffled for that.
     """
-    lines = tag_batch(read_lines(spark, f"{root}/{day_folders}/mcc_*/*.csv"), lines=1)
-    return running_totals(lines, ["path"], LINE_ORDER, ["lines"]).selectExpr(
+    lines = materialize(read_lines(spark, f"{root}/{day_folders}/mcc_*/*.csv"))
+    through = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("split_start"))
+    splits = lines.groupBy("path", "split_start")
+    shifts = materialize(splits.agg((through - F.max("place_in_split")).alias("shift")))
+    return join_lookup(lines, shifts, ["path", "split_start"]).selectExpr(
         "substring_index(path, '/', -3) AS path",
-        "int(running_lines) AS line_no",
+        "int(place_in_split + shift) AS line_no",
         "line",
         "modified_at AS fetched_at",
     )

@@ -1,126 +1,59 @@
 """The provider's downloads as streams: the retention table, and the unified fact.
 
-A download may be spread over batches, and an old one may arrive after a newer one. Two journals
-make the order irrelevant. In one, each batch leaves the newest fetch of every platform and day so
-far, empty downloads included. The other holds the rows that were the newest when they arrived.
+A download may be spread over batches, and an old one may arrive after a newer one. The streams
+store their batches by the routine of the batch loads, so both can take turns on one warehouse.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from collections.abc import Container
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
-from adtally.operators.frames import tag_batch
-from adtally.plans.attribution import install_totals
-from adtally.plans.provider import (
-    ATTRIBUTION_REPORT,
-    RETENTION_REPORT,
-    SLICE,
-    Downloads,
-    ProviderReport,
-    keep_newest,
-)
-from adtally.plans.retention import detail_rows, install_subtotals, with_subtotal_flag
+from adtally.plans.provider import ATTRIBUTION_REPORT, DownloadsToStore
+from adtally.plans.retention import restate_retention
 from adtally.plans.search import load_search
 from adtally.plans.social import load_social
-from adtally.plans.unified import unified_fact
+from adtally.plans.unified import restate_unified
 from adtally.settings import REPORTING_PERIOD
 from adtally.sources.feeds import Feeds
-from adtally.storage.table import days_in
 from adtally.storage.warehouse import Warehouse
 from adtally.streaming.backfill import backfill
 from adtally.streaming.job import StreamJob
 
 
-class RestatedReport(StreamJob):
-    """Tracks one report's current rows and publishes the days that each batch covers."""
-
-    report: ProviderReport
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        super().__init__(warehouse)
-        self.feed = self.report.feed
-        fetch = schemas.SLICE_FETCH
-        self.fetches = self.journal("fetches", {**fetch, "covered": "boolean"})
-        self.rows = self.journal("rows", {**fetch, **self.report.fields}, by_day=True)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        downloads = Downloads(self.report, batch)
-        run_together(
-            self.spark,
-            lambda: self._restate(downloads, batch_id),
-            lambda: self.warehouse.set_aside(self.feed, downloads.judged, self.load_name(batch_id)),
-        )
-
-    def _restate(self, downloads: Downloads, batch_id: int) -> None:
-        known = tag_batch(self.fetches.of_batch(batch_id - 1), covered=False)
-        slices = known.unionByName(tag_batch(downloads.newest, covered=True)).groupBy(*SLICE)
-        merged = slices.agg(*(F.max(name).alias(name) for name in ("fetched_at", "covered")))
-        self.fetches.record(merged, batch_id)
-
-        newest = self.fetches.of_batch(batch_id)
-        self.rows.record(keep_newest(self.report.conform(downloads.judged), newest), batch_id)
-        covered = days_in(newest.where("covered"))
-        self.publish(self.report.as_stored(keep_newest(self.rows.read(covered), newest)), covered)
-
-    @abstractmethod
-    def publish(self, current: DataFrame, days: set[date]) -> None:
-        """Replace `days` in the stored tables, given all current rows of those days."""
-
-
-class RetentionRestatements(RestatedReport):
+class RetentionRestatements(StreamJob):
     """Keeps the retention table's detail rows and subtotals current."""
 
     name = "retention_restatements"
-    report = RETENTION_REPORT
-
-    def publish(self, current: DataFrame, days: set[date]) -> None:
-        details = detail_rows(current)
-        rows = with_subtotal_flag(details.unionByName(install_subtotals(details)))
-        self.warehouse.retention.replace_days(days, rows)
+    feed = "retention_reports"
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        restate_retention(batch, self.warehouse, self.part_name(batch_id))
 
-class UnifiedRefresh(RestatedReport):
-    """Keeps the attribution table and the unified fact current, given stored search and social.
 
-    The fact takes its installs straight from the attribution table and not from the merged
-    rollups, so installs that a restatement withdraws leave the fact as well.
-    """
+class UnifiedRefresh(StreamJob):
+    """Keeps the attribution table and the unified fact current, given stored search and social."""
 
     name = "unified_refresh"
-    report = ATTRIBUTION_REPORT
+    feed = "attribution_reports"
 
     def __init__(self, warehouse: Warehouse, account_codes: DataFrame) -> None:
         super().__init__(warehouse)
         self.account_codes = account_codes
 
-    def publish(self, current: DataFrame, days: set[date]) -> None:
-        run_together(
-            self.spark,
-            lambda: self.warehouse.attribution_ads.replace_days(days, current),
-            lambda: self._replace_fact(current, days),
-        )
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        part = self.part_name(batch_id)
+        downloads = DownloadsToStore(ATTRIBUTION_REPORT, batch, self.warehouse, part=part)
+        self.refresh(downloads.store(self.warehouse.attribution_ads))
 
     def refresh(self, days: Container[date]) -> None:
-        """Rebuild days of the fact whose spend was loaded or reloaded while the job is stopped."""
-        self._replace_fact(self.warehouse.attribution_ads.read(days), days)
-
-    def _replace_fact(self, attribution: DataFrame, days: Container[date]) -> None:
-        fact = unified_fact(
-            self.warehouse.search_campaigns.read(days),
-            self.warehouse.social_ads.read(days),
-            install_totals(attribution, "campaign"),
-            install_totals(attribution, "ad"),
-            self.account_codes,
-        )
-        self.warehouse.unified_ads.replace_days(days, fact)
+        """Rebuild days of the fact, such as those whose spend was loaded while the job was stopped."""
+        restate_unified(self.warehouse, self.account_codes, days)
 
 
 def stream_retention_restate(spark: SparkSession, data_dir: str) -> DataFrame:

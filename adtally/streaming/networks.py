@@ -5,27 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally import schemas
-from adtally.accounts.managers import ManagerFilter
-from adtally.concurrency import run_together
 from adtally.days import DayRange
-from adtally.operators.verdicts import accepted
-from adtally.plans.search import campaign_rows, client_lines, conversion_rows, corrected_campaigns
+from adtally.plans.search import add_search_lines, managers_in_paths
 from adtally.plans.social import load_social
 from adtally.settings import REPORTING_PERIOD
 from adtally.sources.feeds import Feeds
-from adtally.sources.search_reports import locate_lines
-from adtally.storage.table import days_in
 from adtally.storage.warehouse import Warehouse
 from adtally.streaming.backfill import backfill
 from adtally.streaming.job import StreamJob
 
-_SPLIT_LINES = {
-    "stats_day": "date",
-    **schemas.texts("path", "kind", "mcc", "account_id", "verdict"),
-    "line_no": "int",
-    "fields": "array<string>",
-}
-
 
 class SocialUpserts(StreamJob):
     """Upserts insight records as they arrive. A key's greatest `seq` wins, whenever it comes."""
@@ -40,7 +28,7 @@ class SocialUpserts(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         feeds = self.lookups.using(social_insights=batch)
-        load_social(feeds, self.warehouse, self.days, load_name=self.load_name(batch_id))
+        load_social(feeds, self.warehouse, self.days)
 
 
 class SearchFiles(StreamJob):
@@ -53,29 +41,13 @@ class SearchFiles(StreamJob):
     name = "search_files"
     feed = "search_report_lines"
 
-    def __init__(self, warehouse: Warehouse, lookups: Feeds, managers: ManagerFilter) -> None:
+    def __init__(self, warehouse: Warehouse, lookups: Feeds, managers: DataFrame) -> None:
         super().__init__(warehouse)
         self.lookups = lookups
         self.managers = managers
-        self.lines = self.journal("lines", _SPLIT_LINES, by_day=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = client_lines(batch, managers=self.managers)
-        touched, _, _ = run_together(
-            self.spark,
-            lambda: days_in(accepted(judged)),
-            lambda: self.lines.record(accepted(judged), batch_id),
-            lambda: self.warehouse.set_aside(self.feed, judged, self.load_name(batch_id)),
-        )
-        # A line's path and number tell a repeated line from a line delivered twice.
-        lines = self.lines.read(touched).drop("batch_id").distinct()
-        conversions = conversion_rows(lines)
-        campaigns = corrected_campaigns(campaign_rows(lines), conversions, self.lookups)
-        run_together(
-            self.spark,
-            lambda: self.warehouse.search_conversions.overwrite_partitions(conversions),
-            lambda: self.warehouse.search_campaigns.overwrite_partitions(campaigns),
-        )
+        add_search_lines(batch, self.managers, self.lookups, self.warehouse)
 
 
 def stream_social_upsert(
@@ -91,5 +63,5 @@ def stream_search_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the search reports into a new warehouse and return the stored campaign table."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     lines = feeds["search_report_lines"]
-    backfill(SearchFiles(warehouse, feeds, ManagerFilter(locate_lines(lines))), lines)
+    backfill(SearchFiles(warehouse, feeds, managers_in_paths(lines)), lines)
     return warehouse.search_campaigns.read()

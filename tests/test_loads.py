@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from adtally import ALL_DAYS, DayRange, Feeds
-from adtally.accounts import managers
+from adtally.accounts.managers import listed_managers
 from adtally.audits.lookups import require_unique_lookups
 from adtally.audits.validation import JUDGES, validate_feeds
 from adtally.days import yesterday
@@ -98,10 +98,17 @@ class TestProviderReports:
         assert warehouse.applied_fetches("attribution_reports").read().count() == 3
 
     def test_platforms_that_share_a_code_do_not_replace_each_other(self, make_feeds, warehouse):
-        rows = download(6, 1, 1, installs(1, 4), platform="web")
-        rows += download(7, 1, 1, installs(1, 5), platform="tv")
-        load_attribution(make_feeds(attribution_reports=rows), warehouse)
-        assert installs_by_day(warehouse.attribution_ads) == [(1, 2, 4), (1, 2, 5)]
+        loads = [("web", 6, 4, [4]), ("tv", 7, 5, [4, 5]), ("web", 8, 6, [5, 6])]
+        for platform, fetched, count, stored in loads:
+            rows = download(fetched, 1, 1, installs(1, count), platform=platform)
+            load_attribution(make_feeds(attribution_reports=rows), warehouse)
+            assert installs_by_day(warehouse.attribution_ads) == [(1, 2, one) for one in stored]
+
+    def test_downloads_of_one_instant_both_stay_when_loaded_apart(self, make_feeds, warehouse):
+        early, late = download(6, 1, 2, installs(2, 4)), download(6, 2, 3, installs(2, 5))
+        for rows in (early, late, early):
+            load_retention(make_feeds(retention_reports=rows), warehouse)
+        assert installs_by_day(warehouse.retention) == [(2, 0, 4), (2, 0, 5)]
 
     def test_refused_rows_are_quarantined_until_the_feed_is_mended(self, make_feeds, warehouse):
         lines = [installs(1, "N/A"), installs(9, 1), {"install_time": "pending"}, {}]
@@ -183,14 +190,18 @@ class TestSearch:
         with pytest.raises(ValueError, match=r"conversion_types\[twice\]"):
             require_unique_lookups(feeds)
 
-    @pytest.mark.parametrize("inline_limit", [1000, 0], ids=["filter", "anti-join"])
-    def test_managers_own_files_are_skipped(self, make_feeds, monkeypatch, inline_limit):
-        monkeypatch.setattr(managers, "_MAX_INLINE_MANAGERS", inline_limit)
+    def test_managers_own_files_are_skipped(self, make_feeds):
         paths = ["mcc_9-0/90.csv", "mcc_9-0/8-8.csv", "mcc_88/1.csv"]
         lines = same_report(paths, campaign_line(1, "c"))
         rows = search_rows(make_feeds(search_report_lines=lines))
         assert rows_of(rows, "mcc", "account_id", "cost") == [("88", "1", Decimal("1.5"))]
 
+    def test_a_configured_manager_is_skipped_though_no_path_names_it(self, make_feeds, warehouse):
+        lines = same_report(["mcc_9/88.csv", "mcc_9/1.csv"], campaign_line(1, "c"))
+        managers = listed_managers(warehouse.spark, ["8-8"])
+        load_search(make_feeds(search_report_lines=lines), warehouse, managers=managers)
+        assert rows_of(warehouse.search_campaigns.read(), "account_id") == [("1",)]
+
     def test_loaded_days_are_replaced_whole(self, make_feeds, warehouse):
         path = "20240301/mcc_9/1.csv"
         first = search_file(path, *(campaign_line(day, "old") for day in (1, 2, 3)))
@@ -226,6 +237,12 @@ class TestSocial:
         assert stored == [(None, "stays", 1), ("ad1", "renamed", None)]
         assert verdicts(warehouse, "social_insights") == ["bad_name", "bad_number"]
 
+    def test_a_bad_record_is_quarantined_once_over_many_daily_loads(self, make_feeds, warehouse):
+        feeds = make_feeds(social_insights=[insight(1, 1, date_start="soon")])
+        for day in (1, 2, 3):
+            load_social(feeds, warehouse, days(day, day))
+        assert verdicts(warehouse, "social_insights") == ["bad_day"]
+
 
 def test_a_story_day_without_good_responses_keeps_its_rows(make_feeds, warehouse):
     def day_of(day: int, spend: int) -> list[dict]:
