@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep stored tables current while the feeds arrive.
 
 Restatements and late events are the point of these feeds, so nothing is dropped for being late.
-What a job must remember therefore lives in tables divided by day, of which a batch reads only the
-days that it touches. Every write is keyed by batch or replaces whole days, so a batch replayed
-after a stop changes nothing twice.
+What a job must remember lives in tables divided by day, of which a batch reads only the days that
+it touches, or by user in Spark's state store, without a watermark. Every write is keyed by batch or
+replaces whole days, so a batch replayed after a stop changes nothing twice.
 """

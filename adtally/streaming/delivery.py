@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.events.log import CLICK, IMPRESSION, INSTALL, count_of, of_ads, stats_day, with_catalog
 from adtally.functions.calendar import HOUR, MINUTE, elapsed, floor_instant, utc_day
-from adtally.functions.money import total
+from adtally.functions.money import sums, total
 from adtally.operators.joins import join_lookup
 from adtally.schemas import counts, texts
 from adtally.sources.feeds import Feeds
@@ -30,7 +30,8 @@ _DELIVERY_EVENTS = {
 }
 
 _CAMPAIGN_DAY = {"campaign_id": "string", "stats_day": "date", "budget": "bigint"}
-_CHARGES = {**_CAMPAIGN_DAY, "ts": "timestamp", **counts("event_id", "cost_micros")}
+_MINUTES = {**_CAMPAIGN_DAY, "minute": "timestamp", "cost_micros": "bigint"}
+_CHARGES = {**_MINUTES, "ts": "timestamp", "event_id": "bigint"}
 BUDGET_ALERTS = {
     **_CAMPAIGN_DAY,
     "alert_event_id": "bigint",
@@ -41,62 +42,48 @@ BUDGET_ALERTS = {
 
 def campaign_hours(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Sum distinct delivery events per hour and campaign; unknown ads share a null campaign."""
-    return (
-        with_catalog(events, catalog, "campaign_id", how="left")
-        .groupBy("stats_day", "hour_start", "campaign_id")
-        .agg(
-            count_of(IMPRESSION).alias("impressions"),
-            count_of(CLICK).alias("clicks"),
-            count_of(INSTALL).alias("installs"),
-            total("cost_micros").alias("cost_micros"),
-            F.count_if("is_late").alias("late_events"),
-        )
+    per_ad = events.groupBy("stats_day", "hour_start", "ad_id").agg(
+        count_of(IMPRESSION).alias("impressions"),
+        count_of(CLICK).alias("clicks"),
+        count_of(INSTALL).alias("installs"),
+        total("cost_micros").alias("cost_micros"),
+        F.count_if("is_late").alias("late_events"),
     )
+    return _sum_hours(with_catalog(per_ad, catalog, "campaign_id", how="left"))
 
 
-class CampaignHours(StreamJob):
-    """Keeps delivery and cost per campaign and hour, counting a redelivered event once.
+def _sum_hours(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("stats_day", "hour_start", "campaign_id").agg(*sums(*_HOURLY_FIGURES))
 
-    By default every event counts, however late. If `forget_after`, such as `10 days`, limits how
-    late one can be, a watermark lets Spark's state store recognise copies instead of the journal.
-    That is cheaper for frequent small batches, and ignores events later than the limit.
-    """
+
+class CampaignHours(StreamJob):
+    """Keeps delivery and cost per campaign and hour. Every event counts once, however late."""
 
     name = "campaign_hours"
     feed = "ad_events"
 
-    def __init__(
-        self, warehouse: Warehouse, catalog: DataFrame, forget_after: str | None = None
-    ) -> None:
+    def __init__(self, warehouse: Warehouse, catalog: DataFrame) -> None:
         super().__init__(warehouse)
         self.catalog = catalog
-        self.forget_after = forget_after
         hours = {**CAMPAIGN_HOURS, "stats_day": "date"}
-        self.events = self.journal("events", _DELIVERY_EVENTS, by_day=True)
-        self.additions = self.journal("additions", hours, by_day=True)
+        self.events = self.journal("events", _DELIVERY_EVENTS)
+        self.additions = self.journal("additions", hours)
         self.table = warehouse.table(self.name, hours, "stats_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = of_ads(stream, IMPRESSION, CLICK, INSTALL)
-        if self.forget_after:
-            watermarked = events.withWatermark("ts", self.forget_after)
-            events = watermarked.dropDuplicates(["event_id", "ts"])
         derived = {
             "stats_day": utc_day("ts"),
             "hour_start": floor_instant("ts", HOUR),
             "is_late": elapsed("ts", "received_at") > LATE_AFTER,
         }
+        events = of_ads(stream, IMPRESSION, CLICK, INSTALL)
         return events.withColumns(derived).select(*_DELIVERY_EVENTS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = days_in(batch)
-        if not self.forget_after:
-            self.events.record_unseen(batch, touched, batch_id)
-            batch = self.events.read(touched).where(F.col("batch_id") == batch_id)
-        self.additions.record(campaign_hours(batch, self.catalog), batch_id)
-        hours = self.additions.read(touched).groupBy("stats_day", "hour_start", "campaign_id")
-        sums = (F.sum(name).alias(name) for name in _HOURLY_FIGURES)
-        self.table.overwrite_partitions(hours.agg(*sums))
+        unseen = self.events.record_unseen(batch, touched, batch_id)
+        self.additions.record(campaign_hours(unseen, self.catalog), touched, batch_id)
+        self.table.overwrite_partitions(_sum_hours(self.additions.read(touched)))
 
 
 def budgeted_ads(catalog: DataFrame) -> DataFrame:
@@ -106,18 +93,21 @@ def budgeted_ads(catalog: DataFrame) -> DataFrame:
     return join_lookup(ads, budgets.where("budget > 0"), ["campaign_id"], "inner")
 
 
-def budget_crossings(charges: DataFrame) -> DataFrame:
+def minute_totals(charges: DataFrame) -> DataFrame:
+    """The cost per campaign and `minute` of charges, or of such totals."""
+    return charges.groupBy(*_CAMPAIGN_DAY, "minute").agg(*sums("cost_micros"))
+
+
+def budget_crossings(minutes: DataFrame, charges: DataFrame) -> DataFrame:
     """For each campaign day that reaches its budget, the charge at which it does.
 
     A campaign's day may be too large to sort in one task. Totals per minute show in which minute
     the budget is reached, and only that minute's charges are put in order.
     """
     campaign_day = Window.partitionBy("campaign_id", "stats_day")
-    charges = charges.withColumn("minute", floor_instant("ts", MINUTE))
     reaches_budget = "spent >= budget AND spent - cost_micros < budget"
     decisive_minutes = (
-        charges.groupBy(*_CAMPAIGN_DAY, "minute")
-        .agg(F.sum("cost_micros").alias("cost_micros"))
+        minute_totals(minutes)
         .withColumn("spent", F.sum("cost_micros").over(campaign_day.orderBy("minute")))
         .withColumn("day_cost_micros", F.sum("cost_micros").over(campaign_day))
         .where(reaches_budget)
@@ -142,18 +132,21 @@ class BudgetAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, catalog: DataFrame) -> None:
         super().__init__(warehouse)
         self.ads = materialize(budgeted_ads(catalog))
-        self.charges = self.journal("charges", _CHARGES, by_day=True)
+        self.charges = self.journal("charges", _CHARGES)
+        self.minutes = self.journal("minutes", _MINUTES)
         self.table = warehouse.table(self.name, BUDGET_ALERTS, "stats_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        charges = stream.where("cost_micros > 0")
-        return charges.select("event_id", "ts", stats_day(), "ad_id", "cost_micros")
+        charges = stream.where("cost_micros > 0").withColumn("minute", floor_instant("ts", MINUTE))
+        return charges.select("event_id", "ts", "minute", stats_day(), "ad_id", "cost_micros")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = days_in(batch)
         charges = with_catalog(batch, self.ads, "campaign_id", "budget")
-        self.charges.record_unseen(charges, touched, batch_id)
-        self.table.overwrite_partitions(budget_crossings(self.charges.read(touched)))
+        unseen = self.charges.record_unseen(charges, touched, batch_id)
+        self.minutes.record(minute_totals(unseen), touched, batch_id)
+        alerts = budget_crossings(self.minutes.read(touched), self.charges.read(touched))
+        self.table.overwrite_partitions(alerts)
 
 
 def stream_campaign_hours(spark: SparkSession, data_dir: str) -> DataFrame:

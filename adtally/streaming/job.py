@@ -33,12 +33,13 @@ def read_landing(
 class StreamJob(ABC):
     """A job that applies one feed's batches to a warehouse.
 
-    Its checkpoint and journals lie together in `streams/<name>` and only make sense together. It
-    derives days from what it has been sent, so send it the history first with `backfill`.
+    Its checkpoint and journals lie together in `streams/<name>` and only make sense together. A
+    job over the event log knows only what it has been sent, so send it the history with `backfill`.
     """
 
     name: str
     feed: str
+    output_mode = "append"
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -57,15 +58,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: at an interval such as `5 minutes`, or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(self.apply).trigger(**trigger)
+        return writer.start(outputMode=self.output_mode, checkpointLocation=self.checkpoint)
 
-    def journal(self, name: str, schema: schemas.Schema, by_day: bool = False) -> Journal:
-        """One of this job's journals, optionally divided by `stats_day`."""
-        path, schema = f"streams/{self.name}/{name}", {**schema, "batch_id": "bigint"}
-        partition_by = ("stats_day", "batch_id") if by_day else ("batch_id",)
-        return Journal(self.warehouse.table(path, schema, *partition_by))
+    def journal(self, name: str, schema: schemas.Schema) -> Journal:
+        """One of this job's journals, whose rows have a `stats_day`."""
+        path, schema = f"streams/{self.name}/{name}", {**schema, **schemas.counts("batch_id", "lane")}
+        return Journal(self.warehouse.table(path, schema, "stats_day", "lane"))
 
-    def load_name(self, batch_id: int) -> str:
-        """The name under which a batch's refused rows are quarantined."""
+    def part_name(self, batch_id: int) -> str:
+        """The label of the rows that one batch brings of a delivery."""
         return f"{self.name}_{batch_id}"

@@ -1,4 +1,4 @@
-"""What a streaming job remembers between batches."""
+"""What a streaming job remembers between batches, by day."""
 
 from __future__ import annotations
 
@@ -12,30 +12,40 @@ from pyspark.sql import functions as F
 from adtally.operators.frames import tag_batch
 from adtally.storage.table import Table
 
+LANES = 16
+
 
 @dataclass(frozen=True)
 class Journal:
-    """A table in which every batch writes partitions of its own and never changes another's."""
+    """A table of what each batch brought.
+
+    Batches take turns among a day's `LANES` folders, and each merges what its folder already holds
+    with its own rows. A day therefore has no more folders and files after many batches than few.
+    """
 
     table: Table
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Enter a batch's rows, in place of those of an earlier attempt at the batch."""
-        self.table.overwrite_partitions(tag_batch(rows, batch_id=batch_id))
+    def record(self, rows: DataFrame, days: Container[date], batch_id: int) -> DataFrame:
+        """Enter a batch's rows of `days` in place of any earlier attempt, and return them."""
+        lane = batch_id % LANES
+        entered = tag_batch(rows, batch_id=batch_id, lane=lane).select(*self.table.schema)
+        if batch_id < LANES:
+            self.table.overwrite_partitions(entered)
+        else:
+            stored = self.read(days).where(F.col("lane") == lane)
+            earlier = stored.where(F.col("batch_id") < batch_id)
+            self.table.rewrite(stored, earlier.unionByName(entered))
+        return self.read(days).where((F.col("lane") == lane) & (F.col("batch_id") == batch_id))
 
     def read(self, days: Container[date] | None = None) -> DataFrame:
-        """All rows with their `batch_id` or, in a journal divided by day, those of `days`."""
-        return self.table.read(days)
-
-    def of_batch(self, batch_id: int) -> DataFrame:
-        """What one batch entered in a journal that is not divided by day."""
-        return self.table.read_partition(batch_id).drop("batch_id")
+        """The rows of `days`, with their `batch_id`."""
+        return self.table.read_for_change(days)
 
-    def record_unseen(self, events: DataFrame, days: Container[date], batch_id: int) -> None:
-        """Enter, once each, the events of `days` that no earlier batch brought.
+    def record_unseen(self, events: DataFrame, days: Container[date], batch_id: int) -> DataFrame:
+        """Enter and return, once each, the events of `days` that no earlier batch brought.
 
         Copies share their day, so only the event ids of those days are read, however late a copy
         comes and however long the journal is.
         """
         earlier = self.read(days).where(F.col("batch_id") < batch_id).select("event_id")
-        self.record(events.distinct().join(earlier, "event_id", "left_anti"), batch_id)
+        return self.record(events.distinct().join(earlier, "event_id", "left_anti"), days, batch_id)

@@ -1,15 +1,25 @@
-"""Live figures about users from the event stream: clicks behind installs, and retention."""
+"""Live figures about users from the event stream: clicks behind installs, and retention.
 
-from __future__ import annotations
+Both keep what they know of each user in Spark's state store, so a batch looks up only its own
+users. No watermark expires that state, since an event counts however late it comes.
+"""
 
-from datetime import date, timedelta
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.concurrency import run_together
-from adtally.days import DayRange, is_among
-from adtally.events.log import CLICK, CLICK_WINDOW, INSTALL, SESSION, is_type, of_users, stats_day
+from adtally.days import is_among
+from adtally.events.log import (
+    CLICK,
+    CLICK_WINDOW,
+    INSTALL,
+    SESSION,
+    is_type,
+    of_users,
+    once,
+    stats_day,
+)
 from adtally.functions.calendar import DAY, SECOND, elapsed
 from adtally.operators.frames import tag_batch
 from adtally.schemas import counts, texts
@@ -22,7 +32,6 @@ from adtally.streaming.job import StreamJob
 CLICK_WINDOW_DAYS = CLICK_WINDOW // DAY
 OLDEST_AGE = 30
 
-_USER_EVENT = {"stats_day": "date", "ts": "timestamp", **counts("event_id", "user_id")}
 CLICK_MATCHES = {
     **counts("install_event_id", "click_event_id", "user_id"),
     "ad_id": "string",
@@ -34,11 +43,6 @@ _COHORT_AGE = {"cohort_day": "date", "platform": "string", "age": "int"}
 COHORT_CURVES = {**_COHORT_AGE, **counts("cohort_size", "retained")}
 
 
-def _within_click_window(days: set[date]) -> set[date]:
-    offsets = range(-CLICK_WINDOW_DAYS, CLICK_WINDOW_DAYS + 1)
-    return {day + timedelta(days=offset) for day in days for offset in offsets}
-
-
 def match_clicks(installs: DataFrame, clicks: DataFrame) -> DataFrame:
     """Pair each install with its user's clicks in the window before it.
 
@@ -75,51 +79,51 @@ class ClickMatches(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.columns = {**_USER_EVENT, **texts("event_type", "ad_id")}
-        self.events = self.journal("events", self.columns, by_day=True)
         self.table = warehouse.table(self.name, {**CLICK_MATCHES, "batch_id": "bigint"}, "batch_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = of_users(stream, CLICK, INSTALL).withColumn("stats_day", stats_day())
-        return events.select(*self.columns)
+        installs, clicks = (
+            once(of_users(stream, kind), "user_id", "ts", stats_day(), "ad_id")
+            for kind in (INSTALL, CLICK)
+        )
+        return match_clicks(installs, clicks)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = days_in(batch)
-        self.events.record_unseen(batch, touched, batch_id)
-        nearby = self.events.read(_within_click_window(touched))
-        installs, clicks = nearby.where(is_type(INSTALL)), nearby.where(is_type(CLICK))
-        is_new = F.col("batch_id") == batch_id
-        of_new_installs = match_clicks(installs.where(is_new), clicks)
-        of_late_clicks = match_clicks(installs.where(~is_new), clicks.where(is_new))
-        self.table.replace_partition(batch_id, of_new_installs.unionByName(of_late_clicks))
+        self.table.replace_partition(batch_id, batch)
+
+
+def user_histories(stream: DataFrame) -> DataFrame:
+    """Each user's `installs` and `sessions` days, marked with the batch in which they were `seen`.
+
+    A batch is known by its start time, which Spark logs and keeps when it replays the batch.
+    """
+    events = of_users(stream, INSTALL, SESSION).withColumn("seen", F.current_timestamp())
+    install = F.struct("ts", "event_id", stats_day(), "platform", "seen")
+    histories = events.groupBy("user_id").agg(
+        F.collect_set(F.when(is_type(INSTALL), install)).alias("installs"),
+        F.collect_set(F.when(is_type(SESSION), F.struct(stats_day(), "seen"))).alias("sessions"),
+    )
+    return histories.withColumn("batch", F.current_timestamp())
 
 
-def cohort_changes(installs: DataFrame, sessions: DataFrame, batch_id: int) -> DataFrame:
+def cohort_changes(histories: DataFrame) -> DataFrame:
     """By how many `users` a batch changes each cohort's count at each age; age 0 is its size.
 
     Every user in the batch is taken out of the counts as they were known before it and put back
     as they are known now. That covers new users, new sessions and users who change cohort alike.
     """
-    is_new = F.col("batch_id") == batch_id
-    activity = installs.unionByName(sessions, allowMissingColumns=True)
-    touched = activity.where(is_new).select("user_id")
-    install = F.when(F.isnotnull("ts"), F.struct("ts", "event_id", "stats_day", "platform"))
-    session_day = F.when(F.isnull("ts"), F.col("stats_day"))
-    states = [
-        F.struct(
-            F.min(F.when(known, install)).alias("install"),
-            F.collect_set(F.when(known, session_day)).alias("session_days"),
-            F.lit(sign).alias("users"),
-        )
-        for known, sign in ((~is_new, -1), (F.lit(True), 1))
-    ]
-    ages = F.transform("session_days", lambda day: F.datediff(day, "install.stats_day"))
+
+    def earlier(name: str) -> Column:
+        return F.filter(name, lambda one: one["seen"] != F.col("batch")).alias(name)
+
+    before = F.struct(earlier("installs"), earlier("sessions"), F.lit(-1).alias("users"))
+    after = F.struct("installs", "sessions", F.lit(1).alias("users"))
+    days = F.array_distinct("sessions.stats_day")
+    ages = F.transform(days, lambda day: F.datediff(day, "install.stats_day"))
     counted_ages = F.array_prepend(F.filter(ages, lambda age: age.between(1, OLDEST_AGE)), 0)
     return (
-        activity.join(touched, "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.array(*states).alias("states"))
-        .select(F.inline("states"))
+        histories.select(F.inline(F.array(before, after)))
+        .withColumn("install", F.array_min("installs"))
         .where(F.isnotnull("install"))
         .select("install.stats_day", "install.platform", F.explode(counted_ages), "users")
         .toDF(*_COHORT_AGE, "users")
@@ -142,49 +146,30 @@ def cohort_curves(age_counts: DataFrame) -> DataFrame:
 
 
 class CohortCurves(StreamJob):
-    """Keeps each install cohort's size and its retained users on days 1 to 30.
-
-    Per batch it remembers a user's earliest install and the days of their sessions, so neither
-    copies nor very active users enlarge the journals.
-    """
+    """Keeps each install cohort's size and its retained users on days 1 to 30."""
 
     name = "cohort_curves"
     feed = "ad_events"
+    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.installs = self.journal("installs", {**_USER_EVENT, "platform": "string"})
-        session = {"stats_day": "date", "user_id": "bigint"}
-        self.sessions = self.journal("sessions", session, by_day=True)
-        self.counts = self.journal("counts", {**_COHORT_AGE, "users": "bigint", "moved": "boolean"})
+        schema = {**_COHORT_AGE, "users": "bigint", "moved": "boolean", "turn": "int"}
+        self.counts = warehouse.table(f"streams/{self.name}/counts", schema, "turn")
         self.table = warehouse.table(self.name, COHORT_CURVES, "cohort_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = of_users(stream, INSTALL, SESSION).withColumn("stats_day", stats_day())
-        return events.select(*_USER_EVENT, "event_type", "platform")
+        return user_histories(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earliest = F.min(F.struct("ts", "event_id", "stats_day", "platform")).alias("install")
-        installs = batch.where(is_type(INSTALL)).groupBy("user_id").agg(earliest)
-        sessions = batch.where(is_type(SESSION)).select("stats_day", "user_id").distinct()
-        touched, _, _ = run_together(
-            self.spark,
-            lambda: days_in(batch),
-            lambda: self.installs.record(installs.select("user_id", "install.*"), batch_id),
-            lambda: self.sessions.record(sessions, batch_id),
-        )
-        # Sessions from before the batch's first day precede whatever it could change.
-        recent = self.sessions.read(DayRange(min(touched, default=date.max), date.max))
-        self._publish(cohort_changes(self.installs.read(), recent, batch_id), batch_id)
-
-    def _publish(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the changes to the counts that the batch before left, and store the moved cohorts."""
-        before = tag_batch(self.counts.of_batch(batch_id - 1), moved=False)
-        ages = before.unionByName(tag_batch(changes, moved=True)).groupBy(*_COHORT_AGE)
+        # Batches leave their counts in two partitions by turns, so a replay finds its start intact.
+        turn = batch_id % 2
+        before = tag_batch(self.counts.read_partition(1 - turn).drop("turn"), moved=False)
+        ages = before.unionByName(tag_batch(cohort_changes(batch), moved=True)).groupBy(*_COHORT_AGE)
         summed = ages.agg(F.sum("users").alias("users"), F.max("moved").alias("moved"))
-        self.counts.record(summed, batch_id)
+        self.counts.replace_partition(turn, summed)
 
-        after = self.counts.of_batch(batch_id)
+        after = self.counts.read_partition(turn)
         days = days_in(after.where("moved"), "cohort_day")
         self.table.replace_days(days, cohort_curves(after.where(is_among("cohort_day", days))))
 

@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adtally import ALL_DAYS, Feeds
-from adtally.accounts.managers import ManagerFilter
 from adtally.definitions import definition
-from adtally.plans.search import load_search
+from adtally.plans.retention import refresh_retention
+from adtally.plans.search import load_search, managers_in_paths
 from adtally.plans.social import load_social
 from adtally.settings import REPORTING_PERIOD
-from adtally.sources.search_reports import locate_lines
+from adtally.streaming import journal
 from adtally.streaming.backfill import backfill
 from adtally.streaming.delivery import BudgetAlerts, CampaignHours
 from adtally.streaming.downloads import RetentionRestatements, UnifiedRefresh
@@ -54,7 +54,7 @@ def social(warehouse, feeds):
 
 
 def search(warehouse, feeds):
-    job = SearchFiles(warehouse, feeds, ManagerFilter(locate_lines(feeds["search_report_lines"])))
+    job = SearchFiles(warehouse, feeds, managers_in_paths(feeds["search_report_lines"]))
     return job, {
         "search_daily_load": warehouse.search_campaigns,
         "search_conversions_load": warehouse.search_conversions,
@@ -129,7 +129,7 @@ def test_a_stopped_backfill_is_started_again(make_feeds, warehouse, stop_at_writ
     for _ in range(2):
         backfill(job, archive)
         assert rows_of(warehouse.retention.read(), "installs") == [(1,), (2,), (3,)]
-    assert rows_of(job.rows.read(), "batch_id") == [(0,), (1,), (2,)]
+    assert rows_of(warehouse.retention.read(), "part") == [(job.part_name(n),) for n in range(3)]
 
 
 def test_an_old_download_does_not_undo_a_newer_empty_one(warehouse, deliver):
@@ -187,9 +187,46 @@ def test_a_late_install_moves_its_user_to_an_earlier_cohort(warehouse, deliver):
     assert job.table.read().count() == 30
 
 
-def test_hourly_state_can_be_bounded(make_feeds, warehouse, deliver):
-    job = CampaignHours(warehouse, make_feeds()["ad_catalog"], forget_after="2 days")
-    clicks = {day: event(day, "click", at(day, day), None, ad_id="ad") for day in (1, 9, 10)}
-    deliver(job, [clicks[10]])
-    deliver(job, [clicks[10], clicks[9], clicks[1]])
-    assert rows_of(job.table.read(), "stats_day", "clicks") == [(march(9), 1), (march(10), 1)]
+def test_no_event_is_too_late_and_journal_folders_stay_level(
+    make_feeds, warehouse, deliver, monkeypatch
+):
+    monkeypatch.setattr(journal, "LANES", 2)
+    job, _ = hours(warehouse, make_feeds())
+    for number in range(5):
+        days = {number: 10, 0: 10, 99: -300} if number else {0: 10}
+        deliver(job, [event(n, "click", at(day), None, ad_id="ad") for n, day in days.items()])
+    assert rows_of(job.table.read(), "stats_day", "clicks") == [(march(-300), 1), (march(10), 5)]
+    assert len(job.events.read({march(10)}).inputFiles()) == 2
+
+
+@pytest.mark.parametrize("setup", [matches, curves])
+def test_a_batch_touches_the_state_of_its_own_users_only(spark, warehouse, tmp_path, setup):
+    job, _ = setup(warehouse, None)
+    for user in range(3):
+        rows = [event(2 * user, "click", at(1), user), event(2 * user + 1, "install", at(2), user)]
+        write_feed(tmp_path / "landing" / f"{user}.parquet", job.feed, rows)
+    query = job.start(read_landing(spark, job.feed, str(tmp_path / "landing"), files_per_batch=1))
+    query.awaitTermination()
+    updated = [sum(op.numRowsUpdated for op in one.stateOperators) for one in query.recentProgress]
+    assert updated == [updated[0]] * 3 and updated[0] > 0
+
+
+def test_batch_loads_and_the_stream_take_turns_on_one_table(make_feeds, warehouse, deliver):
+    job = RetentionRestatements(warehouse)
+
+    def load(rows: list[dict]) -> None:
+        refresh_retention(make_feeds(retention_reports=rows), warehouse, ALL_DAYS)
+
+    streamed, loaded = (
+        download(9, day, day, installs(day, 9), installs(day, 9), installs(day, "N/A"))
+        for day in (1, 2)
+    )
+    older = download(8, 1, 2, installs(1, 1), installs(2, 1))
+    deliver(job, streamed[:1])
+    load(loaded + older)
+    deliver(job, streamed[1:] + older + loaded)
+    for _ in range(2):
+        stored = rows_of(warehouse.retention.read(), "stats_day", "installs")
+        assert stored == [(march(1), 9)] * 2 + [(march(2), 9)] * 2
+        assert warehouse.quarantine(job.feed).read().count() == 2
+        load(streamed)
