@@ -20,6 +20,7 @@ from adtally.plans.provider import (
     ATTRIBUTION_REPORT,
     RETENTION_REPORT,
     SLICE,
+    Downloads,
     ProviderReport,
     covered_days,
     keep_newest,
@@ -136,10 +137,15 @@ def slice_coverage(report: ProviderReport, feed: DataFrame, days: DayRange) -> D
 def settling_by_age(report: ProviderReport, feed: DataFrame) -> DataFrame:
     """How far a day's installs, when fetched at a given `age` in days, were from their last value.
 
-    The age from which nothing is off any more is as far back as a refresh needs to look.
+    The age from which nothing is off any more is as far back as a refresh needs to look. A fetch
+    counts for every day that the load would let it replace, with 0 installs where it has no rows.
+    The provider's own `all` rows are left out.
     """
+    downloads = Downloads(report, feed)
+    rows = report.conform(downloads.judged)
+    figures = detail_rows(rows) if report is RETENTION_REPORT else rows
     fetches = (
-        report.conform(report.judge(feed))
+        union_batches([figures, covered_days(downloads.restating)])
         .groupBy(*SLICE, "fetched_at")
         .agg(total("installs").alias("installs"))
     )
