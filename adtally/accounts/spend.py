@@ -23,35 +23,47 @@ def account_costs(search: DataFrame) -> DataFrame:
     return days.groupBy("account_id").agg(F.sum("cost").alias("cost"))
 
 
-def descendants(links: DataFrame) -> DataFrame:
-    """Every `manager_id` with each other account below it and the shortest `distance` to it.
+def client_units(links: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each `parent`'s clients with their `descendants`, `spending_accounts` and `cost`.
 
-    Most accounts manage nobody. The search runs among the managers alone, and their clients are
-    attached in one last step.
+    Most accounts have one manager and manage nobody. No path can reach them twice, so they are
+    folded into one row per manager, without a `child`.
     """
-    managers = links.select(F.col("parent").alias("child")).distinct()
-    among_managers = shortest_distances(join_lookup(links, managers, ["child"], "left_semi"))
-    reached = among_managers.unionByName(
-        managers.selectExpr("child AS ancestor", "child AS node", "0 AS distance")
-    )
-    return (
-        reached.join(links, F.expr("node = parent AND ancestor != child"))
-        .groupBy(F.col("ancestor").alias("manager_id"), F.col("child").alias("account_id"))
-        .agg((F.min("distance") + 1).alias("distance"))
+    ends = links.selectExpr("stack(2, child, 1, parent, 2) AS (child, ties)")
+    shared = ends.groupBy("child").agg((F.sum("ties") > 1).alias("shared"))
+    clients = join_lookup(links, shared, ["child"])
+    clients = join_lookup(clients, costs.withColumnRenamed("account_id", "child"), ["child"])
+    return clients.groupBy("parent", F.when(F.col("shared"), F.col("child")).alias("child")).agg(
+        F.count("*").alias("descendants"),
+        F.count_if(F.col("cost") > 0).alias("spending_accounts"),
+        F.sum("cost").alias("cost"),
     )
 
 
 def spend_under_managers(listing: DataFrame, search: DataFrame) -> DataFrame:
-    """The accounts and cost below each manager. An account reached by two paths counts once."""
+    """The accounts and cost below each manager. An account reached by two paths counts once.
+
+    Paths are searched among the managers alone, and their clients are attached in one last step.
+    """
     links = materialize(account_links(listing))
-    below = join_lookup(descendants(links), account_costs(search), ["account_id"])
-    every_manager = links.select(F.col("parent").alias("manager_id"))
+    managers = links.select(F.col("parent").alias("child")).distinct()
+    reached = shortest_distances(join_lookup(links, managers, ["child"], "left_semi")).unionByName(
+        managers.selectExpr("child AS ancestor", "child AS node", "0 AS distance")
+    )
+    units = client_units(links, account_costs(search))
+    below = (
+        join_lookup(units, reached.toDF("manager_id", "parent", "distance"), ["parent"], "inner")
+        .where("child IS DISTINCT FROM manager_id")
+        .withColumn("folded_under", F.when(F.isnull("child"), F.col("parent")))
+        .groupBy("manager_id", "folded_under", *units.drop("parent").columns)
+        .agg((F.min("distance") + 1).alias("distance"))
+    )
     return (
-        union_batches([below, every_manager])
+        union_batches([below, managers.toDF("manager_id")])
         .groupBy("manager_id")
         .agg(
-            F.count("account_id").alias("descendants"),
-            F.count_if(F.col("cost") > 0).alias("spending_accounts"),
+            total("descendants").alias("descendants"),
+            total("spending_accounts").alias("spending_accounts"),
             F.coalesce(F.max("distance"), F.lit(0)).alias("levels"),
             total("cost", MONEY_TOTAL).alias("cost"),
         )

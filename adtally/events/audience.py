@@ -17,8 +17,6 @@ from adtally.events.log import (
     stats_day,
     with_catalog,
 )
-from adtally.operators.frames import tag_batch
-from adtally.operators.ordered import running_totals
 from adtally.sources.feeds import Feeds
 from adtally.storage.scratch import materialize
 
@@ -92,15 +90,7 @@ def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("media_source")
         .agg(F.theta_sketch_agg("user_id", THETA_SIZE).alias("audience"))
     )
-    numbered = running_totals(tag_batch(audiences, sources=1), [], ["media_source"], ["sources"])
-    firsts = numbered.where("running_sources < total_sources").selectExpr(
-        "media_source AS source_a",
-        "audience AS a",
-        "explode(sequence(running_sources + 1, total_sources)) AS partner",
-    )
-    seconds = numbered.selectExpr(
-        "media_source AS source_b", "audience AS b", "running_sources AS partner"
-    )
+    firsts, seconds = audiences.toDF("source_a", "a"), audiences.toDF("source_b", "b")
     sketches = {
         "reach_a": F.col("a"),
         "reach_b": F.col("b"),
@@ -108,7 +98,7 @@ def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "reach_both": F.theta_intersection("a", "b"),
     }
     reach = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
-    return firsts.join(seconds, "partner").select("source_a", "source_b", *reach)
+    return firsts.join(seconds, F.expr("source_a < source_b")).select("source_a", "source_b", *reach)
 
 
 def cost_quantiles(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -1,10 +1,15 @@
-"""The networks' delivery reports, computed from the event log instead of downloaded."""
+"""The networks' delivery reports, computed from the event log instead of downloaded.
+
+Events are summed per ad before the catalog is joined, so a busy ad is a few rows by then. A report
+for a range of days equals the full one filtered, and scans only the events that it needs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.days import ALL_DAYS, DayRange
 from adtally.events.log import (
     CLICK,
     CONVERSION,
@@ -18,8 +23,14 @@ from adtally.events.log import (
     with_catalog,
 )
 from adtally.functions.actions import action_list
-from adtally.functions.calendar import local_day, local_day_bounds, zone_or_default
-from adtally.functions.money import micros_to_units, total
+from adtally.functions.calendar import (
+    MINUTE,
+    floor_instant,
+    local_day,
+    local_day_bounds,
+    zone_or_default,
+)
+from adtally.functions.money import micros_to_units, sums, total
 from adtally.operators.joins import join_lookup
 from adtally.plans.search import with_times_counted
 from adtally.sources.feeds import Feeds
@@ -27,50 +38,64 @@ from adtally.sources.feeds import Feeds
 # The social network's names for the events that it reports as actions.
 ACTION_TYPES = {CLICK: "link_click", INSTALL: "mobile_app_install", VIDEO_VIEW: "video_view"}
 
+# Every time zone's midnight falls on a UTC quarter hour.
+_ZONE_STEP = 15 * MINUTE
+
 
 def served_rows(report: DataFrame) -> DataFrame:
     """The rows with impressions. The search network leaves all others out of its reports."""
     return report.where(F.col("impressions") > 0)
 
 
-def campaign_performance(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def campaign_performance(
+    events: DataFrame, catalog: DataFrame, days: DayRange = ALL_DAYS
+) -> DataFrame:
     """Impressions, clicks and cost per UTC day and campaign, for days with impressions.
 
     Where a campaign's ads disagree on its attributes, the ad with the smallest id speaks for it.
     """
     columns = (stats_day(), "ad_id", "event_type", "cost_micros")
-    paid = once(of_ads(events, IMPRESSION, CLICK), *columns)
-    days = (
-        with_catalog(paid, catalog, "campaign_id")
-        .groupBy("stats_day", "campaign_id")
+    per_ad = (
+        once(of_ads(events, IMPRESSION, CLICK).where(days.holds("ts")), *columns)
+        .groupBy("stats_day", "ad_id")
         .agg(
             count_of(IMPRESSION).alias("impressions"),
             count_of(CLICK).alias("clicks"),
             total("cost_micros").alias("cost_micros"),
         )
     )
+    daily = (
+        with_catalog(per_ad, catalog, "campaign_id")
+        .groupBy("stats_day", "campaign_id")
+        .agg(*sums("impressions", "clicks", "cost_micros"))
+    )
     attributes = F.struct("campaign_name", "campaign_state", "account_name", "budget")
     campaigns = catalog.groupBy("campaign_id").agg(F.min_by(attributes, "ad_id").alias("campaign"))
-    return join_lookup(served_rows(days), campaigns, ["campaign_id"]).select(
+    return join_lookup(served_rows(daily), campaigns, ["campaign_id"]).select(
         "stats_day", "campaign_id", "campaign.*", "impressions", "clicks", "cost_micros"
     )
 
 
 def conversions_by_name(
-    events: DataFrame, catalog: DataFrame, conversion_types: DataFrame
+    events: DataFrame, catalog: DataFrame, conversion_types: DataFrame, days: DayRange = ALL_DAYS
 ) -> DataFrame:
     """Conversions per UTC day, campaign and name, and whether the name counts as an install."""
-    conversions = once(of_ads(events, CONVERSION), stats_day(), "ad_id", "conversion_name")
+    conversions = of_ads(events, CONVERSION).where(days.holds("ts"))
+    per_ad = (
+        once(conversions, stats_day(), "ad_id", "conversion_name")
+        .groupBy("stats_day", "ad_id", "conversion_name")
+        .agg(F.count("*").alias("conversions"))
+    )
     named = (
-        with_catalog(conversions, catalog, "campaign_id")
+        with_catalog(per_ad, catalog, "campaign_id")
         .groupBy("stats_day", "campaign_id", "conversion_name")
-        .agg(F.count("*").alias("conversions"))
+        .agg(*sums("conversions"))
     )
     marked = with_times_counted(named, conversion_types, "left")
     return marked.select(*named.columns, F.isnotnull("times_counted").alias("counted"))
 
 
-def ad_insights(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def ad_insights(events: DataFrame, catalog: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
     """Records in the social network's form: spend, reach and actions per day, ad and country.
 
     Summing per person first gives all four exact counts of people from one shuffle.
@@ -79,7 +104,7 @@ def ad_insights(events: DataFrame, catalog: DataFrame) -> DataFrame:
     kinds = [IMPRESSION, *ACTION_TYPES]
     columns = ("ad_id", "country", "user_id", "event_type", "cost_micros")
     per_person = (
-        once(of_ads(events, *kinds), stats_day(), *columns)
+        once(of_ads(events, *kinds).where(days.holds("ts")), stats_day(), *columns)
         .groupBy(*grain, "user_id")
         .agg(total("cost_micros").alias("micros"), *(count_of(kind).alias(kind) for kind in kinds))
     )
@@ -99,13 +124,10 @@ def ad_insights(events: DataFrame, catalog: DataFrame) -> DataFrame:
     return owned.select("stats_day", *owners, *records.drop("stats_day").columns)
 
 
-def local_day_stats(events: DataFrame, catalog: DataFrame) -> DataFrame:
+def local_day_stats(events: DataFrame, catalog: DataFrame, days: DayRange = ALL_DAYS) -> DataFrame:
     """Campaign figures per calendar day in the account's own zone, as the story network counts."""
     zone = zone_or_default(catalog.sparkSession, F.col("time_zone")).alias("time_zone")
-    paid = of_ads(events, IMPRESSION, CLICK, INSTALL)
-    zoned = with_catalog(
-        once(paid, "ts", "ad_id", "event_type", "cost_micros"), catalog, "campaign_id", zone
-    )
+    paid = of_ads(events, IMPRESSION, CLICK, INSTALL).where(days.holds("ts", margin_days=1))
     day = local_day("ts", F.col("time_zone")).alias("local_day")
     figures = {
         "impressions": count_of(IMPRESSION),
@@ -113,11 +135,19 @@ def local_day_stats(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "total_installs": count_of(INSTALL),
         "spend_micros": total("cost_micros"),
     }
-    days = zoned.groupBy("campaign_id", "time_zone", day).agg(
-        *(figure.alias(name) for name, figure in figures.items())
+    per_ad = (
+        once(paid, "ts", "ad_id", "event_type", "cost_micros")
+        .groupBy("ad_id", floor_instant("ts", _ZONE_STEP).alias("ts"))
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    daily = (
+        with_catalog(per_ad, catalog, "campaign_id", zone)
+        .groupBy("campaign_id", "time_zone", day)
+        .agg(*sums(*figures))
+        .where(days.covers("local_day"))
     )
     bounds = local_day_bounds(F.col("local_day"), F.col("time_zone"))
-    return days.withColumns(bounds).select(
+    return daily.withColumns(bounds).select(
         "campaign_id", "time_zone", "local_day", *bounds, *figures
     )
 

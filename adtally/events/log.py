@@ -7,8 +7,6 @@ they need, aggregate before they shuffle, and never gather one ad's or one user'
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,12 +77,12 @@ def first_installs(events: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def hot_users(events: DataFrame) -> list[int]:
+def hot_users(events: DataFrame) -> DataFrame:
     """The users with too many events to send to one task."""
     return hot_keys(events, "user_id")
 
 
-def around_install(activity: DataFrame, installs: DataFrame, hot: Sequence[int]) -> DataFrame:
+def around_install(activity: DataFrame, installs: DataFrame, hot: DataFrame) -> DataFrame:
     """Join events to their user's install; `since_install` is negative for those before it."""
     joined = join_isolating(activity, installs, "user_id", hot)
     return joined.withColumn("since_install", elapsed("install_ts", "ts"))

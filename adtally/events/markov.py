@@ -8,22 +8,20 @@ and closing c loses that probability times the chance of installing from c.
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.events.log import CLICK, IMPRESSION, first_installs, hot_users, of_users, once
 from adtally.functions.money import per_unit
+from adtally.operators.frames import tag_batch
 from adtally.operators.joins import join_isolating, join_lookup
 from adtally.operators.ordered import with_previous
 from adtally.sources.feeds import Feeds
-from adtally.storage.scratch import materialize
+from adtally.storage.scratch import materialize, supersede
 
 # Channel states carry a prefix, so that no channel name can pass for one of the other three.
 START, INSTALLED, LOST, CHANNEL = "start", "installed", "lost", "channel:"
 
-MAX_DENSE_STATES = 1_000
 _NEGLIGIBLE = 1e-15
 
 
@@ -55,61 +53,41 @@ def transition_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _visits_by_inverse(moves: DataFrame, states: list[str]) -> DataFrame:
-    position = {state: at for at, state in enumerate(states)}
-    matrix = np.eye(len(states))
-    for origin, target, weight in moves.collect():
-        matrix[position[origin], position[target]] -= weight
-    visits = {
-        "origin": pa.array([state for state in states for _ in states], pa.string()),
-        "target": pa.array(states * len(states), pa.string()),
-        "weight": np.linalg.inv(matrix).ravel(),
-    }
-    return moves.sparkSession.createDataFrame(pa.table(visits))
-
-
 def _summed(cells: DataFrame) -> DataFrame:
-    return cells.groupBy("origin", "target").agg(F.sum("weight").alias("weight"))
+    return cells.groupBy(*cells.drop("weight").columns).agg(F.sum("weight").alias("weight"))
 
 
 def _product(left: DataFrame, right: DataFrame) -> DataFrame:
-    terms = left.toDF("origin", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return _summed(terms.selectExpr("origin", "target", "first * second AS weight"))
-
-
-def _visits_by_doubling(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """Sum the powers of the matrix, doubling the number of steps covered with each pass."""
-    visits = states.selectExpr("origin", "origin AS target", "1D AS weight")
-    power = materialize(moves)
-    while not power.where(F.col("weight") > _NEGLIGIBLE).isEmpty():
-        visits = materialize(_summed(visits.unionByName(_product(visits, power))))
-        power = materialize(_product(power, power))
-    return visits
+    """The terms of a matrix product, still to be summed."""
+    onward = right.selectExpr("origin AS via", "target", "weight AS factor")
+    terms = left.withColumnRenamed("target", "via").join(onward, "via")
+    return terms.withColumn("weight", F.col("weight") * F.col("factor")).drop("via", "factor")
 
 
-def expected_visits(chances: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def expected_visits(chances: DataFrame) -> DataFrame:
     """How often a walk from `origin` is expected to be in `target` before it ends, as `weight`.
 
-    A chain of few states, the usual case, is one small matrix and is inverted directly. A larger
-    one is solved with joins.
+    This sums the powers of the matrix. One product per pass extends the sum and squares the power,
+    which doubles the number of steps covered.
     """
+    stays = chances.selectExpr("origin", "origin AS target", "1D AS weight").distinct()
     moves = chances.where(~F.col("target").isin(INSTALLED, LOST))
-    states = chances.select("origin").distinct()
-    known = [row.origin for row in states.take(max_dense_states + 1)]
-    if 0 < len(known) <= max_dense_states:
-        return _visits_by_inverse(moves, known)
-    return _visits_by_doubling(moves, states)
+    both = materialize(tag_batch(stays, is_sum=True).unionByName(tag_batch(moves, is_sum=False)))
+    while not both.where(~F.col("is_sum") & (F.col("weight") > _NEGLIGIBLE)).isEmpty():
+        onward = _product(both, both.where("NOT is_sum"))
+        both = supersede(both, _summed(both.where("is_sum").unionByName(onward)))
+    return both.where("is_sum").drop("is_sum")
 
 
-def removal_effects(transitions: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
+def removal_effects(transitions: DataFrame) -> DataFrame:
     """Each channel's touches, the share of installs lost without it, and the installs it earns."""
     transitions = materialize(transitions)
     touches = transitions.groupBy("origin").agg(F.sum("steps").alias("touches"))
     chances = join_lookup(transitions, touches, ["origin"]).selectExpr(
         "origin", "target", "steps / touches AS weight"
     )
-    visits = expected_visits(chances, max_dense_states)
-    installing = _product(visits, chances.where(F.col("target") == INSTALLED))
+    visits = expected_visits(chances)
+    installing = _summed(_product(visits, chances.where(F.col("target") == INSTALLED)))
     from_start = visits.where(F.col("origin") == START).select("target", "weight")
     from_itself = visits.where("origin = target").select("origin", "weight")
     losses = materialize(

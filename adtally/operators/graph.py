@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adtally.operators.frames import union_batches
 from adtally.operators.joins import join_lookup
-from adtally.storage.scratch import materialize
+from adtally.storage.scratch import materialize, supersede
 
 _LEVELS_PER_PASS = 4
 
@@ -62,7 +62,7 @@ def shortest_distances(edges: DataFrame) -> DataFrame:
             .where(F.col("ancestor") != F.col("node"))
         )
         pairs = known.unionByName(onward).groupBy("ancestor", "node")
-        known = materialize(pairs.agg(F.min("distance").alias("distance")))
+        known = supersede(known, pairs.agg(F.min("distance").alias("distance")))
         horizon *= 2
     return known
 
@@ -101,6 +101,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ordered = ("greatest(parent, child) AS high", "least(parent, child) AS low")
     pairs = materialize(_without_loops(edges).selectExpr(*ordered).distinct())
     while not _are_stars(pairs):
-        pairs = materialize(_small_star(_large_star(pairs)))
+        pairs = supersede(pairs, _small_star(_large_star(pairs)))
     labelled = join_lookup(nodes, pairs.toDF("node", "component"), ["node"])
     return labelled.withColumn("component", F.coalesce("component", "node"))

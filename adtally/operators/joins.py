@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.storage.scratch import materialize
+
 HOT_KEY_ROWS_SETTING = "spark.adtally.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
 _SIGHTINGS_OF_A_HOT_KEY = 100
 
 
@@ -34,34 +35,32 @@ def join_lookup(
     return joined.select(*dict.fromkeys([*facts.columns, *joined.columns]))
 
 
-def hot_keys(frame: DataFrame, key: str) -> list:
+def hot_keys(frame: DataFrame, key: str) -> DataFrame:
     """The values of `key` with more rows than one task should get, estimated from a sample.
 
-    The answer only chooses a route: a key that it misses is processed in full like any ordinary
-    key. At most `MAX_HOT_KEYS` are returned, the largest first.
+    The answer only chooses a route: a key that it misses is processed in full like any other.
     """
     limit = int(frame.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SIGHTINGS_OF_A_HOT_KEY / limit)
     sightings = frame.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    hottest = sightings.where(F.col("count") >= limit * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+    return materialize(sightings.where(F.col("count") >= limit * fraction).select(key))
 
 
-def is_hot(key: str, hot: Sequence) -> Column:
-    """True for rows of the hot keys and false for all others, those without a key included."""
-    return F.isnotnull(key) & F.col(key).isin(list(hot))
+def split_hot(frame: DataFrame, key: str, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, those without a key included, and the rows of the `hot` keys."""
+    return join_lookup(frame, hot, [key], "left_anti"), join_lookup(frame, hot, [key], "left_semi")
 
 
 def join_isolating(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, key: str, hot: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join to a lookup with one row per key that never shuffles hot keys' facts.
+    """An inner or left join to a lookup with one row per key that keeps hot keys' facts spread.
 
-    Their lookup rows are broadcast instead, and there are no more of those than hot keys.
+    They meet only their own lookup rows, by `join_lookup`. The other facts are left partitioned by
+    the key, which a following aggregation can use.
     """
-    if not hot:
+    if hot.isEmpty():
         return facts.join(lookup, key, how)
-    crowded = is_hot(key, hot)
-    ordinary = facts.where(~crowded).join(lookup, key, how)
-    isolated = facts.where(crowded).join(F.broadcast(lookup.where(crowded)), key, how)
-    return ordinary.unionByName(isolated)
+    ordinary, crowded = split_hot(facts, key, hot)
+    isolated = join_lookup(crowded, materialize(split_hot(lookup, key, hot)[1]), [key], how)
+    return ordinary.join(lookup, key, how).unionByName(isolated)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.operators.frames import tag_batch, union_batches
-from adtally.operators.joins import is_hot
+from adtally.operators.joins import split_hot
 from adtally.storage.scratch import materialize
 
 
@@ -63,7 +63,7 @@ def running_totals(
 
 
 def with_previous(
-    frame: DataFrame, key: str, order: Sequence[str], value: str, hot: Sequence = ()
+    frame: DataFrame, key: str, order: Sequence[str], value: str, hot: DataFrame
 ) -> DataFrame:
     """Add `previous_<value>` from the key's row before, and `is_last` for its final row.
 
@@ -73,11 +73,11 @@ def with_previous(
     previous = f"previous_{value}"
     in_key = Window.partitionBy(key).orderBy(*order)
     plain = {previous: F.lag(value).over(in_key), "is_last": F.lead(F.lit(0)).over(in_key).isNull()}
-    if not hot:
+    if hot.isEmpty():
         return frame.withColumns(plain)
 
-    crowded = is_hot(key, hot)
-    blocks = _in_blocks(frame.where(crowded), [key], order)
+    ordinary, crowded = split_hot(frame, key, hot)
+    blocks = _in_blocks(crowded, [key], order)
     by_block = Window.partitionBy(key).orderBy("_block")
     carried = (
         blocks.groupBy(key, "_block")
@@ -92,4 +92,4 @@ def with_previous(
         .where("_own")
         .select(*frame.columns, *plain)
     )
-    return frame.where(~crowded).withColumns(plain).unionByName(stitched)
+    return ordinary.withColumns(plain).unionByName(stitched)

@@ -128,7 +128,7 @@ def test_removal_effects_equal_closing_each_channel(spark, configure, folder, ev
     per_effect = sum(targets[True] for targets in chain.values()) / sum(effects.values())
 
     transitions = markov.transition_counts(Feeds(spark, folder)["ad_events"])
-    found = markov.removal_effects(transitions, 0 if large else markov.MAX_DENSE_STATES)
+    found = markov.removal_effects(transitions)
     assert {channel: rest for channel, *rest in found.collect()} == {
         c: pytest.approx([chain[c].total(), effects[c], effects[c] * per_effect], abs=1e-9)
         for c in channels

@@ -34,7 +34,8 @@ def test_skew_safe_joins_equal_a_plain_join(spark, how):
     columns = ("id", "key", "value")
     plain = rows_of(facts.join(lookup, "key", how), *columns)
     assert rows_of(join_lookup(facts, lookup, ["key"], how)) == plain
-    assert rows_of(join_isolating(facts, lookup, "key", [1, 4], how), *columns) == plain
+    hot = spark.range(1, 5, 3).toDF("key")
+    assert rows_of(join_isolating(facts, lookup, "key", hot, how), *columns) == plain
 
 
 def test_a_lookup_key_of_another_type_is_refused(spark):
@@ -45,7 +46,9 @@ def test_a_lookup_key_of_another_type_is_refused(spark):
 def test_hot_keys_are_found_in_a_sample(spark, configure):
     configure({HOT_KEY_ROWS_SETTING: "2000"})
     keys = "CASE WHEN id < 30000 THEN -1 WHEN id < 40000 THEN -2 WHEN id < 80000 THEN id END AS key"
-    assert hot_keys(spark.range(90_000).selectExpr(keys), "key") == [-1, -2]
+    assert rows_of(hot_keys(spark.range(90_000).selectExpr(keys), "key")) == [(-2,), (-1,)]
+    configure({HOT_KEY_ROWS_SETTING: "3"})
+    assert hot_keys(spark.range(90_000).selectExpr("id DIV 3 AS key"), "key").count() == 30_000
 
 
 def skewed_rows(count: int) -> list[tuple]:
@@ -81,7 +84,8 @@ def test_previous_values_are_stitched_across_blocks(spark, configure, hot):
         expected.append((place, before.get(name), place == last_place[name]))
         before[name] = amount
     frame = spark.createDataFrame(rows, "name string, place int, amount int")
-    found = with_previous(frame, "name", ["place"], "amount", hot)
+    names = spark.createDataFrame([(name,) for name in hot], "name string")
+    found = with_previous(frame, "name", ["place"], "amount", names)
     assert rows_of(found, "place", "previous_amount", "is_last") == expected
 
 

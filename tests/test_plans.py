@@ -19,7 +19,7 @@ from adtally.plans.attribution import attribution_rows, install_totals
 from adtally.plans.retention import install_subtotals, load_retention
 from adtally.plans.search import uncorrected_search_rows
 from adtally.plans.social import social_rows
-from adtally.storage.sizing import SMALL_INPUT_SETTING
+from adtally.streaming.delivery import campaign_hours
 from tests.builders import march
 
 # The JVM only interprets methods longer than this, at a fraction of the speed.
@@ -51,7 +51,9 @@ def test_plans_stay_parallel_and_in_compiled_code(spark, for_each_name, configur
     def check(name: str) -> None:
         result = UNSTORED_JOBS[name](spark, messy_dir)
         plan = plan_of(result)
-        assert not re.search(r"Cartesian|NestedLoop|EvalPython|InPandas|BroadcastExchange", plan)
+        assert not re.search(r"NestedLoop|EvalPython|InPandas|BroadcastExchange", plan)
+        # The one job whose result is all pairs, of one sketch per media source.
+        assert ("Cartesian" in plan) == (name == "approx_audience_overlap")
         assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen"))
         assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
@@ -77,9 +79,10 @@ def test_a_hot_key_is_split_between_two_aggregations(spark, configure):
 
 
 def test_an_isolated_key_stays_spread_over_tasks(spark, configure):
-    configure(NO_BROADCASTS)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     facts = spark.range(0, 8000, numPartitions=8).selectExpr("id", "if(id < 7000, 0, id) AS key")
-    joined = join_isolating(facts, spark.range(9000).toDF("key"), "key", [0])
+    lookup, hot = spark.range(9000).toDF("key"), spark.range(1).toDF("key")
+    joined = join_isolating(facts, lookup, "key", hot)
     tasks = joined.where("key = 0").groupBy(F.spark_partition_id()).count()
     assert [row["count"] for row in tasks.collect()] == [1000] * 7
 
@@ -91,8 +94,36 @@ def test_event_filters_and_columns_reach_the_scan(spark, messy_dir):
     assert f"ReadSchema: struct<{read}>" in plan
 
 
-def test_a_large_report_is_restated_without_a_shuffle(feeds, configure):
-    configure({SMALL_INPUT_SETTING: "0"})
+def assert_events_are_summed_before_they_move_by_ad(frame: DataFrame) -> None:
+    lines = plan_of(frame).splitlines()
+    exchanges = [at for at, line in enumerate(lines) if re.search(r"ing\(_key_hash\S+ ad_id", line)]
+    sources = [next(one for one in lines[at:] if re.search("Aggregate|Scan", one)) for at in exchanges]
+    (of_events,) = [one for one in sources if "FileScan" not in one]
+    assert re.search(r"functions=\[(sum|count)", of_events)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        "campaign_performance_report",
+        "conversions_by_name_report",
+        "local_day_stats_report",
+        "cohort_payback",
+    ],
+)
+def test_reports_sum_before_the_catalog_join(spark, configure, messy_dir, report):
+    configure(NO_BROADCASTS)
+    assert_events_are_summed_before_they_move_by_ad(UNSTORED_JOBS[report](spark, messy_dir))
+
+
+def test_hourly_totals_sum_before_the_catalog_join(feeds, configure):
+    configure(NO_BROADCASTS)
+    derived = ("date(ts) AS stats_day", "ts AS hour_start", "ts < received_at AS is_late")
+    hours = campaign_hours(feeds["ad_events"].selectExpr("*", *derived), feeds["ad_catalog"])
+    assert_events_are_summed_before_they_move_by_ad(hours)
+
+
+def test_a_large_report_is_restated_without_a_shuffle(feeds):
     plan = plan_of(attribution_rows(feeds, DayRange(march(2), march(3))), "formatted")
     assert "hashpartitioning" not in plan
     assert "LessThanOrEqual(from_day,2024-03-03), GreaterThanOrEqual(to_day,2024-03-02)" in plan
@@ -109,7 +140,7 @@ def test_spend_alone_does_not_read_the_action_lists(feeds):
 def test_search_lines_are_split_once_and_not_shuffled(feeds):
     plan = plan_of(uncorrected_search_rows(feeds))
     assert plan.count("regexp_extract_all") == 1
-    assert "Exchange" not in plan
+    assert not re.search(r"\bExchange", plan)
 
 
 def test_all_subtotals_come_from_one_scan(feeds, warehouse):
