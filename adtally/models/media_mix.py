@@ -8,13 +8,16 @@ observational: networks whose budgets always move together cannot be told apart,
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adtally.days import is_among
 from adtally.functions.codes import normalize_country
-from adtally.functions.money import ratio
+from adtally.functions.money import ratio, total
 from adtally.models import least_squares, mix_fit
+from adtally.models.mix_fit import fit_market
 from adtally.operators.frames import union_batches
 from adtally.plans.retention import detail_rows, retention_rows
 from adtally.plans.search import uncorrected_search_rows
@@ -22,6 +25,7 @@ from adtally.plans.social import social_rows
 from adtally.plans.story import story_rows
 from adtally.sources.feeds import Feeds
 from adtally.storage.scratch import materialize
+from adtally.storage.table import days_in
 
 # The fit travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(mix_fit)
@@ -64,13 +68,29 @@ def market_days(
     )
 
 
+def pooled_rates(markets: DataFrame) -> np.ndarray:
+    """Installs per unit spent on each network, from one fit over the days of all markets."""
+    spend = [F.greatest(name, F.lit(0.0)) for name in mix_fit.NETWORKS]
+    weight = 1 / (sum(spend) + 1)
+    products = (total(weight * one * other) for one in spend for other in (*spend, F.col("installs")))
+    moments = np.reshape(markets.dropna(subset="installs").select(*products).first(), (len(spend), -1))
+    return least_squares.nonnegative_fit(moments[:, :-1], moments[:, -1])
+
+
 def fit_media_mix(markets: DataFrame) -> DataFrame:
     """Per country, the installs owed to each network and to the baseline, and what they cost.
 
     `marginal_installs` is the gain from one more unit of spend, and `holdout_error` the relative
-    error on the last fifth of the days when they are left out of the fit.
+    error on the last fifth of the days when no part of the fit has seen them. `naive_error` is that
+    of predicting the mean of the earlier days.
     """
-    fitted = markets.groupBy("country").applyInPandas(mix_fit.fit_market, mix_fit.FIT_SCHEMA)
+    days = sorted(days_in(markets.dropna(subset="installs")))
+    held_out = days[len(days) - int(len(days) * mix_fit.HELD_OUT_SHARE) :]
+    markets = markets.withColumn("held_out", is_among("stats_day", held_out))
+    rates = pooled_rates(markets.where("NOT held_out"))
+    fitted = markets.groupBy("country").applyInPandas(
+        lambda market: fit_market(market, rates), mix_fit.FIT_SCHEMA
+    )
     caused = F.col("caused_installs")
     return fitted.withColumns(
         {

@@ -7,6 +7,7 @@ for Media Mix Modeling with Carryover and Shape Effects" (2017).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -21,17 +22,17 @@ BASELINE = "baseline"
 # daily spend at which half of the greatest possible effect is reached.
 SHAPES = list(product((0.0, 0.2, 0.4, 0.6, 0.8), (16.0, 4.0, 2.0, 1.0, 0.5)))
 
-# Campaigns come and go, so a day counts half as much as one this many days more recent.
-HALF_LIFE_DAYS = 14
+# The ways of fitting that are tried, the most cautious first: the days after which an observation
+# counts half, and as how many days of its own a market takes the rates of all markets together.
+SETTINGS = list(product((28, 7), (10, 1, 0)))
 
-MIN_DAYS = 14
 HELD_OUT_SHARE = 0.2
 _SWEEPS = 4
 
 FIT_SCHEMA = """
     country string, source string, days int, spend double, carryover double,
     half_saturation_spend double, caused_installs double, marginal_installs double,
-    r_squared double, holdout_error double
+    r_squared double, holdout_installs double, holdout_error double, naive_error double
 """
 
 
@@ -44,41 +45,59 @@ def _exposures(spend: np.ndarray, typical: float) -> np.ndarray:
     return pressure[1:] / (pressure[1:] + half_multiple * typical)
 
 
-def _fit(
-    baseline: np.ndarray, exposures: list[np.ndarray], installs: np.ndarray, days: np.ndarray
-) -> tuple[list[int], np.ndarray, np.ndarray]:
-    """Fit on `days`, trying all shapes for one network at a time.
-
-    Returns the chosen shapes, the coefficients and the design matrix of all days, in which the
-    networks' columns come first. Counts scatter more the larger they are, so after each sweep the
-    days are weighted by the inverse of their fitted level.
-    """
-    observed = installs[days]
-    weights = recency = 0.5 ** ((days[-1] - days) / HALF_LIFE_DAYS)
-    shapes = [0] * len(exposures)
-    design = np.column_stack([*(exposure[:, 0] for exposure in exposures), baseline])
-    for _ in range(_SWEEPS):
-        for network, exposure in enumerate(exposures):
-            trials = np.repeat(design[None, days], len(SHAPES), axis=0)
-            trials[:, :, network] = exposure[days].T
-            weighted = trials.transpose(0, 2, 1) * weights
-            fits = nonnegative_fit(weighted @ trials, weighted @ observed)
-            errors = ((trials @ fits[:, :, None])[:, :, 0] - observed) ** 2 @ weights
-            shapes[network] = best = int(errors.argmin())
-            design[:, network], coefficients = exposure[:, best], fits[best]
-        weights = recency / (design[days] @ coefficients + observed.mean() / 10 + 1)
-    return shapes, coefficients, design
+@dataclass(frozen=True)
+class _Market:
+    """A market's days, and the coefficient of each network and shape that pooled rates imply."""
+
+    baseline: np.ndarray
+    exposures: list[np.ndarray]
+    pooled: np.ndarray
+    installs: np.ndarray
+
+    def fit(self, days: np.ndarray, half_life: int, prior_days: int) -> tuple[np.ndarray, ...]:
+        """Fit on `days`, trying all shapes for one network at a time.
+
+        Returns the chosen shapes, the coefficients and the design matrix of all days, in which the
+        networks' columns come first. Counts scatter more the larger they are, so after each sweep
+        the days are weighted by the inverse of their fitted level.
+        """
+        observed, shapes = self.installs[days], np.zeros(len(NETWORKS), int)
+        design = np.column_stack([*(exposure[:, 0] for exposure in self.exposures), self.baseline])
+        coefficients = prior = np.append(self.pooled[:, 0], [0, 0])
+        weights = recency = 0.5 ** ((days.max(initial=0) - days) / half_life)
+        for _ in range(_SWEEPS if len(days) else 0):
+            for network, exposure in enumerate(self.exposures):
+                trials = np.repeat(design[None, days], len(SHAPES), axis=0)
+                priors = np.tile(prior, (len(SHAPES), 1))
+                trials[:, :, network], priors[:, network] = exposure[days].T, self.pooled[network]
+                weighted = trials.mT * weights
+                pull = prior_days * (weighted * trials.mT).mean(axis=2)
+                gram = weighted @ trials + pull[:, None] * np.eye(len(prior))
+                fits = nonnegative_fit(gram, weighted @ observed + pull * priors)
+                errors = ((trials @ fits[:, :, None])[:, :, 0] - observed) ** 2 @ weights
+                shapes[network] = best = (errors + (pull * (fits - priors) ** 2).sum(axis=1)).argmin()
+                design[:, network], coefficients, prior = exposure[:, best], fits[best], priors[best]
+            weights = recency / (design[days] @ coefficients + observed.mean() / 10 + 1)
+        return shapes, coefficients, design
+
+    def missed(self, fitted: tuple[np.ndarray, ...], days: np.ndarray) -> float:
+        return np.abs(fitted[2][days] @ fitted[1] - self.installs[days]).sum()
+
+    def best_fit(self, days: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Fit with the setting that best predicts the last of `days` from the earlier ones."""
+        early, late = np.split(days, [len(days) - int(len(days) * HELD_OUT_SHARE)])
+        return self.fit(days, *min(SETTINGS, key=lambda one: self.missed(self.fit(early, *one), late)))
 
 
 def _share(part: float, whole: float) -> float:
     return part / whole if whole > 0 else np.nan
 
 
-def fit_market(market: pd.DataFrame) -> pd.DataFrame:
+def fit_market(market: pd.DataFrame, pooled_rates: np.ndarray) -> pd.DataFrame:
     """A row for each network and one for the baseline, from a market's daily spend and installs.
 
-    Days whose `installs` are unknown pass their spend on to later days but are not fitted. With
-    fewer than `MIN_DAYS` known days, the estimates are left empty.
+    Days whose `installs` are unknown pass their spend on to later days but are not fitted. The
+    fewer days a market has, the nearer it stays to the `pooled_rates` of installs per unit spent.
     """
     daily = market.set_index(pd.to_datetime(market["stats_day"])).sort_index().asfreq("D")
     installs = daily["installs"].to_numpy(float)
@@ -93,22 +112,23 @@ def fit_market(market: pd.DataFrame) -> pd.DataFrame:
         },
         columns=[column.split()[0] for column in FIT_SCHEMA.split(",")],
     )
-    if len(known) < MIN_DAYS:
-        return result
-
     weekend = daily.index.dayofweek >= 5
-    baseline = np.column_stack([~weekend, weekend]).astype(float)
     typical = [amounts.mean() or 1.0 for amounts in spend]
     exposures = [_exposures(*network) for network in zip(spend, typical, strict=True)]
-
-    early, late = np.split(known, [int(len(known) * (1 - HELD_OUT_SHARE))])
-    _, coefficients, design = _fit(baseline, exposures, installs, early)
-    missed = np.abs(design[late] @ coefficients - installs[late]).sum()
-    result["holdout_error"] = _share(missed, installs[late].sum())
-
-    shapes, coefficients, design = _fit(baseline, exposures, installs, known)
-    unexplained = ((design[known] @ coefficients - installs[known]) ** 2).mean()
-    result["r_squared"] = 1 - _share(unexplained, installs[known].var())
+    pooled = (pooled_rates * spend.sum(axis=1))[:, None] / (np.sum(exposures, axis=1) + 1e-12)
+    model = _Market(np.column_stack([~weekend, weekend]).astype(float), exposures, pooled, installs)
+
+    is_late = daily["held_out"].eq(True).to_numpy()[known]
+    early, late = known[~is_late], known[is_late]
+    naive = installs[early].sum() / max(len(early), 1)
+    result["holdout_installs"] = installs[late].sum()
+    result["holdout_error"] = _share(model.missed(model.best_fit(early), late), installs[late].sum())
+    result["naive_error"] = _share(np.abs(naive - installs[late]).sum(), installs[late].sum())
+
+    shapes, coefficients, design = model.best_fit(known)
+    if len(known):
+        unexplained = ((design[known] @ coefficients - installs[known]) ** 2).mean()
+        result["r_squared"] = 1 - _share(unexplained, installs[known].var())
     caused = design[known].sum(axis=0) * coefficients
     result["caused_installs"] = [*caused[: len(NETWORKS)], caused[len(NETWORKS) :].sum()]
     for network in np.flatnonzero(caused[: len(NETWORKS)]):

@@ -178,9 +178,17 @@ class TestMediaMix:
         assert (found["search"].carryover, found["social"].carryover) == (0.0, 0.6)
         assert 0 < found["search"].marginal_installs < 1 / found["search"].cost_per_caused_install
         assert found["search"].holdout_error < 0.02
-        assert [row.caused_installs for row in rows if row.country is None] == [None] * 4
-
-    def test_held_out_days_of_the_sample_data(self, spark, data_root):
-        fits = media_mix.media_mix_model(spark, str(data_root / "sf0.1")).toPandas()
-        assert np.allclose(fits.groupby("country").install_share.sum(), 1)
-        assert np.average(fits.holdout_error, weights=fits.caused_installs) < 0.3
+        short = {row.source: row.install_share for row in rows if row.country is None}
+        assert sum(short.values()) == pytest.approx(1) and short["story"] < short["social"]
+
+    @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+    def test_untouched_days_are_predicted_better_than_naively(self, spark, data_root, scale):
+        fits = media_mix.media_mix_model(spark, str(data_root / scale)).toPandas()
+        assert np.allclose(fits.groupby("country", dropna=False).install_share.sum(), 1)
+        tested = fits.dropna(subset="holdout_error")
+        errors = tested[["holdout_error", "naive_error"]]
+        error, naive = np.average(errors, axis=0, weights=tested.caused_installs)
+        assert error < naive and (scale == "sf0.01" or error < 0.3)
+        # As a share of all held-out installs, predicting none at all has an error of 1.
+        error, naive = np.average(errors, axis=0, weights=tested.holdout_installs)
+        assert error < min(naive, 1)
