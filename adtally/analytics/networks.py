@@ -48,6 +48,13 @@ def _delivery(rows: DataFrame, network: str) -> DataFrame:
     return tag_batch(days, network=network)
 
 
+def network_delivery(search: DataFrame, social: DataFrame, story: DataFrame) -> DataFrame:
+    """Cost, delivery and `claimed` installs per network, day and campaign."""
+    return union_batches(
+        [_delivery(search, "search"), _delivery(social, "social"), _delivery(story, "story")]
+    )
+
+
 def combine_networks(
     search: DataFrame, social: DataFrame, story: DataFrame, attribution: DataFrame
 ) -> DataFrame:
@@ -56,9 +63,7 @@ def combine_networks(
     `claimed` is the network's own count of installs; `af_install`, `af_day1` and `revenue` are
     the provider's, and 0 where it has none.
     """
-    delivery = union_batches(
-        [_delivery(search, "search"), _delivery(social, "social"), _delivery(story, "story")]
-    )
+    delivery = network_delivery(search, social, story)
     attributed = attribution.groupBy(*CAMPAIGN_DAY).agg(
         F.sum("installs").alias("af_install"),
         F.sum("retention_day_1").alias("af_day1"),

@@ -7,11 +7,14 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
+from adtally.accounts.managers import listed_managers
 from adtally.audits.lookups import require_unique_lookups
 from adtally.days import DayRange, yesterday
 from adtally.jobs import ready_made_jobs, summary
 from adtally.plans.daily import MODES, DailyRun
+from adtally.plans.deliveries import apply_deliveries
 from adtally.plans.report_files import with_report_files
+from adtally.plans.search import load_search_folder
 from adtally.session import build_session
 from adtally.sources.feeds import Feeds
 from adtally.sources.search_reports import read_report_tree
@@ -20,7 +23,7 @@ from adtally.sources.story_responses import read_response_files
 from adtally.storage.warehouse import Warehouse
 
 # Modes whose figures keep changing, and which therefore look back unless told otherwise.
-_LOOKBACK_MODES = ("all", "retention", "subtotals")
+_LOOKBACK_MODES = ("all", "events", "retention", "subtotals")
 
 _PROVIDER_FEEDS = ("attribution_reports", "retention_reports")
 _NETWORK_READERS = {
@@ -38,36 +41,69 @@ def _raw_source(text: str) -> tuple[str, str]:
     return feed, folder
 
 
+def _add_warehouse_options(command: argparse.ArgumentParser, needs_managers: bool) -> None:
+    command.add_argument("--feeds", required=True, help="folder of the Parquet feeds and lookups")
+    command.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    command.add_argument(
+        "--managers",
+        nargs="+",
+        required=needs_managers,
+        metavar="ID",
+        help="the search network's configured managers, whose own files are skipped",
+    )
+
+
+def _add_source_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--raw",
+        type=_raw_source,
+        action="append",
+        default=[],
+        metavar="FEED=FOLDER",
+        help="read a feed from files as delivered instead of from Parquet",
+    )
+    command.add_argument(
+        "--unique-lookups", action="store_true", help="refuse to run if a lookup repeats a key"
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adtally", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     load = commands.add_parser("load", help="bring a warehouse up to date for a range of days")
     load.set_defaults(run=_load)
-    load.add_argument("--feeds", required=True, help="folder of the Parquet feeds and lookups")
-    load.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    _add_warehouse_options(load, needs_managers=False)
+    _add_source_options(load)
     load.add_argument("--mode", choices=MODES, default="all")
     load.add_argument("--last", type=date.fromisoformat, help="last day; by default yesterday")
     load.add_argument("--first", type=date.fromisoformat, help="first day")
     load.add_argument("--name", help="lets a restart of this run skip its finished steps")
-    load.add_argument(
+
+    ingest = commands.add_parser("ingest", help="add new deliveries, whatever days they touch")
+    ingest.set_defaults(run=_ingest)
+    _add_warehouse_options(ingest, needs_managers=True)
+    _add_source_options(ingest)
+    ingest.add_argument(
+        "--season",
+        type=date.fromisoformat,
+        nargs=2,
+        required=True,
+        metavar=("FIRST", "LAST"),
+        help="the days for which social records are kept and the roster is consulted",
+    )
+    ingest.add_argument(
         "--fetched-since",
         type=date.fromisoformat,
         metavar="DAY",
-        help="skip deliveries from before this UTC day, which must precede the first day",
-    )
-    load.add_argument(
-        "--raw",
-        type=_raw_source,
-        action="append",
-        default=[],
-        metavar="FEED=FOLDER",
-        help="read a feed from files as delivered instead of from Parquet",
-    )
-    load.add_argument(
-        "--unique-lookups", action="store_true", help="refuse to run if a lookup repeats a key"
+        help="take only the deliveries from this UTC day on; the stored ones stay",
     )
 
+    folder = commands.add_parser("search-folder", help="load one day folder of search reports")
+    folder.set_defaults(run=_search_folder)
+    folder.add_argument("folder", help="a folder named yyyyMMdd")
+    _add_warehouse_options(folder, needs_managers=True)
+
     report = commands.add_parser("report", help="write the result of a ready-made job as Parquet")
     report.set_defaults(run=_report)
     report.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
@@ -86,14 +122,9 @@ def requested_days(mode: str, first: date | None, last: date | None) -> DayRange
     return DayRange(first or last, last)
 
 
-def _load(options: argparse.Namespace) -> None:
-    days = requested_days(options.mode, options.first, options.last)
-    if options.fetched_since and options.fetched_since >= days.first:
-        raise ValueError("--fetched-since would hide deliveries of the days to be replaced")
+def _open(options: argparse.Namespace) -> tuple[Feeds, Warehouse]:
     spark = build_session()
     feeds, warehouse = Feeds(spark, options.feeds), Warehouse(spark, options.warehouse)
-    if options.fetched_since:
-        feeds = feeds.since(datetime.combine(options.fetched_since, time(), UTC))
     if options.unique_lookups:
         require_unique_lookups(feeds)
     for feed, folder in options.raw:
@@ -101,7 +132,28 @@ def _load(options: argparse.Namespace) -> None:
             feeds = with_report_files(feeds, warehouse, feed, folder)
         else:
             feeds = feeds.using(**{feed: _NETWORK_READERS[feed](spark, folder)})
-    DailyRun(feeds, warehouse, options.mode, days, name=options.name).start()
+    return feeds, warehouse
+
+
+def _load(options: argparse.Namespace) -> None:
+    days = requested_days(options.mode, options.first, options.last)
+    feeds, warehouse = _open(options)
+    managers = options.managers and listed_managers(feeds.spark, options.managers)
+    DailyRun(feeds, warehouse, options.mode, days, name=options.name, managers=managers).start()
+
+
+def _ingest(options: argparse.Namespace) -> None:
+    season = DayRange(*options.season)
+    feeds, warehouse = _open(options)
+    if options.fetched_since:
+        feeds = feeds.since(datetime.combine(options.fetched_since, time(), UTC))
+    apply_deliveries(feeds, warehouse, listed_managers(feeds.spark, options.managers), season)
+
+
+def _search_folder(options: argparse.Namespace) -> None:
+    spark = build_session()
+    lookups, warehouse = Feeds(spark, options.feeds), Warehouse(spark, options.warehouse)
+    load_search_folder(options.folder, listed_managers(spark, options.managers), lookups, warehouse)
 
 
 def _report(options: argparse.Namespace) -> None:

@@ -14,7 +14,9 @@ from adtally.concurrency import run_together
 from adtally.days import ALL_DAYS, DayRange
 from adtally.functions.money import MONEY_TOTAL, total
 from adtally.operators.frames import union_batches
+from adtally.plans.adsets import rebuild_adsets
 from adtally.plans.attribution import load_attribution
+from adtally.plans.event_reports import refresh_event_reports
 from adtally.plans.retention import rebuild_subtotals, refresh_retention
 from adtally.plans.search import load_search
 from adtally.plans.social import load_social
@@ -32,6 +34,8 @@ MODES = {
     "all": [["attribution", "search", "social"], ["unified", "retention", "story"]],
     "ads": [["attribution"], ["unified"]],
     "unified": [["unified"]],
+    "adsets": [["adsets"]],
+    "events": [["events"]],
     "search": [["search"]],
     "social": [["social"]],
     "story": [["story"]],
@@ -45,7 +49,8 @@ class DailyRun:
     """One run of a mode over a range of days.
 
     Every step may be repeated, so any run can simply be started again. One that has a `name`
-    also leaves a marker after each step, and skips those steps when it is restarted.
+    also leaves a marker after each step, and skips those steps when it is restarted. Without
+    `managers`, the search load skips those that the paths of its feed name.
     """
 
     feeds: Feeds
@@ -54,6 +59,7 @@ class DailyRun:
     days: DayRange
     social_days: DayRange | None = None
     name: str | None = None
+    managers: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -82,12 +88,14 @@ class DailyRun:
         feeds, warehouse, days = self.feeds, self.warehouse, self.days
         steps = {
             "attribution": lambda: load_attribution(feeds, warehouse, days),
-            "search": lambda: load_search(feeds, warehouse, days),
+            "search": lambda: load_search(feeds, warehouse, days, self.managers),
             "social": lambda: load_social(feeds, warehouse, self.social_days or days),
             "story": lambda: load_story(feeds, warehouse, days),
             "retention": lambda: refresh_retention(feeds, warehouse, days),
             "subtotals": lambda: rebuild_subtotals(warehouse, days),
             "unified": lambda: rebuild_unified(warehouse, feeds["account_codes"], days),
+            "adsets": lambda: rebuild_adsets(warehouse, feeds["account_codes"], days),
+            "events": lambda: refresh_event_reports(feeds, warehouse, days),
         }
         log.info("starting %s for %s", step, days)
         steps[step]()

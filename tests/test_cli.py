@@ -9,7 +9,7 @@ import pytest
 from adtally import DayRange
 from adtally.cli import main, requested_days
 from adtally.jobs import ready_made_jobs
-from tests.builders import insight, march, on_roster, rows_of
+from tests.builders import insight, march, on_roster, rows_of, search_file
 
 
 def test_default_ranges():
@@ -29,15 +29,35 @@ def test_load_from_a_raw_folder(make_feeds, warehouse, tmp_path):
     assert rows_of(warehouse.search_campaigns.read(), "country", "cost") == [("TH", 4)]
 
 
-def test_older_deliveries_can_be_left_unread(make_feeds, warehouse):
-    records = [insight(1, 9), insight(2, 1, date_start="unreadable and long ago")]
-    feeds = make_feeds(social_insights=records, account_roster=[on_roster("s1")])
-    command = ["load", "--feeds", feeds.folder, "--warehouse", warehouse.root, "--mode", "social"]
-    main([*command, "--last", "2024-03-09", "--fetched-since", "2024-03-08"])
-    assert rows_of(warehouse.social_ads.read(), "seq") == [(1,)]
+def test_ingest_adds_new_deliveries_and_leaves_older_ones_unread(make_feeds, warehouse):
+    line = "2024-03-09,c,name,on,Shop,1,2,3,4000000"
+    feeds = make_feeds(
+        social_insights=[insight(1, 9), insight(2, 1, date_start="unreadable and long ago")],
+        account_roster=[on_roster("s1")],
+        search_report_lines=search_file("20240309/mcc_9/88.csv", line),
+    )
+    folders = ["--feeds", feeds.folder, "--warehouse", warehouse.root, "--managers", "9", "88"]
+    main(["ingest", *folders, "--season", "2024-03-01", "2024-03-31", "--fetched-since", "2024-03-08"])
+    assert rows_of(warehouse.unified_ads.read(), "account_id") == [("s1",)]
     assert warehouse.quarantine("social_insights").read().isEmpty()
-    with pytest.raises(ValueError, match="would hide"):
-        main([*command, "--last", "2024-03-09", "--fetched-since", "2024-03-09"])
+
+
+def test_a_search_folder_replaces_only_what_it_gave_before(make_feeds, warehouse, tmp_path):
+    options = ["--feeds", make_feeds().folder, "--warehouse", warehouse.root, "--managers", "9"]
+
+    def load(folder: str, *days: object) -> list[tuple]:
+        report = tmp_path / "raw" / folder / "mcc_9" / "1.csv"
+        report.parent.mkdir(parents=True, exist_ok=True)
+        lines = (f"2024-03-0{day},{folder},name,on,Shop,1,2,3,4\n" for day in days)
+        report.write_text("".join(["Title\nHeader\n", *lines]))
+        main(["search-folder", str(report.parents[1]), *options])
+        return rows_of(warehouse.search_campaigns.read(), "stats_day", "campaign_id")
+
+    load("20240301", 1, 2, 3)
+    load("20240302", 2)
+    for _ in range(2):
+        assert load("20240301", 1, "x") == [(march(1), "20240301"), (march(2), "20240302")]
+        assert warehouse.quarantine("search_report_lines").read().count() == 1
 
 
 def test_report_writes_a_result(spark, messy_dir, tmp_path):
