@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.operators.frames import tag_batch
+
 SAMPLES_PER_RANGE = 16
 
 Position = tuple[Any, int]
@@ -78,13 +80,16 @@ def subdivide(
     A range of several keys is only cut between keys, so a key is never divided before it has been
     weighed on its own. About `SAMPLES_PER_RANGE` positions are collected for each new part.
     """
-    wanted = pa.table({"range": list(steps), "step": [float(step) for step in steps.values()]})
+    if len(ranges) == 1:
+        marked = tag_batch(records, range=0, step=float(steps[0]))
+    else:
+        wanted = pa.table({"range": list(steps), "step": [float(step) for step in steps.values()]})
+        numbered = records.withColumn("range", range_number([one.first for one in ranges]))
+        marked = numbered.join(F.broadcast(records.sparkSession.createDataFrame(wanted)), "range")
     unit = F.col("step") / SAMPLES_PER_RANGE
     draw = F.pmod(F.xxhash64("key", "tie"), F.lit(1 << 40)) / (1 << 40)
     sample = (
-        records.withColumn("range", range_number([one.first for one in ranges]))
-        .join(F.broadcast(records.sparkSession.createDataFrame(wanted)), "range")
-        .where(draw * unit < F.col("weight"))
+        marked.where(draw * unit < F.col("weight"))
         .groupBy("range", "key", "tie")
         .agg(F.sum(F.greatest("weight", unit)))
     )
