@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from itertools import groupby
 from pathlib import PurePosixPath
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from adtally.llm.frames import settle, spread
+from adtally.storage.folders import as_uri
 
 INDEX_SCHEMA = (
     "offset bigint, length bigint, record_type string, record_id string, url string, digest string"
@@ -56,6 +58,11 @@ class DamagedArchive(ValueError):
     """A stream that does not go on as a WARC file must."""
 
 
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Spark leaves characters beyond ASCII as they are in a URI, and Arrow wants them encoded."""
+    return FileSystem.from_uri(quote(uri, safe="%/:@=+"))
+
+
 def _read_head(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
     """The next record's header as it stands, and its fields by lower-case name. Empty at the end."""
     while (line := stream.readline(_CHUNK_BYTES)).isspace():
@@ -119,8 +126,8 @@ def _published(files: FileSystem, folder: str, name: str) -> Iterator[BinaryIO]:
 
 
 def _normalize_file(source: str, target: str, level: int) -> dict:
-    source_files, path = FileSystem.from_uri(source)
-    files, folder = FileSystem.from_uri(target)
+    source_files, path = _locate(source)
+    files, folder = _locate(target)
     files.create_dir(folder)
     stem = PurePosixPath(path).name.partition(".")[0]
     name = f"{stem}-{zlib.crc32(path.encode()):08x}.warc.gz"
@@ -151,13 +158,14 @@ def normalize_archives(spark: SparkSession, source: str, target: str, level: int
     null unless the file is damaged. The records before the damage are kept. An empty file gives an
     empty archive.
     """
+    folder = as_uri(spark, target)
 
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [_normalize_file(path, target, level) for path in batch["path"].to_pylist()]
+            done = [_normalize_file(path, folder, level) for path in batch[0].to_pylist()]
             yield pa.RecordBatch.from_pylist(done, _MANIFEST)
 
-    files = spark.read.format("binaryFile").load(source).select("path")
+    files = spark.read.format("binaryFile").load(source).select("_metadata.file_path")
     return settle(files.mapInArrow(normalize, from_arrow_schema(_MANIFEST)))
 
 
@@ -170,7 +178,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def _fetch(entries: pa.RecordBatch) -> Iterator[dict]:
     for archive, wanted in groupby(entries.to_pylist(), key=lambda entry: entry["archive"]):
-        files, path = FileSystem.from_uri(archive)
+        files, path = _locate(archive)
         with io.BufferedReader(files.open_input_file(path), _CHUNK_BYTES) as file:
             for entry in wanted:
                 file.seek(entry["offset"])
