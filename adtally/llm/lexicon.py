@@ -22,6 +22,9 @@ from adtally.llm.words import Words, is_letter
 VECTOR_SIZE = 6
 CHANNELS = 2 * VECTOR_SIZE + 3
 
+# The column of all features that are not in the lexicon.
+UNKNOWN = -1
+
 _STEM_BYTES = np.arange(3, 9)
 _GRAM_BYTES = 4
 
@@ -88,13 +91,16 @@ class Lexicon:
     vectors: np.ndarray
 
     @classmethod
-    def count(cls, spellings: Sequence[Spelling], labels: Sequence[np.ndarray]) -> Lexicon:
-        """The features of at least two of the labelled texts, with vectors of zeros."""
+    def count(
+        cls, spellings: Sequence[Spelling], labels: Sequence[np.ndarray], random: np.random.Generator
+    ) -> Lexicon:
+        """The features of at least two of the labelled texts, with vectors near zero if rare."""
         parts = [part.document_counts(toxic) for part, toxic in zip(spellings, labels, strict=True)]
         totals = pd.concat(parts).groupby(level=0, sort=False).sum()
         totals = totals[totals["clean"] + totals["toxic"] > 1]
         counts = np.pad(totals.to_numpy().T, [(0, 0), (0, 1)])
-        vectors = np.zeros((VECTOR_SIZE, counts.shape[1]), np.float32)
+        seen = counts.sum(axis=0)
+        vectors = random.normal(0, 0.1 * seen / (seen + 50), (VECTOR_SIZE, len(seen))).astype("f4")
         return cls(totals.index, counts, float(np.concatenate(labels).mean()), vectors)
 
     def evidence(self, without: int | None = None) -> np.ndarray:
@@ -135,4 +141,4 @@ class Lexicon:
             parts = np.repeat(change[VECTOR_SIZE + channel] / sizes, sizes).astype(np.float32)
             parts[bounds[:-1]] += change[channel]
             np.subtract.at(values, columns, parts)
-        self.vectors[:, -1] = 0
+        self.vectors[:, UNKNOWN] = 0

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import bounds_of, owners, spans, text_slices
 from adtally.llm.frames import unwrap, wrap
-from adtally.llm.lexicon import CHANNELS, Lexicon, Spelling
+from adtally.llm.lexicon import CHANNELS, UNKNOWN, Lexicon, Spelling
 from adtally.llm.recurrent import Adam, Weights, gradients, initial_weights, read
 from adtally.llm.training import Sample, SampleBound, labelled_sample, sigmoid
 
@@ -26,11 +26,17 @@ WINDOW_STRIDE = 24
 
 _SLICE_BYTES = 2 << 20
 _WINDOWS_AT_ONCE = 512
+_FEWEST_STEPS = 50
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network and the course of its training."""
+    """The size of the network and the course of its training.
+
+    `doubt` is the share of toxic labels that the text is not expected to explain. Allowing for them
+    keeps the network from learning to blame harmless words. `dropout` is the share of features
+    hidden in each step, so that a word is also recognized from some of its characters.
+    """
 
     units: int = 12
     passes: int = 2
@@ -38,6 +44,8 @@ class Training:
     batch: int = 64
     rate: float = 0.01
     vector_rate: float = 0.5
+    doubt: float = 0.1
+    dropout: float = 0.25
     seed: int = 0
 
 
@@ -172,24 +180,30 @@ def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
     if not all(any(len(part.numbers) for part in parts) for parts in spelled):
         return ToxicityModel(shift)
     labels = [np.full(len(part.bounds) - 1, label) for label in (0, 1) for part in spelled[label]]
-    lexicon = Lexicon.count([*spelled[0], *spelled[1]], labels)
+    random = np.random.default_rng(training.seed)
+    lexicon = Lexicon.count([*spelled[0], *spelled[1]], labels, random)
     evidence = [lexicon.evidence(without=label) for label in (0, 1)]
 
-    random = np.random.default_rng(training.seed)
+    # With few examples, further steps would only learn them by heart.
+    steps = min(training.steps, _FEWEST_STEPS + np.bincount(sample.labels).min() // 2)
     weights = initial_weights(random, CHANNELS, training.units)
     optimizer, half = Adam(weights), training.batch // 2
     for done in range(training.passes):
         pools = [_Examples.worst(spelled[y], lexicon, y, weights if done else None) for y in (0, 1)]
-        for _ in range(training.steps):
+        for _ in range(steps):
             halves = [pool.draw(random, half) for pool in pools]
             columns, sizes, present = (np.concatenate(part) for part in zip(*halves, strict=True))
             seen = np.concatenate([evidence[label][halves[label][0]] for label in (0, 1)])
+            hidden = random.random(len(columns)) < training.dropout
+            columns[hidden], seen[hidden] = UNKNOWN, 0
             inputs = np.zeros((CHANNELS, *present.shape), np.float32)
             inputs[:, present] = lexicon.embed(columns, bounds_of(sizes), seen)
             reading = read(weights, inputs.transpose(2, 0, 1), present.T, trace=True)
-            pull = (sigmoid(reading.logits) - np.repeat(np.float32([0, 1]), half)) / (2 * half)
+            chance = sigmoid(reading.logits)
+            explained = chance / (chance + training.doubt * (1 - chance) + 1e-9)
+            pull = (chance - explained * np.repeat([False, True], half)) / (2 * half)
             slopes, by_input = gradients(weights, reading, pull)
-            ease = 1 - optimizer.steps / (training.passes * training.steps)
+            ease = float(1 - optimizer.steps / (training.passes * steps))
             optimizer.step(slopes, training.rate * ease)
             change = training.vector_rate * ease * by_input.transpose(1, 2, 0)[:, present]
             lexicon.descend(columns, bounds_of(sizes), change)
