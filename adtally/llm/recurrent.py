@@ -16,16 +16,22 @@ Weights = dict[str, np.ndarray]
 
 
 def initial_weights(random: np.random.Generator, channels: int, units: int) -> Weights:
-    """Random weights. The gates take their biases from an input channel that is constant."""
-    shapes = {
-        "input": (2, 3 * units, channels),
-        "state": (2, 3 * units, units),
-        "key": (units, 2 * units),
-        "query": (units,),
-        "output": (2 * units,),
+    """Random weights. The gates take their biases from an input channel that is constant.
+
+    The two directions start as mirror images, so that neither end of a window is favoured.
+    """
+
+    def draw(*shape: int) -> np.ndarray:
+        return random.normal(0, shape[-1] ** -0.5, shape).astype(np.float32)
+
+    return {
+        "input": np.stack([draw(3 * units, channels)] * 2),
+        "state": np.stack([draw(3 * units, units)] * 2),
+        "key": np.tile(draw(units, units), 2),
+        "query": draw(units),
+        "output": np.tile(draw(units), 2),
+        "bias": np.zeros(1, np.float32),
     }
-    weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
-    return {name: value.astype(np.float32) for name, value in {**weights, "bias": np.zeros(1)}.items()}
 
 
 def _both_ways(steps: np.ndarray) -> np.ndarray:

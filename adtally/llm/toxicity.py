@@ -44,8 +44,8 @@ class Training:
     batch: int = 64
     rate: float = 0.01
     vector_rate: float = 0.5
-    doubt: float = 0.1
-    dropout: float = 0.25
+    doubt: float = 0.25
+    dropout: float = 0.1
     seed: int = 0
 
 
@@ -163,11 +163,16 @@ class _Examples:
         return cls(columns, bounds_of(sizes), windows)
 
     def draw(self, random: np.random.Generator, count: int) -> tuple[np.ndarray, ...]:
-        """Random windows: their feature columns, features per word, and present steps."""
-        places, present = self.windows.words(random.integers(len(self.windows.starts), size=count))
-        words = places.T[present.T]
+        """Random windows: their feature columns, features per word, and present steps.
+
+        Each is rotated at random, so that the network meets a telling word at every place.
+        """
+        chosen = random.integers(len(self.windows.starts), size=(count, 1))
+        steps, lengths = np.arange(WINDOW_WORDS), self.windows.sizes[chosen]
+        present = steps < lengths
+        words = (self.windows.starts[chosen] + (steps + random.integers(lengths)) % lengths)[present]
         sizes = self.feature_bounds[words + 1] - self.feature_bounds[words]
-        return self.columns[spans(self.feature_bounds[words], sizes)], sizes, present.T
+        return self.columns[spans(self.feature_bounds[words], sizes)], sizes, present
 
 
 def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
