@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import owners, run_bounds, scramble, text_slices
 from adtally.llm.frames import unwrap, wrap
-from adtally.llm.training import SampleBound, labelled_sample, sigmoid
+from adtally.llm.training import Sample, SampleBound, labelled_sample, sigmoid
 from adtally.llm.words import Words
 
 FEATURE_BITS = 18
+_LONGEST_REPEAT = 4
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class _Features:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Features:
-        """Each word gives itself, its first byte, last two and length, and whether it repeats.
+        """Each word gives itself, its first byte, last two and length, and how soon it repeats.
 
         A value is the root of the share of the words that have the feature, so that texts of all
         lengths are on one scale.
@@ -42,7 +43,8 @@ class _Features:
         words = Words.split(texts)
         hashes, owner, tail = words.hashes(), owners(words.bounds), np.minimum(words.lengths, 2)
         repeats = np.zeros(len(hashes), np.uint64)
-        repeats[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
+        for gap in range(_LONGEST_REPEAT, 0, -1):
+            repeats[gap:][(hashes[gap:] == hashes[:-gap]) & (owner[gap:] == owner[:-gap])] = gap
         traits = (
             hashes,
             words.data[words.starts],
@@ -116,7 +118,10 @@ def fit_quality(
     Grades are whole numbers, higher being better. Each is sampled about equally, and weighted back
     to its share of all ratings. See `labelled_sample` for nulls and repeats.
     """
-    sample = labelled_sample(docs, ratings, grade_col, id_col, text_col, bound)
+    return _fit(labelled_sample(docs, ratings, grade_col, id_col, text_col, bound), ridge)
+
+
+def _fit(sample: Sample, ridge: float) -> OrdinalModel:
     grades, ranks, counts = np.unique(sample.labels, return_inverse=True, return_counts=True)
     cuts = len(grades) - 1
     if cuts < 1:

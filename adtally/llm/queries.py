@@ -34,8 +34,8 @@ VECTOR_SCALE = 1024
 QUERY_SPACING = 100
 NEIGHBOURS = 10
 
-# The ratings that the two labels give, from worst to best.
-JUNK, WELL_FORMED, FIT_FOR_TRAINING = range(3)
+# The lowest quality rating of a document that is worth training on.
+PASSING_GRADE = 1
 
 # A classifier's verdict is the likelier of its two outcomes.
 EVEN_ODDS = 0.5
@@ -53,14 +53,9 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
-    """The quality model, fitted to the rated documents that are not held out.
-
-    A well-formed document is rated fit for training unless it is marked toxic.
-    """
-    sound = F.when(F.col("toxic") == 1, WELL_FORMED).otherwise(FIT_FOR_TRAINING)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, sound)
-    ratings = read_table(spark, data_dir, "labels").where(~is_held_out()).withColumn("grade", grade)
-    return fit_quality(read_table(spark, data_dir, "documents"), ratings)
+    """The quality model, fitted to the rated documents that are not held out."""
+    ratings = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_quality(read_table(spark, data_dir, "documents"), ratings, "quality")
 
 
 def training_mixture(docs: DataFrame) -> Mixture:
@@ -119,9 +114,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, and as `score` the probability that it is not junk."""
+    """Each document's expected grade, and as `score` the probability that it passes."""
     docs = read_table(spark, data_dir, "documents")
-    return grade_documents(docs, quality_model(spark, data_dir), WELL_FORMED).select(
+    return grade_documents(docs, quality_model(spark, data_dir), PASSING_GRADE).select(
         "doc_id",
         is_held_out().alias("held_out"),
         F.col("tail_probability").alias("score"),

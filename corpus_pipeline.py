@@ -31,7 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likelier junk than not. Null texts are graded as empty ones."""
     model = queries.quality_model(spark, sf_dir)
-    graded = grade_documents(wrap(docs, text=F.col("text")), model, queries.WELL_FORMED)
+    graded = grade_documents(wrap(docs, text=F.col("text")), model, queries.PASSING_GRADE)
     return unwrap(graded.where(F.col("tail_probability") >= queries.EVEN_ODDS))
 
 
