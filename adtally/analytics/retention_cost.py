@@ -37,7 +37,7 @@ def name_owners(sightings: DataFrame) -> DataFrame:
 
 
 def retention_costs(campaign_days: DataFrame, owners: DataFrame, retention: DataFrame) -> DataFrame:
-    """Cost, installs and retained users per campaign, and one row each for what matches none or many.
+    """Cost, installs and retained users per campaign, and for names that match none or many.
 
     The cost per retained user takes only the days whose cohort has been measured at that age.
     """
@@ -46,9 +46,10 @@ def retention_costs(campaign_days: DataFrame, owners: DataFrame, retention: Data
     cohorts = detail_rows(retention).groupBy("campaign_name", "stats_day").agg(*sums)
     owned = join_lookup(cohorts, owners, ["campaign_name"]).fillna({"status": "unmatched"})
     days = union_batches([owned, tag_batch(campaign_days, status="campaign")])
-    per_user = (
-        per_unit(total(F.when(F.isnotnull(name), F.col("cost"))), total(name)) for name in retained
-    )
+    per_user = {
+        age: per_unit(total(F.when(F.isnotnull(name), F.col("cost"))), total(name))
+        for age, name in zip(AGES, retained, strict=True)
+    }
     return (
         days.groupBy(*_CAMPAIGN, "stats_day")
         .agg(F.sum("cost").alias("cost"), *sums)
@@ -57,13 +58,13 @@ def retention_costs(campaign_days: DataFrame, owners: DataFrame, retention: Data
             total("cost", MONEY_TOTAL).alias("cost"),
             total("installs").alias("installs"),
             *(total(f"retention_day_{age}").alias(f"retained_{age}") for age in AGES),
-            *(one.alias(f"cost_per_retained_{age}") for age, one in zip(AGES, per_user, strict=True)),
+            *(one.alias(f"cost_per_retained_{age}") for age, one in per_user.items()),
         )
     )
 
 
 def campaign_retention_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every campaign's cost per user retained on days 7, 14 and 30, matched by name across renames."""
+    """Every campaign's cost per user retained on days 7, 14 and 30, across renames."""
     loads = (uncorrected_search_rows, social_rows, story_rows, retention_rows)
     search, social, story, retention = Feeds(spark, data_dir).derive(*loads)
     costs = network_delivery(tag_batch(search, conversions=0), social, story)

@@ -98,7 +98,8 @@ def audience_overlap(events: DataFrame, catalog: DataFrame) -> DataFrame:
         "reach_both": F.theta_intersection("a", "b"),
     }
     reach = [F.theta_sketch_estimate(sketch).alias(name) for name, sketch in sketches.items()]
-    return firsts.join(seconds, F.expr("source_a < source_b")).select("source_a", "source_b", *reach)
+    pairs = firsts.join(seconds, F.expr("source_a < source_b"))
+    return pairs.select("source_a", "source_b", *reach)
 
 
 def cost_quantiles(events: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -32,12 +32,12 @@ def spend_by_audience(events: DataFrame, catalog: DataFrame) -> DataFrame:
     People who have opted out are `unknown`, and their events bypass the join by user.
     """
     known = of_users(events, INSTALL, SESSION).groupBy("user_id").agg(F.min("ts").alias("since"))
-    paid = of_ads(events, IMPRESSION, CLICK)
-    named = join_isolating(paid.dropna(subset="user_id"), known, "user_id", hot_users(events), "left")
-    audience = F.expr("if(user_id IS NULL, 'unknown', if(since < ts, 'existing', 'new')) AS audience")
+    paid, hot = of_ads(events, IMPRESSION, CLICK), hot_users(events)
+    named = join_isolating(paid.dropna(subset="user_id"), known, "user_id", hot, "left")
+    audience = "if(user_id IS NULL, 'unknown', if(since < ts, 'existing', 'new')) AS audience"
     every = union_batches([named, paid.where(F.isnull("user_id"))])
     per_ad = (
-        once(every, stats_day(), "ad_id", "user_id", audience, "event_type", "cost_micros")
+        once(every, stats_day(), "ad_id", "user_id", F.expr(audience), "event_type", "cost_micros")
         .groupBy("stats_day", "ad_id", "audience", "user_id")
         .agg(
             count_of(IMPRESSION).alias("impressions"),

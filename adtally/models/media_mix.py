@@ -72,8 +72,10 @@ def pooled_rates(markets: DataFrame) -> np.ndarray:
     """Installs per unit spent on each network, from one fit over the days of all markets."""
     spend = [F.greatest(name, F.lit(0.0)) for name in mix_fit.NETWORKS]
     weight = 1 / (sum(spend) + 1)
-    products = (total(weight * one * other) for one in spend for other in (*spend, F.col("installs")))
-    moments = np.reshape(markets.dropna(subset="installs").select(*products).first(), (len(spend), -1))
+    factors = (*spend, F.col("installs"))
+    products = (total(weight * one * other) for one in spend for other in factors)
+    summed = markets.dropna(subset="installs").select(*products).first()
+    moments = np.reshape(summed, (len(spend), len(factors)))
     return least_squares.nonnegative_fit(moments[:, :-1], moments[:, -1])
 
 

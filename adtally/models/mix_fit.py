@@ -75,8 +75,9 @@ class _Market:
                 gram = weighted @ trials + pull[:, None] * np.eye(len(prior))
                 fits = nonnegative_fit(gram, weighted @ observed + pull * priors)
                 errors = ((trials @ fits[:, :, None])[:, :, 0] - observed) ** 2 @ weights
-                shapes[network] = best = (errors + (pull * (fits - priors) ** 2).sum(axis=1)).argmin()
-                design[:, network], coefficients, prior = exposure[:, best], fits[best], priors[best]
+                best = (errors + (pull * (fits - priors) ** 2).sum(axis=1)).argmin()
+                shapes[network], design[:, network] = best, exposure[:, best]
+                coefficients, prior = fits[best], priors[best]
             weights = recency / (design[days] @ coefficients + observed.mean() / 10 + 1)
         return shapes, coefficients, design
 
@@ -86,7 +87,8 @@ class _Market:
     def best_fit(self, days: np.ndarray) -> tuple[np.ndarray, ...]:
         """Fit with the setting that best predicts the last of `days` from the earlier ones."""
         early, late = np.split(days, [len(days) - int(len(days) * HELD_OUT_SHARE)])
-        return self.fit(days, *min(SETTINGS, key=lambda one: self.missed(self.fit(early, *one), late)))
+        setting = min(SETTINGS, key=lambda one: self.missed(self.fit(early, *one), late))
+        return self.fit(days, *setting)
 
 
 def _share(part: float, whole: float) -> float:
@@ -121,9 +123,9 @@ def fit_market(market: pd.DataFrame, pooled_rates: np.ndarray) -> pd.DataFrame:
     is_late = daily["held_out"].eq(True).to_numpy()[known]
     early, late = known[~is_late], known[is_late]
     naive = installs[early].sum() / max(len(early), 1)
-    result["holdout_installs"] = installs[late].sum()
-    result["holdout_error"] = _share(model.missed(model.best_fit(early), late), installs[late].sum())
-    result["naive_error"] = _share(np.abs(naive - installs[late]).sum(), installs[late].sum())
+    result["holdout_installs"] = actual = installs[late].sum()
+    result["holdout_error"] = _share(model.missed(model.best_fit(early), late), actual)
+    result["naive_error"] = _share(np.abs(naive - installs[late]).sum(), actual)
 
     shapes, coefficients, design = model.best_fit(known)
     if len(known):

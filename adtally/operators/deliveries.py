@@ -1,4 +1,4 @@
-"""Merging a delivery into stored rows so that it counts once, however often and however it comes."""
+"""Merging a delivery into stored rows so that it counts once, however often it comes."""
 
 from __future__ import annotations
 

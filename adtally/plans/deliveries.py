@@ -48,11 +48,11 @@ def apply_deliveries(
 def new_deliveries_run(
     spark: SparkSession, data_dir: str, delayed: Sequence[datetime] = DELAYED_WEEK
 ) -> DataFrame:
-    """Take in the feeds in three runs, a delayed week last, and return each run's control totals."""
+    """Take in the feeds in three runs, a delayed week last, and return the totals of each."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.scratch(spark)
     managers, (start, end) = managers_in_paths(feeds["search_report_lines"]), delayed
-    totals = []
-    for run, new in enumerate((feeds.as_of(start), feeds.since(end), feeds.since(start).as_of(end))):
+    portions, totals = (feeds.as_of(start), feeds.since(end), feeds.since(start).as_of(end)), []
+    for run, new in enumerate(portions, start=1):
         apply_deliveries(new, warehouse, managers)
-        totals.append(materialize(tag_batch(control_totals(warehouse), run=run + 1)))
+        totals.append(materialize(tag_batch(control_totals(warehouse), run=run)))
     return union_batches(totals).select("run", "table_name", "stats_day", "row_count", "total")

@@ -25,7 +25,8 @@ def _sightings(rows: DataFrame, network: str, levels: Sequence[str]) -> DataFram
         for level, parent in zip(levels, parents, strict=False)
     )
     stacked = f"stack({len(levels)}, {entities}) AS (level, entity_id, name, parent_id)"
-    return rows.selectExpr(f"'{network}' AS network", "stats_day", stacked).dropna(subset="entity_id")
+    sightings = rows.selectExpr(f"'{network}' AS network", "stats_day", stacked)
+    return sightings.dropna(subset="entity_id")
 
 
 def entity_sightings(search: DataFrame, social: DataFrame, story: DataFrame) -> DataFrame:

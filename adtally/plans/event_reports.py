@@ -52,7 +52,7 @@ EVENT_REPORTS = {
 
 
 def refresh_event_reports(feeds: Feeds, warehouse: Warehouse, days: DayRange) -> dict[str, Table]:
-    """Replace `days` in every stored report, clearing those left without rows. Returns the tables."""
+    """Replace `days` in every stored report, even if left empty, and return the tables."""
 
     def refresh(name: str) -> tuple[str, Table]:
         report = EVENT_REPORTS[name]

@@ -48,9 +48,9 @@ class ProviderReport:
         is_blank = F.concat_ws("", "install_time", *self.fields) == ""
         has_bad_number = any_unreadable((F.col(name), kind) for name, kind in self.fields.items())
         is_malformed = F.col("install_time").startswith(schemas.MALFORMED)
-        without_day = F.when(is_blank, "empty").when(is_malformed, "bad_layout").otherwise("bad_day")
+        undated = F.when(is_blank, "empty").when(is_malformed, "bad_layout").otherwise("bad_day")
         verdict = (
-            F.when(F.isnull("stats_day"), without_day)
+            F.when(F.isnull("stats_day"), undated)
             .when(has_bad_number, "bad_number")
             .when(F.expr("stats_day NOT BETWEEN from_day AND to_day"), "out_of_range")
             .otherwise(OK)
@@ -158,7 +158,9 @@ class DownloadsToStore(Downloads):
         times = slices.agg(*(F.max(name).alias(name) for name in ("fetched_at", "applied_at")))
         return materialize(times.where("fetched_at >= coalesce(applied_at, fetched_at)"))
 
-    def store(self, table: Table, finish: Callable[[DataFrame], DataFrame] | None = None) -> set[date]:
+    def store(
+        self, table: Table, finish: Callable[[DataFrame], DataFrame] | None = None
+    ) -> set[date]:
         """Quarantine the refused rows, rewrite the restated slices and return their days.
 
         `finish` is applied to the slices' rows before they are written.
@@ -174,7 +176,7 @@ class DownloadsToStore(Downloads):
         return touched
 
     def _restate(self, table: Table, finish: Callable[[DataFrame], DataFrame] | None) -> set[date]:
-        """A partition also holds other platforms with its code, and other downloads of an instant."""
+        """Other platforms with the same code stay, and so do downloads of the same instant."""
         touched, coded = days_in(self.newest), self.report.with_code(self.newest)
         stored = join_lookup(table.read_for_change(touched), coded, SLICE, "left_semi")
         as_fetched = stored.withColumn("platform", F.col("requested_platform"))

@@ -67,7 +67,7 @@ def _store_details(downloads: DownloadsToStore) -> set[date]:
 
 
 def restate_retention(new: DataFrame, warehouse: Warehouse, part: str | None = None) -> set[date]:
-    """Apply new downloads to the detail rows, subtotal the days that they restate and return those."""
+    """Apply new downloads to the detail rows, and subtotal and return the days restated."""
     touched = _store_details(DownloadsToStore(RETENTION_REPORT, new, warehouse, part=part))
     rebuild_subtotals(warehouse, touched)
     return touched

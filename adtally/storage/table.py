@@ -57,7 +57,7 @@ class Table:
         return self._read_folders(self._folders(days))
 
     def read_for_change(self, days: Container[date] | None = None) -> DataFrame:
-        """Like `read`, for the table's writer: a stopped `rewrite` or `upsert` is finished first."""
+        """Like `read`, for the writer: a stopped `rewrite` or `upsert` is finished first."""
         self._finish_stopped_changes()
         return self.read(days)
 

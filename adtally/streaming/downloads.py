@@ -52,7 +52,7 @@ class UnifiedRefresh(StreamJob):
         self.refresh(downloads.store(self.warehouse.attribution_ads))
 
     def refresh(self, days: Container[date]) -> None:
-        """Rebuild days of the fact, such as those whose spend was loaded while the job was stopped."""
+        """Rebuild days of the fact, such as those whose spend was loaded between two batches."""
         restate_unified(self.warehouse, self.account_codes, days)
 
 

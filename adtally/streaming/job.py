@@ -63,7 +63,8 @@ class StreamJob(ABC):
 
     def journal(self, name: str, schema: schemas.Schema) -> Journal:
         """One of this job's journals, whose rows have a `stats_day`."""
-        path, schema = f"streams/{self.name}/{name}", {**schema, **schemas.counts("batch_id", "lane")}
+        path = f"streams/{self.name}/{name}"
+        schema = {**schema, **schemas.counts("batch_id", "lane")}
         return Journal(self.warehouse.table(path, schema, "stats_day", "lane"))
 
     def part_name(self, batch_id: int) -> str:

@@ -165,7 +165,8 @@ class CohortCurves(StreamJob):
         # Batches leave their counts in two partitions by turns, so a replay finds its start intact.
         turn = batch_id % 2
         before = tag_batch(self.counts.read_partition(1 - turn).drop("turn"), moved=False)
-        ages = before.unionByName(tag_batch(cohort_changes(batch), moved=True)).groupBy(*_COHORT_AGE)
+        changes = tag_batch(cohort_changes(batch), moved=True)
+        ages = before.unionByName(changes).groupBy(*_COHORT_AGE)
         summed = ages.agg(F.sum("users").alias("users"), F.max("moved").alias("moved"))
         self.counts.replace_partition(turn, summed)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -39,7 +39,7 @@ CATALOG = [
 
 
 def log(*entries: tuple) -> dict:
-    """Events of (type, time, user, ad, further fields), numbered in turn and all delivered twice."""
+    """Events of (type, time, user, ad, further fields), numbered in turn and delivered twice."""
     events = [
         event(number, kind, ts, user, ad_id=ad, **dict(*fields))
         for number, (kind, ts, user, ad, *fields) in enumerate(entries)
@@ -98,13 +98,16 @@ DELIVERY = log(
 )
 TWICE_LOADED = search((1, 3)) + search((1, 3), path="mcc_8/1.csv")
 TWO_CODES = [{"account_id": "1", "code": code} for code in "xy"]
+ONE_COHORT_TOO_YOUNG = [installs(1, 8, retention_day_1="2"), installs(3, 9)]
+TWO_SPENDERS = search((1, 4), path="mcc_1/4.csv") + search((1, 5), path="mcc_1/5.csv")
 HIERARCHY = listing(">1", "1>2", "1>3", "2>4", "3>4", "2>5", "7>8", "8>7")
 
 # Each job's feeds, the columns compared, and the rows that they must hold.
 CASES = {
     "cohort_retention_report": (
         COHORT,
-        "stats_day installs complete_reg_event_counter retention_day_1 retention_day_7 retention_day_30",
+        "stats_day installs complete_reg_event_counter "
+        "retention_day_1 retention_day_7 retention_day_30",
         [(march(1), 1, 2, 1, 0, 1)],
     ),
     "ad_kpi_report": (
@@ -132,7 +135,10 @@ CASES = {
         ],
     ),
     "conversions_by_name_report": (
-        log(*(("conversion", at(1), 1, ad, {"conversion_name": n}) for ad, n in ("aX", "aX", "ay", "?X")))
+        log(
+            *(("conversion", at(1), 1, "a", {"conversion_name": name}) for name in "XXy"),
+            ("conversion", at(1), 1, "unknown", {"conversion_name": "X"}),
+        )
         | {"conversion_types": [{"conversion_name": "x", "is_cal": 1}] * 2},
         "conversion_name conversions counted",
         [("X", 2, True), ("y", 1, False)],
@@ -194,7 +200,7 @@ CASES = {
         [(7, 6, 3, 1, "ok")],
     ),
     "ad_frequency_response": (
-        log(*(("impression", at(1), user, "a") for user in (1, 1, 1, 2, 3)), ("click", at(0), 2, "a")),
+        log(*(("impression", at(1), n, "a") for n in (1, 1, 1, 2, 3)), ("click", at(0), 2, "a")),
         "frequency users clickers reach_at_least",
         [(1, 2, 1, 3), (3, 1, 0, 1)],
     ),
@@ -206,7 +212,8 @@ CASES = {
             ("impression", at(1), None, "b", cost(1)),
         ),
         "audience is_retargeting clicks users cost_share",
-        [("existing", "TRUE", 2, 1, 0.5), ("new", "TRUE", 1, 1, 0.25), ("unknown", "TRUE", 0, 0, 0.25)],
+        [("existing", "TRUE", 2, 1, 0.5), ("new", "TRUE", 1, 1, 0.25)]
+        + [("unknown", "TRUE", 0, 0, 0.25)],
     ),
     "budget_pacing": (
         {"search_report_lines": search((0, 6), (1, 6), (1, 7), (3, 6), (4, 5))},
@@ -221,13 +228,15 @@ CASES = {
     "rolling_install_cost": (
         social(
             *(spent(1, 6), spent(8, 10)),
-            attribution_reports=download(9, 1, 2, installs(1, 3, ad_id="ad1"), installs(2, 4, ad_id="ad1")),
+            attribution_reports=download(
+                9, 1, 2, installs(1, 3, ad_id="ad1"), installs(2, 4, ad_id="ad1")
+            ),
         ),
         "stats_day cpi_7d previous_cpi_7d",
         [(march(1), 2.0, 0.0), (march(8), 2.5, 2.0)],
     ),
     "retention_rates": (
-        {"retention_reports": download(9, 1, 3, installs(1, 8, retention_day_1="2"), installs(3, 9))},
+        {"retention_reports": download(9, 1, 3, *ONE_COHORT_TOO_YOUNG)},
         "week installs rate_1 rate_7",
         [(MONDAY, 17, 0.25, None)],
     ),
@@ -279,7 +288,7 @@ CASES = {
     ),
     "campaign_retention_cost": (
         social(
-            *(spent(day, 6, campaign_name=name) for day, name in enumerate(("o_ld", "n_ew", "b_oth"))),
+            *(spent(day, 6, campaign_name=n) for day, n in enumerate(("o_ld", "n_ew", "b_oth"))),
             spent(1, 1, campaign_id="c2", campaign_name="b_oth"),
             retention_reports=download(
                 *(9, 1, 1, installs(1, 4, campaign_name="o_ld", retention_day_7="2")),
@@ -292,7 +301,7 @@ CASES = {
     ),
     "ad_entity_directory": (
         social(
-            *(spent(day, 1, ad_name=name, country=name) for day, name in ((1, "z"), (2, "a"), (2, "b"))),
+            *(spent(day, 1, ad_name=n, country=n) for day, n in ((1, "z"), (2, "a"), (2, "b"))),
             spent(3, 1, adset_id=None),
         ),
         "level name parent_id name_count last_day",
@@ -325,7 +334,8 @@ CASES = {
         [("account_codes", "repeated", 2, 2), ("account_platforms", "missing", 0, 2)],
     ),
     "campaign_naming_audit": (
-        social(spent(1, 1), spent(1, 2, campaign_name="x_android"), search_report_lines=TWICE_LOADED),
+        social(spent(1, 1), spent(1, 2, campaign_name="x_android"))
+        | {"search_report_lines": TWICE_LOADED},
         "problem cost",
         [("no_country", 6), ("no_platform", 2)],
     ),
@@ -352,13 +362,17 @@ CASES = {
     "install_discrepancy": (
         social(
             *(spent(day, 1, actions=actions(("mobile_app_install", "10"))) for day in (1, 2)),
-            attribution_reports=download(3, 1, 2, *(installs(n, 9 - n, campaign_id="c1") for n in (1, 2))),
+            attribution_reports=download(
+                3, 1, 2, installs(1, 8, campaign_id="c1"), installs(2, 7, campaign_id="c1")
+            ),
         ),
         "days claimed attributed days_off",
         [(2, 20, 15, 1)],
     ),
     "social_dropped_spend": (
-        social(spent(1, 1), spent(2, 2, campaign_name="plain"), *[spent(1, 3, account_id="s9")] * 2),
+        social(
+            spent(1, 1), spent(2, 2, campaign_name="plain"), *[spent(1, 3, account_id="s9")] * 2
+        ),
         "reason records spend",
         [("bad_name", 1, 2), ("off_roster", 1, 3)],
     ),
@@ -383,10 +397,10 @@ CASES = {
         + [("retention_reports", 2, 5, 5), ("retention_reports", 8, 0, 0)],
     ),
     "manager_spend_rollup": (
-        HIERARCHY
-        | {"search_report_lines": search((1, 4), path="mcc_1/4.csv") + search((1, 5), path="mcc_1/5.csv")},
+        HIERARCHY | {"search_report_lines": TWO_SPENDERS},
         "manager_id descendants spending_accounts levels cost",
-        [("1", 4, 2, 2, 9), ("2", 2, 2, 1, 9), ("3", 1, 1, 1, 4), ("7", 1, 0, 1, 0), ("8", 1, 0, 1, 0)],
+        [("1", 4, 2, 2, 9), ("2", 2, 2, 1, 9), ("3", 1, 1, 1, 4)]
+        + [("7", 1, 0, 1, 0), ("8", 1, 0, 1, 0)],
     ),
     "flatten_account_tree": (
         HIERARCHY,
@@ -407,15 +421,19 @@ CASES = {
 }
 
 
+def as_collected(value: object) -> object:
+    """Spark hands instants over in local time, and ratios may differ in their last digit."""
+    if isinstance(value, datetime):
+        return value.astimezone().replace(tzinfo=None)
+    return pytest.approx(value) if isinstance(value, float) else value
+
+
 @pytest.mark.parametrize("name", CASES)
 def test_worked_example(spark, for_each_name, tmp_path, name):
     def check(name: str) -> None:
         feeds, columns, expected = CASES[name]
         found = rows_of(JOBS[name](spark, write_feeds(tmp_path / name, **feeds)), *columns.split())
-        assert found == [
-            tuple(pytest.approx(value) if isinstance(value, float) else value for value in row)
-            for row in expected
-        ]
+        assert found == [tuple(map(as_collected, row)) for row in expected]
 
     for_each_name(check)
 

@@ -37,7 +37,8 @@ def test_ingest_adds_new_deliveries_and_leaves_older_ones_unread(make_feeds, war
         search_report_lines=search_file("20240309/mcc_9/88.csv", line),
     )
     folders = ["--feeds", feeds.folder, "--warehouse", warehouse.root, "--managers", "9", "88"]
-    main(["ingest", *folders, "--season", "2024-03-01", "2024-03-31", "--fetched-since", "2024-03-08"])
+    season = ["--season", "2024-03-01", "2024-03-31"]
+    main(["ingest", *folders, *season, "--fetched-since", "2024-03-08"])
     assert rows_of(warehouse.unified_ads.read(), "account_id") == [("s1",)]
     assert warehouse.quarantine("social_insights").read().isEmpty()
 

@@ -97,7 +97,7 @@ def test_event_filters_and_columns_reach_the_scan(spark, messy_dir):
 def assert_events_are_summed_before_they_move_by_ad(frame: DataFrame) -> None:
     lines = plan_of(frame).splitlines()
     exchanges = [at for at, line in enumerate(lines) if re.search(r"ing\(_key_hash\S+ ad_id", line)]
-    sources = [next(one for one in lines[at:] if re.search("Aggregate|Scan", one)) for at in exchanges]
+    sources = [next(filter(re.compile("Aggregate|Scan").search, lines[at:])) for at in exchanges]
     (of_events,) = [one for one in sources if "FileScan" not in one]
     assert re.search(r"functions=\[(sum|count)", of_events)
 
