@@ -122,7 +122,7 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_page(html: str) -> Element:
-    """The tree of any text. Stray end tags are ignored, and what is left open ends with the page."""
+    """The tree of any text. Stray end tags are ignored, and open elements end with the page."""
     builder = _TreeBuilder()
     # A marked section is a comment to browsers, but some versions of the parser raise on it.
     builder.feed(html.replace("<![", "<!-["))

@@ -93,7 +93,7 @@ class _Census:
             for start, stop in pairwise(bounds.tolist()):
                 size, shared = stop - start, np.count_nonzero(frequency[start:stop] > 1)
                 digest = row = None
-                if shared and shared * self.threshold.denominator >= size * self.threshold.numerator:
+                if shared and shared >= size * self.threshold:
                     digest = blake2b(hashes[start:stop], digest_size=16).digest()
                 if digest and digest not in seen:
                     rarest_first = np.argsort(frequency[start:stop], stable=True)[size - shared :]

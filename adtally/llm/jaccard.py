@@ -68,13 +68,14 @@ class JaccardJoin:
         def pairs(met: pa.Table, left: np.ndarray, right: np.ndarray, overlap: np.ndarray) -> dict:
             ids, sizes = pc.struct_field(met["leader"], "id"), met["size"].to_numpy()
             jaccard = overlap / (sizes[left] + sizes[right] - overlap)
-            return {"a": ids.take(left), "b": ids.take(right), "overlap": overlap, "jaccard": jaccard}
+            return dict(a=ids.take(left), b=ids.take(right), overlap=overlap, jaccard=jaccard)
 
         kind = self.sets.select("leader.id").dtypes[0][1]
         schema = f"a {kind}, b {kind}, overlap bigint, jaccard double"
         found = self._products(self.sets.withColumn("label", F.col("node")), pairs, schema)
         ends = F.array_sort(F.array("a", "b"))
-        return found.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "overlap", "jaccard")
+        left_id, right_id = ends[0].alias("left_id"), ends[1].alias("right_id")
+        return found.select(left_id, right_id, "overlap", "jaccard")
 
     def classes(self) -> DataFrame:
         """Per document: its id, `n_shingles`, `component_id` and `n_links`.
@@ -178,7 +179,8 @@ def _visits(sets: DataFrame, threshold: Fraction, tiles_wanted: Column | None) -
         f"""(early OR any_early) AND (label != low_label OR label != high_label)
         AND largest * {bottom} >= size * {top} AND smallest * {top} <= size * {bottom}"""
     )
-    return (met if tiles_wanted is None else met.where(tiles_wanted)).select("node", "other").distinct()
+    wanted = met if tiles_wanted is None else met.where(tiles_wanted)
+    return wanted.select("node", "other").distinct()
 
 
 def _similar_pairs(met: pa.Table, threshold: Fraction) -> tuple[np.ndarray, ...]:

@@ -70,9 +70,8 @@ class Mixture:
         taken = self.spans.groupBy("number", "offset", "size").agg(F.sum("length").alias("taken"))
         worded = self.placed.where("size > 0").join(taken, ["number", "offset", "size"], "left")
         every = worded.unionByName(self.placed.where("size = 0"), allowMissingColumns=True)
-        return every.select(
-            "key.id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")
-        )
+        figures = every.select("key.id", "source", "size", "source_size", "target", "taken")
+        return figures.fillna({"taken": 0})
 
     def documents(self) -> DataFrame:
         """The input rows, once for each epoch that takes any of their words.
@@ -153,7 +152,8 @@ def mix_sources(
     laned = sized.join(F.broadcast(planned), F.expr("source <=> name")).withColumn(
         "lane", F.pmod(shuffled, "lanes")
     )
-    placed = settle(with_offsets(laned, "number", "lane", [shuffled, "key"], F.col("size"), "offset"))
+    order = [shuffled, "key"]
+    placed = settle(with_offsets(laned, "number", "lane", order, F.col("size"), "offset"))
     release(sized)
 
     sizes, quotas = sources["source_size"].to_numpy(), sources["quota"].to_numpy()

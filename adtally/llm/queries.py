@@ -59,7 +59,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
 
 
 def training_mixture(docs: DataFrame) -> Mixture:
-    """One and a half times the corpus, its sources weighing 3, 1 and 2 in turn, none used thrice."""
+    """Draw 150% of the words from sources that weigh 3, 1 and 2 in turn, none more than twice."""
     return mix_sources(docs, repeating(*SOURCE_WEIGHTS), MIXED_SHARE, MAX_EPOCHS)
 
 
@@ -146,6 +146,5 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
     )
     sharded = assign_shards(records, F.col("text_hash"), F.col("size"), SHARDS)
-    return sharded.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    place = ("'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return sharded.selectExpr("doc_id", "size", "text_crc32", *place)

@@ -64,7 +64,7 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
 
 
 def _read_head(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
-    """The next record's header as it stands, and its fields by lower-case name. Empty at the end."""
+    """The next record's raw header and its fields by lower-case name; empty at the end."""
     while (line := stream.readline(_CHUNK_BYTES)).isspace():
         pass
     if not line:

@@ -64,7 +64,9 @@ def layout(root: Element, page: int) -> Slot:
             return False
         inside = set(element.walk())
         outside = [one for one in root.walk() if one not in inside]
-        held, other = (sum(len(r.text) for one in part for r in one.runs) for part in (inside, outside))
+        held, other = (
+            sum(len(run.text) for one in part for run in one.runs) for part in (inside, outside)
+        )
         return held > other and not any(one.tag in LANDMARKS or one.tag == "h1" for one in outside)
 
     def fold(elements: list[Element]) -> Slot:
@@ -190,7 +192,7 @@ class Wrapper:
         return self.prose[slot]
 
     def _content(self, slot: Slot, pages: set[int]) -> Iterator[tuple[Slot, set[int]]]:
-        """The content slots, each with the pages for which it is one. Sites have several layouts."""
+        """The content slots, each with its pages, since a site may have several layouts."""
         routes: dict[Slot | None, set[int]] = {}
         boxes = [child for child in slot.children if self.prose.get(child)]
         weights = {box: self.prose[box] / len(box.elements) for box in boxes}

@@ -98,11 +98,13 @@ def test_graded_ratings_are_predicted_in_order_on_unseen_texts(spark):
     assert model.grades == (1, 2, 3, 5) and list(model.thresholds) == sorted(model.thresholds)
     found = sorted(grade_documents(docs.where("doc_id >= 600"), model, 3).collect())
     assert np.mean([round(row.expected_grade) == grades[row.doc_id] for row in found]) > 0.9
-    assert np.mean([(row.tail_probability > 0.5) == (grades[row.doc_id] >= 3) for row in found]) > 0.95
+    right = [(row.tail_probability > 0.5) == (grades[row.doc_id] >= 3) for row in found]
+    assert np.mean(right) > 0.95
     tails = docs.select(*(model.at_least(F.lit(0.0), grade) for grade in range(7))).first()
     assert list(tails) == sorted(tails, reverse=True) and (tails[1], tails[6]) == (1, 0)
 
-    odd = with_clashes(documents(spark, [*ODD_TEXTS, prose(200_000, 1)]), "latent", "expected_grade")
+    texts = [*ODD_TEXTS, prose(200_000, 1)]
+    odd = with_clashes(documents(spark, texts), "latent", "expected_grade")
     found = sorted(grade_documents(odd, model, 3).collect(), key=lambda row: row.doc_id)
     assert all(1 <= row.expected_grade <= 5 and row.latent == "mine" for row in found)
     assert {row.tail_probability for row in found[:3]} == {tails[3]}
@@ -113,7 +115,8 @@ def test_graded_ratings_are_predicted_in_order_on_unseen_texts(spark):
 @pytest.mark.parametrize(("given", "graded"), [([None], (None, 1.0)), ([2, 2], (2.0, 0.0))])
 def test_fewer_than_two_grades_give_a_constant_model(spark, given, graded):
     docs = documents(spark, ["a", None])
-    assert grade_documents(docs, fit_quality(docs, labels(spark, "grade", given)), 3).first()[2:] == graded
+    model = fit_quality(docs, labels(spark, "grade", given))
+    assert grade_documents(docs, model, 3).first()[2:] == graded
 
 
 def test_the_training_sample_keeps_to_its_bound_and_counts_all_labels(spark):

@@ -23,7 +23,7 @@ def article(n: int) -> list[str]:
 def bare_page(n: int) -> str:
     """Nothing but the other pages tells the template from the article here."""
     title, *paragraphs = article(n)
-    links = "".join(f"<li><a href='/{at}'>{prose(4, (n, at, 'link'))}</a>" for at in range(3 + n % 3))
+    links = "".join(f"<li><a href=x>{prose(4, (n, at, 'link'))}</a>" for at in range(3 + n % 3))
     notice = "<div>We use cookies to improve this site.</div>" if n % 2 else ""
     posts = "".join(
         f"<li><div>{prose(2, (n, at, 'who'))}</div><p>{prose(15, (n, at, 'post'))}</p></li>"
@@ -46,9 +46,12 @@ def marked_page(n: int) -> str:
         </section></article><aside>{noise[5]}</aside></main><footer>{noise[6]}"""
 
 
-@pytest.mark.parametrize(("page", "count"), [(bare_page, 6), (bare_page, 40), (marked_page, 1), (marked_page, 9)])
+@pytest.mark.parametrize(
+    ("page", "count"), [(bare_page, 6), (bare_page, 40), (marked_page, 1), (marked_page, 9)]
+)
 def test_exactly_the_articles_are_extracted(page, count):
-    assert extracted([page(n) for n in range(count)]) == [" ".join(article(n)) for n in range(count)]
+    found = extracted([page(n) for n in range(count)])
+    assert found == [" ".join(article(n)) for n in range(count)]
 
 
 def test_a_site_may_have_several_layouts():
@@ -75,7 +78,7 @@ def test_copies_and_common_paragraphs_do_not_become_template():
         ("<p> one\n\t t<i>w</i>o<br>three </p><!-- no --><p>four", "one two three four"),
         ("<article>a<p>b</p>c<ul><li>d<li>e</ul>f</article>", "a b c d e f"),
         ("<p>see <a href=x>this link</a></p><p hidden>no</p><style>p{}</style>", "see this link"),
-        ("<form><nav>menu</nav><h1>Title</h1><p>Body of the page</p></form>", "Title Body of the page"),
+        ("<form><nav>menu</nav><h1>Title</h1><p>The body</p></form>", "Title The body"),
         ("<div>" * 3000 + "deep", "deep"),
         ("plain text</div>", "plain text"),
         ("<nav>only a menu</nav>", ""),
@@ -86,10 +89,11 @@ def test_text_rules(html, text):
     assert extracted([html]) == [text]
 
 
-PARTS = "<p> </p> <div> </div> <nav> <article> <h1> <li> <td> <a href=x> <![x <!-- &# < word".split()
+PARTS = "<p> </p> <div> </div> <nav> <article> <h1> <li> <td> <a href=x> <![x <!-- &# < word"
+TAG_SOUP = st.lists(st.sampled_from(PARTS.split()), max_size=25).map(" ".join)
 
 
-@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map(" ".join), min_size=1, max_size=5))
+@given(st.lists(TAG_SOUP, min_size=1, max_size=5))
 @settings(deadline=None)
 def test_any_tag_soup_gives_trimmed_text_for_each_page(pages):
     texts = extracted(pages)
@@ -99,9 +103,9 @@ def test_any_tag_soup_gives_trimmed_text_for_each_page(pages):
 def test_a_large_host_is_split_and_odd_rows_are_returned(spark):
     rows = [(n, f"https://user@Big.example:80/{n}", bare_page(n)) for n in range(120)]
     wanted = [(*row[:2], " ".join(article(row[0]))) for row in rows]
-    long = prose(200_000, 0)
-    rows += [(None, None, None), (200, "no url", f"<p>{long}"), *[(201, "http://b.example", "")] * 2]
-    wanted += [(None, None, ""), (200, "no url", long), *[(201, "http://b.example", "")] * 2]
+    long, repeated = prose(200_000, 0), [(201, "http://b.example", "")] * 2
+    rows += [(None, None, None), (200, "no url", f"<p>{long}"), *repeated]
+    wanted += [(None, None, ""), (200, "no url", long), *repeated]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = extract_main_text(with_clashes(pages, "host", "cohort", "text"), cohort_pages=30)
     assert Counter(map(tuple, found.collect())) == Counter(wanted)

@@ -82,7 +82,8 @@ def test_a_pair_exactly_at_the_threshold_links_and_a_long_text_counts_to_its_end
 
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
-    rows = [(5, "a b"), (5, "a b"), (None, "A B"), (None, "alone"), (5, "other"), (6, None), (6, None)]
+    rows = [(5, "a b"), (5, "a b"), (None, "A B"), (None, "alone"), (5, "other")]
+    rows += [(6, None)] * 2
     docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string"), "digest", "node")
     assert Counter(map(tuple, jaccard_join(docs).classes().collect())) == {
         (5, 1, 5, 2): 2,

@@ -31,7 +31,8 @@ def test_what_a_capped_source_cannot_take_is_shared_again():
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1000])
 def test_indexes_are_permuted_differently_by_each_key(size):
     one, other = (
-        permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64)) for key in (1, 2)
+        permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64))
+        for key in (1, 2)
     )
     assert sorted(one) == sorted(other) == list(range(size))
     assert size < 16 or (one != other).mean() > 0.6
@@ -69,7 +70,7 @@ def test_blocks_documents_and_figures_hold_the_same_words(mixture):
     filled = Counter(block.shard for block in blocks)
     assert len(filled) > 64
     places = sorted((block.shard, block.slot) for block in blocks)
-    assert places == [(shard, slot) for shard in range(len(filled)) for slot in range(filled[shard])]
+    assert places == [(n, slot) for n in range(len(filled)) for slot in range(filled[n])]
 
 
 def test_the_seed_decides_and_the_partitioning_does_not(spark, mixture):

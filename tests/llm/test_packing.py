@@ -36,13 +36,16 @@ def test_the_plan_holds_every_piece_in_no_more_bins_than_best_fit_decreasing(typ
     for length in sorted(lengths.tolist(), reverse=True):
         at = bisect_left(rooms, length)
         insort(rooms, (rooms.pop(at) if at < len(rooms) else 2048) - length)
-    bins = [one for one, repeats in plan_bins(Counter(lengths.tolist()), 2048) for _ in range(repeats)]
+    plan = plan_bins(Counter(lengths.tolist()), 2048)
+    bins = [one for one, repeats in plan for _ in range(repeats)]
     assert sorted(length for one in bins for length in one.elements()) == sorted(lengths)
     assert max(sum(one.elements()) for one in bins) <= 2048
     assert len(bins) <= len(rooms)
 
 
-@pytest.mark.parametrize(("name", "wordwise"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "wordwise"), [(WORD_TOKENIZER, True), ("byte_bpe_50k.json", False)]
+)
 def test_batches_get_the_tokenizers_own_ids_even_with_a_full_memo(monkeypatch, name, wordwise):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 20_000)
     encoder = BatchEncoder(tokenizer_file(name).read_text(encoding="utf-8"), {})
@@ -68,7 +71,8 @@ def test_sequences_are_gapless_and_give_back_every_document(spark):
     plain, wanted = Tokenizer.from_file(str(tokenizer_file(WORD_TOKENIZER))), Counter()
     for name, text in rows:
         ids = np.array([*plain.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        wanted.update((name, at // 64, at, ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64))
+        for at in range(0, len(ids), 64):
+            wanted[name, at // 64, at, ids[at : at + 64].tobytes()] += 1
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert wanted == Counter(
         (*row[:3], sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])

@@ -7,7 +7,6 @@ from collections import Counter
 
 import duckdb
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -71,14 +70,15 @@ def test_the_sample_shards_differ_by_little_more_than_a_document(spark, folder):
         assert (row.size, row.text_crc32, row.law) == (len(text) + 8, zlib.crc32(text), "bytes")
         sizes[row.shard] += row.size
     share, largest = sizes.total() / 24, max(row.size for row in found)
-    assert not docs and all(abs(sizes[shard] - share) <= largest + share / 50 for shard in range(24))
+    assert not docs
+    assert all(abs(sizes[shard] - share) <= largest + share / 50 for shard in range(24))
 
 
 @pytest.mark.parametrize(
     ("query", "label", "least"),
     [(queries.toxicity_scores, "toxic", 0.9), (queries.quality_grades, "quality", 0.98)],
 )
-def test_both_classes_are_recognized_among_held_out_documents(spark, data_root, query, label, least):
+def test_both_classes_are_recognized_in_held_out_rows(spark, data_root, query, label, least):
     folder = str(data_root / "sf0.1")
     known = table(folder, "labels")
     found = [row for row in query(spark, folder).collect() if row.held_out and row.doc_id in known]
@@ -91,8 +91,8 @@ def test_both_classes_are_recognized_among_held_out_documents(spark, data_root,
 def test_held_out_labels_change_no_score(spark, data_root, tmp_path, query):
     folder = data_root / "sf0.001"
     given = pq.read_table(folder / "labels.parquet")
-    held = pa.array([zlib.crc32(str(name).encode()) % 5 == 0 for name in given["doc_id"].to_pylist()])
-    flipped = {n: pc.if_else(held, pc.subtract(1, given[n]), given[n]) for n in ("quality", "toxic")}
+    held = [zlib.crc32(str(name).encode()) % 5 == 0 for name in given["doc_id"].to_pylist()]
+    flipped = {label: given[label].to_numpy() ^ held for label in ("quality", "toxic")}
     pq.write_table(pa.table({"doc_id": given["doc_id"], **flipped}), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(folder / "documents.parquet"), tmp_path / "documents.parquet")
     assert_same_rows(query(spark, str(tmp_path)), query(spark, str(folder)))
@@ -124,7 +124,7 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, folder):
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_root):
     folder = str(data_root / "sf0.001")
     sample = read_table(spark, folder, "documents")
-    odd = spark.createDataFrame([(None, text, None, None, None) for text in ODD_TEXTS], sample.schema)
+    odd = spark.createDataFrame([{"text": text} for text in ODD_TEXTS], sample.schema)
     docs = with_clashes(sample.union(odd).union(odd), "toxicity", "tail_probability", "offset")
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, folder)

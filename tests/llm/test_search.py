@@ -30,7 +30,8 @@ def test_any_tiling_equals_brute_force_among_many_ties(spark, tiling):
 def test_odd_rows_take_no_part_and_fewer_than_k_are_all_returned(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [0.5, -0.0001]), (0, [0.5, -0.0001]), (1, [1.0]), (1, [1.0]), (2, []), (3, None)]
-    rows += [(4, [nan, 1.0]), (5, [-inf, 1.0]), (6, [None, 1.0]), (None, [1.0]), (7, [0.0, 1.0, 9.0])]
+    rows += [(4, [nan, 1.0]), (5, [-inf, 1.0]), (6, [None, 1.0]), (None, [1.0])]
+    rows += [(7, [0.0, 1.0, 9.0])]
     raw = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     fixed = raw.withColumn("embedding", quantize("embedding", 1024))
     assert sorted(top_k(fixed.where("vec_id IN (0, 3, 4)"), fixed).collect()) == [
@@ -44,7 +45,8 @@ def test_odd_rows_take_no_part_and_fewer_than_k_are_all_returned(spark):
 
 def test_scores_stay_exact_beyond_doubles_and_stop_at_64_bits(spark):
     big = (1 << 31) + 1
-    corpus = spark.createDataFrame([(0, [big, 1]), (1, [big, 0]), (2, [big, 1]), (3, [1 << 62])], WHOLE)
+    rows = [(0, [big, 1]), (1, [big, 0]), (2, [big, 1]), (3, [1 << 62])]
+    corpus = spark.createDataFrame(rows, WHOLE)
     found = sorted(top_k(corpus.where("vec_id = 0"), corpus).collect())
     assert [row[2:] for row in found] == [(3, (1 << 63) - 1), (2, big * big + 1), (1, big * big)]
 
