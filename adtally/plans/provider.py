@@ -31,6 +31,8 @@ from adtally.storage.warehouse import Warehouse
 
 SLICE = ["platform", "stats_day"]
 
+Finish = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class ProviderReport:
@@ -159,27 +161,28 @@ class DownloadsToStore(Downloads):
         return materialize(times.where("fetched_at >= coalesce(applied_at, fetched_at)"))
 
     def store(
-        self, table: Table, finish: Callable[[DataFrame], DataFrame] | None = None
+        self, table: Table, finish: Finish = lambda rows: rows, among: str = "true"
     ) -> set[date]:
         """Quarantine the refused rows, rewrite the restated slices and return their days.
 
-        `finish` is applied to the slices' rows before they are written.
+        Only partitions for which `among` holds are replaced. Their rows pass through `finish`.
         """
         unrecorded = self.newest.where("fetched_at IS DISTINCT FROM applied_at")
         touched, _, _ = run_together(
             self.warehouse.spark,
-            lambda: self._restate(table, finish),
+            lambda: self._restate(table, finish, among),
             lambda: self.warehouse.set_aside(self.report.feed, self.judged, self.part),
             lambda: self.record.overwrite_partitions(tag_batch(unrecorded, entry=uuid4().hex)),
         )
         release(self.newest)
         return touched
 
-    def _restate(self, table: Table, finish: Callable[[DataFrame], DataFrame] | None) -> set[date]:
+    def _restate(self, table: Table, finish: Finish, among: str) -> set[date]:
         """Other platforms with the same code stay, and so do downloads of the same instant."""
         touched, coded = days_in(self.newest), self.report.with_code(self.newest)
-        stored = join_lookup(table.read_for_change(touched), coded, SLICE, "left_semi")
-        as_fetched = stored.withColumn("platform", F.col("requested_platform"))
+        stored = join_lookup(table.read_for_change(touched).where(among), coded, SLICE, "left_semi")
+        downloaded = stored.dropna(subset="fetched_at")
+        as_fetched = downloaded.withColumn("platform", F.col("requested_platform"))
         standing = (
             join_lookup(as_fetched, self.newest.selectExpr(*SLICE, "fetched_at AS newest"), SLICE)
             .where("newest IS NULL OR fetched_at >= newest")
@@ -188,5 +191,5 @@ class DownloadsToStore(Downloads):
         new = keep_newest(self.report.conform(self.judged), self.newest)
         merged = merge_deliveries(standing, new, self.restating, list(schemas.DOWNLOAD), self.part)
         rows = self.report.with_code(merged.withColumn("requested_platform", F.col("platform")))
-        table.rewrite(stored, finish(rows) if finish else rows)
+        table.rewrite(stored, finish(rows))
         return touched

@@ -62,8 +62,10 @@ def rebuild_subtotals(warehouse: Warehouse, days: Container[date]) -> None:
 
 
 def _store_details(downloads: DownloadsToStore) -> set[date]:
-    table = downloads.warehouse.retention
-    return downloads.store(table, lambda rows: with_subtotal_flag(detail_rows(rows)))
+    def as_details(rows: DataFrame) -> DataFrame:
+        return with_subtotal_flag(detail_rows(rows))
+
+    return downloads.store(downloads.warehouse.retention, as_details, among="NOT is_subtotal")
 
 
 def restate_retention(new: DataFrame, warehouse: Warehouse, part: str | None = None) -> set[date]:

@@ -171,7 +171,7 @@ def add_search_lines(
     new: DataFrame, managers: DataFrame, lookups: Feeds, warehouse: Warehouse
 ) -> set[date]:
     """Add lines to those stored, each path and line number once, and return the days touched."""
-    lines = _parsed(client_lines(new.distinct(), managers=managers))
+    lines = _parsed(client_lines(new.dropDuplicates(["path", "line_no"]), managers=managers))
     keys = ["stats_day", "folder", "path", "line_no"]
     touched, _ = run_together(
         warehouse.spark,

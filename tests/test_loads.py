@@ -148,6 +148,13 @@ class TestRetentionSubtotals:
             refresh_retention(make_feeds(retention_reports=rows), warehouse, days(1, 1))
         assert warehouse.retention.read().isEmpty()
 
+    def test_a_plain_load_carries_no_subtotal_over_as_a_row(self, make_feeds, warehouse):
+        feeds = make_feeds(retention_reports=download(6, 1, 1, self.lines[0]))
+        refresh_retention(feeds, warehouse, days(1, 1))
+        load_retention(feeds, warehouse)
+        stored = warehouse.retention.read().where("platform != 'all'")
+        assert rows_of(stored, "platform", "country") == [("0", "US")]
+
     def test_a_swap_never_rewrites_detail_files(self, make_feeds, warehouse, stop_at_write):
         def detail_files() -> set[str]:
             return {f for f in warehouse.retention.read().inputFiles() if "is_subtotal=false" in f}
