@@ -169,11 +169,15 @@ class Wrapper:
         return {page: run.text for page, run in runs + marked}
 
     def _constant(self, slot: Slot) -> set[str]:
-        """The texts that most articles have in a slot. Among varying text it takes more of them."""
+        """The texts that most articles have in a slot.
+
+        Two articles may share a heading or one of many paragraphs by chance, so those take more.
+        """
         seen = {(self._articles[page], run.text) for page, run in slot.runs}
         witnesses = len({article for article, _ in seen})
         counts = Counter(text for _, text in seen)
-        least = max(_CONSTANT_SHARE * witnesses, 4 if 1 in counts.values() else 2)
+        doubtful = slot.tag in HEADINGS or 1 in counts.values()
+        least = max(_CONSTANT_SHARE * witnesses, 4 if doubtful else 2)
         return {text for text, count in counts.items() if count >= least}
 
     def _weigh(self, slot: Slot) -> float:

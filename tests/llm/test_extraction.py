@@ -69,6 +69,7 @@ def test_copies_and_common_paragraphs_do_not_become_template():
     assert extracted([marked_page(1)] * 9 + [marked_page(2)])[0] == " ".join(article(1))
     pages = [f"<article><p>{prose(30, n)}<p>{'Wire report.' * (n % 2)}" for n in range(20)]
     assert extracted(pages)[1] == f"{prose(30, 1)} Wire report."
+    assert extracted([f"<h1>News</h1><p>{prose(30, n)}" for n in (0, 1)])[0].startswith("News")
 
 
 @pytest.mark.parametrize(
