@@ -22,7 +22,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import bounds_of
@@ -98,12 +98,11 @@ class JaccardJoin:
         """The `key` of every document that is not the first of its component.
 
         Components need no link between rows that are already connected. Neighbouring tiles go
-        first, so a dense group of near copies costs time in proportion to its size, not its square.
+        first, so a dense group of near copies needs products in proportion to its size only.
         """
-        distance = F.abs(F.col("tile") - F.col("other"))
-        near = self._ties(self.sets.withColumn("label", F.col("node")), distance <= 1)
+        near = self._ties(self.sets.withColumn("label", F.col("node")), nearby=True)
         labels = settle(self._components(near).selectExpr("node", "component AS label"))
-        far = self._ties(self.sets.join(labels, "node"), distance > 1)
+        far = self._ties(self.sets.join(labels, "node"), nearby=False)
         led = self._led(near.unionByName(far)).select("digest", "leader")
         return self._per_document(led).where("key != leader").select("key")
 
@@ -123,7 +122,7 @@ class JaccardJoin:
         leaders = labelled.groupBy("component").agg(F.min("leader").alias("leader"))
         return join_lookup(labelled.drop("leader"), leaders, ["component"], "inner")
 
-    def _ties(self, sets: DataFrame, tiles_wanted: Column | None = None) -> DataFrame:
+    def _ties(self, sets: DataFrame, nearby: bool | None = None) -> DataFrame:
         """For each product, every linked `node` with its `root` there and its number of `links`."""
 
         def tie(met: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> dict:
@@ -135,10 +134,10 @@ class JaccardJoin:
             return {"node": nodes[linked], "root": nodes[roots[linked]], "links": links[linked]}
 
         schema = "node bigint, root bigint, links bigint"
-        return settle(self._products(sets, tie, schema, tiles_wanted))
+        return settle(self._products(sets, tie, schema, nearby))
 
     def _products(
-        self, sets: DataFrame, report: Callable, schema: str, tiles_wanted: Column | None = None
+        self, sets: DataFrame, report: Callable, schema: str, nearby: bool | None = None
     ) -> DataFrame:
         threshold = self.threshold
 
@@ -146,18 +145,19 @@ class JaccardJoin:
             met = met.sort_by("node")
             return pa.table(report(met, *_similar_pairs(met, threshold)))
 
-        sent = self.sets.join(_visits(sets, threshold, tiles_wanted), "node").withColumns(
+        sent = self.sets.join(_visits(sets, threshold, nearby), "node").withColumns(
             {"first": F.least("tile", "other"), "second": F.greatest("tile", "other")}
         )
         cells = spread(sent, "first", "second").groupBy("first", "second")
         return cells.applyInArrow(multiply, schema)
 
 
-def _visits(sets: DataFrame, threshold: Fraction, tiles_wanted: Column | None) -> DataFrame:
+def _visits(sets: DataFrame, threshold: Fraction, nearby: bool | None) -> DataFrame:
     """Each `node` and every `other` tile in which a set with another `label` may be similar to it.
 
     The rarest common shingle of similar sets has their whole overlap from it onwards. That is at
     least t times the size of the larger set, and 2t / (1 + t) times the size of the smaller.
+    `nearby` limits the visits to a set's own and neighbouring tiles or, if false, to all others.
     """
     top, bottom = threshold.numerator, threshold.denominator
     onward = F.col("shared") - F.col("place")
@@ -175,11 +175,19 @@ def _visits(sets: DataFrame, threshold: Fraction, tiles_wanted: Column | None) -
         F.max("label").alias("high_label"),
         F.bool_or("early").alias("any_early"),
     )
-    met = join_lookup(entries, holders, ["shingle"], "inner").where(
+    if nearby:
+        holders = holders.withColumn("tile", F.expr("explode(sequence(other - 1, other + 1))"))
+        met = join_lookup(entries, holders, ["shingle", "tile"], "inner")
+    elif nearby is None:
+        met = join_lookup(entries, holders, ["shingle"], "inner")
+    else:
+        labels = holders.groupBy("shingle").agg(F.expr("min(low_label) < max(high_label) AS mixed"))
+        holders = join_lookup(holders, labels.where("mixed"), ["shingle"], "left_semi")
+        met = join_lookup(entries, holders, ["shingle"], "inner").where("abs(tile - other) > 1")
+    wanted = met.where(
         f"""(early OR any_early) AND (label != low_label OR label != high_label)
         AND largest * {bottom} >= size * {top} AND smallest * {top} <= size * {bottom}"""
     )
-    wanted = met if tiles_wanted is None else met.where(tiles_wanted)
     return wanted.select("node", "other").distinct()
 
 
