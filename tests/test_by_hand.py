@@ -14,6 +14,7 @@ from tests.builders import (
     actions,
     at,
     campaign_list,
+    campaign_stats,
     catalog_ad,
     download,
     event,
@@ -23,6 +24,7 @@ from tests.builders import (
     on_roster,
     rows_of,
     search_file,
+    story_error,
     story_response,
     write_feeds,
 )
@@ -396,6 +398,108 @@ CASES = {
         [("attribution_reports", *figures) for figures in ((2, 5, 5), (3, 7, 0), (4, 0, 0))]
         + [("retention_reports", 2, 5, 5), ("retention_reports", 8, 0, 0)],
     ),
+    "restatement_changes": (
+        {
+            "attribution_reports": download(3, 1, 1, installs(1, 5))
+            + download(3, 1, 1, installs(1, 1, campaign_id="a"))
+            + download(4, 1, 1)
+            + download(5, 1, 1, *[installs(1, 3)] * 2, installs(1, 2, campaign_id="b"))
+        },
+        "campaign_id change old_installs new_installs",
+        [(None, "changed", 5, 6), ("a", "removed", 1, None), ("b", "added", None, 2)],
+    ),
+    "attribution_retention_agreement": (
+        {
+            "attribution_reports": download(5, 1, 3, *(installs(day, 20) for day in (1, 2, 3))),
+            "retention_reports": download(
+                5, 1, 3, installs(1, 19), installs(2, 18), installs(3, 20, country="all")
+            ),
+        },
+        "stats_day status",
+        [(march(1), "close"), (march(2), "apart"), (march(3), "ads_only")],
+    ),
+    "download_coverage": (
+        {
+            "retention_reports": download(5, 1, 3, installs(1, 1), installs(2, 1))
+            + download(6, 2, 2)
+        },
+        "status downloads stored_rows",
+        [("cleared", 2, 0), ("empty", 1, 0), *[("missing", 0, 0)] * 237, ("ok", 1, 1)],
+    ),
+    "feed_validation": (
+        social(spent(1, 1), spent(1, "N/A", campaign_name="plain"), spent(1, 1, campaign_name=None))
+        | {"retention_reports": download(5, 1, 1, *[installs(2, 1)] * 2, installs(2, 2.5))},
+        "fetched_day verdict row_count",
+        [(march(2), verdict, 1) for verdict in ("bad_name", "bad_number", "ok")]
+        + [(march(5), "bad_number", 1), (march(5), "out_of_range", 2)],
+    ),
+    "story_account_zones": (
+        {
+            "story_responses": [
+                story_response(1, 10, story_error("E1", "Asia/Shanghai")),
+                story_response(2, 11, story_error("E1008", "use Asia/Shanghai")),
+                story_response(3, 12, campaign_list()),
+            ]
+        },
+        "day_start day_end zone_errors other_failures",
+        [(at(10, 8), at(11, 7), 0, 1), (at(10, 16), at(11, 16), 1, 0)]
+        + [(at(11, 16), at(12, 16), 0, 0)],
+    ),
+    "story_all_buckets": (
+        {
+            "story_responses": [
+                story_response(1, 1, campaign_stats(*({"swipes": n} for n in (1, 2, 3))), "c"),
+                story_response(2, 2, campaign_stats({"spend": 500_000}), "c"),
+            ]
+        },
+        "day swipes_ups spend",
+        [(march(1), 1, None), (march(2), None, Decimal("0.5")), (march(3), 3, None)],
+    ),
+    "social_delivery_filter": (
+        social(spent(1, 2, delivery_info="limited"), spent(1, 9, delivery_info="inactive")),
+        "ads spend",
+        [(1, 2)],
+    ),
+    "account_day_spine": (
+        {"account_roster": [on_roster("s1", 31, 40), on_roster("s2", 5, 4), on_roster("s3", 32)]},
+        "account_id in_use",
+        [("s1", False)] * 59 + [("s1", True)] + [("s2", False)] * 60,
+    ),
+    "report_accounts": (listing(">1", "1>2-2", "3>22"), "mcc account_id", [("1", "22")]),
+    "new_deliveries_run": (
+        {
+            "attribution_reports": download(17, 1, 2, installs(1, 1), installs(2, 1))
+            + download(25, 1, 1, installs(1, 9))
+            + download(18, 1, 2, installs(1, 5), installs(2, 5))
+        },
+        "run stats_day total",
+        [(1, march(1), 1), (1, march(2), 1), (2, march(1), 9), (2, march(2), 1)]
+        + [(3, march(1), 9), (3, march(2), 5)],
+    ),
+    "event_reports_refresh": (
+        log(
+            *(("conversion", at(day), 1, "a") for day in (0, 1, 32)),
+            *(("conversion", at(day), 1, "a", {"received_at": at(4)}) for day in (0, 1)),
+        ),
+        "stats_day first_total",
+        [(march(0), 1), (march(1), 2)],
+    ),
+    "stream_campaign_hours": (
+        log(
+            ("click", at(1, 1, -1), 1, "a", {"received_at": at(1, 2, -1)}),
+            ("click", at(1, 1), 1, "unknown", {"received_at": at(1, 2, 1)}),
+        ),
+        "hour_start campaign_id clicks late_events",
+        [(at(1), "A", 1, 0), (at(1, 1), None, 1, 1)],
+    ),
+    "stream_click_install_match": (
+        log(
+            ("install", at(9), 1, "a"),
+            *(("click", at(9, 0, seconds), 1, "a") for seconds in (-604_801, -604_800, 0, 1)),
+        ),
+        "click_event_id delay_seconds claimed",
+        [(2, 604_800, True), (3, 0, True)],
+    ),
     "manager_spend_rollup": (
         HIERARCHY | {"search_report_lines": TWO_SPENDERS},
         "manager_id descendants spending_accounts levels cost",

@@ -115,7 +115,7 @@ def chance_of_installing(chain: dict[object, Counter], closed: str | None = None
     return np.linalg.solve(np.eye(len(states)) - moves[:, :-1], moves[:, -1])[0]
 
 
-@pytest.mark.parametrize("large", [False, True], ids=["plain", "hot users and many channels"])
+@pytest.mark.parametrize("large", [False, True], ids=["plain", "hot users"])
 def test_removal_effects_equal_closing_each_channel(spark, configure, folder, events, large):
     if large:
         configure(

@@ -13,6 +13,7 @@ from adtally.definitions import definition
 from adtally.plans.retention import refresh_retention
 from adtally.plans.search import load_search, managers_in_paths
 from adtally.plans.social import load_social
+from adtally.schemas import DOWNLOAD
 from adtally.settings import REPORTING_PERIOD
 from adtally.streaming import journal
 from adtally.streaming.backfill import backfill
@@ -230,3 +231,19 @@ def test_batch_loads_and_the_stream_take_turns_on_one_table(make_feeds, warehous
         assert stored == [(march(1), 9)] * 2 + [(march(2), 9)] * 2
         assert warehouse.quarantine(job.feed).read().count() == 2
         load(streamed)
+
+
+def test_downloads_dealt_at_random_to_loads_and_batches_equal_one_load(
+    make_feeds, messy_rows, messy_dir, warehouse, deliver
+):
+    job, random, turns = RetentionRestatements(warehouse), Random(2), {}
+    dealt = [[], [], [], []]
+    for row in messy_rows[job.feed]:
+        # Turns 0 and 2 load whole downloads, while the stream spreads its own over turns 1 and 3.
+        turn = turns.setdefault(tuple(row[name] for name in DOWNLOAD), random.randrange(4))
+        dealt[random.choice((1, 3)) if turn % 2 else turn].append(row)
+    for loaded, streamed in (dealt[:2], dealt[2:]):
+        refresh_retention(make_feeds(retention_reports=loaded), warehouse, ALL_DAYS)
+        deliver(job, streamed)
+    expected = run_sql(messy_dir, definition("retention_refresh"))
+    assert_same_rows(warehouse.retention.read().select(*expected.column_names), expected)
