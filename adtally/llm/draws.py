@@ -51,14 +51,18 @@ def draw_counts(random: np.random.Generator, left: np.ndarray, slots: int) -> np
 def _draw_group(needed: np.ndarray, group: int, shards: int, seed: int) -> list[np.ndarray]:
     """The shard, slot, source and that source's draw number of every slot in a group of shards."""
     first, end = group * GROUP_SHARDS, min((group + 1) * GROUP_SHARDS, shards)
-    drawn, due = ((needed.astype(object) * at // shards).astype(np.int64) for at in (first, end))
+    # Each source is rounded from its own phase, or the small ones would all fall in the last group.
+    phases = np.random.default_rng([seed, shards]).integers(shards, size=len(needed))
+    drawn, due = (
+        ((needed.astype(object) * at + phases) // shards).astype(np.int64) for at in (first, end)
+    )
     columns = []
     for shard in range(first, end):
         random = np.random.default_rng([seed, shard])
         slots = -(-int((due - drawn).sum()) // (end - shard))
         counts = draw_counts(random, due - drawn, slots)
-        places = np.argsort(random.permutation(np.repeat(np.arange(len(due)), counts)), stable=True)
         sources = np.repeat(np.arange(len(due)), counts)
+        places = np.argsort(random.permutation(sources), stable=True)
         columns.append((np.full(slots, shard), places, sources, spans(drawn, counts)))
         drawn = drawn + counts
     return [np.concatenate(column) for column in zip(*columns, strict=True)]

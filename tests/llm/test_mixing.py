@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from adtally.llm import mixing
-from adtally.llm.draws import draw_counts, permute
+from adtally.llm.draws import draw_counts, draw_slots, permute
 from adtally.llm.mixing import capped_targets, mix_sources, repeating
 from tests.llm.corpus import ODD_TEXTS, with_clashes, words_of
 
@@ -46,6 +46,12 @@ def test_counts_are_multinomial_and_never_overdraw():
     assert draw_counts(random, np.array([1, 0, 9]), 10).tolist() == [1, 0, 9]
 
 
+def test_many_tiny_sources_are_spread_over_all_shards(spark):
+    sizes = np.ones(4000, np.int64)
+    filled = Counter(row.shard for row in draw_slots(spark, sizes, sizes, 8, 20, 0).collect())
+    assert len(filled) == 200 and max(filled.values()) <= 26
+
+
 def test_each_source_gives_its_target_and_no_document_more_than_twice(mixture):
     usage = mixture.usage().collect()
     assert sorted((row.id, row.size) for row in usage) == [(n, n * 7 % 40) for n in range(150)]

@@ -118,7 +118,8 @@ def test_each_stage_acts_on_all_that_the_one_before_kept(spark, folder):
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (distinct, mixed))
     assert after == pytest.approx(1.5 * before, abs=20)
     assert all(row.n_chars == len(row.text) for row in mixed)
-    assert Counter(row.doc_id for row in packed if not row.piece) == Counter(r.doc_id for r in mixed)
+    started = Counter(row.doc_id for row in packed if not row.piece)
+    assert started == Counter(row.doc_id for row in mixed)
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_root):
