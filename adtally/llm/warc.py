@@ -24,18 +24,26 @@ BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
 
+def _base32(sha1: Column) -> Column:
+    """Every ten hexadecimal digits become eight of base 32."""
+    parts = (F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in range(1, 40, 10))
+    return F.translate(F.concat(*parts), _BASE32_DIGITS, BASE32_ALPHABET)
+
+
 def payload_digest(payload: Column | str) -> Column:
     """The SHA-1 of a payload in bare upper-case base32."""
-    fives = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
-    digits = F.transform(fives, lambda five: F.lpad(F.conv(five, 16, 32), 8, "0"))
-    return F.translate(F.array_join(digits, ""), _BASE32_DIGITS, BASE32_ALPHABET)
+    return _base32(F.sha1(payload))
+
+
+def _record_name() -> Column:
+    """A hash of what a capture holds, so that a rerun writes the same archive."""
+    return F.md5(F.concat_ws("\n", F.col("page_id").cast("string"), "digest", "url"))
 
 
-def _record_id() -> Column:
-    """A name-based UUID, so that a rerun writes the same archive."""
-    name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    parts = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
-    return F.regexp_replace(name, parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
+def _as_uuid(name: str) -> Column:
+    groups = (("<urn:uuid:", 1, 8), ("-", 9, 4), ("-3", 14, 3), ("-8", 18, 3), ("-", 21, 12))
+    parts = (F.concat(F.lit(lead), F.substring(name, at, size)) for lead, at, size in groups)
+    return F.concat(*parts, F.lit(">"))
 
 
 def _lines(fields: dict[str, Column]) -> Column:
@@ -70,12 +78,12 @@ def _record(captured_at: datetime) -> Column:
     body = F.when(is_revisit, "").otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
-        "WARC-Record-ID": F.col("record_id"),
+        "WARC-Record-ID": _as_uuid("record_id"),
         "WARC-Date": F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
         "WARC-Target-URI": F.expr(r"replace(replace(url, '\r', '%0D'), '\n', '%0A')"),
-        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), _base32(F.col("digest"))),
         "WARC-Profile": F.when(is_revisit, IDENTICAL_PAYLOAD),
-        "WARC-Refers-To": F.col("original"),
+        "WARC-Refers-To": _as_uuid("original"),
         "Page-ID": F.col("page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(head) + F.octet_length(body),
@@ -100,8 +108,8 @@ def write_archives(
         pages.selectExpr(
             "page_id", "coalesce(url, 'about:blank') AS url", "coalesce(html, '') AS payload"
         )
-        .withColumn("digest", payload_digest("payload"))
-        .withColumn("record_id", _record_id())
+        .withColumn("digest", F.sha1("payload"))
+        .withColumn("record_id", _record_name())
     )
     revisits = _revisits(captures, min_revisit_bytes)
     records = join_lookup(captures, revisits, ["record_id"]).select(_record(captured_at))
