@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm.frames import settle
+from adtally.operators.frames import union_batches
 from adtally.storage.scratch import release
 
 FOLDS = 5
@@ -39,7 +40,12 @@ class Sample:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str, bound: SampleBound
+    docs: DataFrame,
+    labels: DataFrame,
+    label_col: str,
+    id_col: str,
+    text_col: str,
+    bound: SampleBound,
 ) -> Sample:
     """Draw labelled documents by the hash of their id, each label having an equal part of `bound`.
 
@@ -55,20 +61,29 @@ def labelled_sample(
         raise ValueError(f"{label_col} has more than {MAX_LABELS} values")
     rows, text_bytes = (most // max(len(totals), 1) for most in (bound.rows, bound.text_bytes))
 
-    drawn = Window.partitionBy("label").orderBy("draw")
-    chosen = marked.withColumn("draw", F.xxhash64("id")).withColumn("n", F.row_number().over(drawn))
-    size = F.octet_length("text")
-    texts = (
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 52)) / (1 << 52)
+    # The filter leaves about twice as many as are wanted, which keeps the top-k step small.
+    likely = (
+        marked.where((F.col("label") == label) & (draw * total < 2 * rows + 20))
+        for label, total in totals.items()
+    )
+    chosen = union_batches([marked.limit(0), *(some.orderBy(draw).limit(rows) for some in likely)])
+    texts = settle(
         docs.select(named, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-        .join(F.broadcast(chosen.where(F.col("n") <= rows)), "id")
-        .where(size <= text_bytes)
-        .groupBy("label", "text")
-        .agg(F.min(F.xxhash64("draw", "text")).alias("draw"))
-        .withColumns({"n": F.row_number().over(drawn), "bytes": F.sum(size).over(drawn)})
-        .where((F.col("n") <= rows) & (F.col("bytes") <= text_bytes))
+        .join(F.broadcast(chosen), "id")
+        .where(F.octet_length("text") <= text_bytes)
+        .select(F.xxhash64("label", "text").alias("turn"), "label", "text")
+        .distinct()
     )
-    table = texts.select("draw", "label", "text").toArrow().sort_by("draw")
-    release(marked)
+    sizes = texts.select("turn", "label", F.octet_length("text")).orderBy("turn").take(bound.rows)
+    room, turns = dict.fromkeys(totals, text_bytes), []
+    for turn, label, size in sizes:
+        if size <= room[label]:
+            room[label] -= size
+            turns.append(turn)
+    taken = docs.sparkSession.createDataFrame(pa.table({"turn": pa.array(turns, pa.int64())}))
+    table = texts.join(F.broadcast(taken), "turn").toArrow().sort_by("turn")
+    release(marked, texts)
     return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), totals)
 
 
