@@ -87,7 +87,8 @@ def subdivide(
         numbered = records.withColumn("range", range_number([one.first for one in ranges]))
         marked = numbered.join(F.broadcast(records.sparkSession.createDataFrame(wanted)), "range")
     unit = F.col("step") / SAMPLES_PER_RANGE
-    draw = F.pmod(F.xxhash64("key", "tie"), F.lit(1 << 40)) / (1 << 40)
+    # A range is overfull where the last sample fell short, so every pass needs a new one.
+    draw = F.pmod(F.xxhash64("key", "tie", F.lit(len(ranges))), F.lit(1 << 40)) / (1 << 40)
     sample = (
         marked.where(draw * unit < F.col("weight"))
         .groupBy("range", "key", "tie")
@@ -96,8 +97,9 @@ def subdivide(
     starts = {one.first for one in ranges}
     unsplit = set(steps)
     for number, drawn in groupby(sorted(sample.collect()), key=lambda row: row[0]):
-        whole = ranges[number]
-        found = _quantiles([row[1:] for row in drawn], steps[number], whole.one_key)
+        whole, positions = ranges[number], [row[1:] for row in drawn]
+        estimate = sum(weight for _, _, weight in positions)
+        found = _quantiles(positions, steps[number] * estimate / whole.weight, whole.one_key)
         if inside := {cut for cut in found if whole.first < cut <= whole.last}:
             starts |= inside
             unsplit.remove(number)

@@ -5,7 +5,9 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from adtally.llm import splitters
 from adtally.llm.sharding import assign_shards, record_bytes, write_shards
+from adtally.llm.splitters import measure, subdivide
 from tests.llm.corpus import ODD_TEXTS, with_clashes
 
 
@@ -40,6 +42,16 @@ def test_shards_are_equal_key_ranges_and_only_the_hot_key_is_divided(spark, tmp_
     assert written == [row.doc_id for row in rows if row.shard == 4]
 
 
+def test_ranges_that_a_thin_sample_left_overfull_are_mended_in_a_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(splitters, "SAMPLES_PER_RANGE", 3)
+    records = spark.range(20_000).selectExpr("id AS key", "0L AS tie", "1L AS weight")
+    ranges, passes = measure(records), 0
+    while overfull := {number: 100 for number, one in enumerate(ranges) if one.weight > 200}:
+        ranges, passes = subdivide(records, ranges, overfull), passes + 1
+        assert passes <= 4
+    assert passes > 1 and sum(one.rows for one in ranges) == 20_000
+
+
 def test_odd_and_repeated_rows_each_get_a_slot_and_keep_their_columns(spark):
     rows = [(None, text) for text in ODD_TEXTS] * 2 + [(1, "z")]
     docs = with_clashes(spark.createDataFrame(rows, "doc_id long, text string"), "Shard", "range")
