@@ -82,3 +82,9 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> I
     for rows in cuts(np.asarray(pc.binary_length(texts).fill_null(0), np.int64) + 256, size):
         part = texts[rows].fill_null("")
         yield part.combine_chunks() if isinstance(part, pa.ChunkedArray) else part
+
+
+def return_freed_memory() -> None:
+    """Hand back what the allocators keep for reuse, since a process outlives its heaviest step."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -8,7 +8,7 @@ lets the network learn from a few hundred labels, where vectors alone would memo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,15 +64,14 @@ class Spelling:
         features[spans(bounds[1:] - grams, grams)] = scramble(~gram_bytes)
         return cls(numbers, words.bounds, features, bounds)
 
-    def document_counts(self, toxic: np.ndarray) -> pd.DataFrame:
-        """By feature, the number of `clean` and of `toxic` texts that have it."""
+    def document_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features, ascending, and the number of texts that have each."""
         text, word = _distinct_pairs(owners(self.bounds), self.numbers)
-        codes, features = pd.factorize(self.features)
+        codes, features = pd.factorize(self.features, sort=True)
         sizes = np.diff(self.feature_bounds)[word]
         held = codes[spans(self.feature_bounds[word], sizes)]
-        text, code = _distinct_pairs(np.repeat(text, sizes), held)
-        counts = np.bincount(2 * code + toxic[text], minlength=2 * len(features)).astype(np.int32)
-        return pd.DataFrame(counts.reshape(-1, 2), features, ["clean", "toxic"])
+        _, code = _distinct_pairs(np.repeat(text, sizes), held)
+        return features, np.bincount(code).astype(np.int32)
 
 
 def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,16 +91,23 @@ class Lexicon:
 
     @classmethod
     def count(
-        cls, spellings: Sequence[Spelling], labels: Sequence[np.ndarray], random: np.random.Generator
+        cls, labelled: Iterable[tuple[Spelling, int]], random: np.random.Generator
     ) -> Lexicon:
         """The features of at least two of the labelled texts, with vectors near zero if rare."""
-        parts = [part.document_counts(toxic) for part, toxic in zip(spellings, labels, strict=True)]
-        totals = pd.concat(parts).groupby(level=0, sort=False).sum()
-        totals = totals[totals["clean"] + totals["toxic"] > 1]
-        counts = np.pad(totals.to_numpy().T, [(0, 0), (0, 1)])
+        features, counts, texts = np.empty(0, np.uint64), np.empty((2, 0), np.int32), np.zeros(2)
+        for spelling, label in labelled:
+            found, times = spelling.document_counts()
+            places = np.searchsorted(features, found)
+            new = places == np.searchsorted(features, found, side="right")
+            features = np.insert(features, places[new], found[new])
+            counts = np.insert(counts, places[new], 0, axis=1)
+            counts[label, np.searchsorted(features, found)] += times
+            texts[label] += len(spelling.bounds) - 1
+        common = counts[0] + counts[1] > 1
+        counts = np.pad(counts[:, common], [(0, 0), (0, 1)])
         seen = counts.sum(axis=0)
         vectors = random.normal(0, 0.1 * seen / (seen + 50), (VECTOR_SIZE, len(seen))).astype("f4")
-        return cls(totals.index, counts, float(np.concatenate(labels).mean()), vectors)
+        return cls(pd.Index(features[common]), counts, float(texts[1] / texts.sum()), vectors)
 
     def evidence(self, without: int | None = None) -> np.ndarray:
         """For each feature, the log-odds ratio that it has for certain in favour of toxicity.

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import owners, run_bounds, scramble, text_slices
+from adtally.llm.arrays import owners, return_freed_memory, run_bounds, scramble, text_slices
 from adtally.llm.frames import unwrap, wrap
 from adtally.llm.training import Sample, SampleBound, labelled_sample, sigmoid
 from adtally.llm.words import Words
@@ -60,7 +60,7 @@ class _Features:
         runs = run_bounds(cells)
         rows, columns = np.divmod(cells[runs[:-1]], 1 << FEATURE_BITS)
         values = np.sqrt(np.diff(runs) / np.diff(words.bounds)[rows])
-        return cls(len(texts), rows.astype(np.intp), columns.astype(np.intp), values)
+        return cls(len(texts), rows.astype(np.uint16), columns, values.astype(np.float32))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         sums = np.bincount(self.rows, self.values * weights[self.columns], self.height)
@@ -118,7 +118,9 @@ def fit_quality(
     Grades are whole numbers, higher being better. Each is sampled about equally, and weighted back
     to its share of all ratings. See `labelled_sample` for nulls and repeats.
     """
-    return _fit(labelled_sample(docs, ratings, grade_col, id_col, text_col, bound), ridge)
+    model = _fit(labelled_sample(docs, ratings, grade_col, id_col, text_col, bound), ridge)
+    return_freed_memory()
+    return model
 
 
 def _fit(sample: Sample, ridge: float) -> OrdinalModel:

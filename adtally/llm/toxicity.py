@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import bounds_of, owners, spans, text_slices
+from adtally.llm.arrays import bounds_of, owners, return_freed_memory, spans, text_slices
 from adtally.llm.frames import unwrap, wrap
 from adtally.llm.lexicon import CHANNELS, UNKNOWN, Lexicon, Spelling
 from adtally.llm.recurrent import Adam, Weights, gradients, initial_weights, read
@@ -81,7 +81,9 @@ class _Windows:
         return np.diff(self.bounds) > 0
 
 
-def _logits(weights: Weights, inputs: np.ndarray, spelling: Spelling, windows: _Windows) -> np.ndarray:
+def _logits(
+    weights: Weights, inputs: np.ndarray, spelling: Spelling, windows: _Windows
+) -> np.ndarray:
     logits = np.empty(len(windows.starts))
     for start in range(0, len(logits), _WINDOWS_AT_ONCE):
         some = slice(start, start + _WINDOWS_AT_ONCE)
@@ -141,7 +143,7 @@ class _Examples:
 
     @classmethod
     def worst(
-        cls, spellings: list[Spelling], lexicon: Lexicon, label: int, weights: Weights | None
+        cls, spellings: Iterator[Spelling], lexicon: Lexicon, label: int, weights: Weights | None
     ) -> _Examples:
         """The window that the network finds worst or, before there is one, the evidence does."""
         evidence, found = lexicon.evidence(without=label), []
@@ -169,8 +171,8 @@ class _Examples:
         """
         chosen = random.integers(len(self.windows.starts), size=(count, 1))
         steps, lengths = np.arange(WINDOW_WORDS), self.windows.sizes[chosen]
-        present = steps < lengths
-        words = (self.windows.starts[chosen] + (steps + random.integers(lengths)) % lengths)[present]
+        present, rotated = steps < lengths, (steps + random.integers(lengths)) % lengths
+        words = (self.windows.starts[chosen] + rotated)[present]
         sizes = self.feature_bounds[words + 1] - self.feature_bounds[words]
         return self.columns[spans(self.feature_bounds[words], sizes)], sizes, present
 
@@ -178,15 +180,14 @@ class _Examples:
 def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
     """Train on a sample labelled 0 and 1, in batches that hold as many of each."""
     shift = float(np.log((sample.totals.get(1, 0) + 0.5) / (sample.totals.get(0, 0) + 1)))
-    spelled = [
-        [Spelling.of(part) for part in text_slices(sample.texts.filter(sample.labels == label))]
-        for label in (0, 1)
-    ]
-    if not all(any(len(part.numbers) for part in parts) for parts in spelled):
+
+    def spelled(label: int) -> Iterator[Spelling]:
+        return map(Spelling.of, text_slices(sample.texts.filter(sample.labels == label)))
+
+    if not all(any(len(part.numbers) for part in spelled(label)) for label in (0, 1)):
         return ToxicityModel(shift)
-    labels = [np.full(len(part.bounds) - 1, label) for label in (0, 1) for part in spelled[label]]
     random = np.random.default_rng(training.seed)
-    lexicon = Lexicon.count([*spelled[0], *spelled[1]], labels, random)
+    lexicon = Lexicon.count(((part, label) for label in (0, 1) for part in spelled(label)), random)
     evidence = [lexicon.evidence(without=label) for label in (0, 1)]
 
     # With few examples, further steps would only learn them by heart.
@@ -194,7 +195,7 @@ def train(sample: Sample, training: Training = Training()) -> ToxicityModel:
     weights = initial_weights(random, CHANNELS, training.units)
     optimizer, half = Adam(weights), training.batch // 2
     for done in range(training.passes):
-        pools = [_Examples.worst(spelled[y], lexicon, y, weights if done else None) for y in (0, 1)]
+        pools = [_Examples.worst(spelled(y), lexicon, y, weights if done else None) for y in (0, 1)]
         for _ in range(steps):
             halves = [pool.draw(random, half) for pool in pools]
             columns, sizes, present = (np.concatenate(part) for part in zip(*halves, strict=True))
@@ -230,7 +231,9 @@ def fit_toxicity(
     gets the other; if neither is, none counts as toxic.
     """
     binary = labels.where(F.col(label_col).cast("int").isin(0, 1))
-    return train(labelled_sample(docs, binary, label_col, id_col, text_col, bound), training)
+    model = train(labelled_sample(docs, binary, label_col, id_col, text_col, bound), training)
+    return_freed_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:

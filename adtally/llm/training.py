@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.llm.arrays import return_freed_memory
 from adtally.llm.frames import settle
 from adtally.operators.frames import union_batches
 from adtally.storage.scratch import release
@@ -34,7 +35,7 @@ class SampleBound:
 class Sample:
     """Whole `texts` with their `labels`, and the `totals` of labelled documents by label."""
 
-    texts: pa.Array
+    texts: pa.Array | pa.ChunkedArray
     labels: np.ndarray
     totals: dict[int, int]
 
@@ -84,7 +85,8 @@ def labelled_sample(
     taken = docs.sparkSession.createDataFrame(pa.table({"turn": pa.array(turns, pa.int64())}))
     table = texts.join(F.broadcast(taken), "turn").toArrow().sort_by("turn")
     release(marked, texts)
-    return Sample(table["text"].combine_chunks(), table["label"].to_numpy(), totals)
+    return_freed_memory()
+    return Sample(table["text"], table["label"].to_numpy(), totals)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
