@@ -34,6 +34,12 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(tasks, *keys)
 
 
+def deal_in_turn(frame: DataFrame, number: str) -> DataFrame:
+    """Like `spread`, for groups of equal size numbered from 0, which a hash would pile up."""
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartitionById(tasks, number)
+
+
 def wrap(frame: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct `row`, where they cannot clash with `working`."""
     named = (value.alias(name) for name, value in working.items())

@@ -19,14 +19,15 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import from_binary, run_bounds, text_slices, to_binary
+from adtally.llm.frames import deal_in_turn
 from adtally.llm.words import shingle_sets
 
 _ROW_BLOCKS_PER_COLUMN_BLOCK = 2
-_TALLY_SCHEMA = "row_block bigint, column_block bigint, codes binary, counts binary"
+_TALLY_SCHEMA = "row_block int, column_block int, codes binary, counts binary"
 _MOST = np.iinfo(np.uint16).max
 
 
@@ -55,8 +56,8 @@ class _Census:
         bounds = run_bounds(codes >> 32)
         return pa.table(
             {
-                "row_block": np.full(len(bounds) - 1, docs["row_block"][0].as_py()),
-                "column_block": codes[bounds[:-1]] >> 32,
+                "row_block": np.full(len(bounds) - 1, docs["row_block"][0].as_py(), np.int32),
+                "column_block": (codes[bounds[:-1]] >> 32).astype(np.int32),
                 "codes": to_binary(codes.astype(np.uint32), bounds),
                 "counts": to_binary(np.minimum(counts, _MOST).astype(np.uint16), bounds),
             }
@@ -83,7 +84,8 @@ class _Census:
     def profile(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
         """A row block's documents with their sizes and, if they are enough, shared shingles."""
         low, bounds = from_binary(replies["codes"], np.uint32)
-        known = pa.array(np.repeat(replies["column_block"].to_numpy(), np.diff(bounds)) << 32 | low)
+        high = np.repeat(replies["column_block"].to_numpy().astype(np.int64), np.diff(bounds))
+        known = pa.array(high << 32 | low)
         totals = np.append(from_binary(replies["counts"], np.float32)[0], np.float32(1))
         sizes, digests, rows, seen = [], [], [], set()
         parts = {part.name: part.type for part in docs["key"].type}
@@ -112,6 +114,10 @@ class _Census:
         )
 
 
+def _by(frame: DataFrame, block: str) -> GroupedData:
+    return deal_in_turn(frame, block).groupBy(block)
+
+
 def incidence_rows(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """For each row of a struct `key` and a `text`, the `size` of its set of shingles.
 
@@ -121,13 +127,11 @@ def incidence_rows(docs: DataFrame, width: int, threshold: Fraction, block_bytes
     total = docs.select(F.sum(F.zeroifnull(F.octet_length("text")) + 128)).first()[0]
     row_blocks = ceil((total or 1) / block_bytes)
     census = _Census(width, threshold, ceil(row_blocks / _ROW_BLOCKS_PER_COLUMN_BLOCK))
-    blocks = docs.withColumn("row_block", F.pmod(F.xxhash64("key"), F.lit(row_blocks)))
-    replies = (
-        blocks.groupBy("row_block")
-        .applyInArrow(lambda block: census.tally(block), _TALLY_SCHEMA)
-        .groupBy("column_block")
-        .applyInArrow(lambda tallies: census.reply(tallies), _TALLY_SCHEMA)
-    )
+    number = F.pmod(F.xxhash64("key"), F.lit(row_blocks)).cast("int")
+    blocks = _by(docs.withColumn("row_block", number), "row_block")
+    tallies = blocks.applyInArrow(lambda block: census.tally(block), _TALLY_SCHEMA)
+    columns = _by(tallies, "column_block")
+    replies = columns.applyInArrow(lambda messages: census.reply(messages), _TALLY_SCHEMA)
     schema = f"key {dict(docs.dtypes)['key']}, size bigint, digest binary, shingles array<bigint>"
-    answered = blocks.groupBy("row_block").cogroup(replies.groupBy("row_block"))
+    answered = blocks.cogroup(_by(replies, "row_block"))
     return answered.applyInArrow(lambda block, answers: census.profile(block, answers), schema)
