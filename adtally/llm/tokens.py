@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -14,19 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adtally.llm.arrays import bounds_of, owners, spans, text_slices, to_binary
+from adtally.llm.arrays import bounds_of, owners, return_freed_memory, spans, text_slices, to_binary
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # How much of a worker's memory may go to the ids of words that it has met.
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 48 << 20
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 6 << 20
 _WORDS_PER_CALL = 512
 _ID_LISTS = pa.list_(pa.uint32())
+_MEMO_SCHEMA = pa.schema({"word": pa.string(), "ids": _ID_LISTS})
 
-# Made-up text on which a tokenizer shows whether white space matters to it.
-_PROBE = " It's  a\tprobe,\n\nof 12 words: naïve ́marks ( . ) a b\r\n"
+# ASCII punctuation, other than the apostrophe, that follows a letter at the end of a word.
+_TRAILING_MARKS = r"([A-Za-z])([!-&(-/:-@]+)$"
+
+# Made-up text on which a tokenizer shows whether white space, case or trailing marks matter to it.
+_PROBE = " It's  a\tProbe,\n\nOF 12 words: naïve \u0301marks ( . ) the end... a b?!\r\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -37,57 +40,69 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class BatchEncoder:
     """Gives exactly the ids of `Tokenizer.encode` without special tokens, for many texts at once.
 
-    If the tokenizer cuts at white space and drops it, a text's ids are those of its words in turn.
-    Each distinct word is then encoded once and kept in `memo`, which is several times faster.
+    If the tokenizer drops white space, ignores case and cuts before punctuation, a text's ids are
+    those of its plain words and marks in turn. Each distinct one is then encoded once and kept in
+    `memo`, which is several times faster.
     """
 
-    def __init__(self, definition: str, memo: dict[str, pa.Array]) -> None:
+    def __init__(self, definition: str, memo: list[pa.RecordBatch]) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.memo, probe = [], pa.array([_PROBE])
+        self.wordwise = self._encode_wordwise(probe) == self._encode_texts(probe)
         self.memo = memo
-        by_word = self._encode_texts(pa.array(_PROBE.split())).flatten()
-        self.wordwise = by_word == self._encode_texts(pa.array([_PROBE])).flatten()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids and bounds of texts that are not null."""
-        if not self.wordwise:
-            ids = self._encode_texts(texts)
-            return ids.values.to_numpy(), ids.offsets.to_numpy()
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = pc.dictionary_encode(words.values)
-        ids = self._recall(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()]
+        ids = self._encode_wordwise(texts) if self.wordwise else self._encode_texts(texts)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
+
+    def _encode_wordwise(self, texts: pa.Array) -> pa.ListArray:
+        def encode_words(words: pa.Array) -> pa.ListArray:
+            apart = pc.replace_substring_regex(words, _TRAILING_MARKS, r"\1 \2")
+            parts = pc.ascii_split_whitespace(apart)
+            lower = pc.ascii_lower(parts.values)
+            plain = pc.if_else(pc.ascii_is_alpha(parts.values), lower, parts.values)
+            return _in_turn(pa.ListArray.from_arrays(parts.offsets, plain), self._recall)
+
+        return _in_turn(pc.ascii_split_whitespace(texts.cast(pa.string())), encode_words)
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         encode = self.tokenizer.encode
         ids = (encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
         return pa.array([np.array(one, np.uint32) for one in ids], _ID_LISTS)
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        ids, counts = [], [np.empty(0, np.int64)]
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
+            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
             encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
+            ids.append(np.array(encoded.ids, np.uint32))
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
         offsets = bounds_of(np.concatenate(counts)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(ids), np.uint32))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids))
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words, from the memo as far as it has them."""
-        known = self.memo.get("words", pa.array([], pa.string()))
-        places = np.full(len(words), -1)
-        matches = pc.index_in(known, words)
-        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
-        unknown = places < 0
-        fresh = words.filter(unknown)
-        places[unknown] = len(known) + np.arange(len(fresh))
-        stored = self.memo.get("ids", pa.array([], _ID_LISTS))
-        ids = pa.concat_arrays([stored, self._encode_words(fresh.to_pylist())])
-        if ids.nbytes + known.nbytes + fresh.nbytes <= MEMO_BYTES:
-            self.memo.update(words=pa.concat_arrays([known, fresh]), ids=ids)
-        return ids.take(places)
+        known = pa.Table.from_batches(self.memo, _MEMO_SCHEMA)
+        matches = pc.index_in(known["word"], words)
+        found, places = matches.drop_null().to_numpy(), np.full(len(words), -1)
+        places[found] = np.arange(len(found))
+        fresh = words.filter(places < 0)
+        places[places < 0] = np.arange(len(found), len(words))
+        encoded = self._encode_words(fresh)
+        if len(fresh) and known.nbytes < MEMO_BYTES:
+            self.memo.append(pa.record_batch([fresh, encoded], _MEMO_SCHEMA))
+        recalled = known["ids"].filter(matches.is_valid()).chunks
+        return pa.concat_arrays([*recalled, encoded]).take(places)
+
+
+def _in_turn(parts: pa.ListArray, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each row's parts, end to end. `encode` is given each distinct part once."""
+    coded = pc.dictionary_encode(parts.values)
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(parts.offsets), ids.values)
 
 
 def cut_pieces(
@@ -108,7 +123,7 @@ def cut_pieces(
         raise ValueError("a sequence must hold at least one token")
     # A worker keeps its copy of a broadcast from task to task, and with it the words it has met.
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    shared = docs.sparkSession.sparkContext.broadcast((definition, {}))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, []))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -118,6 +133,7 @@ def cut_pieces(
                 names = batch["id"].slice(done, len(texts))
                 yield _pieces(names, *encoder.encode(texts), capacity, end_id)
                 done += len(texts)
+        return_freed_memory()
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = f"id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 # Null, empty and blank texts, one huge word, other scripts, and white space beyond ASCII.
-ODD_TEXTS = [None, "", " \t\n", "x" * 70_000, "Ünï ÇØDE 文字 🙂 a b\x00c", "one"]
+ODD_TEXTS = [None, "", " \t\n", "x" * 70_000, "Ünï ÇØDE 文字 🙂 a\u00a0b\x00c", "one"]
 
 
 def prose(words: int, seed: object) -> str:

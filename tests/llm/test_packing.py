@@ -48,11 +48,12 @@ def test_the_plan_holds_every_piece_in_no_more_bins_than_best_fit_decreasing(typ
 )
 def test_batches_get_the_tokenizers_own_ids_even_with_a_full_memo(monkeypatch, name, wordwise):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 20_000)
-    encoder = BatchEncoder(tokenizer_file(name).read_text(encoding="utf-8"), {})
+    encoder = BatchEncoder(tokenizer_file(name).read_text(encoding="utf-8"), [])
     plain = Tokenizer.from_file(str(tokenizer_file(name)))
     assert encoder.wordwise == wordwise
     draw = random.Random(0)
-    parts = [*"abJSΣİß'sé́̌.,!≠1  \t\n\x0b\x1c  文", "'ll", "<|endoftext|>"]
+    parts = [*"abJSΣİß'sé\u0301\u030c.,!=\u03381  \t\n\x0b\x1c\u00a0\u2028文"]
+    parts += ["'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
     for _ in range(8):
         texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(80)]
         ids, bounds = encoder.encode(pa.array(["skipped", *texts]).slice(1))

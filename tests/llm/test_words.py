@@ -9,7 +9,7 @@ from adtally.llm.arrays import from_binary, text_slices, to_binary
 from adtally.llm.words import Words, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, shingles_of, words_of
 
-TEXTS = st.lists(st.text("aAbé \t\x0b\n\x00\x1c ", max_size=60), max_size=6)
+TEXTS = st.lists(st.text("aAbé \t\x0b\n\x00\x1c\u00a0", max_size=60), max_size=6)
 
 
 @given(TEXTS)
