@@ -86,8 +86,8 @@ class JaccardJoin:
         ties = self._ties(self.sets.withColumn("label", F.col("node")))
         counts = ties.groupBy("node").agg(F.sum("links").alias("links"))
         links = (F.zeroifnull("links") + F.col("copies") - 1).alias("links")
-        led = self._led(ties).join(counts, "node", "left").select("digest", "leader", links)
-        return self._per_document(led).select(
+        led = _with_leaders(self._components(ties)).join(counts, "node", "left")
+        return self._per_document(led.select("digest", "leader", links)).select(
             F.col("key.id").alias(self.id_col),
             F.col("size").alias("n_shingles"),
             F.col("leader.id").alias("component_id"),
@@ -101,9 +101,13 @@ class JaccardJoin:
         first, so a dense group of near copies needs products in proportion to its size only.
         """
         near = self._ties(self.sets.withColumn("label", F.col("node")), nearby=True)
-        labels = settle(self._components(near).selectExpr("node", "component AS label"))
+        parts = settle(self._components(near))
+        labels = parts.selectExpr("node", "component AS label")
         far = self._ties(self.sets.join(labels, "node"), nearby=False)
-        led = self._led(near.unionByName(far)).select("digest", "leader")
+        edges = join_lookup(far, labels.toDF("node", "child"), ["node"])
+        edges = join_lookup(edges, labels.toDF("root", "parent"), ["root"])
+        contracted = parts.selectExpr("component AS node", "digest", "leader")
+        led = _with_leaders(connected_components(contracted, edges)).select("digest", "leader")
         return self._per_document(led).where("key != leader").select("key")
 
     def _per_document(self, per_set: DataFrame) -> DataFrame:
@@ -116,12 +120,6 @@ class JaccardJoin:
         edges = ties.selectExpr("root AS parent", "node AS child")
         return connected_components(self.sets.drop("shingles"), edges)
 
-    def _led(self, ties: DataFrame) -> DataFrame:
-        """The sets, with the smallest key of their component as `leader`."""
-        labelled = self._components(ties)
-        leaders = labelled.groupBy("component").agg(F.min("leader").alias("leader"))
-        return join_lookup(labelled.drop("leader"), leaders, ["component"], "inner")
-
     def _ties(self, sets: DataFrame, nearby: bool | None = None) -> DataFrame:
         """For each product, every linked `node` with its `root` there and its number of `links`."""
 
@@ -152,6 +150,12 @@ class JaccardJoin:
         return cells.applyInArrow(multiply, schema)
 
 
+def _with_leaders(sets: DataFrame) -> DataFrame:
+    """Make the smallest key of each `component` the `leader` of all its sets."""
+    leaders = sets.groupBy("component").agg(F.min("leader").alias("leader"))
+    return join_lookup(sets.drop("leader"), leaders, ["component"], "inner")
+
+
 def _visits(sets: DataFrame, threshold: Fraction, nearby: bool | None) -> DataFrame:
     """Each `node` and every `other` tile in which a set with another `label` may be similar to it.
 
