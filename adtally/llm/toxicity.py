@@ -44,7 +44,7 @@ class Training:
     batch: int = 64
     rate: float = 0.01
     vector_rate: float = 0.5
-    doubt: float = 0.25
+    doubt: float = 0.1
     dropout: float = 0.1
     seed: int = 0
 
