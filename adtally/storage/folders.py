@@ -66,6 +66,18 @@ def discard(spark: SparkSession, folder: str) -> None:
     _made_here.remove(folder)
 
 
+def publish(spark: SparkSession, folder: str, name: str, target: str) -> None:
+    """Move `name` from a folder that `new_folder` made into `target`, replacing nothing there."""
+    if folder not in _made_here:
+        raise ValueError(f"not a folder made in this run: {folder}")
+    file_system, destination = _locate(spark, f"{target}/{name}")
+    if file_system.exists(destination):
+        raise FileExistsError(f"{target}/{name}")
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(_locate(spark, f"{folder}/{name}")[1], destination):
+        raise OSError(f"could not move {folder}/{name} to {target}")
+
+
 def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder that is removed when the application ends."""
     folder = new_folder(spark, parent, prefix)

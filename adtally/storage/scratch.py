@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -14,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _own_folders: dict[str, str] = {}
 _steps: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_trackers: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("trackers", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,9 +55,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.mode("append").parquet(folder)
     step = spark.read.schema(frame.schema).parquet(folder)
     _steps[step] = folder
+    for tracker in _trackers.get():
+        tracker.append(step)
     return step
 
 
+@contextmanager
+def tracked_steps() -> Iterator[list[DataFrame]]:
+    """Gather the steps that this thread materializes within a block and does not release there.
+
+    An operator cannot release the steps that its result still reads. Its caller can, once that
+    result is written.
+    """
+    steps: list[DataFrame] = []
+    outer = _trackers.set((*_trackers.get(), steps))
+    try:
+        yield steps
+    finally:
+        _trackers.reset(outer)
+        steps[:] = [step for step in steps if step in _steps]
+
+
 def release(*steps: DataFrame) -> None:
     """Free the files behind results of `materialize` that nothing will read again."""
     for step in steps:

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.frames import tag_batch
 from adtally.storage import folders
 from adtally.streaming.job import StreamJob, read_landing
 
 
-def in_arrival_order(archive: DataFrame, pieces: int) -> list[DataFrame]:
-    """Cut a feed into consecutive stretches of arrival time, of equal length."""
-    arrival = F.col("received_at" if "received_at" in archive.columns else "fetched_at")
-    span = archive.select(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival)) + 1)
-    start, end = span.first()
-    if start is None:
-        return []
-    cuts = (start + (end - start) * piece // pieces for piece in range(pieces + 1))
-    bounds = pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
-    return [archive.where((arrival >= low) & (arrival < high)) for low, high in bounds]
+def arrival_stretch(archive: DataFrame, stretches: int) -> Column:
+    """In which of some equal stretches of arrival time a row came; the first if it does not say."""
+    arrival = F.unix_micros("received_at" if "received_at" in archive.columns else "fetched_at")
+    start, end = archive.select(F.min(arrival), F.max(arrival) + 1).fillna(0).first()
+    cuts = (start + (end - start) * number // stretches for number in range(1, stretches))
+    return sum((F.when(arrival >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
 
 
 def backfill(job: StreamJob, archive: DataFrame, batches: int = 3) -> None:
     """Land an archive piece by piece, and have the job resume and catch up after each piece.
 
-    The pieces go to `job.landing`, where live files can follow them. A piece appears there whole
-    and is never landed twice, so a stopped backfill is simply started again.
+    One pass over the archive writes all pieces beside `job.landing`, and each is moved there in its
+    turn. Live files can follow them. A piece appears whole and is never landed twice, so a stopped
+    backfill is simply started again.
     """
-    for number, piece in enumerate(in_arrival_order(archive, batches)):
-        if not folders.exists(job.spark, f"{job.landing}/backfill={number}"):
-            writer = tag_batch(piece, backfill=number).write.partitionBy("backfill")
-            writer.mode("overwrite").save(job.landing, "parquet", partitionOverwriteMode="dynamic")
-        job.start(read_landing(job.spark, job.feed, job.landing)).awaitTermination()
+    spark, pieces = job.spark, [f"backfill={number}" for number in range(batches)]
+    landed = folders.children(spark, job.landing)
+    with folders.working_folder(spark, f"{job.landing}-staging") as staged:
+        if due := [number for number, piece in enumerate(pieces) if piece not in landed]:
+            numbered = archive.withColumn("backfill", arrival_stretch(archive, batches))
+            writer = numbered.where(F.col("backfill").isin(due)).write.partitionBy("backfill")
+            writer.mode("append").parquet(staged)
+        for piece in pieces:
+            if folders.exists(spark, f"{staged}/{piece}"):
+                folders.publish(spark, staged, piece, job.landing)
+            if folders.exists(spark, f"{job.landing}/{piece}"):
+                job.start(read_landing(spark, job.feed, job.landing)).awaitTermination()

@@ -9,9 +9,10 @@ from adtally.events.log import CLICK, IMPRESSION, INSTALL, count_of, of_ads, sta
 from adtally.functions.calendar import HOUR, MINUTE, elapsed, floor_instant, utc_day
 from adtally.functions.money import sums, total
 from adtally.operators.joins import join_lookup
+from adtally.operators.ordered import running_totals
 from adtally.schemas import counts, texts
 from adtally.sources.feeds import Feeds
-from adtally.storage.scratch import materialize
+from adtally.storage.scratch import materialize, release, tracked_steps
 from adtally.storage.table import days_in
 from adtally.storage.warehouse import Warehouse
 from adtally.streaming.backfill import backfill
@@ -102,7 +103,7 @@ def budget_crossings(minutes: DataFrame, charges: DataFrame) -> DataFrame:
     """For each campaign day that reaches its budget, the charge at which it does.
 
     A campaign's day may be too large to sort in one task. Totals per minute show in which minute
-    the budget is reached, and only that minute's charges are put in order.
+    the budget is reached. Only that minute's charges are put in order, in blocks that tasks share.
     """
     campaign_day = Window.partitionBy("campaign_id", "stats_day")
     reaches_budget = "spent >= budget AND spent - cost_micros < budget"
@@ -113,10 +114,10 @@ def budget_crossings(minutes: DataFrame, charges: DataFrame) -> DataFrame:
         .where(reaches_budget)
         .selectExpr(*_CAMPAIGN_DAY, "minute", "day_cost_micros", "spent - cost_micros AS before")
     )
-    within_minute = F.sum("cost_micros").over(campaign_day.orderBy("ts", "event_id"))
+    deciding = join_lookup(charges, decisive_minutes, [*_CAMPAIGN_DAY, "minute"], "inner")
     return (
-        join_lookup(charges, decisive_minutes, [*_CAMPAIGN_DAY, "minute"], "inner")
-        .withColumn("spent", F.col("before") + within_minute)
+        running_totals(materialize(deciding), [*_CAMPAIGN_DAY], ["ts", "event_id"], ["cost_micros"])
+        .withColumn("spent", F.col("before") + F.col("running_cost_micros"))
         .where(reaches_budget)
         .withColumnsRenamed({"event_id": "alert_event_id", "ts": "alert_ts"})
         .select(*BUDGET_ALERTS)
@@ -145,8 +146,10 @@ class BudgetAlerts(StreamJob):
         charges = with_catalog(batch, self.ads, "campaign_id", "budget")
         unseen = self.charges.record_unseen(charges, touched, batch_id)
         self.minutes.record(minute_totals(unseen), touched, batch_id)
-        alerts = budget_crossings(self.minutes.read(touched), self.charges.read(touched))
+        with tracked_steps() as steps:
+            alerts = budget_crossings(self.minutes.read(touched), self.charges.read(touched))
         self.table.overwrite_partitions(alerts)
+        release(*steps)
 
 
 def stream_campaign_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from itertools import count
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -15,9 +16,10 @@ from adtally.plans.search import load_search, managers_in_paths
 from adtally.plans.social import load_social
 from adtally.schemas import DOWNLOAD
 from adtally.settings import REPORTING_PERIOD
+from adtally.storage.scratch import scratch_path, tracked_steps
 from adtally.streaming import journal
 from adtally.streaming.backfill import backfill
-from adtally.streaming.delivery import BudgetAlerts, CampaignHours
+from adtally.streaming.delivery import BudgetAlerts, CampaignHours, budget_crossings
 from adtally.streaming.downloads import RetentionRestatements, UnifiedRefresh
 from adtally.streaming.job import read_landing
 from adtally.streaming.networks import SearchFiles, SocialUpserts
@@ -133,6 +135,22 @@ def test_a_stopped_backfill_is_started_again(make_feeds, warehouse, stop_at_writ
     assert rows_of(warehouse.retention.read(), "part") == [(job.part_name(n),) for n in range(3)]
 
 
+def test_a_backfill_reads_its_archive_no_more_often_for_more_pieces(spark, make_feeds, warehouse):
+    job = RetentionRestatements(warehouse)
+    rows = download(2, 1, 1, installs(1, 1)) + download(9, 2, 2, installs(2, 2))
+    archive, read = make_feeds(retention_reports=rows)[job.feed], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    backfill(job, archive.mapInArrow(counted, archive.schema), batches=6)
+    assert rows_of(warehouse.retention.read(), "installs") == [(1,), (2,)]
+    # Once for the span of arrival times, and once to land the rows.
+    assert read.value == 2 * len(rows)
+
+
 def test_an_old_download_does_not_undo_a_newer_empty_one(warehouse, deliver):
     job = RetentionRestatements(warehouse)
     deliver(job, download(9, 1, 1))
@@ -173,6 +191,22 @@ def test_a_late_charge_moves_the_alert_earlier(make_feeds, warehouse, deliver):
     assert rows_of(job.table.read(), "alert_event_id", "day_cost_micros") == [(10, 150)]
 
 
+def test_a_burst_of_charges_is_shared_by_tasks_and_leaves_no_steps(
+    spark, make_feeds, warehouse, deliver, configure
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    job, _ = alerts(warehouse, make_feeds(ad_catalog=[catalog_ad("ad", "c", budget=601)]))
+    scratch = Path(scratch_path(spark, "any")).parent
+    before = set(scratch.iterdir())
+    deliver(job, [event(n, "click", at(1), None, ad_id="ad", cost_micros=2) for n in range(400)])
+    assert rows_of(job.table.read(), "alert_event_id", "day_cost_micros") == [(300, 800)]
+    assert set(scratch.iterdir()) == before
+
+    with tracked_steps() as steps:
+        budget_crossings(job.minutes.read(), job.charges.read())
+    assert max(rows_of(steps[-1].groupBy("_block").count(), "count")) < (100,)
+
+
 def test_a_late_install_moves_its_user_to_an_earlier_cohort(warehouse, deliver):
     job = CohortCurves(warehouse)
 
