@@ -151,6 +151,19 @@ def test_a_superseded_step_is_freed_but_no_other_folder_can_be(spark, tmp_path):
         folders.discard(spark, str(tmp_path))
 
 
+def test_only_own_folders_are_published_and_nothing_is_replaced(spark, tmp_path):
+    target = str(tmp_path / "target")
+    first, second = (folders.new_folder(spark, str(tmp_path)) for _ in range(2))
+    for folder in (first, second):
+        Path(folder, "piece").write_text(folder)
+    folders.publish(spark, first, "piece", target)
+    with pytest.raises(FileExistsError):
+        folders.publish(spark, second, "piece", target)
+    with pytest.raises(ValueError, match="not a folder made in this run"):
+        folders.publish(spark, target, "piece", first)
+    assert Path(target, "piece").read_text() == first
+
+
 def test_a_huge_day_is_written_by_several_tasks(spark, table, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k"})
     rows = spark.range(0, 50_000, numPartitions=8).selectExpr("id", "md5(string(id)) AS value")
