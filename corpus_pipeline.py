@@ -19,7 +19,7 @@ from adtally.llm.jaccard import drop_near_duplicates
 from adtally.llm.packing import pack_pieces
 from adtally.llm.quality import grade_documents
 from adtally.llm.toxicity import score_toxicity
-from adtally.storage.scratch import release
+from adtally.storage.scratch import release, tracked_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +67,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents` and return the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for done, (_, stage) in enumerate(STAGES):
-        given, docs = docs, settle(stage(spark, docs, sf_dir))
-        if done:
-            release(given)
+    """Apply all stages to the folder's `documents` and return the packed pieces.
+
+    Once a stage's result is written, its intermediate steps and the result before it are freed.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), []
+    for _, stage in STAGES:
+        with tracked_steps() as steps:
+            result = stage(spark, docs, sf_dir)
+        docs = settle(result)
+        release(*earlier, *steps)
+        earlier = [docs]
     return docs

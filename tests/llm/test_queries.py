@@ -13,6 +13,7 @@ import pytest
 import corpus_pipeline
 from adtally.llm import queries
 from adtally.llm.frames import read_table, settle
+from adtally.storage.scratch import tracked_steps
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, shingles_of, with_clashes, words_of
 
@@ -135,7 +136,10 @@ def test_every_stage_takes_odd_rows_and_clashing_columns(spark, data_root):
             assert result.columns == docs.columns and {row.toxicity for row in rows} == {"mine"}
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, folder, tmp_path):
+def test_an_empty_corpus_gives_no_sequences_and_only_the_result_is_kept(spark, folder, tmp_path):
     for name in ("documents", "labels"):
         pq.write_table(pq.read_table(f"{folder}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    with tracked_steps() as kept:
+        packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert packed.collect() == []
+    assert kept == [packed]
