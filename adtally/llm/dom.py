@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -75,11 +76,12 @@ class _TreeBuilder(HTMLParser):
         self.places = self.linked = 0
         self.in_link = False
         self.unseen: str | None = None
+        self.open_unseen: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.unseen:
-            return
-        if tag in BLOCKS:
+            self.open_unseen[tag] += 1
+        elif tag in BLOCKS:
             self.end_run()
             while self.open[-1].tag == "p" or self.open[-1].tag in ENDED_BY.get(tag, ()):
                 self.open.pop()
@@ -95,9 +97,9 @@ class _TreeBuilder(HTMLParser):
             self.unseen = tag
 
     def handle_endtag(self, tag: str) -> None:
-        if self.unseen:
-            self.unseen = None if tag in (self.unseen, "head") else self.unseen
-        elif tag == "a":
+        if self.unseen and not self.end_unseen(tag):
+            return
+        if tag == "a":
             self.in_link = False
         elif tag in BLOCKS:
             self.end_run()
@@ -108,6 +110,15 @@ class _TreeBuilder(HTMLParser):
                     del self.open[depth:]
                     break
 
+    def end_unseen(self, tag: str) -> bool:
+        """Leave an unseen element at its own end tag or, if it has none, that of a block around."""
+        if self.open_unseen[tag]:
+            self.open_unseen[tag] -= 1
+        elif tag in (self.unseen, "head") or any(block.tag == tag for block in self.open):
+            self.unseen = None
+            self.open_unseen.clear()
+        return not self.unseen
+
     def handle_data(self, data: str) -> None:
         if not self.unseen:
             self.parts.append(data)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,19 @@ def host_of(url: Column | str) -> Column:
     return F.lower(F.coalesce(host, F.lit("")))
 
 
+def read_cohorts(pages: Iterable[dict]) -> Iterator[dict]:
+    """Replace the `html` of sorted rows by its `text`, one `host` and `cohort` at a time.
+
+    All repeats of a row fall into one cohort, so they are counted instead of held and parsed.
+    """
+    counted = ((page, sum(1 for _ in repeats)) for page, repeats in groupby(pages))
+    for (host, _), together in groupby(counted, key=lambda one: (one[0]["host"], one[0]["cohort"])):
+        for members in [list(together)] if host else ([member] for member in together):
+            texts = Wrapper([parse_page(page.pop("html")) for page, _ in members]).texts()
+            for (page, times), text in zip(members, texts, strict=True):
+                yield from repeat(page | {"text": text}, times)
+
+
 def extract_main_text(
     pages: DataFrame,
     cohort_pages: int = 64,
@@ -60,16 +73,10 @@ def extract_main_text(
             for batch in batches
             for start in range(0, len(batch), _ROWS_AT_ONCE)
         )
-        every, done = (page for part in parts for page in part.to_pylist()), []
-        for (host, _), together in groupby(every, key=lambda page: (page["host"], page["cohort"])):
-            for members in [list(together)] if host else ([page] for page in together):
-                texts = Wrapper([parse_page(page.pop("html")) for page in members]).texts()
-                done += [page | {"text": text} for page, text in zip(members, texts, strict=True)]
-            if len(done) >= _ROWS_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(done, arrow_schema)
-                done = []
-        if done:
+        read = read_cohorts(page for part in parts for page in part.to_pylist())
+        while done := list(islice(read, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(done, arrow_schema)
 
-    ordered = spread(dealt, "host", "cohort").sortWithinPartitions("host", "cohort", "id", "html")
+    cohorts = spread(dealt, "host", "cohort")
+    ordered = cohorts.sortWithinPartitions("host", "cohort", "id", "html", "url")
     return ordered.mapInArrow(extract, schema).toDF(id_col, url_col, "text")

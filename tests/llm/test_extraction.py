@@ -1,13 +1,14 @@
 """Main text extraction, on made-up sites whose articles are known."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adtally.llm.dom import parse_page
-from adtally.llm.extraction import extract_main_text
+from adtally.llm.extraction import extract_main_text, read_cohorts
 from adtally.llm.wrappers import Wrapper, layout, match
 from tests.llm.corpus import prose, with_clashes
 
@@ -90,6 +91,20 @@ def test_text_rules(html, text):
     assert extracted([html]) == [text]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<nav><button>Menu</nav><article><p>The body</p></article>",
+        "<header><svg><path d=x></header><p>The body",
+        "<p>The <svg><svg></svg><text>label</text></svg>body",
+        "<div><button><div>Open</div> the menu</button><p>The body</div>",
+        "<p>The <button>stray</div> end</button>body",
+    ],
+)
+def test_an_unseen_element_ends_at_its_own_end_tag_or_with_its_block(html):
+    assert extracted([html]) == ["The body"]
+
+
 PARTS = "<p> </p> <div> </div> <nav> <article> <h1> <li> <td> <a href=x> <![x <!-- &# < word"
 TAG_SOUP = st.lists(st.sampled_from(PARTS.split()), max_size=25).map(" ".join)
 
@@ -101,6 +116,16 @@ def test_any_tag_soup_gives_trimmed_text_for_each_page(pages):
     assert len(texts) == len(pages) and all(text == " ".join(text.split()) for text in texts)
 
 
+@pytest.mark.parametrize("host", ["a.example", ""])
+def test_the_repeats_of_a_row_are_parsed_once_and_all_returned(host):
+    numbers = [0, *[1] * 300, 2, 2]
+    pages = ({"id": n, "host": host, "cohort": 0, "html": marked_page(n)} for n in numbers)
+    with patch("adtally.llm.extraction.parse_page", wraps=parse_page) as parse:
+        found = [(page["id"], page["text"]) for page in read_cohorts(pages)]
+    assert found == [(n, " ".join(article(n))) for n in numbers]
+    assert parse.call_count == 3
+
+
 def test_a_large_host_is_split_and_odd_rows_are_returned(spark):
     rows = [(n, f"https://user@Big.example:80/{n}", bare_page(n)) for n in range(120)]
     wanted = [(*row[:2], " ".join(article(row[0]))) for row in rows]
