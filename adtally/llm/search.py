@@ -78,7 +78,7 @@ def top_k(
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    asked, stored = usable(queries).distinct(), usable(corpus)
+    asked, stored = usable(queries).distinct(), _thin_repeats(usable(corpus), k)
     blocks = max(ceil(asked.count() / tiling.block_queries), 1)
     cores = corpus.sparkSession.sparkContext.defaultParallelism
     shards = max(ceil(corpus.count() / tiling.shard_rows), ceil(cores / blocks))
@@ -100,6 +100,13 @@ def top_k(
     )
 
 
+def _thin_repeats(rows: DataFrame, k: int) -> DataFrame:
+    """Keep k of a row's repeats. No list has room for more, and all would fall into one shard."""
+    counted = rows.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(k)).alias("times"))
+    repeated = F.explode(F.array_repeat("id", F.col("times").cast("int")))
+    return counted.select(repeated.alias("id"), "vector")
+
+
 def _merge(lists: DataFrame, shards: int, k: int, fan_in: int) -> DataFrame:
     """Merge each query's lists `fan_in` at a time. A `loss` is a negated score, so sorts first."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")

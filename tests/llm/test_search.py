@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from adtally.llm import search
 from adtally.llm.search import Tiling, quantize, top_k
 from tests.llm.corpus import with_clashes
 
@@ -54,3 +55,18 @@ def test_scores_stay_exact_beyond_doubles_and_stop_at_64_bits(spark):
 def test_an_empty_side_gives_no_rows(spark):
     some, none = spark.createDataFrame([(1, [1])], WHOLE), spark.createDataFrame([], WHOLE)
     assert top_k(some, none).collect() == top_k(none, some).collect() == []
+
+
+def test_a_row_with_very_many_repeats_fills_the_list_but_not_a_task(spark, monkeypatch):
+    search_shard = search._search_shard
+
+    def bounded(block, shard, *settings):
+        if len(shard) > 100:
+            raise MemoryError(f"a shard of {len(shard)} rows")
+        return search_shard(block, shard, *settings)
+
+    monkeypatch.setattr(search, "_search_shard", bounded)
+    ids = spark.range(20_000).selectExpr("IF(id < 50, id, 47) AS vec_id")
+    corpus = ids.selectExpr("vec_id", "array(vec_id, 1L) AS embedding")
+    found = top_k(corpus.where("vec_id = 1"), corpus, 5).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in found] == [(49, 50), (48, 49), *[(47, 48)] * 3]
