@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally import schemas
@@ -17,6 +17,7 @@ from adtally.functions.parsing import split_csv_line, undouble_quotes
 from adtally.operators.frames import union_batches, with_computed
 from adtally.operators.joins import join_lookup
 from adtally.operators.ordered import running_totals
+from adtally.operators.sizing import deal, tasks_for
 from adtally.sources.text import LINE_ORDER, read_lines
 from adtally.storage.scratch import materialize
 
@@ -47,6 +48,10 @@ HEADINGS = {
     "revenue": "Revenue",
 }
 
+# A stretch is a run of at most so many consecutive lines of one split of a file.
+_STRETCH_LINES = 16_384
+_STRETCH = ["file", "split_start", "stretch"]
+
 
 def report_fields(feed: str) -> list[str]:
     """The fields of a provider feed's files, in order."""
@@ -66,33 +71,58 @@ def _without_return(line: str) -> Column:
 
 
 def _inspect_files(lines: DataFrame, headings: list[str]) -> DataFrame:
-    """One row per file: its download, header, lines with an odd number of quotes, and any fault."""
+    """One row per file: its number, download, header, size, count of odd quoting, and any fault."""
     files = (
         lines.where(F.col("line").rlike(r"\S"))
         .groupBy("path", *schemas.DOWNLOAD)
         .agg(
             F.min_by("line", F.struct(*LINE_ORDER)).alias("header"),
             F.sum("odd").alias("odd_lines"),
-            (F.count("*") == 1).alias("is_empty"),
+            # Next to a set, `min_by` keeps its text in a hash table. Alone, it sorts every line.
+            F.array_contains(F.collect_set("odd"), 1).alias("spans_lines"),
+            F.count("*").alias("lines"),
+            F.sum(F.octet_length("line")).alias("bytes"),
         )
-        .withColumn("header", _without_return("header"))
+        .withColumns({"header": _without_return("header"), "file": F.monotonically_increasing_id()})
     )
     misheaded = ~split_csv_line(F.col("header")).eqNullSafe(F.lit(headings))
     reason = F.when(misheaded, "bad_header").when(F.col("odd_lines") % 2 == 1, "unclosed_quote")
     return files.withColumn("reason", reason)
 
 
-def _join_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Make one `line` of all from one with an odd number of quotes to the next such."""
-    counted = running_totals(lines, ["path"], LINE_ORDER, ["odd"])
+def _count_odd_lines(lines: DataFrame, tasks: int | None) -> DataFrame:
+    """Add `running_odd`: the file's lines with an odd number of quotes, through this one.
+
+    Lines are counted within their stretch, and only the stretches' totals along the file.
+    """
+    so_far = Window.partitionBy(*_STRETCH).orderBy("place_in_split")
+    within = F.sum("odd").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cut = lines.withColumn("stretch", F.expr(f"place_in_split DIV {_STRETCH_LINES}"))
+    counted = materialize(deal(cut, tasks, *_STRETCH).withColumn("within", within))
+    totals = counted.groupBy(*_STRETCH).agg(F.sum("odd").alias("odd"))
+    along_file = running_totals(totals, ["file"], _STRETCH[1:], ["odd"])
+    earlier = materialize(along_file.selectExpr(*_STRETCH, "running_odd - odd AS earlier"))
+    placed = join_lookup(counted, earlier, _STRETCH)
+    return placed.selectExpr(*lines.columns, "earlier + within AS running_odd")
+
+
+def _join_quoted_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Make one `line` of all from one with an odd number of quotes to the next such.
+
+    A line is shuffled with its file's number alone: path and header are several times its size.
+    """
+    tasks = tasks_for(lines.sparkSession, *files.agg(F.sum("lines"), F.sum("bytes")).first())
+    counted = _count_odd_lines(lines.select("file", *LINE_ORDER, "odd", "line"), tasks)
     quoted = F.expr("odd = 1 OR running_odd % 2 = 1")
     in_order = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line")))["line"]
+    paired = counted.where(quoted).withColumn("pair", F.expr("(running_odd + 1) DIV 2"))
     joined = (
-        counted.where(quoted)
-        .groupBy("path", "header", *schemas.DOWNLOAD, F.expr("(running_odd + 1) DIV 2 AS pair"))
+        deal(paired, tasks, "file", "pair")
+        .groupBy("file", "pair")
         .agg(F.array_join(in_order, "\n").alias("line"))
     )
-    return union_batches([counted.where(~quoted), joined])
+    records = union_batches([counted.where(~quoted), joined]).select("file", "line")
+    return join_lookup(records, files.select("file", "header", *schemas.DOWNLOAD), ["file"])
 
 
 def _split_records(records: DataFrame, fields: list[str]) -> DataFrame:
@@ -122,11 +152,12 @@ def read_report_csv(spark: SparkSession, folder: str, feed: str) -> ReportFiles:
     lines = read_lines(spark, folder, schemas.DOWNLOAD, "\n").withColumn("odd", quotes % 2)
     files = materialize(_inspect_files(lines, [HEADINGS[name] for name in fields]))
     trusted = files.where(F.isnull("reason"))
-    lines = join_lookup(lines, trusted.select("path", "header", "odd_lines"), ["path"], "inner")
-    records = [lines.where("odd_lines = 0")]
-    if not trusted.where("odd_lines > 0").isEmpty():
-        records.append(_join_quoted_lines(lines.where("odd_lines > 0")))
-    empty = trusted.where("is_empty").select(*schemas.DOWNLOAD)
+    known = trusted.select("path", "file", "header", "spans_lines", *schemas.DOWNLOAD)
+    lines = join_lookup(lines.drop(*schemas.DOWNLOAD), known, ["path"], "inner")
+    records, spanning = [lines.where("NOT spans_lines")], trusted.where("spans_lines")
+    if not spanning.isEmpty():
+        records.append(_join_quoted_lines(lines.where("spans_lines"), spanning))
+    empty = trusted.where("lines = 1").select(*schemas.DOWNLOAD)
     rows = union_batches([_split_records(union_batches(records), fields), empty])
     refused = files.dropna(subset="reason").select("path", "header", "reason", *schemas.DOWNLOAD)
     return ReportFiles(rows.select(*schemas.FEEDS[feed]), refused)

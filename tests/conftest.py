@@ -119,6 +119,21 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
             spark.conf.unset(name)
 
 
+@pytest.fixture
+def written_plans(spark: SparkSession, monkeypatch: pytest.MonkeyPatch, capsys) -> list[str]:
+    """Gathers the plan of every frame that is written, intermediate steps included."""
+    kind, plans = type(spark.range(0)), []
+    writer = kind.write.fget
+
+    def recording(frame):
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return writer(frame)
+
+    monkeypatch.setattr(kind, "write", property(recording))
+    return plans
+
+
 @pytest.fixture
 def stop_at_write(monkeypatch: pytest.MonkeyPatch) -> Callable[..., None]:
     """Makes the next write of the named table fail, before or after it takes effect."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import re
 from decimal import Decimal
 from itertools import product
 from pathlib import Path
@@ -67,6 +68,35 @@ def test_a_large_provider_file_is_read_in_pieces(spark, configure, tmp_path):
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 3
 
 
+def test_more_lines_with_breaks_get_more_tasks_not_larger_ones(
+    spark, configure, tmp_path, written_plans
+):
+    configure({**TINY_SPLITS, "spark.adtally.taskBytes": "2000"})
+    most_tasks = []
+    for count in (150, 450):
+        names = [f"ad {number}" + "\nmore" * (number % 4) for number in range(count)]
+        folder = tmp_path / str(count)
+        write_download(folder, ADS, 9, *(installs(1, 1, ad_name=name) for name in names))
+        rows = read_report_csv(spark, str(folder), ADS).rows
+        assert rows_of(rows, "ad_name") == [(name,) for name in sorted(names)]
+        shuffles = re.findall(r"Exchange \w+\(.*, (\d+)\), ", "".join(written_plans))
+        most_tasks.append(max(map(int, shuffles)))
+    assert most_tasks[1] >= 2.5 * most_tasks[0]
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, written_plans):
+    write_download(tmp_path, ADS, 9, installs(1, 1))
+    assert rows_of(read_report_csv(spark, str(tmp_path), ADS).rows, "installs") == [("1",)]
+    assert written_plans and not any("Sort" in plan for plan in written_plans)
+
+
+def test_a_quoted_value_may_span_tens_of_thousands_of_lines(spark, tmp_path):
+    names = ["\n".join(map(str, range(40_000))), "after", "two\nlines"]
+    write_download(tmp_path, ADS, 9, *(installs(1, 1, ad_name=name) for name in names))
+    rows = read_report_csv(spark, str(tmp_path), ADS).rows
+    assert rows_of(rows, "ad_name") == [(name,) for name in names]
+
+
 def test_a_file_with_another_header_replaces_nothing(make_feeds, warehouse, tmp_path):
     right = [HEADINGS[name] for name in report_fields(ADS)]
     wrong = [[*right[:-1], "Clicks"], right[::-1], right[:-1], [*right, "Extra"]]
