@@ -16,6 +16,7 @@ from adtally.functions.money import per_unit
 from adtally.operators.frames import tag_batch
 from adtally.operators.joins import join_isolating, join_lookup
 from adtally.operators.ordered import with_previous
+from adtally.operators.sizing import deal, tasks_for
 from adtally.sources.feeds import Feeds
 from adtally.storage.scratch import materialize, supersede
 
@@ -32,13 +33,16 @@ def transition_counts(events: DataFrame) -> DataFrame:
     """
     hot = hot_users(events)
     touches = of_users(events, IMPRESSION, CLICK).where(F.isnotnull("channel"))
+    tasks = tasks_for(events.sparkSession, touches.count())
     touches = join_isolating(touches, first_installs(events), "user_id", hot, "left")
+    # Copies meet under either key. Without hot users the rows already lie by user, and none moves.
+    touches = deal(touches, tasks, "user_id" if hot.isEmpty() else "event_id")
     path = once(
         touches.where("install_ts IS NULL OR ts <= install_ts"),
         *("user_id", "ts", "channel"),
         F.isnotnull("install_ts").alias("installs"),
     )
-    linked = with_previous(path, "user_id", ["ts", "event_id"], "channel", hot)
+    linked = with_previous(path, "user_id", ["ts", "event_id"], "channel", hot, tasks)
     counted = linked.groupBy("previous_channel", "channel", "is_last", "installs").count()
 
     here = F.concat(F.lit(CHANNEL), "channel")

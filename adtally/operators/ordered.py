@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from adtally.operators.frames import tag_batch, union_batches
 from adtally.operators.joins import split_hot
+from adtally.operators.sizing import deal
 from adtally.storage.scratch import materialize
 
 
-def _in_blocks(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def _in_blocks(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int | None = None
+) -> DataFrame:
     """Number the blocks. They are written down because their bounds come from a sample."""
-    ranged = frame.repartitionByRange(*groups, *order)
+    ranged = frame.repartitionByRange(*([count] if count else []), *groups, *order)
     return materialize(ranged.withColumn("_block", F.spark_partition_id()))
 
 
@@ -63,21 +66,26 @@ def running_totals(
 
 
 def with_previous(
-    frame: DataFrame, key: str, order: Sequence[str], value: str, hot: DataFrame
+    frame: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    hot: DataFrame,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `previous_<value>` from the key's row before, and `is_last` for its final row.
 
     `order` must tell the rows of a key apart. Only the `hot` keys are cut into blocks; the others
-    fit a plain window.
+    fit a plain window. The rows are shared among `tasks`, by default as many as Spark chooses.
     """
     previous = f"previous_{value}"
     in_key = Window.partitionBy(key).orderBy(*order)
     plain = {previous: F.lag(value).over(in_key), "is_last": F.lead(F.lit(0)).over(in_key).isNull()}
     if hot.isEmpty():
-        return frame.withColumns(plain)
+        return deal(frame, tasks, key).withColumns(plain)
 
     ordinary, crowded = split_hot(frame, key, hot)
-    blocks = _in_blocks(crowded, [key], order)
+    blocks = _in_blocks(crowded, [key], order, tasks)
     by_block = Window.partitionBy(key).orderBy("_block")
     carried = (
         blocks.groupBy(key, "_block")
@@ -87,9 +95,9 @@ def with_previous(
     in_block = Window.partitionBy(key, "_block").orderBy("_own", *order)
     is_last = F.lead("_own").over(in_block).isNull() & F.first("_next").over(in_block).isNull()
     stitched = (
-        _after_carried(blocks, carried)
+        deal(_after_carried(blocks, carried), tasks, key, "_block")
         .withColumns({previous: F.lag(value).over(in_block), "is_last": is_last})
         .where("_own")
         .select(*frame.columns, *plain)
     )
-    return ordinary.withColumns(plain).unionByName(stitched)
+    return deal(ordinary, tasks, key).withColumns(plain).unionByName(stitched)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import combinations, pairwise
@@ -135,6 +136,25 @@ def test_removal_effects_equal_closing_each_channel(spark, configure, folder, ev
     }
 
 
+@pytest.mark.parametrize("hot_rows", ["100000", "100"], ids=["plain", "hot users"])
+def test_paths_are_built_in_as_many_tasks_as_the_log_needs(make_feeds, configure, capsys, hot_rows):
+    configure({"spark.adtally.taskBytes": "1280", HOT_KEY_ROWS_SETTING: hot_rows})
+    clicks = [
+        event(n, "click", at(1, seconds=n), max(n // 2, 99), channel="ab"[n % 2])
+        for n in range(400)
+    ]
+    transitions = markov.transition_counts(make_feeds(ad_events=clicks + clicks[::4])["ad_events"])
+    transitions.explain()
+    by_user = r"Exchange hashpartitioning\((?:user|event)_id.*, (\d+)\), REPARTITION_BY_NUM"
+    assert set(re.findall(by_user, capsys.readouterr().out)) == {"25"}
+    assert rows_of(transitions) == [
+        ("channel:a", "channel:b", 200),
+        ("channel:b", "channel:a", 99),
+        ("channel:b", "lost", 101),
+        ("start", "channel:a", 101),
+    ]
+
+
 def test_no_channel_has_an_effect_when_nobody_installs(spark, make_feeds):
     feeds = make_feeds(ad_events=[event(1, "click", at(1), 7, channel="feed")])
     assert rows_of(markov.markov_channel_attribution(spark, feeds.folder)) == [("feed", 1, 0, 0)]

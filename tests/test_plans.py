@@ -87,6 +87,16 @@ def test_an_isolated_key_stays_spread_over_tasks(spark, configure):
     assert [row["count"] for row in tasks.collect()] == [1000] * 7
 
 
+@pytest.mark.parametrize("hot_keys", [0, 1])
+def test_a_join_gives_no_task_more_than_a_fixed_share_of_facts(spark, configure, hot_keys):
+    configure({**NO_BROADCASTS, "spark.adtally.taskBytes": "12800"})
+    facts = spark.range(6000).toDF("key")
+    joined = join_isolating(facts, facts, "key", spark.range(hot_keys).toDF("key"))
+    sizes = joined.groupBy(F.spark_partition_id()).count()
+    largest, rows = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 300 and rows == 6000
+
+
 def test_event_filters_and_columns_reach_the_scan(spark, messy_dir):
     plan = plan_of(campaign_performance_report(spark, messy_dir), "formatted")
     assert "In(event_type, [click,impression])" in plan
