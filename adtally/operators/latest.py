@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -13,10 +13,10 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     `order` must never be null and must tell a key's rows apart. Null is a key like any other.
 
-    This is an aggregate and not a window, so every task reduces a key to one row before the
-    shuffle, however many versions the key has. Each column is picked on its own, so that those
-    which the caller drops are never read.
+    Spark cuts a window that keeps only its first row on both sides of the shuffle, so every task
+    reduces a key to one row, however many versions the key has. The row moves as one, which costs
+    less than picking each column on its own, and columns that the caller drops are never read.
     """
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    values = [F.max_by(name, rank).alias(name) for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*values).select(*frame.columns)
+    latest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    ranked = frame.withColumn("_recency", F.row_number().over(latest_first))
+    return ranked.where("_recency = 1").drop("_recency")

@@ -32,17 +32,25 @@ def apply_deliveries(
     times: the tables always equal one load of all that has come. `season` is the period whose
     roster decides the social accounts, and does not change from run to run.
     """
-    *of_fact, of_retention, of_story = run_together(
+
+    def update_fact() -> set[date]:
+        of_sources = run_together(
+            warehouse.spark,
+            lambda: load_attribution(new, warehouse),
+            lambda: add_search_lines(new["search_report_lines"], managers, new, warehouse),
+            lambda: load_social(new, warehouse, season),
+        )
+        fact_days = set().union(*of_sources)
+        restate_unified(warehouse, new["account_codes"], fact_days)
+        return fact_days
+
+    touched = run_together(
         warehouse.spark,
-        lambda: load_attribution(new, warehouse),
-        lambda: add_search_lines(new["search_report_lines"], managers, new, warehouse),
-        lambda: load_social(new, warehouse, season),
+        update_fact,
         lambda: restate_retention(new["retention_reports"], warehouse),
         lambda: add_story_responses(new["story_responses"], warehouse),
     )
-    fact_days = set().union(*of_fact)
-    restate_unified(warehouse, new["account_codes"], fact_days)
-    return fact_days | of_retention | of_story
+    return set().union(*touched)
 
 
 def new_deliveries_run(

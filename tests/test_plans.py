@@ -15,6 +15,7 @@ from adtally import DayRange, Feeds
 from adtally.events.delivery import campaign_performance_report
 from adtally.jobs import ready_made_jobs
 from adtally.operators.joins import join_isolating, join_lookup
+from adtally.operators.latest import latest_per_key
 from adtally.plans.attribution import attribution_rows, install_totals
 from adtally.plans.retention import install_subtotals, load_retention
 from adtally.plans.search import uncorrected_search_rows
@@ -161,3 +162,8 @@ def test_all_subtotals_come_from_one_scan(feeds, warehouse):
 def test_the_top_campaigns_are_cut_before_the_shuffle(spark, messy_dir):
     plan = plan_of(UNSTORED_JOBS["top_campaigns_by_country"](spark, messy_dir))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_older_versions_of_a_key_are_cut_before_the_shuffle(feeds):
+    plan = plan_of(latest_per_key(feeds["social_insights"], ["ad_id"], ["seq"]))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
